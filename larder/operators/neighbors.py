@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from larder.operators.matrices import to_matrix, unit_rows
 from larder.operators.ranking import top_per_group
 from larder.session import run_together
-from larder.workspace import checkpoint
+from larder.workspace import checkpoint, materialize
 
 _RANK_DECIMALS = 6
 _MAX_CELLS = 32_768
@@ -58,7 +58,7 @@ def nearest_neighbors(points: DataFrame, count: int, recall: float = 0.95) -> Da
     Crowded cells are cut into tiles, so a task never holds more than a few thousand vectors.
     """
     spark = points.sparkSession
-    points = checkpoint(points.select("id", "vector"))
+    points = materialize(points.select("id", "vector"), "points")
     # Of many equal vectors, only the first few can be anyone's neighbours.
     by_vector = points.withColumn("vector_hash", F.xxhash64("vector"))
     targets = top_per_group(by_vector, ["vector_hash"], ["id"], count + 1).select("id", "vector")
@@ -78,7 +78,8 @@ def nearest_neighbors(points: DataFrame, count: int, recall: float = 0.95) -> Da
         lambda: closest_to(targets, "vector", trials, count + 1, "id").toArrow(),
     )
     depth = _search_depth(true_matches, trials @ leaders.value.T, recall)
-    routed = checkpoint(points.withColumn("cells", _cells_to_search(leaders, members, depth, count)))
+    routed = points.withColumn("cells", _cells_to_search(leaders, members, depth, count))
+    routed = materialize(routed, "routed_points")
     queries = routed.select("id", "vector", F.explode("cells").alias("cell"))
     return _best_matches(_search_tiles(queries, targets, members, count), count)
 
