@@ -17,8 +17,12 @@ def shard_file_name(shard_no: Column) -> Column:
 
 def shard_number(path: Column) -> Column:
     """The number in the path of a regularly named shard file; null for other paths."""
-    pattern = rf"\A\Q{REVIEW_FOLDER}{SHARD_PREFIX}\E([0-9]{{6}})\Q{SHARD_ENDING}\E\z"
-    return F.regexp_extract(path, pattern, 1).try_cast("bigint")
+    return _number_between(path, REVIEW_FOLDER + SHARD_PREFIX, SHARD_ENDING)
+
+
+def merged_shard_number(name: Column) -> Column:
+    """The number in the name of a shard file's merged output; null for other names."""
+    return _number_between(name, SHARD_PREFIX, MERGED_ENDING)
 
 
 def is_archive_under(path: Column, folder: str = REVIEW_FOLDER) -> Column:
@@ -35,3 +39,9 @@ def output_name(path: Column, ending: str) -> Column:
     """A shard file's name without its folder and with another ending."""
     name = F.substring_index(path, "/", -1)
     return F.concat(F.left(name, F.length(name) - len(SHARD_ENDING)), F.lit(ending))
+
+
+def _number_between(name: Column, start: str, end: str) -> Column:
+    """Numbers are padded to six digits; from the millionth shard on they are longer."""
+    pattern = rf"\A\Q{start}\E([0-9]{{6}}|[1-9][0-9]{{6,17}})\Q{end}\E\z"
+    return F.regexp_extract(name, pattern, 1).try_cast("bigint")

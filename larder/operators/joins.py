@@ -1,12 +1,17 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins in which one key may hold a large share of the rows, or one side dwarfs the other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Eight bytes each, whatever the length of the keys.
+MAX_BROADCAST_HASHES = 1_000_000
+
 _TAG = "key_hash"
 
+Sieve = Callable[[DataFrame], DataFrame]
+
 
 def skew_safe_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -21,9 +26,38 @@ def skew_safe_join(
     The key columns must have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    for key in keys:
-        if left.schema[key].dataType != right.schema[key].dataType:
-            raise TypeError(f"join key {key} has different types on the two sides")
+    _require_equal_types(left, right, keys)
     tag = F.xxhash64(*keys)
     joined = left.withColumn(_TAG, tag).join(right.withColumn(_TAG, tag), [*keys, _TAG], how)
     return joined.drop(_TAG)
+
+
+def keep_all(table: DataFrame) -> DataFrame:
+    """The `Sieve` that lets every row pass."""
+    return table
+
+
+def key_sieve(batch: DataFrame, key: Sequence[str], max_rows: int = MAX_BROADCAST_HASHES) -> Sieve:
+    """A filter that spares a large table from being shuffled for the sake of a small `batch`.
+
+    It keeps every row whose key occurs in the batch, and possibly others, so an exact join must
+    follow. The batch is counted first: up to `max_rows`, the hashes of its keys are broadcast.
+    A larger batch is worth the shuffle, and the filter keeps all rows.
+    """
+    if batch.count() > max_rows:
+        return keep_all
+    tag = F.xxhash64(*key)
+    hashes = F.broadcast(batch.select(tag.alias(_TAG)))
+
+    def sieve(table: DataFrame) -> DataFrame:
+        _require_equal_types(table, batch, key)
+        return table.withColumn(_TAG, tag).join(hashes, _TAG, "left_semi").drop(_TAG)
+
+    return sieve
+
+
+def _require_equal_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Equal values of different types have different hashes."""
+    for key in keys:
+        if left.schema[key].dataType != right.schema[key].dataType:
+            raise TypeError(f"join key {key} has different types on the two sides")

@@ -1,35 +1,35 @@
-"""The best rows of each group, chosen before the shuffle so that no task gets a whole group."""
+"""The best rows of each group, chosen before the shuffle so that no task gets a whole group.
 
-from collections.abc import Callable, Sequence
+Spark turns a limit on `row_number` into a group limit that every input task applies to its own
+rows. However large a group is, each task sends on at most `count` rows of it.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 Order = Sequence[Column | str]
 
-
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
-    """The row of each key whose `order` values are lowest. Null keys are equal."""
-    return _one_per_key(rows, key, order, F.min_by)
+# Beyond this count, Spark no longer limits groups before the shuffle.
+_MAX_GROUP_LIMIT = 1000
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
-    """The row of each key whose `order` values are highest. Null keys are equal."""
-    return _one_per_key(rows, key, order, F.max_by)
-
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Order, count: int, into: str = "position"
+) -> DataFrame:
+    """The first `count` rows of each group, numbered from 1 in the column `into`."""
+    if count > _MAX_GROUP_LIMIT:
+        raise ValueError(f"at most {_MAX_GROUP_LIMIT} rows can be kept per group")
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(into, position).where(F.col(into) <= count)
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, count: int) -> DataFrame:
-    """The first `count` rows of each group, with their `position` from 1.
 
-    Spark applies such a limit in every input task first, for counts of up to 1,000.
-    """
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn("position", position).where(F.col("position") <= count)
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
+    """The row of each key that comes first in `order`. Null keys are equal."""
+    return top_per_group(rows, key, order, 1, into="place_in_key").drop("place_in_key")
 
 
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Order, pick: Callable[[Column, Column], Column]
-) -> DataFrame:
-    payload = F.struct(*(name for name in rows.columns if name not in key))
-    chosen = rows.groupBy(*key).agg(pick(payload, F.struct(*order)).alias("chosen"))
-    return chosen.select(*key, "chosen.*")
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key whose `order` columns are highest. Null keys are equal."""
+    return first_per_key(rows, key, [F.desc(name) for name in order])

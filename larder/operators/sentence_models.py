@@ -3,17 +3,23 @@
 They run on the executors, which must see the model's folder and have its runtime installed.
 """
 
+import functools
 import os
 
 import numpy as np
 
-from larder.operators.encoders import Model
+from larder.operators.encoders import Model, SentenceEncoder
 from larder.operators.matrices import unit_rows
 
 _TOKENS_PER_WINDOW = 256
 _WINDOWS_PER_RUN = 32
 
 
+def pretrained_encoder(location: str) -> SentenceEncoder:
+    """An encoder that has each task load the model at `location`."""
+    return SentenceEncoder(functools.partial(load_model, location))
+
+
 def load_model(location: str) -> Model:
     """An ONNX export if the folder holds `model.onnx`, else a sentence-transformers model."""
     if os.path.exists(os.path.join(location, "model.onnx")):

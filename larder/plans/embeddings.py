@@ -1,7 +1,5 @@
 """Embedding jobs: local models, stand-in vectors, and requests to and replies of a hosted service."""
 
-import functools
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from larder.functions.vectors import vector_fault
 from larder.operators import encoders
 from larder.operators.ranking import last_per_key
 from larder.operators.running import with_row_index
-from larder.operators.sentence_models import load_model
+from larder.operators.sentence_models import pretrained_encoder
 from larder.plans.cleaning import usable_pairs
 from larder.schemas import EMBEDDING_SIZE, MAX_ASIN_LENGTH
 from larder.session import run_together
@@ -120,5 +118,5 @@ def embed_with_sentence_model(
 
 def _configured_encoder(tables: SourceTables) -> encoders.TextEncoder:
     if location := tables.spark.conf.get(MODEL_SETTING, None):
-        return encoders.SentenceEncoder(functools.partial(load_model, location))
+        return pretrained_encoder(location)
     return encoders.WordVectorEncoder(tables.word_vectors).as_sentence_encoder()

@@ -8,7 +8,7 @@ from larder.operators.joins import skew_safe_join
 from larder.plans.cleaning import clean_merged
 from larder.plans.extract import run_extract
 from larder.plans.load import ServingTable, run_load
-from larder.plans.parse import store_product_lines, store_review_lines
+from larder.plans.parse import product_records, store_review_lines
 from larder.plans.split import SHARD_SIZE, assign_shards
 from larder.plans.transform import run_transform
 from larder.session import run_together
@@ -25,14 +25,13 @@ def run_etl(
 ) -> list[ServingTable]:
     """Shard, extract, transform and load into `folder`. Running it again changes no table."""
     spark = review_lines.sparkSession
-    lines, metadata = run_together(
+    lines, products = run_together(
         spark,
         lambda: store_review_lines(review_lines, folder),
-        lambda: store_product_lines(product_lines, folder),
+        lambda: product_records(product_lines, folder),
     )
     sharded = assign_shards(lines.where(F.col("status") != "malformed"), shard_size)
     reviews = sharded.withColumnRenamed("line_no", "review_no")
-    products = metadata.withColumnRenamed("line_no", "product_no").drop("status")
     merged = run_extract(reviews, products, folder)
     run_transform(clean_merged(merged.read()), folder)
     return run_load(spark, folder, encoder)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from larder import schemas
 from larder.functions import naming
 from larder.operators.joins import skew_safe_join
-from larder.plans.parse import BULKY_PRODUCT_COLUMNS, store_parsed, store_product_lines
+from larder.plans.parse import BULKY_PRODUCT_COLUMNS, product_records, store_parsed
 from larder.session import run_together
 from larder.shards import ALL_SHARDS, Shards
 from larder.sinks.parquet import store
@@ -56,29 +56,49 @@ def run_extract(
 
 
 def run_file_extract(files: DataFrame, product_lines: DataFrame, folder: str) -> PartitionedTable:
-    """Merge each delivered review file into its own folder below `folder/merged_files`.
+    """Merge each delivered review file into its own folder below `folder/merged_files`."""
+    spark = files.sparkSession
+    reviews, products = run_together(
+        spark,
+        lambda: delivered_lines(files, folder),
+        lambda: product_records(product_lines, folder),
+    )
+    output = merged_by_file(spark, folder)
+    _write_merged(reviews, products, output, folder)
+    return output
+
 
-    Unreadable files and lines without a record are skipped and listed in `folder/quarantine`.
-    A review is numbered by its line, and its shard by the file's name.
+def delivered_lines(files: DataFrame, folder: str) -> DataFrame:
+    """The typed lines of the review files, numbered by their line and by their file's name.
+
+    Unreadable files and lines without a record are listed in `folder/quarantine`. They keep a
+    row without a `parent_asin`, which matches no product but keeps their file in the reports.
     """
-    spark = files.sparkSession
     path = F.col("file_path")
-    lines, metadata = run_together(
-        spark,
-        lambda: _store_delivered_lines(files.where(naming.is_extract_input(path)), folder),
-        lambda: store_product_lines(product_lines, folder),
+    status = (
+        F.when(~F.col("readable"), "unreadable_file")
+        .when(F.col("line_no").isNull(), "empty_file")
+        .otherwise(F.col("status"))
     )
-    reviews = lines.withColumns(
+    lines = unpack_lines(files.where(naming.is_extract_input(path)))
+    parsed = parse_reviews(lines).withColumn("status", status).drop("readable")
+    return store_parsed(parsed, folder, "review_files", is_record()).withColumns(
         {
             "review_no": F.col("line_no"),
             "shard_no": naming.shard_number(path),
             "merged_name": naming.output_name(path, naming.MERGED_ENDING),
         }
     )
-    products = metadata.withColumnRenamed("line_no", "product_no").drop("status")
-    output = merged_by_file(spark, folder)
-    _write_merged(reviews, products, output, folder)
-    return output
+
+
+def read_merged_shard_files(spark: SparkSession, folder: str) -> DataFrame:
+    """What `run_file_extract` made of the files that are named like shards.
+
+    `shard_no` is taken from the folder's name, so choosing shards leaves other folders unread.
+    """
+    shard_no = naming.merged_shard_number(F.col("merged_name"))
+    merged = merged_by_file(spark, folder).read().withColumn("shard_no", shard_no)
+    return merged.where(F.col("shard_no").isNotNull()).drop("merged_name")
 
 
 def merge_reviews_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,17 +135,6 @@ def extract_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _store_delivered_lines(files: DataFrame, folder: str) -> DataFrame:
-    """Rows without a record have no `parent_asin`. They match nothing but keep their file known."""
-    status = (
-        F.when(~F.col("readable"), "unreadable_file")
-        .when(F.col("line_no").isNull(), "empty_file")
-        .otherwise(F.col("status"))
-    )
-    parsed = parse_reviews(unpack_lines(files)).withColumn("status", status).drop("readable")
-    return store_parsed(parsed, folder, "review_files", is_record())
-
-
 def _write_merged(
     reviews: DataFrame, products: DataFrame, output: PartitionedTable, folder: str
 ) -> None:

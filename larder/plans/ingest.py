@@ -15,6 +15,7 @@ from larder.sources.tables import SourceTables
 from larder.workspace import new_folder
 
 RAW_AREA = "raw/"
+_LAST_PLANNED_SHARD = 999_999
 _SHARDS_PER_BLOCK = 1000
 
 log = logging.getLogger(__name__)
@@ -55,15 +56,15 @@ def read_cursor(files: DataFrame) -> int:
 
 
 def pending_shards(files: DataFrame) -> DataFrame:
-    """The shard files from the cursor on, with their turn, output names and preceding gap."""
+    """The six-digit shard files from the cursor on, with turn, output names and preceding gap."""
     cursor = read_cursor(files)
     path = F.col("file_path")
     pending = (
         files.select(path, naming.shard_number(path).alias("shard_no"))
-        .where(F.col("shard_no") >= cursor)
+        .where(F.col("shard_no").between(cursor, _LAST_PLANNED_SHARD))
         .withColumn("block", whole_quotient("shard_no", _SHARDS_PER_BLOCK))
     )
-    # Shard numbers have six digits, so there are at most a thousand blocks of a thousand.
+    # There are at most a thousand blocks of a thousand shards.
     earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         pending.groupBy("block")

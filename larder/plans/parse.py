@@ -41,6 +41,12 @@ def store_product_lines(lines: DataFrame, folder: str) -> DataFrame:
     return store_parsed(parsed, folder, "product_lines", is_record()).where(is_record())
 
 
+def product_records(lines: DataFrame, folder: str) -> DataFrame:
+    """Metadata lines as a product table, in which `product_no` is the line's number."""
+    stored = store_product_lines(lines, folder)
+    return stored.withColumnRenamed("line_no", "product_no").drop("status")
+
+
 def latest_crawled_products(lines: DataFrame, folder: str) -> DataFrame:
     """The last record of each product in a crawl. Lines without a product are quarantined."""
     names_product = F.col("parent_asin").isNotNull()

@@ -1,16 +1,18 @@
-"""Publish job: copy the core review columns to a relational database for BI tools."""
+"""Publish jobs: copy the serving tables, or their core columns, to a relational database."""
 
 import contextlib
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.ranking import first_per_key
 from larder.plans.cleaning import usable_pairs
+from larder.plans.load import ServingTable
 from larder.plans.serving import REVIEW_FEATURES
 from larder.schemas import DOUBLE, INT, ORIGIN, STRING, record
-from larder.shards import split_off_first_shard
-from larder.sinks.database import Database, DatabaseTable, in_process_database
+from larder.shards import ALL_SHARDS, Shards, split_off_first_shard
+from larder.sinks.database import INSERT_BATCH_SIZE, Database, DatabaseTable, in_process_database
 from larder.sources.tables import SourceTables
 from larder.workspace import materialize
 
@@ -29,8 +31,31 @@ CORE_REVIEWS = record(
 )
 
 
-def core_review_table(database: Database, batch_size: int = 200) -> DatabaseTable:
-    return DatabaseTable(database, "core_reviews", CORE_REVIEWS, REVIEW_FEATURES.key, batch_size)
+def publish_serving_tables(
+    tables: Iterable[ServingTable],
+    database: Database,
+    shards: Shards = ALL_SHARDS,
+    batch_size: int = INSERT_BATCH_SIZE,
+) -> list[DatabaseTable]:
+    """Copy the rows that `shards` added to each serving table into a database table of its name.
+
+    Publishing from the start recreates the tables. From a later shard on, it adds only new keys.
+    """
+    published = []
+    for table in tables:
+        spec, rows = table.spec, shards.of(table.rows.read())
+        copy = DatabaseTable(database, spec.name, spec.schema, spec.key, spec.max_lengths, batch_size)
+        if shards.first is None or not copy.exists():
+            copy.recreate(rows)
+        else:
+            copy.add_new(rows)
+        published.append(copy)
+    return published
+
+
+def core_review_table(database: Database, batch_size: int = INSERT_BATCH_SIZE) -> DatabaseTable:
+    key = REVIEW_FEATURES.key
+    return DatabaseTable(database, "core_reviews", CORE_REVIEWS, key, batch_size=batch_size)
 
 
 def core_reviews(cleaned: DataFrame) -> DataFrame:
@@ -56,4 +81,4 @@ def load_database_table(
         table = core_review_table(opened)
         table.recreate(core_reviews(first_shard))
         table.add_new(core_reviews(later_shards))
-        return materialize(table.read(split_by="month", lowest=1, highest=12), "core_reviews")
+        return materialize(table.read(split_by=("month", range(1, 13))), "core_reviews")

@@ -5,15 +5,10 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.encoders import WordVectorEncoder
-from larder.plans.cleaning import all_pairs
-from larder.plans.load import ServingTable, run_load
+from larder.plans.load import ServingTable, prepare_load, run_load
 from larder.plans.serving import PRODUCT_EMBEDDINGS
-from larder.plans.transform import PROJECTIONS, run_transform
-from larder.session import run_together
 from larder.shards import Shards
 from larder.sources.tables import SourceTables
-from larder.workspace import new_folder
 
 
 def stored_keys(tables: list[ServingTable]) -> DataFrame:
@@ -37,14 +32,8 @@ def resume_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     The restart is the ordinary load. It is told nothing about where the first one stopped.
     """
     tables = SourceTables(spark, data_dir)
-    folder = new_folder(spark, "recovery")
-    _, encoder, shards = run_together(
-        spark,
-        lambda: run_transform(all_pairs(tables, uses_text=True), folder, tables=list(PROJECTIONS)),
-        lambda: WordVectorEncoder(tables.word_vectors),
-        lambda: Shards.spanning(tables.reviews),
-    )
-    if shards is not None:
+    folder, encoder = prepare_load(tables)
+    if shards := Shards.spanning(tables.reviews):
         run_load(spark, folder, encoder, Shards(last=shards.last - 1))
         ServingTable(spark, folder, PRODUCT_EMBEDDINGS).load(encoder, Shards.only(shards.last))
     return stored_keys(run_load(spark, folder, encoder))

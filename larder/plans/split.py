@@ -44,9 +44,11 @@ def run_split(lines: DataFrame, folder: str, shard_size: int = SHARD_SIZE) -> Da
     placed = assign_shards(checked.where("is_valid"), shard_size).withColumn(
         "file_name", shard_file_name(F.col("shard_no"))
     )
+    # In valid JSON these can only stand between tokens, but readers would end the line there.
+    one_line = F.regexp_replace("line", r"[\r\n]", " ")
     files, _ = run_together(
         lines.sparkSession,
-        lambda: write_gzip_lines(placed, f"{folder}/reviews"),
+        lambda: write_gzip_lines(placed.withColumn("line", one_line), f"{folder}/reviews"),
         lambda: store(rejected.drop("is_valid"), f"{folder}/rejected_lines"),
     )
     log.info("wrote %d shard files to %s", files, folder)

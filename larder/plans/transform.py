@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.operators.ranking import first_per_key
-from larder.operators.scaling import apply_scaler, fit_scaler, scaler_statistics
+from larder.operators.scaling import apply_scaler, pool_fits, scaler_statistics
 from larder.plans import cleaning
 from larder.session import run_together
 from larder.shards import ALL_SHARDS, Shards
@@ -104,10 +104,19 @@ def distinct_rows(rows: DataFrame, projection: str) -> DataFrame:
     return first_per_key(rows.select(*content, *arrival), content, arrival)
 
 
+def transform_tables(
+    tables: SourceTables, names: Sequence[str] = ALL_TABLES, shards: Shards = ALL_SHARDS
+) -> str:
+    """Write some of `ALL_TABLES` straight from the source tables, and return their new folder."""
+    folder = new_folder(tables.spark, "transform")
+    pairs = cleaning.all_pairs(tables, uses_text="full" in names or "reviews" in names)
+    run_transform(pairs, folder, shards, tables=names)
+    return folder
+
+
 def transform_shards(spark: SparkSession, data_dir: str, shards: Shards = ALL_SHARDS) -> DataFrame:
     """Write all four cleaned tables and return the full one: a row per usable pair."""
-    folder = new_folder(spark, "transform")
-    run_transform(cleaning.all_pairs(SourceTables(spark, data_dir), uses_text=True), folder, shards)
+    folder = transform_tables(SourceTables(spark, data_dir), shards=shards)
     return cleaned_table(spark, folder, "full").read()
 
 
@@ -126,22 +135,15 @@ def cleaned_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_projection(spark, data_dir, "features")
 
 
-def transform_projection(tables: SourceTables, name: str) -> str:
-    """Write one of the `PROJECTIONS` of the source tables to a new folder and return that."""
-    folder = new_folder(tables.spark, "transform")
-    run_transform(cleaning.all_pairs(tables, uses_text=name == "reviews"), folder, tables=[name])
-    return folder
-
-
 def _stored_projection(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    folder = transform_projection(SourceTables(spark, data_dir), name)
+    folder = transform_tables(SourceTables(spark, data_dir), [name])
     return cleaned_table(spark, folder, name).read().drop("review_no", "product_no")
 
 
 def _scale(rows: DataFrame, report: DataFrame, scope: Scope) -> DataFrame:
     if scope == "shard":
         return apply_scaler(rows, report, SCALED_COLUMNS, by=["shard_no"])
-    return apply_scaler(rows, fit_scaler(rows, SCALED_COLUMNS), SCALED_COLUMNS)
+    return apply_scaler(rows, pool_fits(report, SCALED_COLUMNS), SCALED_COLUMNS)
 
 
 def _log_report(report: DataFrame) -> Shards | None:

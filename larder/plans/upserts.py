@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from larder.catalog import first_listings
 from larder.functions.numbers import parse_price
+from larder.operators.joins import key_sieve
 from larder.plans.parse import latest_crawled_products
 from larder.schemas import DOUBLE, LONG, STRING, record
 from larder.session import run_together
@@ -121,7 +122,7 @@ def _changed_reviews(reviews: DataFrame, table: UpsertTable) -> DataFrame:
     key = list(table.key)
     content = [name for name in LATEST_REVIEWS.names if name not in (*key, "first_shard_no")]
     state = F.struct("review_no", "first_shard_no")
-    stored = table.read(among=reviews.select(*key)).withColumn("stored_state", state)
+    stored = table.read(key_sieve(reviews, key)).withColumn("stored_state", state)
     offered = reviews.select(*key, *content, F.col("shard_no").alias("first_shard_no"))
     return (
         stored.unionByName(offered, allowMissingColumns=True)

@@ -1,7 +1,7 @@
 """Session set-up for the command line and for tests.
 
 The jobs run in any session: their results depend neither on its time zone nor on its
-ANSI and case-sensitivity settings.
+ANSI and case-sensitivity settings. They rely on adaptive execution, which is Spark's default.
 """
 
 from collections.abc import Callable, Mapping
@@ -17,19 +17,36 @@ DEFAULT_SETTINGS = {
     "spark.sql.caseSensitive": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Scheduled jobs run the same few hundred stages again and again; keep them compiled.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording each expression's Python call site makes building a plan six times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     name: str = "larder", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. Object-store endpoints and credentials go in `settings`."""
+    """Start a session with the `DEFAULT_SETTINGS`, which `settings` add to or override."""
     builder = SparkSession.builder.appName(name)
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def object_store_settings(endpoint: str) -> dict[str, str]:
+    """Settings that send `s3a://` paths to a self-hosted store, such as `http://storage:9000`.
+
+    They hold no secret: Hadoop finds credentials in its own settings or in the environment.
+    """
+    return {
+        "spark.hadoop.fs.s3a.endpoint": endpoint,
+        "spark.hadoop.fs.s3a.path.style.access": "true",
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(not endpoint.startswith("http://")).lower(),
+    }
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that none leaves the cluster idle.
 

@@ -1,7 +1,7 @@
 """Files with exact names and bytes, written by the executors.
 
 Spark's writers choose their own file names and have no binary format. These sinks write
-through Arrow's file systems instead, which take object-store credentials from the environment.
+through Arrow's file systems instead, with the session's object-store endpoint and keys.
 A file gets its name only once it is complete, so a repeated task does no harm.
 """
 
@@ -11,18 +11,27 @@ import hashlib
 import itertools
 import operator
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem, S3FileSystem
+from pyspark.sql import DataFrame, SparkSession
 
 from larder import storage
 
 _READ_BYTES = 1 << 20
-_GZIP_LEVEL = 6
+_GZIP_LEVEL = 4
+
+# Arrow's name and Hadoop's name of each object-store setting.
+_OBJECT_STORE_OPTIONS = {
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+}
 
 
 def copy_files(files: DataFrame, location: str) -> DataFrame:
@@ -31,10 +40,9 @@ def copy_files(files: DataFrame, location: str) -> DataFrame:
     Computing the result does the copying and gives (name, size_bytes, sha256, error), measured
     on the stored copy. A copy that fails has an `error` and does not stop the others.
     """
-    uri = storage.make_folder(files.sparkSession, location)
+    folder = _Folder(files.sparkSession, location)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = _Folder(uri)
         text = pa.string()
         schema = pa.schema({"name": text, "size_bytes": pa.int64(), "sha256": text, "error": text})
         for batch in batches:
@@ -51,10 +59,9 @@ def write_gzip_lines(lines: DataFrame, location: str) -> int:
 
     A file is compressed by one task, as a stream, so callers bound the lines per name.
     """
-    uri = storage.make_folder(lines.sparkSession, location)
+    folder = _Folder(lines.sparkSession, location)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = _Folder(uri)
         for name, pieces in itertools.groupby(_file_pieces(batches), operator.itemgetter(0)):
             with folder.create(name) as raw, gzip.GzipFile("", "wb", _GZIP_LEVEL, raw, 0) as packed:
                 for _, piece in pieces:
@@ -65,11 +72,25 @@ def write_gzip_lines(lines: DataFrame, location: str) -> int:
     return ordered.select("file_name", "line").mapInArrow(write, "file_name string").count()
 
 
+def arrow_file_system(spark: SparkSession, uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a URI that Spark understands, and the path within it."""
+    if not uri.startswith("s3a://"):
+        return FileSystem.from_uri(uri)
+    options = {
+        option: value
+        for option, setting in _OBJECT_STORE_OPTIONS.items()
+        if (value := storage.hadoop_setting(spark, setting))
+    }
+    if storage.hadoop_setting(spark, "fs.s3a.connection.ssl.enabled") == "false":
+        options["scheme"] = "http"
+    return S3FileSystem(**options), unquote(uri.removeprefix("s3a://")).rstrip("/")
+
+
 class _Folder:
-    """A folder as one task sees it."""
+    """A folder that is created up front and then travels to the tasks that write in it."""
 
-    def __init__(self, uri: str):
-        self._files, self._root = FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+    def __init__(self, spark: SparkSession, location: str):
+        self._files, self._root = arrow_file_system(spark, storage.make_folder(spark, location))
 
     @contextlib.contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:

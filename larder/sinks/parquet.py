@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from larder.schemas import require_schema
+from larder.schemas import VECTOR, require_schema
+
+
+def write_parquet(rows: DataFrame, path: str, mode: str) -> None:
+    """Write Snappy Parquet. The numbers of a vector hardly repeat, so they get no dictionary."""
+    plain_vectors = {
+        f"parquet.enable.dictionary#{field.name}.list.element": "false"
+        for field in rows.schema
+        if field.dataType.simpleString() == VECTOR.simpleString()
+    }
+    rows.write.options(**plain_vectors).parquet(path, mode=mode, compression="snappy")
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` in place of the same job's earlier output and return the stored table."""
-    rows.write.parquet(path, mode="overwrite", compression="snappy")
+    write_parquet(rows, path, "overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder import storage
+from larder.operators.joins import Sieve, keep_all
 from larder.operators.ranking import last_per_key
 from larder.schemas import BOOLEAN, LONG, record
 from larder.sinks.parquet import conform, empty_table
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
+_BOOKKEEPING = record(version=LONG, removed=BOOLEAN)
 
 
 @dataclass(frozen=True)
@@ -30,14 +32,14 @@ class UpsertTable:
     key: Sequence[str]
     max_changes: int = 32
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally only those that match `among` in some key columns."""
+    def read(self, sieve: Sieve = keep_all) -> DataFrame:
+        """The current rows that pass a `sieve` on some of the key columns."""
         folders = self._live_folders()
         if not folders:
             return empty_table(self.spark, self.schema)
-        rows = self._scan(folders[:1], among)
+        rows = sieve(self._scan(folders[:1]))
         if len(folders) > 1:
-            changes = self._scan(folders[1:], among)
+            changes = sieve(self._scan(folders[1:]))
             untouched = rows.join(changes, list(self.key), "left_anti")
             rows = untouched.unionByName(last_per_key(changes, self.key, ["version"]))
         return rows.where(~F.col("removed")).select(*self.schema.names)
@@ -53,12 +55,12 @@ class UpsertTable:
         if len(folders) >= self.max_changes:
             self._publish(self.read(), version + 1, _SNAPSHOT)
 
-    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
-        """Make `rows` the only rows that match `groups`, which has some of the key columns."""
+    def exchange(self, stored: DataFrame, wanted: DataFrame) -> None:
+        """Replace some `stored` rows by the `wanted` ones, writing only the difference."""
         key = list(self.key)
         values = F.struct(*(name for name in self.schema.names if name not in key))
-        old = self.read(among=groups).select(*key, values.alias("old"))
-        new = rows.select(*key, values.alias("new"))
+        old = stored.select(*key, values.alias("old"))
+        new = wanted.select(*key, values.alias("new"))
         changed = old.join(new, key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
         self.upsert(changed.select(*key, "new.*", F.isnull("new").alias("removed")))
 
@@ -72,13 +74,12 @@ class UpsertTable:
                 folders.append(name)
         return folders
 
-    def _scan(self, folders: list[str], among: DataFrame | None) -> DataFrame:
-        reader = self.spark.read.schema(record(self.schema, version=LONG, removed=BOOLEAN))
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in folders))
-        return rows if among is None else rows.join(among, among.columns, "left_semi")
+    def _scan(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(record(self.schema, _BOOKKEEPING))
+        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _publish(self, rows: DataFrame, version: int, kind: str) -> None:
         removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
         marked = rows.withColumns({"version": F.lit(version).cast(LONG), "removed": removed})
-        stored = conform(marked, record(self.schema, version=LONG, removed=BOOLEAN))
+        stored = conform(marked, record(self.schema, _BOOKKEEPING))
         storage.publish_folder(stored, self.path, f"{version:010d}-{kind}")

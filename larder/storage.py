@@ -2,12 +2,13 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+def hadoop_setting(spark: SparkSession, name: str) -> str | None:
+    """A setting of the session's file systems, such as `fs.s3a.endpoint`."""
+    return _hadoop_settings(spark).get(name)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -15,11 +16,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location as an absolute, percent-encoded URI."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, location: str) -> str:
     """Create a folder if it is missing and return its full URI."""
     file_system, path = _locate(spark, location)
     file_system.mkdirs(path)
-    return file_system.makeQualified(path).toUri().toASCIIString()
+    return full_uri(spark, location)
 
 
 def child_names(spark: SparkSession, location: str) -> list[str]:
@@ -39,3 +46,13 @@ def publish_folder(rows: DataFrame, parent: str, name: str) -> None:
     _, target = _locate(spark, f"{parent}/{name}")
     if file_system.exists(target) or not file_system.rename(source, target):
         raise OSError(f"could not publish {parent}/{name}; is another writer running?")
+
+
+def _hadoop_settings(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location. PySpark has no API of its own for them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(_hadoop_settings(spark)), path

@@ -10,11 +10,12 @@ from larder.functions.dates import utc_date
 from larder.functions.ratings import stars
 from larder.operators.joins import skew_safe_join
 from larder.schemas import DATE, DOUBLE, LONG, REVIEWS, record
+from larder.sinks.parquet import store
 from larder.sinks.partitioned import PartitionedTable
 from larder.sources.tables import SourceTables
 from larder.streaming.inbox import Inbox, replay, run_stream
 from larder.streaming.totals import RunningTotals
-from larder.workspace import materialize, new_folder
+from larder.workspace import new_folder
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ class DailyCounts:
             .agg(F.max(day).alias("newest"))
             .select("shard_no", (newest_before - self.open_days).alias("first_open_day"))
         )
-        judged = skew_safe_join(reviews, materialize(horizons, "horizons"), "shard_no")
+        judged = skew_safe_join(reviews, store(horizons, f"{self.folder}/horizons"), "shard_no")
         return judged.withColumn("late", (day < F.col("first_open_day")).eqNullSafe(True))
 
 

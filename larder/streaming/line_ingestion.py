@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.dates import month_start
+from larder.operators.joins import key_sieve
 from larder.operators.partitioning import spread
 from larder.operators.ranking import first_per_key
 from larder.schemas import DATE, DOUBLE, LONG, STRING, record
@@ -56,16 +57,19 @@ class LineIngestion:
         parsed = parse_reviews(spread(lines, "line_no")).withColumns(
             {"line": F.when(~usable, F.col("line")), "month_start": month_start("timestamp_ms")}
         )
-        firsts = first_per_key(parsed.where(usable), REVIEW_KEY, ["line_no"])
-        unusable = parsed.where(~usable).select("line_no", "status", "line")
+        # Stored, so that no line is parsed twice. Each batch takes the place of the one before.
+        parsed = store(parsed, f"{self.folder}/parsed/streamed_lines")
+        reviews, unusable = parsed.where(usable), parsed.where(~usable)
         quarantine = f"{self.folder}/quarantine/streamed_lines/batch={batch_id}"
-        parsed.persist()
-        try:
-            run_together(
-                self.spark, lambda: self.reviews.add_new(firsts), lambda: store(unusable, quarantine)
-            )
-        finally:
-            parsed.unpersist()
+        run_together(
+            self.spark,
+            lambda: self._add_new(reviews),
+            lambda: store(unusable.select("line_no", "status", "line"), quarantine),
+        )
+
+    def _add_new(self, reviews: DataFrame) -> None:
+        firsts = first_per_key(reviews, REVIEW_KEY, ["line_no"])
+        self.reviews.append(self.reviews.absent(firsts, key_sieve(reviews, REVIEW_KEY)))
 
 
 def stream_ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:

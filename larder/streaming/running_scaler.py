@@ -11,10 +11,11 @@ from larder.plans.cleaning import is_usable, merge_and_clean
 from larder.plans.transform import SCALED_COLUMNS
 from larder.schemas import DOUBLE, LONG, record
 from larder.sinks.keyed import KeyedTable
+from larder.sinks.parquet import store
 from larder.sinks.partitioned import PartitionedTable
 from larder.sources.tables import SourceTables
 from larder.streaming.inbox import Inbox, replay, run_stream
-from larder.workspace import materialize, new_folder
+from larder.workspace import new_folder
 
 SCALED_PAIRS = record(
     review_no=LONG,
@@ -58,9 +59,8 @@ class RunningScaler:
         # One row per shard of the batch, after the carried fit, whose shard is null.
         so_far = Window.orderBy(F.asc_nulls_first("shard_no"))
         steps = own_fits.unionByName(carried, allowMissingColumns=True)
-        fits = materialize(
-            running_fits(steps, SCALED_COLUMNS, so_far).where(F.isnotnull("shard_no")), "fits"
-        )
+        cumulative = running_fits(steps, SCALED_COLUMNS, so_far).where(F.isnotnull("shard_no"))
+        fits = store(cumulative, f"{self.folder}/batch_fits")
         scaled = apply_scaler(pairs, fits, SCALED_COLUMNS, by=["shard_no"])
         self.scaled.replace(scaled.withColumn("pairs_seen", F.col("price_count")))
         self.fits.append(fits)

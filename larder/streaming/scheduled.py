@@ -2,6 +2,7 @@
 
 import logging
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larder.operators.encoders import TextEncoder, WordVectorEncoder
 from larder.plans.cleaning import merge_and_clean
-from larder.plans.load import run_load
+from larder.plans.extract import delivered_lines
+from larder.plans.load import ServingTable, run_load
+from larder.plans.parse import product_records
 from larder.plans.transform import run_transform
 from larder.schemas import LONG, record
 from larder.shards import Shards
 from larder.sinks.keyed import KeyedTable
+from larder.sources.records import is_record
 from larder.sources.tables import SourceTables
 from larder.streaming.inbox import Inbox, replay, run_stream
 from larder.workspace import new_folder
@@ -35,7 +39,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ScheduledLoad:
-    """Takes whole review shards from an inbox into the cleaned and serving tables in `folder`.
+    """Takes whole review shards, as they arrive, into the cleaned and serving tables in `folder`.
 
     A shard enters the ledger only after its load. Shards in the ledger are never done again,
     even if they are delivered again.
@@ -46,22 +50,44 @@ class ScheduledLoad:
     folder: str
     retry_delay_seconds: float = 120
 
+    @classmethod
+    def from_metadata(cls, lines: DataFrame, encoder: TextEncoder, folder: str) -> "ScheduledLoad":
+        """The job for the products in raw metadata `lines`, which are parsed once."""
+        return cls(product_records(lines, folder), encoder, folder)
+
     @property
     def ledger(self) -> KeyedTable:
         return KeyedTable(self.products.sparkSession, f"{self.folder}/ledger", LEDGER, ["shard_no"])
 
     def run(self, inbox: Inbox, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
-        """Look for new shards at every `interval`; with None, work until none is left."""
-        checkpoint = f"{self.folder}/checkpoints/scheduled_load"
-        return run_stream(inbox.stream(), self._handle_batch, checkpoint, interval)
+        """Look for new typed shards at every `interval`; with None, work until none is left."""
+
+        def handle(reviews: DataFrame, _batch_id: int) -> None:
+            self._try_twice(lambda: self._transform_and_load(reviews))
+
+        return run_stream(inbox.stream(), handle, f"{self.folder}/checkpoints/shards", interval)
+
+    def run_on_files(
+        self, files: DataFrame, interval: str | None = DEFAULT_INTERVAL
+    ) -> StreamingQuery:
+        """Like `run`, for the raw shard files of a `watch_folder` stream."""
+
+        def load_files(batch: DataFrame, batch_id: int) -> None:
+            lines = delivered_lines(batch, f"{self.folder}/deliveries/{batch_id}")
+            self._transform_and_load(lines.where(is_record() & F.isnotnull("shard_no")))
 
-    def _handle_batch(self, reviews: DataFrame, batch_id: int) -> None:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            self._try_twice(lambda: load_files(batch, batch_id))
+
+        return run_stream(files, handle, f"{self.folder}/checkpoints/shard_files", interval)
+
+    def _try_twice(self, work: Callable[[], None]) -> None:
         try:
-            self._transform_and_load(reviews)
+            work()
         except Exception:
-            log.exception("batch %d failed; one more try in %ss", batch_id, self.retry_delay_seconds)
+            log.exception("the run failed; one more try in %ss", self.retry_delay_seconds)
             time.sleep(self.retry_delay_seconds)
-            self._transform_and_load(reviews)
+            work()
 
     def _transform_and_load(self, delivered: DataFrame) -> None:
         reviews = self.ledger.absent(delivered)
@@ -69,12 +95,8 @@ class ScheduledLoad:
         if shards is None:
             return
         report = run_transform(merge_and_clean(reviews, self.products), self.folder)
-        entries = reviews.groupBy("shard_no").agg(F.count("*").alias("review_rows"))
-        entries = entries.join(report.select("shard_no", "cleaned_rows"), "shard_no", "left")
-        for table in run_load(reviews.sparkSession, self.folder, self.encoder, shards):
-            added = F.col("added_rows").alias(f"new_{table.spec.source}")
-            entries = entries.join(table.load_log.read().select("shard_no", added), "shard_no", "left")
-        self.ledger.append(entries.fillna(0))
+        tables = run_load(reviews.sparkSession, self.folder, self.encoder, shards)
+        self.ledger.append(_ledger_entries(reviews, report, tables))
 
 
 def scheduled_transform_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +107,15 @@ def scheduled_transform_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for inbox in replay(tables.reviews, "shard_no", folder):
         job.run(inbox, interval=None)
     return job.ledger.read()
+
+
+def _ledger_entries(reviews: DataFrame, report: DataFrame, tables: list[ServingTable]) -> DataFrame:
+    """One row per shard of `reviews`, even for a shard of which nothing was kept."""
+    counts = reviews.select("shard_no", F.lit(1).alias("review_rows"))
+    counts = counts.unionByName(report.select("shard_no", "cleaned_rows"), allowMissingColumns=True)
+    for table in tables:
+        added = F.col("added_rows").alias(f"new_{table.spec.source}")
+        logged = table.load_log.read().select("shard_no", added)
+        counts = counts.unionByName(logged, allowMissingColumns=True)
+    sums = [F.sum(name).alias(name) for name in LEDGER.names if name != "shard_no"]
+    return counts.groupBy("shard_no").agg(*sums).where(F.col("review_rows") > 0).fillna(0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.functions.numbers import whole_quotient
-from larder.operators.joins import skew_safe_join
+from larder.operators.joins import key_sieve, skew_safe_join
 from larder.schemas import LONG, STRING, record
 from larder.sinks.partitioned import PartitionedTable
 from larder.sinks.upsert import UpsertTable
@@ -91,9 +91,9 @@ class SessionTracker:
         activity.replace(arrived.withColumn("batch_id", F.lit(batch_id).cast(LONG)))
 
         history = activity.read()
-        customers = history.where(F.col("batch_id") == batch_id).select("user_id").distinct()
-        current = sessions_of(skew_safe_join(history, customers, "user_id", "left_semi"), self.gap_ms)
-        self.sessions.replace_groups(customers, current)
+        # Another customer who slips through the sieve just gets the same sessions again.
+        sieve = key_sieve(history.where(F.col("batch_id") == batch_id), ["user_id"])
+        self.sessions.exchange(self.sessions.read(sieve), sessions_of(sieve(history), self.gap_ms))
 
 
 def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
