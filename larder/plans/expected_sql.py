@@ -1,6 +1,6 @@
 """What the batch jobs return, stated in DuckDB SQL for the tests."""
 
-from larder.schemas import DETAIL_KEYS, PRODUCT_IMAGE, SERVED_CATEGORIES
+from larder.schemas import CLEANED_FEATURES, DETAIL_KEYS, PRODUCT_IMAGE, SERVED_CATEGORIES
 from larder.sql_fragments import (
     FIRST_PAIR,
     KEPT,
@@ -321,3 +321,31 @@ history AS (
     FROM replies GROUP BY asin)
 SELECT asin, attempts, reply_no, embedding, reply_no IS NULL AS needs_retry, last_fault
 FROM history LEFT JOIN vectors USING (asin)"""
+
+_NULLABLE_FEATURES = "average_rating, try_cast(helpful_vote AS INTEGER), rating, std_rating_number"
+_DISTINCT_CONTENT = f"QUALIFY row_number() OVER (PARTITION BY shard_no, {{}} {FIRST_PAIR}) = 1"
+
+SERVING_LOAD_REPORT = f"""
+WITH {_CLEANED},
+offered AS (
+    SELECT 'product_embeddings' AS table_name, shard_no, review_no, product_no, '' AS user_id, asin,
+        length(asin) <= 15 AS fits, false AS overflows, 0 AS gaps
+    FROM cleaned {_DISTINCT_CONTENT.format("asin, product_information")}
+    UNION ALL
+    SELECT 'review_embeddings', shard_no, review_no, product_no, user_id, asin,
+        (length(user_id) <= 30 AND length(asin) <= 15) IS TRUE, false, 0
+    FROM cleaned {_DISTINCT_CONTENT.format("user_id, asin, text")}
+    UNION ALL
+    SELECT 'review_product_metadata', shard_no, review_no, product_no, user_id, asin,
+        user_id IS NOT NULL, helpful_vote NOT BETWEEN -2147483648 AND 2147483647,
+        len(list_filter([{_NULLABLE_FEATURES}], lambda cell: cell IS NULL OR isnan(cell)))
+    FROM cleaned {_DISTINCT_CONTENT.format(", ".join(CLEANED_FEATURES.names))}),
+judged AS (
+    SELECT *, fits AND row_number() OVER claims = 1 AS added
+    FROM offered WINDOW claims AS (PARTITION BY table_name, user_id, asin {FIRST_PAIR}))
+SELECT table_name, shard_no, count(*) AS offered_rows, count(*) FILTER (added) AS added_rows,
+    count(*) FILTER (NOT fits) AS rejected_rows,
+    count(*) FILTER (fits AND NOT added) AS conflicting_rows,
+    count(*) FILTER (added AND overflows) AS vote_overflows,
+    sum(gaps * added::INTEGER)::BIGINT AS null_cells
+FROM judged GROUP BY ALL"""
