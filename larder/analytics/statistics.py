@@ -55,7 +55,7 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     features = ["price", "rating_number", "helpful_vote", "text_length"]
     fractions = [percent / 100 for percent in PERCENTS]
     return (
-        usable_pairs(SourceTables(spark, data_dir))
+        usable_pairs(SourceTables(spark, data_dir), text_length=F.length("text"))
         .select("year", *(F.col(name).cast("double") for name in features))
         .unpivot("year", features, "feature", "value")
         .where(F.isnotnull("value"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from larder import catalog
 from larder.functions.ratings import is_high, is_low
-from larder.functions.text import clean_text, words
+from larder.functions.text import adjacent_words, clean_text, words
 from larder.operators.partitioning import spread
 from larder.operators.ranking import top_per_group
 from larder.sources.tables import SourceTables
@@ -49,11 +49,11 @@ def approx_frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
         F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("merge_group"),
         F.split(clean_text("text"), " ").alias("words"),
     )
-    followers = F.posexplode(F.slice("words", 2, F.size("words"))).alias("place", "follower")
-    phrase = F.concat_ws(" ", F.get("words", "place"), "follower")
+    pairs = F.inline(adjacent_words("words")).alias("word", "follower")
+    phrase = F.concat_ws(" ", "word", "follower")
     counters = F.lit(_SKETCH_COUNTERS)
     sketches = (
-        texts.select("*", followers)
+        texts.select("side", "merge_group", pairs)
         .groupBy("side", "merge_group")
         .agg(
             F.call_function("approx_top_k_accumulate", phrase, counters).alias("sketch"),

@@ -16,7 +16,7 @@ from larder.operators.sentence_models import pretrained_encoder
 from larder.plans.cleaning import clean_merged
 from larder.plans.end_to_end import run_etl
 from larder.plans.extract import read_merged_shard_files, run_file_extract
-from larder.plans.ingest import RAW_AREA, run_ingest
+from larder.plans.ingest import raw_area, run_ingest
 from larder.plans.load import run_load, serving_tables
 from larder.plans.preview import PREVIEW_ROWS, preview
 from larder.plans.publish import publish_serving_tables
@@ -79,7 +79,7 @@ def ingest(spark: SparkSession, options: Options) -> None:
 
 def extract(spark: SparkSession, options: Options) -> None:
     """Merge the review files of the raw area with the product metadata."""
-    files = read_folder(spark, f"{options.folder}/{RAW_AREA}")
+    files = read_folder(spark, raw_area(options.folder))
     run_file_extract(files, read_lines(spark, options.metadata), options.folder)
 
 
@@ -100,7 +100,7 @@ def schedule(spark: SparkSession, options: Options) -> None:
     """Keep transforming and loading the shard files that appear in the raw area."""
     metadata = read_lines(spark, options.metadata)
     job = ScheduledLoad.from_metadata(metadata, _encoder(spark, options), options.folder)
-    files = watch_folder(spark, f"{options.folder}/{RAW_AREA}")
+    files = watch_folder(spark, raw_area(options.folder))
     job.run_on_files(files, None if options.once else options.interval).awaitTermination()
 
 

@@ -50,6 +50,17 @@ def words(cleaned: Column | str) -> Column:
     return F.array_remove(F.split(cleaned, " "), "")
 
 
+def adjacent_words(word_list: Column | str) -> Column:
+    """A struct of each word and the next one, for a list that is not empty."""
+    count = F.size(word_list) - 1
+    return F.arrays_zip(F.slice(word_list, 1, count), F.slice(word_list, 2, count))
+
+
+def text_digest(text: Column | str) -> Column:
+    """32 bytes that stand in for a text wherever it is only compared."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def underscored(cleaned: Column | str) -> Column:
     """A cleaned text in the form that column names use."""
     return F.replace(cleaned, F.lit(" "), F.lit("_"))

@@ -12,10 +12,13 @@ from larder.functions.text import clean_text, clean_text_sql
 from larder.ml import training
 from larder.ml.training import derive, is_held_out
 from larder.operators.partitioning import spread
-from larder.sinks.parquet import store
+from larder.schemas import DOUBLE, LONG, STRING, record
 from larder.sources.tables import SourceTables
 from larder.workspace import new_folder
 
+IMPUTED_CATEGORIES = record(product_no=LONG, known_category=STRING, predicted_category=STRING)
+IMPUTED_PRICES = record(product_no=LONG, known_price=DOUBLE, predicted_price=DOUBLE)
+
 _VOCABULARY_SIZE = 1 << 16
 
 
@@ -43,12 +46,10 @@ def impute_main_category(spark: SparkSession, data_dir: str) -> DataFrame:
         "known_category", F.when(~category.isin("", "unspecified"), category)
     )
     teaches = F.isnotnull("known_category") & ~is_held_out("product_no")
-    model = train_category_model(products.where(teaches), folder)
-    proposed = model.transform(products.where(~teaches))
-    imputed = store(
-        proposed.select("product_no", "known_category", "predicted_category"), f"{folder}/imputed"
-    )
-    known, commonest = F.col("known_category"), model.stages[-1].getLabels()[0]
+    imputed = training.predict(train_category_model, products, teaches, folder, IMPUTED_CATEGORIES)
+    known = F.col("known_category")
+    frequencies = products.where(teaches).groupBy(known).count()
+    commonest = frequencies.agg(F.max_by(known, "count")).first()[0]
     quality = imputed.agg(
         F.count(known).alias("rows"),
         F.count_if(known != F.col("predicted_category")).alias("wrong"),
@@ -86,10 +87,7 @@ def impute_missing_price(spark: SparkSession, data_dir: str) -> DataFrame:
         "known_price", F.when(price > 0, price)
     )
     teaches = F.isnotnull("known_price") & ~is_held_out("product_no")
-    estimated = train_price_model(products.where(teaches), folder).transform(products.where(~teaches))
-    imputed = store(
-        estimated.select("product_no", "known_price", "predicted_price"), f"{folder}/imputed"
-    )
+    imputed = training.predict(train_price_model, products, teaches, folder, IMPUTED_PRICES)
     median = products.where(teaches).agg(F.percentile_approx("known_price", 0.5)).first()[0]
     known = F.log("known_price")
     quality = imputed.agg(

@@ -23,15 +23,20 @@ _SEED = 1
 def cluster_vectors(vectors: DataFrame, folder: str, clusters: int = CLUSTERS) -> DataFrame:
     """Segment (asin, embedding) by k-means and store each segment's mean as `folder/centers`."""
     points = checkpoint(vectors).withColumn("features", array_to_vector("embedding"))
-    model = KMeans(k=clusters, seed=_SEED, predictionCol="cluster").fit(points)
-    members = model.transform(points)
+    # MLlib's k-means fails unless there are two different vectors.
+    fingerprint = F.xxhash64("embedding")
+    if points.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
+        model = KMeans(k=clusters, seed=_SEED, predictionCol="cluster").fit(points)
+        members = model.transform(points)
+    else:
+        members = points.withColumn("cluster", F.lit(0))
     # Training may stop before the centers settle, so they are taken from the final members.
     means = members.groupBy("cluster").agg(
         F.count("*").alias("cluster_size"), vector_mean("embedding").alias("center")
     )
     stored = store(means, f"{folder}/centers").toArrow()
     centers, sizes = np.zeros((clusters, EMBEDDING_SIZE)), np.zeros(clusters, np.int64)
-    centers[stored["cluster"]] = to_matrix(stored["center"])
+    centers[stored["cluster"]] = to_matrix(stored["center"]).reshape(-1, EMBEDDING_SIZE)
     sizes[stored["cluster"]] = stored["cluster_size"]
     return members.select(
         "asin",

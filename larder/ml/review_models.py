@@ -4,6 +4,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,12 @@ from larder.functions.text import clean_text_sql
 from larder.ml import training
 from larder.ml.training import derive, is_held_out, number_or_gap
 from larder.operators.joins import skew_safe_join
-from larder.sinks.parquet import store
+from larder.schemas import DOUBLE, INT, LONG, record
 from larder.sources.tables import SourceTables
-from larder.workspace import new_folder
+from larder.workspace import materialize, new_folder
+
+PREDICTED_RATINGS = record(review_no=LONG, rating=DOUBLE, predicted_rating=DOUBLE)
+PREDICTED_HELPFULNESS = record(review_no=LONG, label=INT, probabilities=VectorUDT())
 
 _CATEGORY_BUCKETS = 64
 _YEARS_SINCE_2020 = "if(timestamp_ms > 0, least(timestamp_ms / 31557600000D - 50, 50), NULL)"
@@ -53,10 +57,11 @@ def predict_rating_from_features(spark: SparkSession, data_dir: str) -> DataFram
     rated = tables.reviews.where(is_rated()).select(
         "review_no", "parent_asin", "rating", "timestamp_ms", "verified_purchase"
     )
-    examples = skew_safe_join(rated, pages, "parent_asin")
-    model = train_rating_model(examples.where(~is_held_out("review_no")), folder)
-    predicted = model.transform(examples.where(is_held_out("review_no")))
-    held_out = store(predicted.select("review_no", "rating", "predicted_rating"), f"{folder}/held_out")
+    # Stored, because training and predicting would each repeat the join.
+    examples = materialize(skew_safe_join(rated, pages, "parent_asin"), "examples")
+    held_out = training.predict(
+        train_rating_model, examples, ~is_held_out("review_no"), folder, PREDICTED_RATINGS
+    )
     quality = held_out.agg(
         F.count("*").alias("rows"),
         F.sqrt(F.avg((F.col("rating") - F.col("predicted_rating")) ** 2)).alias("rmse"),
@@ -91,10 +96,10 @@ def predict_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = F.col("helpful_vote")
     reviews = SourceTables(spark, data_dir).reviews
     examples = reviews.where(votes >= 0).withColumn("label", as_flag(votes > 0))
-    model = train_helpfulness_model(examples.where(~is_held_out("review_no")), folder)
-    scored = model.transform(examples.where(is_held_out("review_no"))).select(
-        "review_no", "label", vector_to_array("probabilities")[1].alias("probability")
+    scored = training.predict(
+        train_helpfulness_model, examples, ~is_held_out("review_no"), folder, PREDICTED_HELPFULNESS
     )
-    held_out = store(scored, f"{folder}/held_out")
+    probability = F.when(F.isnotnull("probabilities"), vector_to_array("probabilities")[1])
+    held_out = scored.select("review_no", "label", probability.alias("probability"))
     training.report_quality(training.classifier_quality(held_out), folder)
     return held_out

@@ -12,9 +12,15 @@ from larder.functions.ratings import stars
 from larder.functions.text import clean_text, words
 from larder.ml import training
 from larder.operators.partitioning import spread
+from larder.schemas import DOUBLE, INT, STRINGS, record
+from larder.sinks.parquet import empty_table
 from larder.sources.tables import SourceTables
 from larder.workspace import materialize, new_folder
 
+THEMES = record(
+    topic=INT, top_words=STRINGS, year=INT, review_weight=DOUBLE, share=DOUBLE, mean_rating=DOUBLE
+)
+
 TOPICS = 12
 TOP_WORDS = 10
 _VOCABULARY_SIZE = 20_000
@@ -58,6 +64,8 @@ def discover_review_topics(spark: SparkSession, data_dir: str, topics: int = TOP
     year = F.when(F.col("timestamp_ms") > 0, F.year(utc_date("timestamp_ms"))).alias("year")
     reviews = spread(SourceTables(spark, data_dir).reviews, "review_no")
     tokenized = content_words(reviews.select(year, stars().alias("stars"), "text"))
+    if tokenized.isEmpty():
+        return empty_table(spark, THEMES)
     model = train_topic_model(tokenized, new_folder(spark, "topic_model"), topics)
 
     parts = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "part")

@@ -1,17 +1,20 @@
 """What the supervised models share: the held-out rows, storage and the quality report."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from larder.sinks.parquet import store
+from larder.sinks.parquet import conform, store
 
 HOLD_OUT_EVERY = 5
-_SCORE_LEVELS = 100_000
+_SCORE_LEVELS = 10_000
+
+Trainer = Callable[[DataFrame, str], PipelineModel]
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +45,22 @@ def train(stages: Sequence[Estimator | Transformer], rows: DataFrame, folder: st
     return model
 
 
+def predict(
+    trainer: Trainer, rows: DataFrame, teaches: Column, folder: str, output: StructType
+) -> DataFrame:
+    """Train on the rows where `teaches` holds, and store the `output` columns of all others.
+
+    If no row teaches, there is no model, and the columns that it would add are null.
+    """
+    examples, others = rows.where(teaches), rows.where(~teaches)
+    if examples.isEmpty():
+        log.warning("nothing to learn from for %s", folder)
+        predicted = others.to(output)
+    else:
+        predicted = trainer(examples, folder).transform(others)
+    return store(conform(predicted, output), f"{folder}/predictions")
+
+
 def report_quality(measures: DataFrame, folder: str) -> None:
     """Store one row of held-out `measures` as `folder/quality`, and log it."""
     stored = store(measures, f"{folder}/quality")
@@ -52,7 +71,7 @@ def report_quality(measures: DataFrame, folder: str) -> None:
 def classifier_quality(scored: DataFrame) -> DataFrame:
     """Area under the ROC curve and calibration of rows with a `label` and a `probability`.
 
-    Probabilities are compared to five decimals, which bounds the rows that have to be ordered.
+    Probabilities are compared to four decimals, which bounds the rows that have to be ordered.
     """
     levels = scored.groupBy(F.round(F.col("probability") * _SCORE_LEVELS).alias("level")).agg(
         F.sum(F.col("label").cast("double")).alias("positives"),

@@ -13,7 +13,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.text import words
+from larder.functions.text import text_digest, words
 from larder.functions.vectors import uniform_vector
 from larder.operators.joins import skew_safe_join
 from larder.operators.matrices import from_matrix, to_matrix, unit_rows
@@ -112,7 +112,7 @@ class WordVectorEncoder:
         return SentenceEncoder(lambda: model, self._size)
 
     def _embed_by_join(self, rows: DataFrame, text: str, into: str) -> DataFrame:
-        keyed = rows.withColumn("text_digest", F.unhex(F.sha2(text, 256)))
+        keyed = rows.withColumn("text_digest", text_digest(text))
         texts = keyed.select("text_digest", text).distinct()
         tokens = texts.select("text_digest", F.explode(words(text)).alias("word"))
         repeats = tokens.groupBy("text_digest", "word").count()

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Each step is checkpointed, so a lost executor costs one step."""
+"""Iterative graph algorithms. Each step is stored, so a lost executor costs one step."""
 
 import itertools
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import skew_safe_join
-from larder.workspace import checkpoint
+from larder.workspace import checkpoint, materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -46,16 +46,17 @@ def page_rank(
     """
     size = max(nodes.count(), 1)
     degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
-    links = checkpoint(skew_safe_join(edges, degrees, "source"))
+    links = materialize(skew_safe_join(edges, degrees, "source"), "links")
     inflows = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     base = 1 / size
     for _ in range(iterations):
         score = base + F.coalesce("inflow", F.lit(0.0))
-        inflows = checkpoint(
+        flows = (
             skew_safe_join(links, inflows.withColumnRenamed("node", "source"), "source", "left")
             .groupBy(F.col("target").alias("node"))
             .agg((damping * F.sum(score / F.col("degree"))).alias("inflow"))
         )
+        inflows = materialize(flows, "inflows")
         base = (1 - (inflows.agg(F.sum("inflow")).first()[0] or 0.0)) / size
     scored = nodes.join(inflows, "node", "left")
     return scored.withColumn("score", base + F.coalesce("inflow", F.lit(0.0))).drop("inflow")

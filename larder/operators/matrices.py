@@ -8,7 +8,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long, non-null vectors as the rows of a float64 matrix."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 

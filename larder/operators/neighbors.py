@@ -44,7 +44,9 @@ def closest_to(
         return _ragged(kept, pa.StructArray.from_arrays(matches, ["probe", "similarity"]))
 
     others = [name for name in rows.columns if name != vector]
-    matches = rows.select(*others, F.inline(shortlist(vector)))
+    # As a plain column, the shortlist runs in the same Python call as a UDF that makes the vectors.
+    shortlisted = rows.select(*others, shortlist(vector).alias("matches"))
+    matches = shortlisted.select(*others, F.inline_outer("matches")).where(F.isnotnull("probe"))
     order = [F.round("similarity", _RANK_DECIMALS).desc(), tie_break]
     return top_per_group(matches, ["probe"], order, count)
 

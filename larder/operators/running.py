@@ -39,9 +39,10 @@ def with_total_before(
 def with_row_index(rows: DataFrame, order: str, within: Sequence[str] = ()) -> DataFrame:
     """Add `row_index`, counting each group's rows from 0 by a distinct 64-bit `order` value.
 
-    Gaps in the numbers do not matter. No task orders more than 65,536 rows in one window.
+    Gaps in the numbers do not matter. A window holds at most 4,096 rows, or the totals of at
+    most a million such blocks.
     """
-    blocks = [lambda number: F.shiftright(number, 16), lambda number: F.shiftright(number, 24)]
+    blocks = [lambda number: F.shiftright(number, 12), lambda number: F.shiftright(number, 20)]
     counted = with_total_before(rows, F.lit(1), order, blocks, within)
     return counted.withColumnRenamed("total_before", "row_index")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder import schemas
-from larder.operators.joins import skew_safe_join
+from larder.operators.joins import key_sieve, skew_safe_join
 from larder.plans.extract import merge, merged_by_shard, run_extract
 from larder.plans.parse import latest_crawled_products
 from larder.session import run_together
@@ -37,7 +37,8 @@ def run_backfill(crawled: DataFrame, folder: str) -> DataFrame:
     waiting, merged = waiting_reviews(spark, folder), merged_by_shard(spark, folder)
     products = crawled.withColumnRenamed("line_no", "product_no")
     recovered = materialize(merge(waiting.read(), products), "recovered_reviews")
-    merged.append(recovered.join(merged.read(), ["shard_no", "review_no"], "left_anti"))
+    key = ["shard_no", "review_no"]
+    merged.append(recovered.join(key_sieve(recovered, key)(merged.read()), key, "left_anti"))
     waiting.upsert(recovered.withColumn("removed", F.lit(True)))
     return recovered
 

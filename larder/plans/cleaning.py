@@ -30,11 +30,10 @@ def clean_product_columns(rows: DataFrame) -> DataFrame:
 
 
 def clean_review_columns(rows: DataFrame) -> DataFrame:
-    """Measure and clean the text, derive `year` and `month`, and encode the purchase as 0 or 1."""
+    """Clean the text, derive `year` and `month`, and encode the purchase as 0 or 1."""
     date = utc_date("timestamp_ms")
     return rows.withColumns(
         {
-            "text_length": F.length("text"),
             "text": clean_or_default("text"),
             "year": F.year(date),
             "month": F.month(date),
@@ -74,12 +73,16 @@ def with_category_indicators(pairs: DataFrame) -> DataFrame:
     )
 
 
-def all_pairs(tables: SourceTables, uses_text: bool = False) -> DataFrame:
-    """The cleaned pairs of the source tables. `uses_text` spreads the work of cleaning them."""
+def all_pairs(tables: SourceTables, uses_text: bool = False, **measures: Column) -> DataFrame:
+    """The cleaned pairs of the source tables. `uses_text` spreads the work of cleaning them.
+
+    `measures` are taken of the raw review before the join. A report that needs only these,
+    and not the text itself, shuffles no text.
+    """
     reviews = spread(tables.reviews, "review_no") if uses_text else tables.reviews
-    return merge_and_clean(reviews, tables.products)
+    return merge_and_clean(reviews.withColumns(measures), tables.products)
 
 
-def usable_pairs(tables: SourceTables, uses_text: bool = False) -> DataFrame:
-    """The cleaned pairs of the source tables that the transform keeps."""
-    return all_pairs(tables, uses_text).where(is_usable())
+def usable_pairs(tables: SourceTables, uses_text: bool = False, **measures: Column) -> DataFrame:
+    """Those of `all_pairs` that the transform keeps."""
+    return all_pairs(tables, uses_text, **measures).where(is_usable())

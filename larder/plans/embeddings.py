@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import whole_quotient
+from larder.functions.text import clean_or_default, text_digest
 from larder.functions.vectors import vector_fault
 from larder.operators import encoders
 from larder.operators.ranking import last_per_key
@@ -72,11 +73,13 @@ def embedding_request_chunks(
     spark: SparkSession, data_dir: str, chunk_size: int = encoders.REQUEST_SIZE
 ) -> DataFrame:
     """Each shard's distinct cleaned reviews, in order of arrival, cut into requests."""
+    cleaned = clean_or_default("text")
+    measures = {"content": text_digest(cleaned), "chars": F.length(cleaned)}
     texts = (
-        usable_pairs(SourceTables(spark, data_dir), uses_text=True)
-        .groupBy("shard_no", "user_id", "asin", "text")
+        usable_pairs(SourceTables(spark, data_dir), uses_text=True, **measures)
+        .groupBy("shard_no", "user_id", "asin", *measures)
         .agg(F.min("review_no").alias("review_no"))
-        .select("shard_no", "review_no", F.length("text").alias("chars"))
+        .select("shard_no", "review_no", "chars")
     )
     numbered = with_row_index(checkpoint(texts), "review_no", within=["shard_no"])
     chunk_no = whole_quotient("row_index", chunk_size).cast("int").alias("chunk_no")

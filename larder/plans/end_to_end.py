@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from larder.operators.encoders import TextEncoder, WordVectorEncoder
 from larder.operators.joins import skew_safe_join
 from larder.plans.cleaning import clean_merged
-from larder.plans.extract import run_extract
+from larder.plans.extract import read_merged_shard_files, run_extract, run_file_extract
+from larder.plans.ingest import raw_area, run_ingest
 from larder.plans.load import ServingTable, run_load
 from larder.plans.parse import product_records, store_review_lines
-from larder.plans.split import SHARD_SIZE, assign_shards
+from larder.plans.split import SHARD_SIZE, assign_shards, run_split
 from larder.plans.transform import run_transform
 from larder.session import run_together
+from larder.sources.files import read_folder
 from larder.sources.tables import SourceTables
 from larder.workspace import new_folder
 
@@ -40,12 +42,21 @@ def run_etl(
 def etl_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all jobs on `review_lines` and `product_lines`, and join the three serving tables."""
     tables = SourceTables(spark, data_dir)
-    products, reviews, features = run_etl(
-        tables.review_lines,
-        tables.product_lines,
-        WordVectorEncoder(tables.word_vectors),
-        output_dir or new_folder(spark, "etl"),
-    )
+    encoder, folder = WordVectorEncoder(tables.word_vectors), output_dir or new_folder(spark, "etl")
+    return _joined(*run_etl(tables.review_lines, tables.product_lines, encoder, folder))
+
+
+def etl_through_shard_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows as `etl_end_to_end`, but every job starts from the files of the one before."""
+    tables, folder = SourceTables(spark, data_dir), new_folder(spark, "etl")
+    run_split(tables.review_lines, f"{folder}/landing")
+    run_ingest(read_folder(spark, f"{folder}/landing"), folder)
+    run_file_extract(read_folder(spark, raw_area(folder)), tables.product_lines, folder)
+    run_transform(clean_merged(read_merged_shard_files(spark, folder)), folder)
+    return _joined(*run_load(spark, folder, WordVectorEncoder(tables.word_vectors)))
+
+
+def _joined(products: ServingTable, reviews: ServingTable, features: ServingTable) -> DataFrame:
     texts = reviews.read().withColumnRenamed("reviewerid", "user_id")
     reviewed = features.rows.read().join(texts, ["user_id", "asin"])
     return skew_safe_join(reviewed, products.read(), "asin").select(

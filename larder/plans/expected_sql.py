@@ -349,3 +349,17 @@ SELECT table_name, shard_no, count(*) AS offered_rows, count(*) FILTER (added) A
     count(*) FILTER (added AND overflows) AS vote_overflows,
     sum(gaps * added::INTEGER)::BIGINT AS null_cells
 FROM judged GROUP BY ALL"""
+
+TRANSFORM_SHARD_REPORT = f"""
+WITH {PAIRS},
+judged AS (
+    SELECT shard_no, timestamp_ms IS NOT NULL AND asin IS NOT NULL AND price IS NOT NULL AS complete,
+        CASE WHEN complete THEN {price("price")} END AS dollars,
+        CASE WHEN dollars IS NOT NULL THEN rating_number END AS ratings
+    FROM pairs)
+SELECT shard_no, count(*) AS merged_rows, count(dollars) AS cleaned_rows,
+    count(*) FILTER (complete AND dollars IS NULL) AS bad_price_rows,
+    count(dollars) AS price_count, avg(dollars) AS price_mean, stddev_pop(dollars) AS price_std,
+    count(ratings) AS rating_number_count, avg(ratings) AS rating_number_mean,
+    stddev_pop(ratings) AS rating_number_std
+FROM judged GROUP BY shard_no"""

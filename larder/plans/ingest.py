@@ -21,16 +21,20 @@ _SHARDS_PER_BLOCK = 1000
 log = logging.getLogger(__name__)
 
 
+def raw_area(folder: str) -> str:
+    """Where `run_ingest` puts its copies."""
+    return f"{folder}/{RAW_AREA}"
+
+
 def run_ingest(files: DataFrame, folder: str, subfolder: str = naming.REVIEW_FOLDER) -> DataFrame:
     """Copy the archives below `subfolder` to `folder/raw`, unread and under their own paths.
 
     Returns the stored manifest. A file that could not be copied is listed with its `error`.
     """
-    wanted = spread(files.where(naming.is_archive_under(F.col("file_path"), subfolder)), "file_path")
-    named = wanted.select(
-        F.concat(F.lit(RAW_AREA), "file_path").alias("name"), F.col("file_bytes").alias("content")
-    )
-    copies = copy_files(named, folder).withColumnRenamed("name", "object_key")
+    archives = files.where(naming.is_archive_under(F.col("file_path"), subfolder))
+    named = spread(archives.select("file_path", "file_bytes"), "file_path").toDF("name", "content")
+    object_key = F.concat(F.lit(RAW_AREA), "name").alias("object_key")
+    copies = copy_files(named, raw_area(folder)).select(object_key, "size_bytes", "sha256", "error")
     manifest = store(copies, f"{folder}/reports/ingest")
     if failed := manifest.where(F.col("error").isNotNull()).count():
         log.warning("%d files were not copied; see %s/reports/ingest", failed, folder)

@@ -30,6 +30,9 @@ PROJECTIONS = {
 }
 ALL_TABLES = ("full", *PROJECTIONS)
 
+# A shard's fit is seven numbers.
+_MAX_BROADCAST_FITS = 2_000_000
+
 Scope = Literal["shard", "global"]
 
 log = logging.getLogger(__name__)
@@ -59,18 +62,19 @@ def run_transform(
     spark = pairs.sparkSession
     pairs = shards.of(pairs)
     report = store(shard_report(pairs), f"{folder}/reports/transform")
+    span = _log_report(report)
+    if span is None:
+        return report
     emptied = report.where(F.col("cleaned_rows") == 0)
 
     rows = pairs.where(cleaning.is_usable())
     if {"full", "features"} & set(tables):
-        rows = cleaning.with_category_indicators(_scale(rows, report, scope))
+        rows = cleaning.with_category_indicators(_scale(rows, report, span, scope))
     if "full" in tables:
         full = cleaned_table(spark, folder, "full")
-        _, written = run_together(
-            spark, lambda: full.replace(rows, emptied), lambda: _log_report(report)
-        )
+        full.replace(rows, emptied)
         # The projections start from the stored table, so no text is cleaned twice.
-        rows = written.of(full.read()) if written else rows
+        rows = full.read(span)
 
     def write_projection(name: str) -> None:
         cleaned_table(spark, folder, name).replace(distinct_rows(rows, name), emptied)
@@ -120,6 +124,11 @@ def transform_shards(spark: SparkSession, data_dir: str, shards: Shards = ALL_SH
     return cleaned_table(spark, folder, "full").read()
 
 
+def transform_shard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the transform: each shard's kept and lost pairs and its scaler fit."""
+    return shard_report(cleaning.all_pairs(SourceTables(spark, data_dir)))
+
+
 def cleaned_product_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shard's distinct articles with their cleaned product title."""
     return _stored_projection(spark, data_dir, "products")
@@ -140,10 +149,11 @@ def _stored_projection(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return cleaned_table(spark, folder, name).read().drop("review_no", "product_no")
 
 
-def _scale(rows: DataFrame, report: DataFrame, scope: Scope) -> DataFrame:
-    if scope == "shard":
-        return apply_scaler(rows, report, SCALED_COLUMNS, by=["shard_no"])
-    return apply_scaler(rows, pool_fits(report, SCALED_COLUMNS), SCALED_COLUMNS)
+def _scale(rows: DataFrame, report: DataFrame, span: Shards, scope: Scope) -> DataFrame:
+    if scope == "global":
+        return apply_scaler(rows, pool_fits(report, SCALED_COLUMNS), SCALED_COLUMNS)
+    fits = F.broadcast(report) if span.at_most(_MAX_BROADCAST_FITS) else report
+    return apply_scaler(rows, fits, SCALED_COLUMNS, by=["shard_no"])
 
 
 def _log_report(report: DataFrame) -> Shards | None:

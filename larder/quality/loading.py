@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.functions.numbers import overflows_int, parse_price
-from larder.functions.text import underscored
+from larder.functions.text import clean_or_default, text_digest, underscored
+from larder.operators.joins import skew_safe_join
 from larder.operators.scaling import fit_scaler, pool_fits
 from larder.plans.cleaning import usable_pairs
 from larder.plans.extract import merge
@@ -64,30 +65,27 @@ def serving_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("").alias("user_id"),
         "asin",
         "shard_no",
-        F.col("product_information").alias("content"),
+        text_digest("product_information").alias("content"),
     )
-    reviews = usable_pairs(tables, uses_text=True).select(
-        F.lit("review_embeddings").alias("table_name"),
-        "user_id",
-        "asin",
-        "shard_no",
-        F.col("text").alias("content"),
-    )
-    # Contents are only compared, so their digests are shuffled in place of the texts.
-    offers = (
-        products.unionByName(reviews.where(F.col("user_id").isNotNull()))
-        .withColumn("content", F.unhex(F.sha2("content", 256)))
-        .distinct()
+    content = text_digest(clean_or_default("text"))
+    reviews = (
+        usable_pairs(tables, uses_text=True, content=content)
+        .where(F.col("user_id").isNotNull())
+        .withColumn("table_name", F.lit("review_embeddings"))
     )
+    key = ["table_name", "user_id", "asin"]
+    offers = checkpoint(products.unionByName(reviews.select(*products.columns)).distinct())
+    # Most keys are offered once. They are left out before the costlier distinct counts.
+    contested = offers.groupBy(*key).count().where(F.col("count") > 1)
     return (
-        offers.groupBy("table_name", "user_id", "asin")
+        skew_safe_join(offers, contested, key, "left_semi")
+        .groupBy(*key)
         .agg(
             F.count("*").alias("offered_rows"),
             F.count_distinct("shard_no").alias("shards"),
             F.count_distinct("content").alias("contents"),
             F.min("shard_no").alias("first_shard_no"),
         )
-        .where(F.col("offered_rows") > 1)
     )
 
 

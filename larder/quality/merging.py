@@ -69,18 +69,16 @@ def audit_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null and empty cells of the merged records per shard and column; '*' sums up a shard."""
     tables = SourceTables(spark, data_dir)
-    fields = [field for field in schemas.MERGED if field.name not in schemas.ORIGIN.names]
+    names = [name for name in schemas.MERGED.names if name not in schemas.ORIGIN.names]
     profiles = [
-        _profile(
-            field.name,
-            F.count("*"),
-            F.count_if(is_null_cell(field)),
-            F.count_if(is_empty_cell(field)),
-        )
-        for field in fields
+        _profile(name, F.count("*"), F.count_if(f"{name}_is_null"), F.count_if(f"{name}_is_empty"))
+        for name in names
     ]
+    # The cells are judged before the join, so only their flags pass through it.
+    products = _with_cell_flags(tables.products, set(names))
+    reviews = _with_cell_flags(tables.reviews, set(names) - set(products.columns))
     per_column = (
-        merge(tables.reviews, tables.products)
+        merge(reviews, products)
         .groupBy("shard_no")
         .agg(F.array(*profiles).alias("profiles"))
         .select("shard_no", F.inline("profiles"))
@@ -93,6 +91,13 @@ def null_cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_cell_flags(rows: DataFrame, names: set[str]) -> DataFrame:
+    fields = [field for field in rows.schema if field.name in names]
+    nulls = {f"{field.name}_is_null": is_null_cell(field) for field in fields}
+    empties = {f"{field.name}_is_empty": is_empty_cell(field) for field in fields}
+    return rows.withColumns(nulls | empties)
+
+
 def _rows_per_key(rows: DataFrame, name: str) -> DataFrame:
     keyed = rows.where(F.col("parent_asin").isNotNull())
     return keyed.groupBy("parent_asin").agg(F.count("*").alias(name))

@@ -4,18 +4,20 @@ import re
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder import storage
 from larder.schemas import require_schema
+from larder.shards import ALL_SHARDS, Shards
 from larder.sinks.parquet import conform, empty_table
 
 _WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {"compression": "gzip", "ignoreNullFields": "false"},
 }
+_MAX_NAMED_FOLDERS = 1000
 
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -31,26 +33,19 @@ class PartitionedTable:
     by: str = "shard_no"
     file_format: str = "parquet"
 
-    def read(self) -> DataFrame:
-        if not storage.exists(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.load(self.path).select(*self.schema.names)
+    def read(self, shards: Shards = ALL_SHARDS) -> DataFrame:
+        rows = self._load(self.spark.read.schema(self.schema), shards)
+        return shards.of(rows).select(*self.schema.names)
 
-    def read_verified(self) -> DataFrame:
-        """Like `read`, but fails if the Parquet files hold other columns than the declared ones.
+    def read_verified(self, shards: Shards = ALL_SHARDS) -> DataFrame:
+        """Like `read`, but fails if the files hold other columns than the declared ones.
 
         Reading with a declared schema would silently fill a missing column with nulls.
         """
-        try:
-            rows = self.spark.read.parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            return empty_table(self.spark, self.schema)
+        rows = self._load(self.spark.read, shards)
         typed = rows.withColumn(self.by, F.col(self.by).cast(self.schema[self.by].dataType))
         require_schema(typed.schema, self.schema)
-        return typed.select(*self.schema.names)
+        return shards.of(typed).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
         """Replace the folders that `rows` fall in and leave all others alone.
@@ -68,6 +63,21 @@ class PartitionedTable:
         """Add files to the folders that `rows` fall in."""
         self._partition_writer(rows).save(self.path, mode="append")
 
+    def _load(self, reader: DataFrameReader, shards: Shards) -> DataFrame:
+        """A few shards are read by name, so that the files of all others are not even listed."""
+        if not storage.exists(self.spark, self.path):
+            return empty_table(self.spark, self.schema)
+        location = self.path
+        if self.by == "shard_no" and shards.at_most(_MAX_NAMED_FOLDERS):
+            numbers = ",".join(map(str, range(shards.first, shards.last + 1)))
+            location = f"{self.path}/shard_no={{{numbers}}}"
+        try:
+            return reader.load(location, self.file_format, basePath=self.path)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return empty_table(self.spark, self.schema)
+
     def _partition_writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         balanced = conform(rows, self.schema).hint("rebalance", self.by)

@@ -54,6 +54,7 @@ EXPECTED_SQL = {
     parse.read_product_json: plans_sql.READ_PRODUCT_JSON,
     extract.merge_reviews_with_products: plans_sql.MERGE_REVIEWS_WITH_PRODUCTS,
     transform.transform_shards: plans_sql.TRANSFORM_SHARDS,
+    transform.transform_shard_report: plans_sql.TRANSFORM_SHARD_REPORT,
     transform.cleaned_product_table: plans_sql.CLEANED_PRODUCT_TABLE,
     transform.cleaned_review_table: plans_sql.CLEANED_REVIEW_TABLE,
     transform.cleaned_feature_table: plans_sql.CLEANED_FEATURE_TABLE,
@@ -64,6 +65,7 @@ EXPECTED_SQL = {
     recovery.resume_failed_load: plans_sql.RESUME_FAILED_LOAD,
     preview.preview_serving_tables: plans_sql.PREVIEW_SERVING_TABLES,
     end_to_end.etl_end_to_end: plans_sql.ETL_END_TO_END,
+    end_to_end.etl_through_shard_files: plans_sql.ETL_END_TO_END,
     backfill.backfill_unmatched_reviews: plans_sql.BACKFILL_UNMATCHED_REVIEWS,
     upserts.upsert_latest_reviews: plans_sql.UPSERT_LATEST_REVIEWS,
     upserts.upsert_product_catalog: plans_sql.UPSERT_PRODUCT_CATALOG,

@@ -12,10 +12,10 @@ from larder.ml.recommender import recommend_products
 from larder.ml.review_models import predict_helpful_reviews, predict_rating_from_features
 from larder.ml.sentiment import classify_review_sentiment
 from larder.ml.topics import discover_review_topics
-from larder.schemas import REVIEWS
+from larder.schemas import ENCODER_REPLIES, PRODUCTS, REVIEWS
 from tests import brute_force
 from tests.builders import product, products, review, write_table
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 
 
 def read_reviews(data_dir: str) -> pd.DataFrame:
@@ -171,3 +171,22 @@ def test_two_planted_themes_are_found_with_their_ratings(spark, tmp_path):
     assert (set(bad.top_words[:4]), set(good.top_words[:4])) == (set(themes[1.0]), set(themes[5.0]))
     assert bad.mean_rating < 2 and good.mean_rating > 4.5
     assert (bad.share, good.share) == pytest.approx((0.25, 0.75), abs=0.05)
+
+
+@pytest.mark.parametrize(
+    ("query", "expected"),
+    [
+        (predict_rating_from_features, [(5, 5.0, None)]),
+        (predict_helpful_reviews, [(5, 0, None)]),
+        (impute_main_category, [(5, "grocery", None)]),
+        (impute_missing_price, [(5, 2.5, None)]),
+        (cluster_product_vectors, [("A1", 0, 1, 0.0)]),
+        (discover_review_topics, []),
+    ],
+)
+def test_having_nothing_to_learn_from_fails_no_job(spark, tmp_path, query, expected):
+    reply = {"reply_no": 1, "asin": "A1", "status_code": 200, "embedding": [1.0] * 384}
+    write_table(tmp_path, "reviews", REVIEWS, [review(5, parent_asin="P5", text="!")])
+    write_table(tmp_path, "products", PRODUCTS, [product(5)])
+    write_table(tmp_path, "encoder_replies", ENCODER_REPLIES, [reply])
+    assert_same_rows(query(spark, str(tmp_path)), expected)
