@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.matrices import to_matrix
-from larder.operators.vector_math import distance_to_center, moments, project, vector_mean
+from larder.operators.vector_math import (
+    distance_to_center,
+    moments,
+    nearest_center,
+    project,
+    vector_mean,
+)
 from larder.plans.embeddings import article_vectors
 from larder.schemas import EMBEDDING_SIZE
 from larder.sinks.parquet import store
@@ -22,14 +28,8 @@ _SEED = 1
 
 def cluster_vectors(vectors: DataFrame, folder: str, clusters: int = CLUSTERS) -> DataFrame:
     """Segment (asin, embedding) by k-means and store each segment's mean as `folder/centers`."""
-    points = checkpoint(vectors).withColumn("features", array_to_vector("embedding"))
-    # MLlib's k-means fails unless there are two different vectors.
-    fingerprint = F.xxhash64("embedding")
-    if points.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
-        model = KMeans(k=clusters, seed=_SEED, predictionCol="cluster").fit(points)
-        members = model.transform(points)
-    else:
-        members = points.withColumn("cluster", F.lit(0))
+    points = checkpoint(vectors)
+    members = points.withColumn("cluster", nearest_center("embedding", _k_means(points, clusters)))
     # Training may stop before the centers settle, so they are taken from the final members.
     means = members.groupBy("cluster").agg(
         F.count("*").alias("cluster_size"), vector_mean("embedding").alias("center")
@@ -68,3 +68,12 @@ def reduce_vector_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's embedding as 16 coordinates, and the length of what they leave out."""
     vectors = article_vectors(SourceTables(spark, data_dir).encoder_replies)
     return reduce_dimensions(vectors, new_folder(spark, "projection"))
+
+
+def _k_means(points: DataFrame, clusters: int) -> np.ndarray:
+    """The fitted centers. MLlib fails unless there are two different vectors."""
+    fingerprint = F.xxhash64("embedding")
+    if not points.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]:
+        return np.zeros((1, EMBEDDING_SIZE))
+    features = points.select(array_to_vector("embedding").alias("features"))
+    return np.array(KMeans(k=clusters, seed=_SEED).fit(features).clusterCenters())

@@ -1,40 +1,54 @@
-"""The themes that customers write about, learned by latent Dirichlet allocation."""
+"""The themes that customers write about, learned by latent Dirichlet allocation.
 
+Single reviews are so short that the model would learn only their stock phrases. It is therefore
+trained on pools of reviews that share a product and a verdict (Mehrotra et al., 2013).
+"""
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import utc_date
-from larder.functions.ratings import stars
+from larder.functions.ratings import is_low, stars
 from larder.functions.text import clean_text, words
 from larder.ml import training
+from larder.operators.encoders import WordVectorEncoder
+from larder.operators.joins import skew_safe_join
+from larder.operators.matrices import from_matrix
 from larder.operators.partitioning import spread
-from larder.schemas import DOUBLE, INT, STRINGS, record
+from larder.schemas import DOUBLE, INT, LONG, STRINGS, record
 from larder.sinks.parquet import empty_table
 from larder.sources.tables import SourceTables
 from larder.workspace import materialize, new_folder
 
 THEMES = record(
-    topic=INT, top_words=STRINGS, year=INT, review_weight=DOUBLE, share=DOUBLE, mean_rating=DOUBLE
+    topic=INT, top_words=STRINGS, year=INT, review_count=LONG, share=DOUBLE, mean_rating=DOUBLE
 )
 
 TOPICS = 12
 TOP_WORDS = 10
+_MARKUP = "</?[A-Za-z][^<>]*>"
+_REVIEWS_PER_POOL = 100
 _VOCABULARY_SIZE = 20_000
 _MINI_BATCHES = 10
 _SEED = 1
 
 
 def content_words(reviews: DataFrame) -> DataFrame:
-    """Replace `text` by `tokens`, its cleaned words without stop words; drop reviews with none."""
-    stop_words = [word.replace("'", "") for word in StopWordsRemover.loadDefaultStopWords("english")]
+    """Replace `text` by `tokens`, its words without markup and stop words, if there are any."""
+    english = StopWordsRemover.loadDefaultStopWords("english")
     remover = StopWordsRemover(
-        inputCol="words", outputCol="tokens", stopWords=stop_words, caseSensitive=True
+        inputCol="words",
+        outputCol="tokens",
+        stopWords=[word.replace("'", "") for word in english],
+        caseSensitive=True,
     )
-    worded = reviews.where(F.isnotnull("text")).withColumn("words", words(clean_text("text")))
+    prose = clean_text(F.regexp_replace("text", _MARKUP, " "))
+    worded = reviews.where(F.isnotnull("text")).withColumn("words", words(prose))
     tokenized = materialize(remover.transform(worded).drop("text", "words"), "review_tokens")
     return tokenized.where(F.size("tokens") > 0)
 
@@ -52,46 +66,62 @@ def train_topic_model(tokenized: DataFrame, folder: str, topics: int = TOPICS) -
             seed=_SEED,
         ),
     ]
-    return training.train(stages, tokenized, folder)
+    return training.train(stages, materialize(_pools(tokenized), "review_pools"), folder)
+
+
+def assign_topics(tokenized: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the `topic` for which a review's words speak most; null if none of them is known."""
+    own, overall = _word_shares(model)
+    # A word is taken to come from the theme or from common usage, so no single one rules it out.
+    evidence = np.log((own / overall + 1) / 2).T.astype(np.float32)
+    table = pa.table({"word": model.stages[0].vocabulary, "embedding": from_matrix(evidence)})
+    summer = WordVectorEncoder(tokenized.sparkSession.createDataFrame(table), size=len(own))
+    texts = tokenized.withColumn("text", F.array_join("tokens", " "))
+    best = F.array_max("evidence")
+    topic = F.when(best > F.array_min("evidence"), F.array_position("evidence", best) - 1)
+    weighed = summer.embed(texts, "text", "evidence")
+    return weighed.select(*tokenized.columns, topic.cast("int").alias("topic"))
+
+
+def top_words(model: PipelineModel) -> list[list[str]]:
+    """Each theme's words that are both frequent in it and rarer elsewhere."""
+    own, overall = _word_shares(model)
+    ranked = np.argsort(-own * np.log(own / overall), axis=1, kind="stable")
+    return np.array(model.stages[0].vocabulary, object)[ranked[:, :TOP_WORDS]].tolist()
 
 
 def discover_review_topics(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> DataFrame:
     """Per theme and year: its top words, its share of that year's reviews and its mean rating.
 
-    A review counts toward each theme by the part of its text that belongs to it. Reviews
-    without a real time have the year null.
+    The year is null for reviews without a real time, and the theme for those with only rare words.
     """
     year = F.when(F.col("timestamp_ms") > 0, F.year(utc_date("timestamp_ms"))).alias("year")
     reviews = spread(SourceTables(spark, data_dir).reviews, "review_no")
-    tokenized = content_words(reviews.select(year, stars().alias("stars"), "text"))
+    tokenized = content_words(reviews.select("review_no", "parent_asin", "rating", "text", year))
     if tokenized.isEmpty():
         return empty_table(spark, THEMES)
     model = train_topic_model(tokenized, new_folder(spark, "topic_model"), topics)
-
-    parts = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "part")
-    part, weight = F.col("part"), F.col("review_weight")
-    rated_part = F.when(F.isnotnull("stars"), part)
+    count = F.col("review_count")
     return (
-        model.transform(tokenized)
-        .select("year", "stars", parts)
+        assign_topics(tokenized, model)
         .groupBy("topic", "year")
-        .agg(
-            F.sum(part).alias("review_weight"),
-            F.try_divide(F.sum(part * F.col("stars")), F.sum(rated_part)).alias("mean_rating"),
-        )
-        .select(
-            "topic",
-            F.get(F.lit(_top_words(model)), "topic").alias("top_words"),
-            "year",
-            weight,
-            (weight / F.sum(weight).over(Window.partitionBy("year"))).alias("share"),
-            "mean_rating",
-        )
+        .agg(F.count("*").alias("review_count"), F.avg(stars()).alias("mean_rating"))
+        .withColumn("share", count / F.sum(count).over(Window.partitionBy("year")))
+        .withColumn("top_words", F.get(F.lit(top_words(model)), "topic"))
+        .select(*THEMES.names)
     )
 
 
-def _top_words(model: PipelineModel) -> list[list[str]]:
-    vectorizer, allocation = model.stages
-    vocabulary = vectorizer.vocabulary
-    by_weight = (-allocation.topicsMatrix().toArray().T).argsort(axis=1, kind="stable")
-    return [[vocabulary[index] for index in topic[:TOP_WORDS]] for topic in by_weight]
+def _pools(tokenized: DataFrame) -> DataFrame:
+    """The `tokens` of about a hundred reviews at most, however popular their product is."""
+    keyed = tokenized.withColumn("subject", F.xxhash64("parent_asin", is_low()))
+    sized = skew_safe_join(keyed, keyed.groupBy("subject").count(), "subject")
+    pool = F.pmod(F.xxhash64("review_no"), F.ceil(F.col("count") / _REVIEWS_PER_POOL))
+    pooled = F.flatten(F.collect_list("tokens")).alias("tokens")
+    return sized.groupBy("subject", pool).agg(pooled).select("tokens")
+
+
+def _word_shares(model: PipelineModel) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's share of the words of each theme, and of all words."""
+    counts = model.stages[-1].topicsMatrix().toArray().T
+    return counts / counts.sum(axis=1, keepdims=True), counts.sum(axis=0) / counts.sum()

@@ -39,10 +39,13 @@ def number_or_gap(name: str, expression: str) -> dict[str, str]:
 
 
 def train(stages: Sequence[Estimator | Transformer], rows: DataFrame, folder: str) -> PipelineModel:
-    """Fit the stages and store them as `folder/model`, which `PipelineModel.load` reads."""
-    model = Pipeline(stages=list(stages)).fit(rows)
-    model.save(f"{folder}/model")
-    return model
+    """Fit the stages, store them as `folder/model` and return the stored model.
+
+    A freshly fitted one would carry its training summary, and with it the whole session, into
+    every task. That fails in a session that has ever observed metrics.
+    """
+    Pipeline(stages=list(stages)).fit(rows).save(f"{folder}/model")
+    return PipelineModel.load(f"{folder}/model")
 
 
 def predict(

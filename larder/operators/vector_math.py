@@ -83,6 +83,17 @@ def project(vector: Column | str, origin: np.ndarray, directions: np.ndarray) ->
     return projection(vector)
 
 
+def nearest_center(vector: Column | str, centers: np.ndarray) -> Column:
+    """The number of the row of `centers` that lies closest to the vector."""
+    half_squares = (centers**2).sum(axis=1) / 2
+
+    @F.arrow_udf("int")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        return pa.array((to_matrix(vectors) @ centers.T - half_squares).argmax(axis=1), pa.int32())
+
+    return nearest(vector)
+
+
 def distance_to_center(vector: Column | str, center: Column | str, centers: np.ndarray) -> Column:
     """The Euclidean distance to the row of `centers` that the column `center` names."""
 

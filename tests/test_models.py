@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from larder.ml.imputation import impute_main_category, impute_missing_price, train_price_model
@@ -84,13 +85,16 @@ def test_every_odd_product_gets_a_category_and_a_price(spark, odd_dir):
 
 def test_a_stored_model_prepares_raw_rows_by_itself(spark, folder):
     catalog = products(spark, product(1), product(2, title="Saffron", price="90", store=None))
-    trained = train_price_model(catalog.withColumn("known_price", F.expr("double(price)")), folder)
-    expected, found = (
-        rows_of(model.transform(catalog).select("product_no", "predicted_price"))
-        for model in (trained, PipelineModel.load(f"{folder}/model"))
-    )
-    assert found == expected
-    assert found[0][1] < found[1][1]
+    train_price_model(catalog.withColumn("known_price", F.expr("double(price)")), folder)
+    predicted = PipelineModel.load(f"{folder}/model").transform(catalog.drop("price"))
+    prices = dict(rows_of(predicted.select("title", "predicted_price")))
+    assert prices == pytest.approx({"Bitter Coffee": 2.5, "Saffron": 90}, rel=0.1)
+
+
+def test_models_work_in_a_session_that_observes_metrics(spark, odd_dir):
+    observing = spark.newSession()
+    observing.range(1).observe(Observation(), F.count("*")).collect()
+    assert not predict_helpful_reviews(observing, odd_dir).isEmpty()
 
 
 def test_recommendations_hit_more_often_than_bestsellers(spark, large_sample_dir):
@@ -158,19 +162,18 @@ def test_coordinates_are_those_of_the_principal_directions(spark, data_dir):
 def test_two_planted_themes_are_found_with_their_ratings(spark, tmp_path):
     dice = np.random.default_rng(1)
     themes = {5.0: ["coffee", "roast", "bean", "aroma"], 1.0: ["box", "crushed", "late", "leaky"]}
-    rows = [
-        review(number, rating=stars, text="The " + " ".join(dice.choice(themes[stars], 12)))
-        for number, stars in enumerate([5.0, 5.0, 5.0, 1.0] * 200)
-    ]
+    rows = []
+    for number, stars in enumerate([5.0, 5.0, 5.0, 1.0] * 400):
+        text = "The " + "<br />".join(dice.choice(themes[stars], 4))
+        rows.append(review(number, parent_asin=f"P{number % 101}", rating=stars, text=text))
     odd = [review(-1, text=None), review(-2, text="!"), review(-3, timestamp_ms=0, rating=None)]
     write_table(tmp_path, "reviews", REVIEWS, rows + odd)
 
     found = discover_review_topics(spark, str(tmp_path), topics=2).toPandas()
-    assert found.year.isna().sum() == 2
+    assert list(found.review_count[found.year.isna()]) == [1]
     bad, good = found[found.year == 2020].sort_values("mean_rating").itertuples()
     assert (set(bad.top_words[:4]), set(good.top_words[:4])) == (set(themes[1.0]), set(themes[5.0]))
-    assert bad.mean_rating < 2 and good.mean_rating > 4.5
-    assert (bad.share, good.share) == pytest.approx((0.25, 0.75), abs=0.05)
+    assert (bad.mean_rating, bad.share, good.mean_rating, good.share) == (1, 0.25, 5, 0.75)
 
 
 @pytest.mark.parametrize(
