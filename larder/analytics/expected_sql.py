@@ -67,7 +67,8 @@ FROM banded LEFT JOIN rated USING (parent_asin) GROUP BY ALL"""
 CATEGORY_TREE_TOTALS = f"""
 WITH {CATALOG}, {_RATED},
 trails AS (
-    SELECT parent_asin, list_filter(categories, lambda name, i: list_count(categories[:i]) = i) AS trail
+    SELECT parent_asin,
+        list_filter(categories, lambda name, i: list_count(categories[:i]) = i) AS trail
     FROM catalog),
 paths AS (SELECT parent_asin, if(len(trail) > 0, trail, ['unspecified']) AS trail FROM trails),
 nodes AS (SELECT *, unnest(generate_series(1, len(trail))) AS steps FROM paths)
@@ -80,17 +81,21 @@ PRODUCT_RATING_SUMMARY = f"""
 WITH {CATALOG}, {_RATED},
 latest AS (
     SELECT * FROM rated WHERE user_id IS NOT NULL AND asin IS NOT NULL AND timestamp_ms IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY user_id, asin ORDER BY timestamp_ms DESC, review_no DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY user_id, asin
+        ORDER BY timestamp_ms DESC, review_no DESC) = 1)
 SELECT parent_asin, count(rating) AS review_count, count(DISTINCT asin) AS variants,
-    [{", ".join(f"count(*) FILTER (floor(rating) = {star})" for star in range(1, 6))}] AS star_counts,
+    [{", ".join(f"count(*) FILTER (floor(rating) = {star})" for star in range(1, 6))}]
+        AS star_counts,
     avg(rating) AS mean_rating, average_rating, rating_number,
     CASE WHEN rating_number > 0 THEN count(rating) / rating_number END AS coverage
-FROM catalog LEFT JOIN latest USING (parent_asin) GROUP BY parent_asin, average_rating, rating_number"""
+FROM catalog LEFT JOIN latest USING (parent_asin)
+GROUP BY parent_asin, average_rating, rating_number"""
 
 TOP_PRODUCTS_PER_CATEGORY = f"""
 WITH {CATALOG}, {_RATED},
 placed AS (
-    SELECT *, avg(rating) OVER (PARTITION BY category) AS usual FROM rated JOIN catalog USING (parent_asin)),
+    SELECT *, avg(rating) OVER (PARTITION BY category) AS usual
+    FROM rated JOIN catalog USING (parent_asin)),
 scored AS (
     SELECT category, parent_asin, title, count(*) AS review_count,
         (sum(rating) + 10 * min(usual)) / (count(*) + 10) AS score
@@ -161,11 +166,13 @@ REVIEW_BURSTS = f"""
 WITH {DATED},
 counted AS (
     SELECT * FROM dated WHERE parent_asin IS NOT NULL AND user_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY parent_asin, review_date, user_id ORDER BY review_no) = 1),
+    QUALIFY row_number() OVER (PARTITION BY parent_asin, review_date, user_id
+        ORDER BY review_no) = 1),
 daily AS (
     SELECT parent_asin, review_date, count(*) AS day_count,
         (SELECT count(*) FROM counted earlier WHERE earlier.parent_asin = own.parent_asin
-            AND earlier.review_date BETWEEN own.review_date - 28 AND own.review_date - 1) AS prior_count,
+            AND earlier.review_date BETWEEN own.review_date - 28 AND own.review_date - 1)
+                AS prior_count,
         count(*) FILTER (verified_purchase IS NOT TRUE) AS unverified_count,
         avg(rating) FILTER (rating BETWEEN 1 AND 5) AS mean_rating
     FROM counted own GROUP BY parent_asin, review_date HAVING count(*) >= 5)
@@ -205,7 +212,8 @@ observed AS (
         verified_purchase]::DOUBLE[] AS amounts
     FROM kept),
 couples AS (
-    SELECT a.feature AS feature_a, b.feature AS feature_b, amounts[a.place] AS x, amounts[b.place] AS y
+    SELECT a.feature AS feature_a, b.feature AS feature_b,
+        amounts[a.place] AS x, amounts[b.place] AS y
     FROM features a JOIN features b ON a.feature < b.feature
     LEFT JOIN observed ON isfinite(amounts[a.place]) AND isfinite(amounts[b.place]))
 SELECT feature_a, feature_b, count(x) AS row_count,
@@ -217,7 +225,8 @@ WITH RECURSIVE used AS (
     SELECT asin, parent_asin, count(*) AS seen FROM reviews
     WHERE asin <> '' AND parent_asin <> '' GROUP BY ALL),
 links AS (
-    SELECT DISTINCT a.parent_asin AS one, b.parent_asin AS other FROM used a JOIN used b USING (asin)),
+    SELECT DISTINCT a.parent_asin AS one, b.parent_asin AS other
+    FROM used a JOIN used b USING (asin)),
 reach AS (
     SELECT one, other FROM links
     UNION SELECT reach.one, links.other FROM reach JOIN links ON reach.other = links.one),
@@ -235,7 +244,8 @@ scores_{step} AS MATERIALIZED (
             + sum(if(out_degree = 0, score, 0)) OVER () / count(*) OVER ()) AS score
     FROM scores_{step - 1} LEFT JOIN (
         SELECT partner AS parent_asin, sum(score / out_degree) AS inflow
-        FROM edges JOIN scores_{step - 1} USING (parent_asin) GROUP BY partner) USING (parent_asin))"""
+        FROM edges JOIN scores_{step - 1} USING (parent_asin) GROUP BY partner)
+            USING (parent_asin))"""
     for step in range(1, 21)
 )
 
@@ -255,7 +265,8 @@ SELECT * FROM scores_20"""
 CO_REVIEWED_PRODUCTS = f"""
 WITH seen AS (
     SELECT user_id, parent_asin, count(*) OVER (PARTITION BY parent_asin) AS audience
-    FROM reviews WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL GROUP BY user_id, parent_asin),
+    FROM reviews WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL
+    GROUP BY user_id, parent_asin),
 together AS (
     SELECT a.parent_asin, b.parent_asin AS other_parent_asin, count(*) AS shared_reviewers,
         count(*) / (min(a.audience + b.audience) - count(*)) AS jaccard
@@ -269,21 +280,25 @@ FROM together QUALIFY position <= 10"""
 
 SEMANTIC_REVIEW_SEARCH = f"""
 WITH phrases AS (
-    SELECT unnest(['stale bitter coffee', 'leaky crushed box', 'delicious chocolate gift']) AS text),
+    SELECT unnest(['stale bitter coffee', 'leaky crushed box', 'delicious chocolate gift'])
+        AS text),
 written AS (SELECT review_no, asin, {clean("text")} AS text FROM reviews),
 texts AS (SELECT text FROM phrases UNION SELECT text FROM written),
 {TEXT_VECTORS},
 compared AS (
-    SELECT asked.text AS phrase, review_no, asin, list_dot_product(asked.vector, own.vector) AS similarity
+    SELECT asked.text AS phrase, review_no, asin,
+        list_dot_product(asked.vector, own.vector) AS similarity
     FROM (FROM phrases JOIN text_vectors USING (text)) asked,
         (FROM written JOIN text_vectors USING (text)) own)
-SELECT phrase, {_position("phrase", "round(similarity, 6) DESC, review_no")}, review_no, asin, similarity
+SELECT phrase, {_position("phrase", "round(similarity, 6) DESC, review_no")},
+    review_no, asin, similarity
 FROM compared QUALIFY position <= 20"""
 
 SUBSTITUTES_FOR_BESTSELLERS = f"""
 WITH {VECTORS},
 bestsellers AS (
-    SELECT * FROM vectors JOIN (SELECT asin, count(*) AS demand FROM reviews GROUP BY asin) USING (asin)
+    SELECT * FROM vectors
+    JOIN (SELECT asin, count(*) AS demand FROM reviews GROUP BY asin) USING (asin)
     ORDER BY demand DESC, asin LIMIT 20),
 compared AS (
     SELECT own.asin, other.asin AS other_asin,
@@ -296,10 +311,12 @@ REVIEWER_TASTE_VECTORS = f"""
 WITH {VECTORS},
 likes AS (
     SELECT user_id, asin, count(*) OVER (PARTITION BY user_id) AS liked_articles FROM reviews
-    WHERE user_id IS NOT NULL AND asin IS NOT NULL AND rating BETWEEN 4 AND 5 GROUP BY user_id, asin),
+    WHERE user_id IS NOT NULL AND asin IS NOT NULL AND rating BETWEEN 4 AND 5
+    GROUP BY user_id, asin),
 means AS (
     SELECT user_id, liked_articles, place, count(*) AS embedded_articles, avg(component) AS mean
-    FROM likes JOIN (SELECT asin, unnest(embedding)::DOUBLE AS component, unnest(range(384)) AS place
+    FROM likes JOIN (SELECT asin, unnest(embedding)::DOUBLE AS component,
+        unnest(range(384)) AS place
                      FROM vectors) USING (asin)
     GROUP BY ALL)
 SELECT user_id, liked_articles, embedded_articles, list(mean ORDER BY place) AS taste

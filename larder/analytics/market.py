@@ -148,7 +148,8 @@ def category_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("user_id").alias("reviewers"),
         (F.sum("rating_sum") / F.sum("review_count")).alias("mean_rating"),
     )
-    return products.join(reviews, ["depth", "path"], "left").fillna(0, ["review_count", "reviewers"])
+    nodes = products.join(reviews, ["depth", "path"], "left")
+    return nodes.fillna(0, ["review_count", "reviewers"])
 
 
 def _tree_path(categories: Column) -> Column:

@@ -26,7 +26,7 @@ def product_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = SourceTables(spark, data_dir)
     key, recency = ["user_id", "asin"], ["timestamp_ms", "review_no"]
     complete = F.isnotnull("user_id") & F.isnotnull("asin") & F.isnotnull("timestamp_ms")
-    rated = tables.reviews.where(complete & is_rated()).select(*key, *recency, "parent_asin", "rating")
+    rated = tables.reviews.where(complete & is_rated())
     star_counts = F.array(*(F.count_if(F.floor("rating") == star) for star in range(1, 6)))
     current = (
         last_per_key(rated, key, recency)

@@ -34,7 +34,8 @@ def semantic_review_search(
     tables = SourceTables(spark, data_dir)
     encoder = WordVectorEncoder(tables.word_vectors, precision="double")
     asked = spark.createDataFrame(pa.table({"phrase": list(phrases)}))
-    probes = encoder.embed(asked.withColumn("text", clean_text("phrase")), "text", "vector").toArrow()
+    cleaned = asked.withColumn("text", clean_text("phrase"))
+    probes = encoder.embed(cleaned, "text", "vector").toArrow()
     texts = spread(tables.reviews.where(F.isnotnull("text")), "review_no").select(
         "review_no", "asin", clean_text("text").alias("text")
     )

@@ -91,7 +91,8 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(_couples_without_rows(spark, len(couples)), allowMissingColumns=True)
         .groupBy("couple")
         .agg(F.count("a").alias("row_count"), F.when(varies, correlation).alias("correlation"))
-        .select(names[0].alias("feature_a"), names[1].alias("feature_b"), "row_count", "correlation")
+        .withColumns({"feature_a": names[0], "feature_b": names[1]})
+        .select("feature_a", "feature_b", "row_count", "correlation")
     )
 
 

@@ -83,7 +83,9 @@ def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
         daily.withColumn("prior_count", F.coalesce(F.sum(count).over(baseline), F.lit(0)))
         .where(count >= BURST_MINIMUM)
         .where(BURST_BASELINE_DAYS * count > BURST_FACTOR * F.col("prior_count"))
-        .select("parent_asin", "review_date", count, "prior_count", "unverified_count", "mean_rating")
+        .select(
+            "parent_asin", "review_date", count, "prior_count", "unverified_count", "mean_rating"
+        )
     )
 
 

@@ -4,12 +4,13 @@ import argparse
 import importlib
 import inspect
 import logging
+import os
 import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-import larder
+from larder import storage
 from larder.functions.naming import REVIEW_FOLDER
 from larder.operators.encoders import PlaceholderEncoder, TextEncoder, WordVectorEncoder
 from larder.operators.sentence_models import pretrained_encoder
@@ -49,15 +50,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger(larder.__name__).setLevel(logging.INFO)
+    logging.getLogger(__package__).setLevel(logging.INFO)
     settings = object_store_settings(options.object_store) if options.object_store else {}
+    settings.update(setting.split("=", 1) for setting in options.conf)
     options.command(build_session(master=options.master, settings=settings), options)
 
 
 def find_queries() -> dict[str, Query]:
     """Every public function of the package that starts from `(spark, data_dir)`."""
-    names = (found.name for found in pkgutil.walk_packages(larder.__path__, "larder."))
-    modules = (importlib.import_module(name) for name in names if name.count(".") > 1)
+    listed = pkgutil.walk_packages([os.path.dirname(__file__)], f"{__package__}.")
+    modules = (importlib.import_module(entry.name) for entry in listed)
     return {
         name: function
         for module in modules
@@ -85,12 +87,14 @@ def extract(spark: SparkSession, options: Options) -> None:
 
 def transform(spark: SparkSession, options: Options) -> None:
     """Clean, scale and encode the merged shards."""
+    _require(spark, f"{options.folder}/merged_files", made_by="extract")
     pairs = clean_merged(read_merged_shard_files(spark, options.folder))
     run_transform(pairs, options.folder, _shards(options), options.scope).show()
 
 
 def load(spark: SparkSession, options: Options) -> None:
     """Embed the cleaned shards and add them to the serving tables."""
+    _require(spark, f"{options.folder}/cleaned", made_by="transform")
     for table in run_load(spark, options.folder, _encoder(spark, options), _shards(options)):
         print(table.spec.name)
         _shards(options).of(table.load_log.read()).show()
@@ -112,12 +116,14 @@ def etl(spark: SparkSession, options: Options) -> None:
 
 def publish(spark: SparkSession, options: Options) -> None:
     """Copy the serving tables to a relational database."""
+    _require(spark, f"{options.folder}/serving", made_by="load")
     tables = serving_tables(spark, options.folder)
     publish_serving_tables(tables, Database(spark, options.url), _shards(options))
 
 
 def show(spark: SparkSession, options: Options) -> None:
     """Print the columns and the first rows of the serving tables."""
+    _require(spark, f"{options.folder}/serving", made_by="load")
     tables = serving_tables(spark, options.folder)
     for table in tables:
         print(table.spec.name)
@@ -138,6 +144,11 @@ def query(spark: SparkSession, options: Options) -> None:
         result.write.parquet(options.output)
 
 
+def _require(spark: SparkSession, location: str, made_by: str) -> None:
+    if not storage.exists(spark, location):
+        raise SystemExit(f"{location} does not exist; run `larder {made_by}` first")
+
+
 def _shards(options: Options) -> Shards:
     return Shards(options.first_shard, options.last_shard)
 
@@ -154,6 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="larder", description=__doc__)
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     parser.add_argument("--object-store", metavar="URL", help="endpoint that serves s3a:// paths")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *places: str, groups: Sequence[Callable] = ()):

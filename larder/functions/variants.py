@@ -79,9 +79,18 @@ def as_strings(value: Column) -> Column:
     return F.when(is_list, value.try_cast("array<string>"))
 
 
-def as_json_texts(value: Column) -> Column:
-    """An array with each element written as JSON text; null elements stay null."""
-    return F.transform(elements(value), lambda item: F.when(is_present(item), F.to_json(item)))
+def as_json_texts(value: Column, line: Column, key: str) -> Column:
+    """The array `value` under a top-level `key` of `line`, with each element as JSON text.
+
+    Parsing sorts the keys of an object, so objects and lists are read from the line again.
+    """
+
+    def text(item: Column, as_written: Column) -> Column:
+        is_nested = is_object(item) | elements(item).isNotNull()
+        return F.when(is_nested, as_written).when(is_present(item), F.to_json(item))
+
+    items, written = elements(value), F.from_json(line, f"`{key}` array<string>")[key]
+    return F.when(F.size(items) > 0, F.zip_with(items, written, text)).otherwise(as_strings(value))
 
 
 def as_string_record(value: Column, keys: dict[str, str]) -> Column:

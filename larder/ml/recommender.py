@@ -53,9 +53,11 @@ def recommend(history: DataFrame, folder: str, count: int = RECOMMENDATIONS) ->
     popular = _popular_candidates(history, folder, count).select("owner", "item", "weight")
     # A product without a weight is one that the owner already has.
     candidates = related.unionByName(popular).unionByName(history, allowMissingColumns=True)
+    # The last digits of a sum depend on the order of its terms, and must not decide a tie.
+    score = F.sum("weight").cast("float").cast("double")
     scored = (
         candidates.groupBy("owner", "item")
-        .agg(F.sum("weight").alias("score"), F.bool_and(F.isnotnull("weight")).alias("is_new"))
+        .agg(score.alias("score"), F.bool_and(F.isnotnull("weight")).alias("is_new"))
         .where("is_new")
         .drop("is_new")
     )
@@ -64,7 +66,8 @@ def recommend(history: DataFrame, folder: str, count: int = RECOMMENDATIONS) ->
 
 def recommend_popular(history: DataFrame, folder: str, count: int = RECOMMENDATIONS) -> DataFrame:
     """The baseline: the most reviewed products that each owner has not reviewed."""
-    unseen = _popular_candidates(history, folder, count).join(history, ["owner", "item"], "left_anti")
+    candidates = _popular_candidates(history, folder, count)
+    unseen = candidates.join(history, ["owner", "item"], "left_anti")
     return top_per_group(unseen, ["owner"], ["rank"], count)
 
 
@@ -109,7 +112,7 @@ def _ranked(audiences: DataFrame) -> DataFrame:
 
 
 def _popular_candidates(history: DataFrame, folder: str, count: int) -> DataFrame:
-    """For an owner of n products, the n + `count` most popular: at least `count` of them are new."""
+    """For an owner of n products, the n + `count` most popular: at least `count` are new."""
     popularity = history.sparkSession.read.parquet(f"{folder}/model/popularity")
     last, start = F.col("last"), F.col("start")
     ranks = (

@@ -39,7 +39,9 @@ def train_rating_model(reviews: DataFrame, folder: str) -> PipelineModel:
     }
     stages = [
         derive(**numbers, category=clean_text_sql("main_category")),
-        FeatureHasher(inputCols=["category"], outputCol="categories", numFeatures=_CATEGORY_BUCKETS),
+        FeatureHasher(
+            inputCols=["category"], outputCol="categories", numFeatures=_CATEGORY_BUCKETS
+        ),
         VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features"),
         LinearRegression(labelCol="rating", solver="normal", regParam=0.01),
         derive(predicted_rating="least(greatest(prediction, 1D), 5D)"),
@@ -91,7 +93,7 @@ def train_helpfulness_model(reviews: DataFrame, folder: str) -> PipelineModel:
 
 
 def predict_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each held-out review, whether it got a helpful vote and how likely the model finds that."""
+    """For each held-out review, whether it got a helpful vote and the predicted chance of that."""
     folder = new_folder(spark, "helpfulness_model")
     votes = F.col("helpful_vote")
     reviews = SourceTables(spark, data_dir).reviews

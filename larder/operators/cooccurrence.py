@@ -99,7 +99,8 @@ def _hub_masks(edges: DataFrame, hubs: list[Row]) -> DataFrame:
 
 def _plus_shared_hubs(pairs: DataFrame, masks: DataFrame) -> DataFrame:
     other_masks = masks.withColumnsRenamed({"item": "other", "mask": "other_mask"})
-    masked = skew_safe_join(skew_safe_join(pairs, masks, "item", "left"), other_masks, "other", "left")
+    masked = skew_safe_join(pairs, masks, "item", "left")
+    masked = skew_safe_join(masked, other_masks, "other", "left")
     common = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))), F.lit(0))
     return masked.select("item", "other", (F.col("shared") + common).alias("shared"))
 

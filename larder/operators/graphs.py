@@ -66,7 +66,7 @@ def _simple(edges: DataFrame) -> DataFrame:
     """Each undirected edge once, without loops."""
     ends = ("source", "target")
     proper = edges.where(F.col("source") != F.col("target"))
-    return proper.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+    return proper.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

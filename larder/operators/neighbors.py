@@ -67,7 +67,7 @@ def nearest_neighbors(points: DataFrame, count: int, recall: float = 0.95) -> Da
     targets = checkpoint(targets)
     size = targets.count()
     if size == 0:
-        return _best_matches(points.select("id", _other_id(), F.lit(0.0).alias("similarity")), count)
+        return _best_matches(_no_matches(points), count)
 
     cells = max(1, min(math.isqrt(size), size // _MIN_CELL_SIZE, _MAX_CELLS))
     sample = unit_rows(_sample(targets, size, cells + _TRIAL_QUERIES))
@@ -86,8 +86,9 @@ def nearest_neighbors(points: DataFrame, count: int, recall: float = 0.95) -> Da
     return _best_matches(_search_tiles(queries, targets, members, count), count)
 
 
-def _other_id() -> Column:
-    return F.col("id").alias("other_id")
+def _no_matches(points: DataFrame) -> DataFrame:
+    similarity = F.lit(None).cast("double").alias("similarity")
+    return points.select("id", F.col("id").alias("other_id"), similarity).limit(0)
 
 
 def _best_matches(matches: DataFrame, count: int) -> DataFrame:
@@ -185,7 +186,8 @@ def _search_tiles(
         if not len(seeking) or not len(offered):
             ids = seeking["id"][:0]
             return pa.table({"id": ids, "other_id": ids, "similarity": np.empty(0)})
-        cosines = unit_rows(to_matrix(seeking["vector"])) @ unit_rows(to_matrix(offered["vector"])).T
+        sought, known = (unit_rows(to_matrix(side["vector"])) for side in (seeking, offered))
+        cosines = sought @ known.T
         best = _greatest(cosines, count + 1)
         return pa.table(
             {
@@ -195,7 +197,7 @@ def _search_tiles(
             }
         )
 
-    schema = targets.select("id", _other_id(), F.lit(None).cast("double").alias("similarity")).schema
+    schema = _no_matches(targets).schema
     query_tiles = in_tiles(queries, "query_strip", "target_strip")
     target_tiles = in_tiles(targets, "target_strip", "query_strip")
     return query_tiles.cogroup(target_tiles).applyInArrow(search, schema)

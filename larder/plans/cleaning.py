@@ -67,10 +67,9 @@ def has_bad_price() -> Column:
 
 
 def with_category_indicators(pairs: DataFrame) -> DataFrame:
-    name = underscored("category")
-    return pairs.withColumn("category_name", name).withColumns(
-        indicator_columns(F.col("category_name"), schemas.SERVED_CATEGORIES, schemas.CATEGORY_PREFIX)
-    )
+    name = F.col("category_name")
+    indicators = indicator_columns(name, schemas.SERVED_CATEGORIES, schemas.CATEGORY_PREFIX)
+    return pairs.withColumn("category_name", underscored("category")).withColumns(indicators)
 
 
 def all_pairs(tables: SourceTables, uses_text: bool = False, **measures: Column) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Embedding jobs: local models, stand-in vectors, and requests to and replies of a hosted service."""
+"""Embedding jobs: local models, stand-in vectors, and the traffic with a hosted service."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -20,7 +20,8 @@ def _json_list(key: str, element_types: str, element: str) -> str:
     items = f"json_extract(doc, '$.{key}[*]')"
     misfits = f"list_filter({items}, lambda item: json_type(item) NOT IN ('NULL', {element_types}))"
     return f"""CASE WHEN json_type(doc, '$.{key}') = 'ARRAY' AND len({misfits}) = 0
-        THEN list_transform({items}, lambda item: CASE WHEN json_type(item) <> 'NULL' THEN {element} END)
+        THEN list_transform({items},
+            lambda item: CASE WHEN json_type(item) <> 'NULL' THEN {element} END)
     END"""
 
 
@@ -182,7 +183,8 @@ FROM cleaned WHERE user_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY user_id, asin {FIRST_PAIR}) = 1"""
 
 LOAD_DATABASE_TABLE = f"""
-SELECT user_id, asin, parent_asin, rating, average_rating, helpful_vote, year, month, verified_purchase
+SELECT user_id, asin, parent_asin, rating, average_rating, helpful_vote,
+    year, month, verified_purchase
 FROM ({LOAD_REVIEW_FEATURES})"""
 
 RESUME_FAILED_LOAD = f"""
@@ -227,14 +229,16 @@ kept AS (
     WHERE timestamp_ms IS NOT NULL AND asin IS NOT NULL AND {price("p.price")} IS NOT NULL)
 SELECT user_id, asin, shard_no, rating, {scaled("price", "shard")} AS std_price,
     {clean_or("text", "no comment")} AS reviewtext,
-    first({clean_or("title", "no title")}) OVER (PARTITION BY asin {FIRST_PAIR}) AS product_information
+    first({clean_or("title", "no title")}) OVER (PARTITION BY asin {FIRST_PAIR})
+        AS product_information
 FROM kept WINDOW shard AS (PARTITION BY shard_no)
 QUALIFY row_number() OVER (PARTITION BY user_id, asin {FIRST_PAIR}) = 1
     AND length(user_id) <= 30 AND length(asin) <= 15"""
 
 BACKFILL_UNMATCHED_REVIEWS = f"""
 WITH {_LATEST_CRAWL}
-SELECT review_no, shard_no, r.parent_asin, asin, user_id, line_no, latest.title, main_category, price
+SELECT review_no, shard_no, r.parent_asin, asin, user_id, line_no,
+    latest.title, main_category, price
 FROM reviews r JOIN latest ON r.parent_asin = latest.parent_asin
 WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.parent_asin = r.parent_asin)"""
 
@@ -243,7 +247,8 @@ SELECT user_id, asin, review_no, shard_no,
     min(shard_no) OVER (PARTITION BY user_id, asin) AS first_shard_no,
     timestamp_ms, rating, text, helpful_vote
 FROM reviews WHERE user_id IS NOT NULL AND asin IS NOT NULL AND timestamp_ms IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY user_id, asin ORDER BY timestamp_ms DESC, review_no DESC) = 1"""
+QUALIFY row_number() OVER (PARTITION BY user_id, asin
+    ORDER BY timestamp_ms DESC, review_no DESC) = 1"""
 
 _CATALOG_VALUES = f"""struct_pack(
     title, store, main_category, price := {price("price")}, average_rating, rating_number)"""
@@ -283,7 +288,8 @@ FROM kept WINDOW everything AS ()"""
 FEATURES_FROZEN_FIT = f"""
 WITH {KEPT},
 fit AS (
-    SELECT min(shard_no) AS fitted_shard, avg(price) AS price_mean, avg(rating_number) AS number_mean,
+    SELECT min(shard_no) AS fitted_shard,
+        avg(price) AS price_mean, avg(rating_number) AS number_mean,
         CASE WHEN min(price) = max(price) THEN 1 ELSE stddev_pop(price) END AS price_std,
         CASE WHEN min(rating_number) = max(rating_number) THEN 1
             ELSE stddev_pop(rating_number) END AS number_std,
@@ -296,7 +302,8 @@ FROM kept JOIN fit ON shard_no > fitted_shard"""
 
 ONE_HOT_FITTED_PER_SHARD = f"""
 WITH {KEPT},
-fit AS (SELECT shard_no, list(DISTINCT category ORDER BY category) AS vocabulary FROM kept GROUP BY ALL)
+fit AS (
+    SELECT shard_no, list(DISTINCT category ORDER BY category) AS vocabulary FROM kept GROUP BY ALL)
 SELECT review_no, product_no, shard_no, category,
     (list_position(vocabulary, category) - 1)::INTEGER AS category_index,
     'main_category_' || replace(category, ' ', '_') AS feature_name,
@@ -306,7 +313,8 @@ FROM kept JOIN fit USING (shard_no)"""
 EMBEDDING_REQUEST_CHUNKS = f"""
 WITH {KEPT},
 texts AS (
-    SELECT shard_no, text, min(review_no) AS review_no FROM kept GROUP BY shard_no, user_id, asin, text),
+    SELECT shard_no, text, min(review_no) AS review_no
+    FROM kept GROUP BY shard_no, user_id, asin, text),
 chunked AS (
     SELECT *, (row_number() OVER (PARTITION BY shard_no ORDER BY review_no) - 1) // 200 AS chunk
     FROM texts)
@@ -353,7 +361,8 @@ FROM judged GROUP BY ALL"""
 TRANSFORM_SHARD_REPORT = f"""
 WITH {PAIRS},
 judged AS (
-    SELECT shard_no, timestamp_ms IS NOT NULL AND asin IS NOT NULL AND price IS NOT NULL AS complete,
+    SELECT shard_no,
+        timestamp_ms IS NOT NULL AND asin IS NOT NULL AND price IS NOT NULL AS complete,
         CASE WHEN complete THEN {price("price")} END AS dollars,
         CASE WHEN dollars IS NOT NULL THEN rating_number END AS ratings
     FROM pairs)

@@ -1,7 +1,7 @@
 """Publish jobs: copy the serving tables, or their core columns, to a relational database."""
 
 import contextlib
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ CORE_REVIEWS = record(
 
 
 def publish_serving_tables(
-    tables: Iterable[ServingTable],
+    tables: Sequence[ServingTable],
     database: Database,
     shards: Shards = ALL_SHARDS,
     batch_size: int = INSERT_BATCH_SIZE,
@@ -41,10 +41,14 @@ def publish_serving_tables(
 
     Publishing from the start recreates the tables. From a later shard on, it adds only new keys.
     """
+    if missing := [table.rows.path for table in tables if not table.rows.exists()]:
+        raise FileNotFoundError(f"nothing has been loaded into {', '.join(missing)}")
     published = []
     for table in tables:
         spec, rows = table.spec, shards.of(table.rows.read())
-        copy = DatabaseTable(database, spec.name, spec.schema, spec.key, spec.max_lengths, batch_size)
+        copy = DatabaseTable(
+            database, spec.name, spec.schema, spec.key, spec.max_lengths, batch_size
+        )
         if shards.first is None or not copy.exists():
             copy.recreate(rows)
         else:

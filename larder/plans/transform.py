@@ -5,7 +5,7 @@ import logging
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
@@ -30,6 +30,8 @@ PROJECTIONS = {
 }
 ALL_TABLES = ("full", *PROJECTIONS)
 
+MAX_SHARD_ROWS_PER_TASK = 100_000
+
 # A shard's fit is seven numbers.
 _MAX_BROADCAST_FITS = 2_000_000
 
@@ -62,9 +64,10 @@ def run_transform(
     spark = pairs.sparkSession
     pairs = shards.of(pairs)
     report = store(shard_report(pairs), f"{folder}/reports/transform")
-    span = _log_report(report)
-    if span is None:
+    totals = _log_totals(report)
+    if totals.first is None:
         return report
+    span = Shards(totals.first, totals.last)
     emptied = report.where(F.col("cleaned_rows") == 0)
 
     rows = pairs.where(cleaning.is_usable())
@@ -76,8 +79,15 @@ def run_transform(
         # The projections start from the stored table, so no text is cleaned twice.
         rows = full.read(span)
 
+    # Shards of the usual size are made distinct and written in the same task, after one shuffle.
+    # An oversized one takes two: one by content, thinned out first, and one to split it evenly.
+    grouped = totals.largest <= MAX_SHARD_ROWS_PER_TASK
+
     def write_projection(name: str) -> None:
-        cleaned_table(spark, folder, name).replace(distinct_rows(rows, name), emptied)
+        table = cleaned_table(spark, folder, name)
+        projected = rows.select(*table.schema.names)
+        distinct = distinct_rows(projected.repartition("shard_no") if grouped else projected, name)
+        table.replace(distinct, emptied, grouped)
 
     projections = [name for name in tables if name in PROJECTIONS]
     run_together(spark, *(functools.partial(write_projection, name) for name in projections))
@@ -103,9 +113,8 @@ def shard_report(pairs: DataFrame) -> DataFrame:
 
 def distinct_rows(rows: DataFrame, projection: str) -> DataFrame:
     """Each shard's distinct rows of one of the `PROJECTIONS`."""
-    content = [*PROJECTIONS[projection].names, "shard_no"]
-    arrival = ["review_no", "product_no"]
-    return first_per_key(rows.select(*content, *arrival), content, arrival)
+    content = ["shard_no", *PROJECTIONS[projection].names]
+    return first_per_key(rows, content, ["review_no", "product_no"])
 
 
 def transform_tables(
@@ -156,12 +165,14 @@ def _scale(rows: DataFrame, report: DataFrame, span: Shards, scope: Scope) -> Da
     return apply_scaler(rows, fits, SCALED_COLUMNS, by=["shard_no"])
 
 
-def _log_report(report: DataFrame) -> Shards | None:
-    """Log a run's totals and return the shards that it spans."""
-    first, last, kept, bad_prices = report.agg(
-        F.min("shard_no"), F.max("shard_no"), F.sum("cleaned_rows"), F.sum("bad_price_rows")
+def _log_totals(report: DataFrame) -> Row:
+    """A run's `first` and `last` shard and the rows of its `largest`; null if there is none."""
+    totals = report.agg(
+        F.min("shard_no").alias("first"),
+        F.max("shard_no").alias("last"),
+        F.max("cleaned_rows").alias("largest"),
+        F.sum("cleaned_rows").alias("kept"),
+        F.sum("bad_price_rows").alias("lost_to_price"),
     ).first()
-    if first is None:
-        return None
-    log.info("shards %d to %d: %d rows kept, %d lost to their price", first, last, kept, bad_prices)
-    return Shards(first, last)
+    log.info("transforming shards: %s", totals.asDict())
+    return totals

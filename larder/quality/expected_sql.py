@@ -34,7 +34,8 @@ raw AS (
     SELECT shard_no, count(*) AS review_rows, count(*) - count(parent_asin) AS null_key_rows
     FROM reviews GROUP BY ALL),
 merged AS (
-    SELECT shard_no, count(*) AS paired, count(DISTINCT review_no) AS found FROM pairs GROUP BY ALL),
+    SELECT shard_no, count(*) AS paired, count(DISTINCT review_no) AS found
+    FROM pairs GROUP BY ALL),
 cleaned AS (
     SELECT shard_no, count(*) AS usable,
         count(DISTINCT (user_id, asin)) FILTER (user_id IS NOT NULL) AS served
@@ -103,7 +104,8 @@ offers AS (
     SELECT 'product_embeddings' AS table_name, '' AS user_id, asin, shard_no,
         product_information AS content
     FROM kept
-    UNION SELECT 'review_embeddings', user_id, asin, shard_no, text FROM kept WHERE user_id IS NOT NULL)
+    UNION SELECT 'review_embeddings', user_id, asin, shard_no, text
+    FROM kept WHERE user_id IS NOT NULL)
 SELECT table_name, user_id, asin, count(*) AS offered_rows, count(DISTINCT shard_no) AS shards,
     count(DISTINCT content) AS contents, min(shard_no) AS first_shard_no
 FROM offers GROUP BY ALL HAVING count(*) > 1"""
@@ -111,7 +113,8 @@ FROM offers GROUP BY ALL HAVING count(*) > 1"""
 CHECK_SHARD_CATEGORIES = f"""
 WITH {KEPT},
 found AS (
-    SELECT shard_no, list(replace(category, ' ', '_')) AS seen, {list(SERVED_CATEGORIES)} AS declared
+    SELECT shard_no, list(replace(category, ' ', '_')) AS seen,
+        {list(SERVED_CATEGORIES)} AS declared
     FROM kept GROUP BY shard_no),
 compared AS (
     SELECT *, list_filter(declared, lambda name: NOT list_contains(seen, name)) AS lacking,

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.caseSensitive": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Otherwise every shard's folder would be listed by a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Scheduled jobs run the same few hundred stages again and again; keep them compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -40,10 +42,11 @@ def object_store_settings(endpoint: str) -> dict[str, str]:
 
     They hold no secret: Hadoop finds credentials in its own settings or in the environment.
     """
+    is_plain = endpoint.startswith("http://")
     return {
         "spark.hadoop.fs.s3a.endpoint": endpoint,
         "spark.hadoop.fs.s3a.path.style.access": "true",
-        "spark.hadoop.fs.s3a.connection.ssl.enabled": str(not endpoint.startswith("http://")).lower(),
+        "spark.hadoop.fs.s3a.connection.ssl.enabled": "false" if is_plain else "true",
     }
 
 

@@ -47,41 +47,46 @@ class PartitionedTable:
         require_schema(typed.schema, self.schema)
         return shards.of(typed).select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, emptied: DataFrame | None = None, grouped: bool = False
+    ) -> None:
         """Replace the folders that `rows` fall in and leave all others alone.
 
         `emptied` lists the partitions that were processed but gave no rows. Spark would keep
-        their earlier output, so it is overwritten with nothing.
+        their earlier output, so it is overwritten with nothing. Rows that are already `grouped`
+        by partition are not shuffled again.
         """
         if emptied is not None and storage.exists(self.spark, self.path):
             for (value,) in emptied.select(self.by).toLocalIterator():
                 self._blank(value)
-        writer = self._partition_writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, mode="overwrite")
+        writer = self._partition_writer(rows if grouped else self._balanced(rows))
+        writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the folders that `rows` fall in."""
-        self._partition_writer(rows).save(self.path, mode="append")
+        self._partition_writer(self._balanced(rows)).save(self.path, mode="append")
 
     def _load(self, reader: DataFrameReader, shards: Shards) -> DataFrame:
         """A few shards are read by name, so that the files of all others are not even listed."""
-        if not storage.exists(self.spark, self.path):
-            return empty_table(self.spark, self.schema)
-        location = self.path
+        pattern = self.path
         if self.by == "shard_no" and shards.at_most(_MAX_NAMED_FOLDERS):
             numbers = ",".join(map(str, range(shards.first, shards.last + 1)))
-            location = f"{self.path}/shard_no={{{numbers}}}"
-        try:
-            return reader.load(location, self.file_format, basePath=self.path)
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            return empty_table(self.spark, self.schema)
+            pattern = f"{self.path}/shard_no={{{numbers}}}"
+        if folders := storage.matching_paths(self.spark, pattern):
+            try:
+                return reader.load(folders, self.file_format, basePath=self.path)
+            except AnalysisException as error:
+                # A write without rows leaves a folder without files.
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+        return empty_table(self.spark, self.schema)
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Gives a small partition one file and splits a large one over many tasks."""
+        return rows.select(*self.schema.names).hint("rebalance", self.by)
 
     def _partition_writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = conform(rows, self.schema).hint("rebalance", self.by)
-        return self._writer(balanced).partitionBy(self.by)
+        return self._writer(conform(rows, self.schema)).partitionBy(self.by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])

@@ -49,13 +49,12 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return filled.unionByName(empty)
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Like `read_folder`, as a stream of the files that appear. Zero-byte files give no row."""
     root = storage.make_folder(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _relative_files(reader.load(folder, recursiveFileLookup=True), root)
+    # By default, Spark would overlook a new file that carries a time stamp from last week.
+    return _relative_files(reader.load(folder, recursiveFileLookup=True, maxFileAge="36500d"), root)
 
 
 def _relative_files(found: DataFrame, root: str) -> DataFrame:

@@ -64,7 +64,7 @@ def parse_products(lines: DataFrame) -> DataFrame:
         "description": variants.as_strings,
         "price": _price_text,
         "images": functools.partial(variants.as_string_records, keys=image_keys),
-        "videos": variants.as_json_texts,
+        "videos": functools.partial(variants.as_json_texts, line=F.col("line"), key="videos"),
         "store": variants.as_string,
         "categories": variants.as_strings,
         "details": functools.partial(variants.as_string_record, keys=schemas.DETAIL_KEYS),

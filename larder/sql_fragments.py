@@ -19,7 +19,8 @@ def clean_or(column: str, default: str) -> str:
 def price(text: str) -> str:
     decimal = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
     number = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{decimal}') AND isfinite({number}) THEN {number} END"
+    is_decimal = f"regexp_full_match({text}, '{decimal}')"
+    return f"CASE WHEN {is_decimal} AND isfinite({number}) THEN {number} END"
 
 
 def scaled(column: str, window: str) -> str:

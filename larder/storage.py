@@ -37,6 +37,12 @@ def child_names(spark: SparkSession, location: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that match a glob."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+
+
 def publish_folder(rows: DataFrame, parent: str, name: str) -> None:
     """Write `rows` as Parquet under a hidden name, then reveal them with one rename."""
     spark = rows.sparkSession

@@ -58,7 +58,8 @@ class DailyCounts:
         )
         if last_batch == batch_id:
             return
-        judged = self._judge(reviews.withColumn("review_date", utc_date("timestamp_ms")), newest_day)
+        dated = reviews.withColumn("review_date", utc_date("timestamp_ms"))
+        judged = self._judge(dated, newest_day)
         late, on_time_stars = F.col("late"), F.when(~F.col("late"), stars())
         self.late_reviews.replace(judged.where(late))
         increments = judged.groupBy("review_date").agg(

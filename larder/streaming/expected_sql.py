@@ -52,7 +52,8 @@ judged AS (
         SELECT max(earlier.review_date) FROM dated earlier WHERE earlier.shard_no < own.shard_no
     )) IS TRUE AS late
     FROM dated own)
-SELECT review_date, count(*) FILTER (NOT late) AS on_time_count, count(*) FILTER (late) AS late_count,
+SELECT review_date, count(*) FILTER (NOT late) AS on_time_count,
+    count(*) FILTER (late) AS late_count,
     avg(rating) FILTER (NOT late AND rating BETWEEN 1 AND 5) AS on_time_rating
 FROM judged GROUP BY ALL"""
 
@@ -63,8 +64,10 @@ gaps AS (
         timestamp_ms - lag(timestamp_ms) OVER (PARTITION BY user_id ORDER BY timestamp_ms) AS gap
     FROM dated WHERE user_id IS NOT NULL),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 1800000) OVER (PARTITION BY user_id ORDER BY timestamp_ms) AS sitting
+    SELECT *,
+        count(*) FILTER (gap > 1800000) OVER (PARTITION BY user_id ORDER BY timestamp_ms) AS sitting
     FROM gaps)
-SELECT user_id, min(timestamp_ms) AS start_ms, max(timestamp_ms) AS end_ms, count(*) AS review_count,
+SELECT user_id, min(timestamp_ms) AS start_ms, max(timestamp_ms) AS end_ms,
+    count(*) AS review_count,
     count(DISTINCT parent_asin) AS product_count
 FROM numbered GROUP BY user_id, sitting"""

@@ -28,11 +28,13 @@ class Inbox:
     schema: StructType
 
     def deliver(self, rows: DataFrame) -> None:
-        storage.publish_folder(conform(rows, self.schema), self.path, f"delivery-{uuid.uuid4().hex}")
+        name = f"delivery-{uuid.uuid4().hex}"
+        storage.publish_folder(conform(rows, self.schema), self.path, name)
 
     def stream(self) -> DataFrame:
         storage.make_folder(self.spark, self.path)
-        return self.spark.readStream.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(self.schema)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
 
 def run_stream(

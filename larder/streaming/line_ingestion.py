@@ -45,7 +45,8 @@ class LineIngestion:
 
     @property
     def reviews(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/ingested_reviews", INGESTED_REVIEWS, REVIEW_KEY)
+        path = f"{self.folder}/ingested_reviews"
+        return KeyedTable(self.spark, path, INGESTED_REVIEWS, REVIEW_KEY)
 
     def run(self, inbox: Inbox, interval: str | None = None) -> StreamingQuery:
         checkpoint = f"{self.folder}/checkpoints/line_ingestion"

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.operators.scaling import apply_scaler, fit_scaler, fit_schema, running_fits
-from larder.plans.cleaning import is_usable, merge_and_clean
+from larder.plans.cleaning import clean_product_columns, is_usable
+from larder.plans.extract import merge
 from larder.plans.transform import SCALED_COLUMNS
 from larder.schemas import DOUBLE, LONG, record
 from larder.sinks.keyed import KeyedTable
@@ -17,6 +18,7 @@ from larder.sources.tables import SourceTables
 from larder.streaming.inbox import Inbox, replay, run_stream
 from larder.workspace import new_folder
 
+REVIEW_COLUMNS = ("review_no", "shard_no", "parent_asin", "asin", "timestamp_ms")
 SCALED_PAIRS = record(
     review_no=LONG,
     product_no=LONG,
@@ -49,10 +51,12 @@ class RunningScaler:
 
     def run(self, inbox: Inbox, interval: str | None = None) -> StreamingQuery:
         checkpoint = f"{self.folder}/checkpoints/running_scaler"
-        return run_stream(inbox.stream(), self._handle_batch, checkpoint, interval)
+        reviews = inbox.stream().select(*REVIEW_COLUMNS)
+        return run_stream(reviews, self._handle_batch, checkpoint, interval)
 
     def _handle_batch(self, reviews: DataFrame, _batch_id: int) -> None:
-        pairs = merge_and_clean(self.fits.absent(reviews), self.products).where(is_usable())
+        priced = clean_product_columns(self.products)
+        pairs = merge(self.fits.absent(reviews), priced).where(is_usable())
         # Every usable pair has a price, so its count is the number of pairs seen.
         carried = self.fits.read().orderBy(F.desc("price_count")).limit(1).drop("shard_no")
         own_fits = fit_scaler(pairs, SCALED_COLUMNS, by=["shard_no"])
@@ -70,6 +74,6 @@ def stream_running_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay `reviews` shard by shard, restarting the job in between; return the scaled pairs."""
     tables = SourceTables(spark, data_dir)
     job = RunningScaler(tables.products, new_folder(spark, "running_scaler"))
-    for inbox in replay(tables.reviews, "shard_no", job.folder):
+    for inbox in replay(tables.reviews.select(*REVIEW_COLUMNS), "shard_no", job.folder):
         job.run(inbox)
     return job.scaled.read()

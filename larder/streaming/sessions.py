@@ -15,6 +15,7 @@ from larder.sources.tables import SourceTables
 from larder.streaming.inbox import Inbox, replay, run_stream
 from larder.workspace import new_folder
 
+REVIEW_COLUMNS = ("user_id", "timestamp_ms", "parent_asin")
 SESSION_GAP_MS = 30 * 60 * 1000
 
 SESSIONS = record(user_id=STRING, start_ms=LONG, end_ms=LONG, review_count=LONG, product_count=LONG)
@@ -82,8 +83,8 @@ class SessionTracker:
 
     def run(self, inbox: Inbox, interval: str | None = None) -> StreamingQuery:
         timed = inbox.stream().where(F.isnotnull("user_id") & (F.col("timestamp_ms") > 0))
-        narrow = timed.select("user_id", "timestamp_ms", "parent_asin")
-        return run_stream(narrow, self._handle_batch, f"{self.folder}/checkpoints/sessions", interval)
+        checkpoint = f"{self.folder}/checkpoints/sessions"
+        return run_stream(timed.select(*REVIEW_COLUMNS), self._handle_batch, checkpoint, interval)
 
     def _handle_batch(self, reviews: DataFrame, batch_id: int) -> None:
         activity = PartitionedTable(self.spark, f"{self.folder}/activity", _ACTIVITY, "batch_id")
@@ -99,6 +100,7 @@ class SessionTracker:
 def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay `reviews` through the tracker, restarting it in between; return all sessions."""
     job = SessionTracker(spark, new_folder(spark, "sessions"))
-    for inbox in replay(SourceTables(spark, data_dir).reviews, "review_no", job.folder):
+    reviews = SourceTables(spark, data_dir).reviews.select("review_no", *REVIEW_COLUMNS)
+    for inbox in replay(reviews, "review_no", job.folder):
         job.run(inbox)
     return job.sessions.read()

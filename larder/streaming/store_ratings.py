@@ -15,6 +15,8 @@ from larder.streaming.inbox import Inbox, replay, run_stream
 from larder.streaming.totals import RunningTotals
 from larder.workspace import new_folder
 
+REVIEW_COLUMNS = ("parent_asin", "rating", "timestamp_ms")
+
 
 @dataclass(frozen=True)
 class StoreRatings:
@@ -25,9 +27,8 @@ class StoreRatings:
 
     def run(self, inbox: Inbox, interval: str | None = None) -> StreamingQuery:
         rated = inbox.stream().where((F.col("timestamp_ms") > 0) & is_rated())
-        narrow = rated.select("parent_asin", "rating", month_start("timestamp_ms").alias("month_start"))
         checkpoint = f"{self.folder}/checkpoints/store_ratings"
-        return run_stream(narrow, self._handle_batch, checkpoint, interval)
+        return run_stream(rated.select(*REVIEW_COLUMNS), self._handle_batch, checkpoint, interval)
 
     def read(self) -> DataFrame:
         mean_rating = (F.col("rating_sum") / F.col("review_count")).alias("mean_rating")
@@ -45,7 +46,8 @@ class StoreRatings:
         )
 
     def _handle_batch(self, reviews: DataFrame, batch_id: int) -> None:
-        monthly = catalog.with_store(reviews, self.products).groupBy("store", "month_start")
+        month = month_start("timestamp_ms").alias("month_start")
+        monthly = catalog.with_store(reviews, self.products).groupBy("store", month)
         increments = monthly.agg(
             F.count("*").alias("review_count"),
             F.sum("rating").alias("rating_sum"),
@@ -58,6 +60,7 @@ def stream_monthly_store_ratings(spark: SparkSession, data_dir: str) -> DataFram
     """Replay `reviews` into the live table, restarting the job in between; return the table."""
     tables = SourceTables(spark, data_dir)
     job = StoreRatings(tables.products, new_folder(spark, "store_ratings"))
-    for inbox in replay(tables.reviews, "review_no", job.folder):
+    reviews = tables.reviews.select("review_no", *REVIEW_COLUMNS)
+    for inbox in replay(reviews, "review_no", job.folder):
         job.run(inbox)
     return job.read()

@@ -16,7 +16,9 @@ _START_MS = 1_577_836_800_000
 _HALF_HOUR_MS = 1_800_000
 
 _ODD_TEXTS = [None, "", "123 !?", "  Café No.1!<br />\t\nOK ", "a b\x1fc d 😀", "Good " * 7000]
-_ODD_PRICES = [None, "", "NaN", "$5.99", "1,249.00", "from 7.49", "1e999", " 3.5 ", "-2", "0", "1E1"]
+_ODD_ASINS = [None, "", "A" * 16, "P2-1"]
+_NO_PRICES = [None, "", "NaN", "$5.99", "1,249.00", "from 7.49", "1e999"]
+_ODD_PRICES = [*_NO_PRICES, " 3.5 ", "-2", "0", "1E1"]
 _CATEGORIES = ["Grocery", "Grocery", " GROCERY ", "Toys & Games", "Home", "Garden!", "42", None]
 _ODD_LISTS = [None, [], [None], ["", "b"], ["First <b>one</b>", None, "Third"]]
 
@@ -70,19 +72,20 @@ def _vector(dice: random.Random) -> list[float]:
 
 
 def _reviews(dice: random.Random, count: int) -> list[dict]:
-    """A third of them share a product, and a third a customer. The first shard has no usable row."""
+    """A third share a product, and a third a customer. The first shard has no usable row."""
     rows = [review(-5, shard_no=2, parent_asin="unknown")]
     for place in range(count):
         parent = _mostly(dice, dice.choice(_PARENTS), ["P1"], 0.33)
         user = _mostly(dice, f"U{dice.randint(1, 40)}", ["U0"], 0.33)
         day = place // 30 * 30 - _mostly(dice, 0, [1, 30, 31, 365])
-        moment = _START_MS + day * DAY_MS + dice.choice([0, 1, 2]) * _HALF_HOUR_MS + dice.randint(-1, 1)
+        time_of_day = dice.choice([0, 1, 2]) * _HALF_HOUR_MS + dice.randint(-1, 1)
+        moment = _START_MS + day * DAY_MS + time_of_day
         row = {
             "rating": _mostly(dice, dice.choice([1.0, 2.0, 3.0, 4.0, 5.0]), [None, 0.0, 4.5, 6.0]),
             "title": _mostly(dice, "Headline", [None]),
             "text": _mostly(dice, _sentence(dice), _ODD_TEXTS),
             "images": dice.choice([None, [], [None], [{"small_image_url": "small.jpg"}]]),
-            "asin": _mostly(dice, f"{parent}-{dice.randint(1, 3)}", [None, "", "A" * 16, "P2-1"], 0.05),
+            "asin": _mostly(dice, f"{parent}-{dice.randint(1, 3)}", _ODD_ASINS, 0.05),
             "parent_asin": _mostly(dice, parent, [None, "", "p1", " P2 ", "unknown"], 0.08),
             "user_id": _mostly(dice, user, [None, "", "U" * 31, "U0 ", "u0", "O'Ü"]),
             "timestamp_ms": _mostly(dice, moment, [None, 0, -1, -1001], 0.08),
@@ -98,6 +101,7 @@ def _products(dice: random.Random, parents: list[str | None]) -> list[dict]:
     paths = [["Food"], ["Food", "Tea"], ["Food", "Tea", "Green"], ["Food", None, "Tea"], ["Home"]]
     rows = [product(1)]
     for place, parent in enumerate(parents[1:]):
+        partners = [*_PARENTS, parent, None]
         rows.append(
             {
                 "product_no": 2**32 + 3 * place,
@@ -111,7 +115,7 @@ def _products(dice: random.Random, parents: list[str | None]) -> list[dict]:
                 "store": dice.choice([None, "", "Corner Shop", "CORNER  SHOP!", "Deli 24"]),
                 "categories": dice.choice([*paths, None, [], [None]]),
                 "parent_asin": parent,
-                "bought_together": dice.choice([None, dice.choices([*_PARENTS, parent, None], k=5)]),
+                "bought_together": dice.choice([None, dice.choices(partners, k=5)]),
             }
         )
     return rows

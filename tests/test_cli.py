@@ -67,6 +67,15 @@ def test_all_at_once(spark, dump, metadata, folder):
     assert_served(spark, folder)
 
 
+@pytest.mark.parametrize(
+    ("command", "options"),
+    [("transform", []), ("load", ["--placeholder-vectors"]), ("publish", ["jdbc:derby:x"])],
+)
+def test_a_mistyped_folder_is_refused(spark, folder, command, options):
+    with pytest.raises(SystemExit, match="does not exist"):
+        main([command, folder, *options])
+
+
 def test_a_listed_query_can_be_run_by_name(spark, odd_dir, folder, capsys):
     main(["queries"])
     assert "audit_product_keys: Reviewed product keys" in capsys.readouterr().out

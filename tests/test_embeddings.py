@@ -71,7 +71,8 @@ def test_a_model_that_answers_a_request_with_one_vector_fails_the_job(texts):
 def test_all_distinct_product_and_review_texts_are_embedded(spark, odd_dir):
     embedded = embed_with_sentence_model(spark, odd_dir)
     expected = f"""
-        SELECT 'product', NULL, asin, product_information FROM ({expected_sql.CLEANED_PRODUCT_TABLE})
+        SELECT 'product', NULL, asin, product_information
+        FROM ({expected_sql.CLEANED_PRODUCT_TABLE})
         UNION SELECT 'review', user_id, asin, text FROM ({expected_sql.CLEANED_REVIEW_TABLE})"""
     wanted = [tuple(row.values()) for row in run_sql(expected, odd_dir).to_pylist()]
     assert_same_rows(embedded.drop("embedding"), wanted)

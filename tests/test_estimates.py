@@ -31,7 +31,8 @@ FROM kept JOIN reviews USING (review_no)"""
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    found = {(row.category, row.year): row for row in approx_distinct_reviewers(spark, data_dir).collect()}
+    rows = approx_distinct_reviewers(spark, data_dir).collect()
+    found = {(row.category, row.year): row for row in rows}
     exact = run_sql(EXACT_DISTINCT_COUNTS, data_dir).to_pylist()
     assert len(found) == len(exact)
     for cell in exact:
@@ -55,7 +56,8 @@ def test_quantiles_are_values_within_half_a_percent_of_their_rank(spark, data_di
 
 
 def test_all_frequent_phrases_are_reported_and_no_rare_one(spark, data_dir):
-    found, reviews = approx_frequent_phrases(spark, data_dir).collect(), read_table(data_dir, "reviews")
+    found = approx_frequent_phrases(spark, data_dir).collect()
+    reviews = read_table(data_dir, "reviews")
     for side, lowest in (("low", 1), ("high", 4)):
         exact = Counter(
             " ".join(pair)

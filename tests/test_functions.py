@@ -20,7 +20,8 @@ from tests.builders import MAY_2020_MS, frame
 def evaluate(spark):
     def run(expression, sql_type: str, values) -> list:
         rows = frame(spark, f"place int, value {sql_type}", enumerate(values))
-        return [row[1] for row in sorted(rows.select("place", expression(F.col("value"))).collect())]
+        results = rows.select("place", expression(F.col("value"))).collect()
+        return [result for _, result in sorted(results)]
 
     return run
 

@@ -1,5 +1,7 @@
 """Models beat their baselines on held-out rows, take odd rows, and work again once stored."""
 
+import shutil
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -15,9 +17,11 @@ from larder.ml.sentiment import classify_review_sentiment
 from larder.ml.topics import discover_review_topics
 from larder.schemas import ENCODER_REPLIES, PRODUCTS, REVIEWS
 from tests import brute_force
-from tests.builders import product, products, review, write_table
+from tests.builders import product, products, read_table, review, write_table
 from tests.comparison import assert_same_rows, rows_of
 
+LOW_OR_HIGH = "1 <= rating <= 2 or 4 <= rating <= 5"
+
 
 def read_reviews(data_dir: str) -> pd.DataFrame:
     reviews = pd.read_parquet(f"{data_dir}/reviews.parquet")
@@ -48,7 +52,7 @@ def test_classifiers_rank_well_and_are_calibrated(spark, sample_dir, classify, l
     [
         (predict_rating_from_features, "1 <= rating <= 5 and has_product", (1, 5)),
         (predict_helpful_reviews, "helpful_vote >= 0", (0, 1)),
-        (classify_review_sentiment, "text.notna() and (1 <= rating <= 2 or 4 <= rating <= 5)", (0, 1)),
+        (classify_review_sentiment, f"text.notna() and ({LOW_OR_HIGH})", (0, 1)),
     ],
 )
 def test_odd_features_drop_no_held_out_review(spark, odd_dir, predict, uses, bounds):
@@ -60,6 +64,24 @@ def test_odd_features_drop_no_held_out_review(spark, odd_dir, predict, uses, bou
     assert found.iloc[:, -1].between(*bounds).all()
 
 
+@pytest.mark.parametrize(
+    ("predict", "label", "alter"),
+    [
+        (predict_rating_from_features, "rating", lambda stars: 6 - stars),
+        (classify_review_sentiment, "rating", lambda stars: 6 - stars),
+        (predict_helpful_reviews, "helpful_vote", lambda votes: min(votes, 0)),
+    ],
+)
+def test_held_out_labels_change_no_prediction(spark, odd_dir, tmp_path, predict, label, alter):
+    altered, rows = shutil.copytree(odd_dir, tmp_path / "altered"), read_table(odd_dir, "reviews")
+    for row in rows:
+        if row["review_no"] % 5 == 0 and row[label] is not None:
+            row[label] = alter(row[label])
+    write_table(altered, "reviews", REVIEWS, rows)
+    before, after = (predict(spark, str(path)).drop(label, "label") for path in (odd_dir, altered))
+    assert_same_rows(after, rows_of(before))
+
+
 def test_imputed_categories_halve_the_errors_of_the_commonest_one(spark, large_sample_dir):
     found = impute_main_category(spark, large_sample_dir).toPandas().dropna(subset="known_category")
     known = found.known_category
@@ -101,7 +123,8 @@ def test_recommendations_hit_more_often_than_bestsellers(spark, large_sample_dir
     reviews = read_reviews(large_sample_dir)
     known = products_by_customer(reviews[~reviews.held_out])
     later = products_by_customer(reviews[reviews.held_out])
-    popular = list(pd.Series([item for items in known.values() for item in items]).value_counts().index)
+    audiences = pd.Series([item for items in known.values() for item in items]).value_counts()
+    popular = list(audiences.index)
     bestsellers = {
         user: set([item for item in popular[: len(items) + 10] if item not in items][:10])
         for user, items in known.items()
@@ -118,7 +141,8 @@ def test_every_customer_gets_ten_new_products_or_all_that_are_left(spark, odd_di
     reviews = read_reviews(odd_dir)
     known = products_by_customer(reviews[~reviews.held_out])
     assortment = set.union(*known.values())
-    shelves = recommend_products(spark, odd_dir).toPandas().sort_values("position").groupby("user_id")
+    found = recommend_products(spark, odd_dir).toPandas()
+    shelves = found.sort_values("position").groupby("user_id")
     assert set(shelves.groups) == {user for user in known if known[user] != assortment}
     for user, shelf in shelves:
         new = assortment - known[user]

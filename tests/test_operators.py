@@ -54,7 +54,8 @@ def test_row_index_ignores_gaps_of_any_size(spark):
 
 
 def test_scaling_ignores_nulls_and_gives_zero_for_constant_values(spark):
-    values = [("varied", 1.0), ("varied", 3.0), ("varied", None), ("null", None), *[("same", 0.1)] * 3]
+    values = [("varied", 1.0), ("varied", 3.0), ("varied", None), ("null", None)]
+    values += [("same", 0.1)] * 3
     rows = frame(spark, "part string, x double", values)
     scaled = apply_scaler(rows, fit_scaler(rows, ["x"], ["part"]), ["x"], ["part"])
     expected = [("varied", -1.0), ("varied", 1.0), *values[2:4], *[("same", 0.0)] * 3]
@@ -74,7 +75,8 @@ def test_components_of_a_long_chain_a_star_and_a_single_node(spark):
     chain, star = list(itertools.pairwise(range(120))), [(leaf, 120) for leaf in range(120, 180)]
     edges = frame(spark, "source bigint, target bigint", chain + star + star)
     members = defaultdict(list)
-    for node, component in sorted(connected_components(spark.range(181).toDF("node"), edges).collect()):
+    labelled = connected_components(spark.range(181).toDF("node"), edges)
+    for node, component in sorted(labelled.collect()):
         members[component].append(node)
     assert list(members.values()) == [list(range(120)), list(range(120, 180)), [180]]
 
@@ -96,7 +98,8 @@ def test_page_rank_equals_matrix_powers(spark, edges):
 @pytest.mark.parametrize("hubs", [0, 5, 70])
 def test_top_partners_are_exact_however_many_owners_have_nearly_everything(spark, hubs):
     dice = random.Random(hubs)
-    sizes = [dice.randint(100, 140) for _ in range(hubs)] + [dice.randint(1, 12) for _ in range(150)]
+    sizes = [dice.randint(100, 140) for _ in range(hubs)]
+    sizes += [dice.randint(1, 12) for _ in range(150)]
     baskets = [dice.sample(range(150), size) for size in sizes]
     shared = Counter(pair for basket in baskets for pair in itertools.permutations(basket, 2))
     partners = defaultdict(list)
@@ -119,7 +122,8 @@ def test_exact_search_breaks_ties_by_id_and_skips_zero_vectors(spark):
 
 def test_approximate_search_finds_most_neighbours_when_a_third_are_copies(spark):
     dice = np.random.default_rng(1)
-    vectors = dice.normal(size=(30, 16))[dice.integers(30, size=4500)] + dice.normal(size=(4500, 16))
+    centers = dice.normal(size=(30, 16))
+    vectors = centers[dice.integers(30, size=4500)] + dice.normal(size=(4500, 16))
     vectors[::3] = vectors[0]
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     cosines = units @ units.T

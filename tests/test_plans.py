@@ -29,7 +29,8 @@ def plan_of(capsys, set_conf):
 
 def test_cleaning_reads_only_needed_rows_and_columns_and_stays_in_the_jvm(spark, odd_dir, plan_of):
     plan = plan_of(usable_pairs(SourceTables(spark, odd_dir)).select("asin", "store"))
-    assert "PushedFilters: [IsNotNull(timestamp_ms), IsNotNull(asin), IsNotNull(parent_asin)]" in plan
+    required = "IsNotNull(timestamp_ms), IsNotNull(asin), IsNotNull(parent_asin)"
+    assert f"PushedFilters: [{required}]" in plan
     assert "ReadSchema: struct<asin:string,parent_asin:string,timestamp_ms:bigint>" in plan
     assert "ReadSchema: struct<price:string,store:string,parent_asin:string>" in plan
     assert "Python" not in plan

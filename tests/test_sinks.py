@@ -11,6 +11,7 @@ from larder import storage
 from larder.plans.serving import REVIEW_EMBEDDINGS
 from larder.schemas import DOUBLE, LONG, STRING, STRINGS, SchemaMismatch, record
 from larder.session import object_store_settings
+from larder.shards import Shards
 from larder.sinks.database import Database, DatabaseTable, in_process_database
 from larder.sinks.files import arrow_file_system, copy_files, write_gzip_lines
 from larder.sinks.keyed import KeyedTable
@@ -39,6 +40,14 @@ def test_replacing_shards_leaves_the_others_alone(spark, folder, file_format):
     assert data_files(f"{folder}/shard_no=1") == untouched
 
 
+def test_reading_a_few_shards_lists_only_their_files(spark, folder):
+    table = PartitionedTable(spark, folder, NOTES)
+    table.replace(frame(spark, NOTES, [(1, "a"), (2, "b"), (12, "c")]))
+    assert len(table.read(Shards(2, 5)).inputFiles()) == 1
+    assert_same_rows(table.read_verified(Shards(2, 5)), [(2, "b")])
+    assert_same_rows(table.read_verified(Shards.only(7)), [])
+
+
 def test_json_output_keeps_nulls_empties_and_line_breaks(spark, folder):
     schema = record(NOTES, tags=STRINGS, score=DOUBLE, never_set=STRING)
     rows = [(1, "a\nb\r é 😀", [None, ""], math.nan, None), (1, "", [], None, None)]
@@ -75,7 +84,8 @@ def test_upserts_insert_replace_and_remove_across_snapshots(spark, folder):
 def test_a_failed_upsert_leaves_the_previous_table(spark, folder):
     table = UpsertTable(spark, folder, PRICES, ["item"])
     table.upsert(frame(spark, PRICES, [("0", 1.0)]))
-    failing = spark.range(8).selectExpr("string(id) item", "if(id < 7, 2D, raise_error('stop')) price")
+    price = "if(id < 7, 2D, raise_error('stop')) AS price"
+    failing = spark.range(8).selectExpr("string(id) AS item", price)
     with pytest.raises(Exception, match="stop"):
         table.upsert(failing)
     assert_same_rows(table.read(), [("0", 1.0)])
@@ -93,7 +103,8 @@ def test_a_failed_copy_is_reported_and_the_others_go_on(spark, folder):
 
 def test_gzip_files_hold_their_lines_in_order_across_batches(spark, folder, set_conf):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    rows = spark.range(100).selectExpr("string(id % 2) file_name", "-id position", "string(id) line")
+    columns = "string(id % 2) AS file_name", "-id AS position", "string(id) AS line"
+    rows = spark.range(100).selectExpr(*columns)
     assert write_gzip_lines(rows, folder) == 2
     written = gzip.decompress(Path(folder, "1").read_bytes()).split()
     assert list(map(int, written)) == list(range(99, 0, -2))
@@ -105,7 +116,8 @@ def test_file_sinks_use_the_sessions_object_store(spark, set_conf):
     set_conf("fs.s3a.endpoint.region", "us-east-1")
     file_system, path = arrow_file_system(spark, "s3a://bucket/raw%20area/")
     (options,) = file_system.__reduce__()[1]
-    assert (options["endpoint_override"], options["scheme"]) == ("http://storage.example:9000", "http")
+    assert options["endpoint_override"] == "http://storage.example:9000"
+    assert options["scheme"] == "http"
     assert path == "bucket/raw area"
 
 

@@ -13,7 +13,8 @@ from tests.comparison import assert_same_rows
 
 def test_a_line_must_hold_exactly_one_strict_json_value(spark):
     valid = ["{}", " [1] \r", "null", '"x"', "-1.5e3", '{"a": 1, "a": 2}']
-    invalid = ["", " ", "{} {}", "1,2", "1],[2", "1]", "[1", "{'a': 1}", "[1,]", "NaN", "01", '"\t"']
+    invalid = ["", " ", "{} {}", "1,2", "1],[2", "1]", "[1"]
+    invalid += ["{'a': 1}", "[1,]", "NaN", "01", '"\t"']
     parsed = with_json_value(lines(spark, *valid, *invalid))
     expected = [(line, line in valid) for line in valid + invalid]
     assert_same_rows(parsed.select("line", F.isnotnull("value")), expected)
@@ -52,6 +53,12 @@ def test_a_numeric_price_is_kept_as_written(spark):
     assert_same_rows(parse_products(raw).select("line_no", "price"), expected)
 
 
+def test_videos_are_kept_as_json_text_with_their_keys_in_order(spark):
+    raw = lines(spark, '{"videos": [{"url": "u", "id": 1}, "x", null]}', '{"videos": []}', "{}")
+    expected = [(1, ['{"url":"u","id":1}', '"x"', None]), (2, []), (3, None)]
+    assert_same_rows(parse_products(raw).select("line_no", "videos"), expected)
+
+
 def test_a_damaged_archive_gives_none_of_its_lines(spark):
     whole = archive(*map(str, range(50_000)))
     delivered = {

@@ -113,7 +113,7 @@ class FlakyEncoder:
         return self.working.embed(rows, text, into)
 
 
-def test_a_shard_is_tried_twice_and_enters_the_ledger_only_once_loaded(spark, folder, inbox, encoder):
+def test_a_shard_is_tried_twice_and_recorded_only_once_loaded(spark, folder, inbox, encoder):
     flaky = FlakyEncoder(encoder, failures=3)
     job = ScheduledLoad(products(spark, product(1)), flaky, folder, retry_delay_seconds=0)
     shards = reviews(spark, review(1, 1), review(2, 1), review(3, 2, parent_asin="unknown"))

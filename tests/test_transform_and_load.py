@@ -7,10 +7,11 @@ from pyspark import TaskContext
 from larder.operators.encoders import SentenceEncoder
 from larder.plans.cleaning import merge_and_clean
 from larder.plans.end_to_end import run_etl
-from larder.plans.load import ServingTable, run_load
+from larder.plans.expected_sql import CLEANED_FEATURE_TABLE
+from larder.plans.load import ServingTable, run_load, serving_tables
 from larder.plans.publish import publish_serving_tables
 from larder.plans.serving import PRODUCT_EMBEDDINGS, REVIEW_EMBEDDINGS, REVIEW_FEATURES
-from larder.plans.transform import ALL_TABLES, cleaned_table, run_transform
+from larder.plans.transform import ALL_TABLES, cleaned_feature_table, cleaned_table, run_transform
 from larder.schemas import SchemaMismatch
 from larder.shards import Shards
 from larder.sinks.database import in_process_database
@@ -24,7 +25,7 @@ from tests.builders import (
     review_line,
     reviews,
 )
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -51,6 +52,11 @@ def test_transforming_shards_again_replaces_them_in_all_four_tables(spark, folde
     assert all(name.endswith(".snappy.parquet") for name in data_files(f"{folder}/cleaned"))
 
 
+def test_oversized_shards_give_the_same_distinct_rows(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("larder.plans.transform.MAX_SHARD_ROWS_PER_TASK", 10)
+    assert_matches_sql(cleaned_feature_table(spark, odd_dir), CLEANED_FEATURE_TABLE, odd_dir)
+
+
 @pytest.mark.parametrize(("scope", "scaled"), [("shard", [0.0, 0.0]), ("global", [-1.0, 1.0])])
 def test_the_scaler_is_fitted_per_shard_or_on_all(spark, folder, transform, scope, scaled):
     unusable = review(3, 3, parent_asin="P3")
@@ -151,13 +157,16 @@ def test_published_tables_equal_the_serving_tables(spark, folder, transform, enc
     with in_process_database(spark) as database:
         publish_serving_tables(tables, database, Shards(last=1))
         copies = publish_serving_tables(tables, database, Shards(first=1))
+        with pytest.raises(FileNotFoundError, match="nothing has been loaded"):
+            publish_serving_tables(serving_tables(spark, f"{folder}/mistyped"), database)
         for table, copy in zip(tables, copies):
             assert_same_rows(copy.read(), rows_of(table.read()))
 
 
 def test_a_second_run_of_everything_leaves_the_tables_the_same(spark, folder, encoder):
     # The broken line is made up. It takes no place in a shard, but the valid '[]' does.
-    raw = lines(spark, review_line("U1"), "{bad", "[]", review_line("U2"), review_line("U1", rating=1))
+    first, second, repeated = review_line("U1"), review_line("U2"), review_line("U1", rating=1)
+    raw = lines(spark, first, "{bad", "[]", second, repeated)
 
     def run() -> list:
         served = run_etl(raw, lines(spark, product_line("P1")), encoder, folder, shard_size=2)
