@@ -17,6 +17,7 @@ from larder.functions.text import text_digest, words
 from larder.functions.vectors import uniform_vector
 from larder.operators.joins import skew_safe_join
 from larder.operators.matrices import from_matrix, to_matrix, unit_rows
+from larder.operators.partitioning import full_parallelism
 from larder.schemas import EMBEDDING_SIZE, VECTOR
 
 REQUEST_SIZE = 200
@@ -46,11 +47,17 @@ class PlaceholderEncoder:
 
 @dataclass(frozen=True)
 class SentenceEncoder:
-    """A user-supplied model, loaded once per task and given `batch_size` texts at a time."""
+    """A user-supplied model, loaded once per task and given `batch_size` texts at a time.
+
+    Spark sizes tasks by their bytes and would leave a whole shard to a handful of cores. A model
+    costs far more than a shuffle, so the rows are first dealt evenly to a number of `tasks`:
+    by default one per core or per shuffle partition, whichever is more.
+    """
 
     load_model: Callable[[], Model]
     size: int = EMBEDDING_SIZE
     batch_size: int = REQUEST_SIZE
+    tasks: int | None = None
 
     def embed(self, rows: DataFrame, text: str, into: str) -> DataFrame:
         load_model, size, batch_size = self.load_model, self.size, self.batch_size
@@ -61,7 +68,8 @@ class SentenceEncoder:
             for texts in batches:
                 yield from_matrix(_ask_model(model, texts, size, batch_size))
 
-        return rows.withColumn(into, sentence_vector(text))
+        dealt = rows.repartition(self.tasks or full_parallelism(rows.sparkSession))
+        return dealt.withColumn(into, sentence_vector(text))
 
 
 class WordVectorEncoder:

@@ -1,6 +1,6 @@
 """Parallelism for steps that cost far more than reading their input."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def spread(scan: DataFrame, row_id: str) -> DataFrame:
@@ -14,3 +14,9 @@ def spread(scan: DataFrame, row_id: str) -> DataFrame:
     if scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores, row_id)
+
+
+def full_parallelism(spark: SparkSession) -> int:
+    """A task count that keeps all cores busy and grows with the session's shuffle partitions."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, partitions)

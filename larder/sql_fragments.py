@@ -106,14 +106,19 @@ vectors AS (
     QUALIFY row_number() OVER (PARTITION BY asin ORDER BY reply_no DESC) = 1)"""
 
 # Needs an earlier expression `texts` with distinct cleaned values in its column `text`.
-TEXT_VECTORS = """word_sums AS (
-    SELECT text, place, sum(component) AS total
-    FROM (SELECT text, unnest(string_split(text, ' ')) AS word FROM texts)
-    JOIN (SELECT word, unnest(embedding)::DOUBLE AS component, unnest(range(384)) AS place
-          FROM word_vectors) USING (word)
+TEXT_VECTORS = """numbered AS MATERIALIZED (
+    SELECT text, row_number() OVER () AS text_no FROM texts),
+components AS MATERIALIZED (
+    SELECT word, unnest(embedding)::DOUBLE AS component, unnest(range(384)) AS place
+    FROM word_vectors),
+word_sums AS (
+    SELECT text_no, place, sum(component) AS total
+    FROM (SELECT text_no, unnest(string_split(text, ' ')) AS word FROM numbered)
+    JOIN components USING (word)
     GROUP BY ALL),
-text_vectors AS (
+text_sums AS (
+    SELECT text_no, list(total ORDER BY place) AS totals, sqrt(sum(total * total)) AS magnitude
+    FROM word_sums GROUP BY text_no),
+text_vectors AS MATERIALIZED (
     SELECT text, list_transform(totals, lambda x: x / magnitude) AS vector
-    FROM (SELECT text, list(total ORDER BY place) AS totals, sqrt(sum(total * total)) AS magnitude
-          FROM word_sums GROUP BY text)
-    WHERE magnitude > 0)"""
+    FROM text_sums JOIN numbered USING (text_no) WHERE magnitude > 0)"""

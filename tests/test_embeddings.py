@@ -4,6 +4,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from larder.operators.encoders import SentenceEncoder, WordVectorEncoder
@@ -57,15 +58,25 @@ def test_a_model_is_asked_for_200_texts_at_a_time(spark):
     def model(request: list[str]) -> np.ndarray:
         return np.array([[float(text), len(request)] for text in request])
 
-    rows = spark.range(401, numPartitions=1).selectExpr("id", "string(id) AS text")
-    embedded = SentenceEncoder(lambda: model, size=2).embed(rows, "text", "vector")
-    assert [row.vector for row in embedded.collect()] == [*([n, 200] for n in range(400)), [400, 1]]
+    rows = spark.range(401).selectExpr("id", "string(id) AS text")
+    encoder = SentenceEncoder(lambda: model, size=2, tasks=1)
+    embedded = encoder.embed(rows, "text", "vector").collect()
+    assert sorted((row.id, row.vector[0]) for row in embedded) == [(n, n) for n in range(401)]
+    assert [row.vector[1] for row in embedded] == [200] * 400 + [1]
+
+
+def test_the_texts_of_one_partition_are_dealt_to_many_model_tasks(spark):
+    rows = spark.range(100, numPartitions=1).selectExpr("'the same text' AS text")
+    encoder = SentenceEncoder(lambda: lambda request: np.ones((len(request), 384)), tasks=4)
+    embedded = encoder.embed(rows, "text", "vector")
+    per_task = embedded.groupBy(F.spark_partition_id(), "vector").count()
+    assert_same_rows(per_task.select("count"), [(25,)] * 4)
 
 
 def test_a_model_that_answers_a_request_with_one_vector_fails_the_job(texts):
-    encoder = SentenceEncoder(lambda: lambda request: np.zeros((1, 384)))
+    encoder = SentenceEncoder(lambda: lambda request: np.zeros((1, 384)), tasks=1)
     with pytest.raises(Exception, match="answered 5 texts with shape"):
-        encoder.embed(texts.repartition(1), "text", "vector").collect()
+        encoder.embed(texts, "text", "vector").collect()
 
 
 def test_all_distinct_product_and_review_texts_are_embedded(spark, odd_dir):
