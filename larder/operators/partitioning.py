@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_WHOLE_GROUP_ROWS = 100_000
+_ROWS_PER_TASK = 1_000_000
+
 
 def spread(scan: DataFrame, row_id: str) -> DataFrame:
     """Give every core a share of an input that is too small to be split by itself.
@@ -20,3 +23,10 @@ def full_parallelism(spark: SparkSession) -> int:
     """A task count that keeps all cores busy and grows with the session's shuffle partitions."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, partitions)
+
+
+def whole_group_tasks(spark: SparkSession, total_rows: int, largest_group: int) -> int | None:
+    """How many tasks should each take whole groups; None if a group is too large for one task."""
+    if largest_group > MAX_WHOLE_GROUP_ROWS:
+        return None
+    return max(spark.sparkContext.defaultParallelism, total_rows // _ROWS_PER_TASK)

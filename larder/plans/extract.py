@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from larder import schemas
 from larder.functions import naming
 from larder.operators.joins import skew_safe_join
+from larder.operators.partitioning import whole_group_tasks
 from larder.plans.parse import BULKY_PRODUCT_COLUMNS, product_records, store_parsed
 from larder.session import run_together
 from larder.shards import ALL_SHARDS, Shards
@@ -139,4 +140,6 @@ def _write_merged(
     reviews: DataFrame, products: DataFrame, output: PartitionedTable, folder: str
 ) -> None:
     counts = store(merged_row_counts(reviews, products, output.by), f"{folder}/reports/merged_rows")
-    output.replace(merge(reviews, products), emptied=counts.where(F.col("merged_rows") == 0))
+    total, largest = counts.agg(F.sum("merged_rows"), F.max("merged_rows")).first()
+    tasks = whole_group_tasks(output.spark, total or 0, largest or 0)
+    output.replace(merge(reviews, products), counts.where(F.col("merged_rows") == 0), tasks)

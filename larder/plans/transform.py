@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
+from larder.operators.partitioning import whole_group_tasks
 from larder.operators.ranking import first_per_key
 from larder.operators.scaling import apply_scaler, pool_fits, scaler_statistics
 from larder.plans import cleaning
@@ -30,8 +31,6 @@ PROJECTIONS = {
 }
 ALL_TABLES = ("full", *PROJECTIONS)
 
-MAX_SHARD_ROWS_PER_TASK = 100_000
-
 # A shard's fit is seven numbers.
 _MAX_BROADCAST_FITS = 2_000_000
 
@@ -68,6 +67,7 @@ def run_transform(
     if totals.first is None:
         return report
     span = Shards(totals.first, totals.last)
+    tasks = whole_group_tasks(spark, totals.kept, totals.largest)
     emptied = report.where(F.col("cleaned_rows") == 0)
 
     rows = pairs.where(cleaning.is_usable())
@@ -75,19 +75,17 @@ def run_transform(
         rows = cleaning.with_category_indicators(_scale(rows, report, span, scope))
     if "full" in tables:
         full = cleaned_table(spark, folder, "full")
-        full.replace(rows, emptied)
+        full.replace(rows, emptied, tasks)
         # The projections start from the stored table, so no text is cleaned twice.
         rows = full.read(span)
 
-    # Shards of the usual size are made distinct and written in the same task, after one shuffle.
-    # An oversized one takes two: one by content, thinned out first, and one to split it evenly.
-    grouped = totals.largest <= MAX_SHARD_ROWS_PER_TASK
-
     def write_projection(name: str) -> None:
         table = cleaned_table(spark, folder, name)
         projected = rows.select(*table.schema.names)
-        distinct = distinct_rows(projected.repartition("shard_no") if grouped else projected, name)
-        table.replace(distinct, emptied, grouped)
+        if tasks:
+            # No shard is oversized, so one shuffle serves both to find repeats and to write.
+            projected = projected.repartition(tasks, "shard_no")
+        table.replace(distinct_rows(projected, name), emptied, tasks)
 
     projections = [name for name in tables if name in PROJECTIONS]
     run_together(spark, *(functools.partial(write_projection, name) for name in projections))

@@ -48,23 +48,25 @@ class PartitionedTable:
         return shards.of(typed).select(*self.schema.names)
 
     def replace(
-        self, rows: DataFrame, emptied: DataFrame | None = None, grouped: bool = False
+        self, rows: DataFrame, emptied: DataFrame | None = None, tasks: int | None = None
     ) -> None:
         """Replace the folders that `rows` fall in and leave all others alone.
 
         `emptied` lists the partitions that were processed but gave no rows. Spark would keep
-        their earlier output, so it is overwritten with nothing. Rows that are already `grouped`
-        by partition are not shuffled again.
+        their earlier output, so it is overwritten with nothing.
+
+        Given a number of `tasks`, each writes whole folders. Otherwise Spark balances the tasks
+        by bytes, which splits a large folder but leaves many small ones to a single task.
         """
         if emptied is not None and storage.exists(self.spark, self.path):
             for (value,) in emptied.select(self.by).toLocalIterator():
                 self._blank(value)
-        writer = self._partition_writer(rows if grouped else self._balanced(rows))
+        writer = self._partition_writer(rows, tasks)
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the folders that `rows` fall in."""
-        self._partition_writer(self._balanced(rows)).save(self.path, mode="append")
+        self._partition_writer(rows, None).save(self.path, mode="append")
 
     def _load(self, reader: DataFrameReader, shards: Shards) -> DataFrame:
         """A few shards are read by name, so that the files of all others are not even listed."""
@@ -81,12 +83,10 @@ class PartitionedTable:
                     raise
         return empty_table(self.spark, self.schema)
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gives a small partition one file and splits a large one over many tasks."""
-        return rows.select(*self.schema.names).hint("rebalance", self.by)
-
-    def _partition_writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._writer(conform(rows, self.schema)).partitionBy(self.by)
+    def _partition_writer(self, rows: DataFrame, tasks: int | None) -> DataFrameWriter:
+        rows = conform(rows, self.schema)
+        dealt = rows.repartition(tasks, self.by) if tasks else rows.hint("rebalance", self.by)
+        return self._writer(dealt).partitionBy(self.by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])

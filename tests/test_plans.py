@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import skew_safe_join
-from larder.operators.partitioning import spread
+from larder.operators.partitioning import spread, whole_group_tasks
 from larder.operators.ranking import first_per_key, top_per_group
 from larder.plans.cleaning import usable_pairs
 from larder.plans.extract import read_merged_shard_files
@@ -57,6 +57,12 @@ def test_groups_are_limited_before_every_shuffle(spark, plan_of):
     assert all("WindowGroupLimit" in step and "Partial" in step for step in shuffled)
 
 
+def test_task_counts_grow_with_the_rows_and_no_task_gets_an_oversized_group(spark):
+    assert whole_group_tasks(spark, 100, 10) == spark.sparkContext.defaultParallelism
+    assert whole_group_tasks(spark, 10**11, 65_000) == 100_000
+    assert whole_group_tasks(spark, 10**11, 10**11 // 3) is None
+
+
 def test_only_an_input_with_too_few_splits_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     well_split = spark.range(1000, numPartitions=4 * cores)

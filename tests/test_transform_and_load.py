@@ -53,7 +53,7 @@ def test_transforming_shards_again_replaces_them_in_all_four_tables(spark, folde
 
 
 def test_oversized_shards_give_the_same_distinct_rows(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr("larder.plans.transform.MAX_SHARD_ROWS_PER_TASK", 10)
+    monkeypatch.setattr("larder.operators.partitioning.MAX_WHOLE_GROUP_ROWS", 10)
     assert_matches_sql(cleaned_feature_table(spark, odd_dir), CLEANED_FEATURE_TABLE, odd_dir)
 
 
