@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Each step is stored, so a lost executor costs one step."""
+"""Iterative graph algorithms. They checkpoint as they go, so a lost executor costs few steps."""
 
 import itertools
 
@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import skew_safe_join
-from larder.workspace import checkpoint, materialize
+from larder.workspace import checkpoint
+
+_STEPS_PER_CHECKPOINT = 5
+_BASE_SALTS = 1024
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -41,25 +44,50 @@ def page_rank(
     """Add `score` to distinct `node` rows, given distinct `edges` (source, target) between them.
 
     Nodes without outgoing edges pass their score to all. Both inputs are read repeatedly.
-    A score is a `base` common to all nodes plus what flows in along edges, and scores sum
-    to 1. So only the inflows are iterated; the base is whatever they leave over.
+
+    A score is a base common to all nodes plus what flows in along edges. The base is iterated
+    as one more node, named null. A step is then a single join, and the steps between two
+    checkpoints share one shuffle of the edges.
     """
     size = max(nodes.count(), 1)
-    degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
-    links = materialize(skew_safe_join(edges, degrees, "source"), "links")
-    inflows = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    base = 1 / size
-    for _ in range(iterations):
-        score = base + F.coalesce("inflow", F.lit(0.0))
-        flows = (
-            skew_safe_join(links, inflows.withColumnRenamed("node", "source"), "source", "left")
+    links = checkpoint(_weighted_links(nodes, edges, damping, size))
+    base_node = F.lit(None).cast(nodes.schema["node"].dataType).alias("node")
+    amounts = nodes.limit(1).select(base_node, F.lit(1 / size).alias("amount"))
+    salts = F.sequence(F.lit(0), F.when(F.isnull("node"), _BASE_SALTS - 1).otherwise(0))
+    is_source = F.col("source").eqNullSafe(F.col("node")) & (F.col("salt") == F.col("copy"))
+    for step in range(1, iterations + 1):
+        amounts = (
+            links.join(amounts.withColumn("copy", F.explode(salts)), is_source, "left")
             .groupBy(F.col("target").alias("node"))
-            .agg((damping * F.sum(score / F.col("degree"))).alias("inflow"))
+            .agg(F.sum(F.col("weight") * F.col("amount")).alias("amount"))
         )
-        inflows = materialize(flows, "inflows")
-        base = (1 - (inflows.agg(F.sum("inflow")).first()[0] or 0.0)) / size
-    scored = nodes.join(inflows, "node", "left")
-    return scored.withColumn("score", base + F.coalesce("inflow", F.lit(0.0))).drop("inflow")
+        if step % _STEPS_PER_CHECKPOINT == 0 or step == iterations:
+            amounts = checkpoint(amounts)
+    base = amounts.where(F.isnull("node")).agg(F.sum("amount")).first()[0]
+    score = F.lit(base) + F.coalesce("amount", F.lit(0.0))
+    return nodes.join(amounts, "node", "left").withColumn("score", score).drop("amount")
+
+
+def _weighted_links(nodes: DataFrame, edges: DataFrame, damping: float, size: int) -> DataFrame:
+    """(source, target, weight): the part of its amount that a node, or the base, passes on.
+
+    The base links to nearly every node, so a `salt` spreads its links over many tasks.
+    """
+    degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
+    along_edges = skew_safe_join(edges, degrees, "source").select(
+        "source", "target", (damping / F.col("degree")).alias("weight")
+    )
+    left_over = F.when(F.isnull("degree"), 1.0).otherwise(1 - damping)
+    to_base = (
+        nodes.select(F.col("node").alias("source"))
+        .join(degrees, "source", "left")
+        .select("source", (left_over / size).alias("weight"))
+    )
+    from_nodes = along_edges.unionByName(to_base, allowMissingColumns=True)
+    # Every node holds the base, so the base passes on what all of them together do.
+    from_base = from_nodes.groupBy("target").agg(F.sum("weight").alias("weight"))
+    salt = F.when(F.isnull("source"), F.pmod(F.hash("target"), F.lit(_BASE_SALTS))).otherwise(0)
+    return from_nodes.unionByName(from_base, allowMissingColumns=True).withColumn("salt", salt)
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Parallelism for steps that cost far more than reading their input."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_WHOLE_GROUP_ROWS = 100_000
 _ROWS_PER_TASK = 1_000_000
+_UNEVEN_FACTOR = 2
+_FEW_ROWS = 1000
 
 
 def spread(scan: DataFrame, row_id: str) -> DataFrame:
@@ -25,8 +28,13 @@ def full_parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, partitions)
 
 
-def whole_group_tasks(spark: SparkSession, total_rows: int, largest_group: int) -> int | None:
-    """How many tasks should each take whole groups; None if a group is too large for one task."""
-    if largest_group > MAX_WHOLE_GROUP_ROWS:
-        return None
-    return max(spark.sparkContext.defaultParallelism, total_rows // _ROWS_PER_TASK)
+def whole_group_tasks(spark: SparkSession, group_size: str) -> Column:
+    """Aggregate over row counts: how many tasks should each take whole groups.
+
+    Null if one group is too large for a task, or so much larger than most that all would wait.
+    """
+    far_above_usual = F.greatest(_UNEVEN_FACTOR * F.avg(group_size), F.lit(_FEW_ROWS))
+    is_even = F.max(group_size) <= F.least(far_above_usual, F.lit(MAX_WHOLE_GROUP_ROWS))
+    # More tasks than cores, because hashing puts several groups into some of them.
+    at_least = 2 * spark.sparkContext.defaultParallelism
+    return F.when(is_even, F.greatest(F.ceil(F.sum(group_size) / _ROWS_PER_TASK), F.lit(at_least)))

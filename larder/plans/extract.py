@@ -140,6 +140,5 @@ def _write_merged(
     reviews: DataFrame, products: DataFrame, output: PartitionedTable, folder: str
 ) -> None:
     counts = store(merged_row_counts(reviews, products, output.by), f"{folder}/reports/merged_rows")
-    total, largest = counts.agg(F.sum("merged_rows"), F.max("merged_rows")).first()
-    tasks = whole_group_tasks(output.spark, total or 0, largest or 0)
+    tasks = counts.agg(whole_group_tasks(output.spark, "merged_rows")).first()[0]
     output.replace(merge(reviews, products), counts.where(F.col("merged_rows") == 0), tasks)

@@ -66,8 +66,7 @@ def run_transform(
     totals = _log_totals(report)
     if totals.first is None:
         return report
-    span = Shards(totals.first, totals.last)
-    tasks = whole_group_tasks(spark, totals.kept, totals.largest)
+    span, tasks = Shards(totals.first, totals.last), totals.tasks
     emptied = report.where(F.col("cleaned_rows") == 0)
 
     rows = pairs.where(cleaning.is_usable())
@@ -164,11 +163,11 @@ def _scale(rows: DataFrame, report: DataFrame, span: Shards, scope: Scope) -> Da
 
 
 def _log_totals(report: DataFrame) -> Row:
-    """A run's `first` and `last` shard and the rows of its `largest`; null if there is none."""
+    """A run's `first` and `last` shard and the `tasks` that write whole shards, if any."""
     totals = report.agg(
         F.min("shard_no").alias("first"),
         F.max("shard_no").alias("last"),
-        F.max("cleaned_rows").alias("largest"),
+        whole_group_tasks(report.sparkSession, "cleaned_rows").alias("tasks"),
         F.sum("cleaned_rows").alias("kept"),
         F.sum("bad_price_rows").alias("lost_to_price"),
     ).first()

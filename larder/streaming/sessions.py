@@ -2,17 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.functions.numbers import whole_quotient
-from larder.operators.joins import key_sieve, skew_safe_join
+from larder.operators.joins import key_sieve
 from larder.schemas import LONG, STRING, record
 from larder.sinks.partitioned import PartitionedTable
 from larder.sinks.upsert import UpsertTable
 from larder.sources.tables import SourceTables
 from larder.streaming.inbox import Inbox, replay, run_stream
+from larder.streaming.session_slots import sessions_of, slot_activity
 from larder.workspace import new_folder
 
 REVIEW_COLUMNS = ("user_id", "timestamp_ms", "parent_asin")
@@ -30,41 +30,6 @@ _ACTIVITY = record(
 )
 
 
-def slot_activity(reviews: DataFrame, gap_ms: int) -> DataFrame:
-    """Reviews summed per customer, product and time slot as long as the gap.
-
-    No session can end inside a slot. Sessions can thus be found from the slots, of which even
-    the busiest customer has no more than the calendar does.
-    """
-    slot = whole_quotient("timestamp_ms", gap_ms).alias("slot")
-    return reviews.groupBy("user_id", slot, "parent_asin").agg(
-        F.min("timestamp_ms").alias("first_ms"),
-        F.max("timestamp_ms").alias("last_ms"),
-        F.count("*").alias("reviews"),
-    )
-
-
-def sessions_of(activity: DataFrame, gap_ms: int) -> DataFrame:
-    """The sessions in `slot_activity` rows, which may come from several batches."""
-    in_time = Window.partitionBy("user_id").orderBy("slot")
-    continues = F.col("first_ms") - F.lag("last_ms").over(in_time) <= gap_ms
-    starts = (
-        activity.groupBy("user_id", "slot")
-        .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
-        .withColumn("opening", F.when(~continues.eqNullSafe(True), F.col("first_ms")))
-        .select("user_id", "slot", F.max("opening").over(in_time).alias("start_ms"))
-    )
-    return (
-        skew_safe_join(activity, starts, ["user_id", "slot"])
-        .groupBy("user_id", "start_ms")
-        .agg(
-            F.max("last_ms").alias("end_ms"),
-            F.sum("reviews").alias("review_count"),
-            F.count_distinct("parent_asin").alias("product_count"),
-        )
-    )
-
-
 @dataclass(frozen=True)
 class SessionTracker:
     """Stores each batch's activity, then works out anew the sessions of that batch's customers.

@@ -58,9 +58,14 @@ def test_groups_are_limited_before_every_shuffle(spark, plan_of):
 
 
 def test_task_counts_grow_with_the_rows_and_no_task_gets_an_oversized_group(spark):
-    assert whole_group_tasks(spark, 100, 10) == spark.sparkContext.defaultParallelism
-    assert whole_group_tasks(spark, 10**11, 65_000) == 100_000
-    assert whole_group_tasks(spark, 10**11, 10**11 // 3) is None
+    def tasks(groups: int, size: str) -> int | None:
+        sizes = spark.range(groups).selectExpr(f"{size} AS size")
+        return sizes.agg(whole_group_tasks(spark, "size")).first()[0]
+
+    assert tasks(12, "100") >= spark.sparkContext.defaultParallelism
+    assert tasks(1_000_000, "65000") == 65_000
+    assert tasks(12, "if(id = 0, 30000, 5000)") is None
+    assert tasks(12, "1000000") is None
 
 
 def test_only_an_input_with_too_few_splits_is_spread(spark):

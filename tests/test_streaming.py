@@ -1,9 +1,12 @@
 """Streaming jobs give the same tables whatever the batch boundaries, crashes and restarts."""
 
 import dataclasses
+import itertools
+import random
 import time
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,9 +19,10 @@ from larder.streaming.inbox import Inbox
 from larder.streaming.line_ingestion import LineIngestion
 from larder.streaming.running_scaler import RunningScaler
 from larder.streaming.scheduled import ScheduledLoad
+from larder.streaming.session_slots import SLOTS_PER_BLOCK, sessions_of, slot_activity
 from larder.streaming.sessions import SESSION_GAP_MS, SessionTracker
 from larder.streaming.store_ratings import StoreRatings
-from tests.builders import data_files, product, products, review, reviews
+from tests.builders import data_files, frame, product, products, review, reviews
 from tests.comparison import assert_matches_sql, assert_same_rows
 
 SHARDS_IN_ORDER = ["shard_no <= 3", "shard_no > 3"]
@@ -80,6 +84,25 @@ def test_lines_that_are_sent_again_are_dropped_and_unusable_ones_quarantined(spa
     assert_same_rows(quarantined.where("line = 'plain text'").select("status"), [("malformed",)])
 
 
+def test_sessions_that_span_many_blocks_equal_brute_force(spark):
+    gap, dice = 10, random.Random(1)
+    block = gap * SLOTS_PER_BLOCK
+    timelines = {
+        "tireless": range(5, 4 * block, gap),
+        "just in time": [block - 1, block + gap - 1],
+        "just too late": [block - 2, block + gap - 1],
+        "busy": list(itertools.accumulate(dice.choices([3, 10, 11], [300, 700, 1], k=20_000))),
+    }
+    expected = []
+    for user, moments in timelines.items():
+        breaks = np.flatnonzero(np.diff(moments) > gap) + 1
+        for run in np.split(np.array(moments), breaks):
+            expected.append((user, int(run[0]), int(run[-1]), len(run), 0))
+    rows = [(user, moment, None) for user, moments in timelines.items() for moment in moments]
+    timed = frame(spark, "user_id string, timestamp_ms bigint, parent_asin string", rows)
+    assert_same_rows(sessions_of(slot_activity(timed, gap), gap), expected)
+
+
 def test_a_late_review_joins_two_sessions_while_the_job_keeps_running(spark, folder, inbox):
     job, gap = SessionTracker(spark, folder), SESSION_GAP_MS
 
