@@ -19,6 +19,7 @@ from larder.plans.end_to_end import run_etl
 from larder.plans.extract import read_merged_shard_files, run_file_extract
 from larder.plans.ingest import raw_area, run_ingest
 from larder.plans.load import run_load, serving_tables
+from larder.plans.parse import product_records
 from larder.plans.preview import PREVIEW_ROWS, preview
 from larder.plans.publish import publish_serving_tables
 from larder.plans.split import SHARD_SIZE, run_split
@@ -102,8 +103,9 @@ def load(spark: SparkSession, options: Options) -> None:
 
 def schedule(spark: SparkSession, options: Options) -> None:
     """Keep transforming and loading the shard files that appear in the raw area."""
-    metadata = read_lines(spark, options.metadata)
-    job = ScheduledLoad.from_metadata(metadata, _encoder(spark, options), options.folder)
+    products = product_records(read_lines(spark, options.metadata), options.folder)
+    database = Database(spark, options.publish_to) if options.publish_to else None
+    job = ScheduledLoad(products, _encoder(spark, options), options.folder, database)
     files = watch_folder(spark, raw_area(options.folder))
     job.run_on_files(files, None if options.once else options.interval).awaitTermination()
 
@@ -188,7 +190,9 @@ def _parser() -> argparse.ArgumentParser:
         "--scope", choices=["shard", "global"], default="shard", help="what the scaler is fitted on"
     )
     add(load, "folder", groups=[_shard_options, _encoder_options])
-    add(schedule, "metadata", "folder", groups=[_timing_options, _encoder_options])
+    add(schedule, "metadata", "folder", groups=[_timing_options, _encoder_options]).add_argument(
+        "--publish-to", metavar="URL", help="JDBC URL of a database that gets the new rows too"
+    )
     add(etl, "dump", "metadata", "folder", groups=[_size_option, _encoder_options])
     add(publish, "folder", "url", groups=[_shard_options])
     add(show, "folder").add_argument("--rows", type=int, default=PREVIEW_ROWS)

@@ -7,6 +7,7 @@ from larder.functions.numbers import whole_quotient
 from larder.functions.text import clean_or_default, text_digest
 from larder.functions.vectors import vector_fault
 from larder.operators import encoders
+from larder.operators.partitioning import full_parallelism
 from larder.operators.ranking import last_per_key
 from larder.operators.running import with_row_index
 from larder.operators.sentence_models import pretrained_encoder
@@ -94,6 +95,8 @@ def placeholder_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stand-in vector for every article whose id fits the serving table."""
     reviews = SourceTables(spark, data_dir).reviews
     articles = reviews.where(F.length("asin") <= MAX_ASIN_LENGTH).select("asin").distinct()
+    # Each short id grows into a long vector, so their bytes are no measure of the work.
+    articles = articles.repartition(full_parallelism(spark), "asin")
     return encoders.PlaceholderEncoder().embed(articles, "asin", "embedding")
 
 

@@ -141,4 +141,5 @@ def _write_merged(
 ) -> None:
     counts = store(merged_row_counts(reviews, products, output.by), f"{folder}/reports/merged_rows")
     tasks = counts.agg(whole_group_tasks(output.spark, "merged_rows")).first()[0]
-    output.replace(merge(reviews, products), counts.where(F.col("merged_rows") == 0), tasks)
+    output.replace_with_nothing(counts.where(F.col("merged_rows") == 0))
+    output.replace(merge(reviews, products), tasks)

@@ -63,18 +63,19 @@ def run_transform(
     spark = pairs.sparkSession
     pairs = shards.of(pairs)
     report = store(shard_report(pairs), f"{folder}/reports/transform")
+    for name in tables:
+        _empty_barren_shards(cleaned_table(spark, folder, name), report, shards)
     totals = _log_totals(report)
     if totals.first is None:
         return report
     span, tasks = Shards(totals.first, totals.last), totals.tasks
-    emptied = report.where(F.col("cleaned_rows") == 0)
 
     rows = pairs.where(cleaning.is_usable())
     if {"full", "features"} & set(tables):
         rows = cleaning.with_category_indicators(_scale(rows, report, span, scope))
     if "full" in tables:
         full = cleaned_table(spark, folder, "full")
-        full.replace(rows, emptied, tasks)
+        full.replace(rows, tasks)
         # The projections start from the stored table, so no text is cleaned twice.
         rows = full.read(span)
 
@@ -84,7 +85,7 @@ def run_transform(
         if tasks:
             # No shard is oversized, so one shuffle serves both to find repeats and to write.
             projected = projected.repartition(tasks, "shard_no")
-        table.replace(distinct_rows(projected, name), emptied, tasks)
+        table.replace(distinct_rows(projected, name), tasks)
 
     projections = [name for name in tables if name in PROJECTIONS]
     run_together(spark, *(functools.partial(write_projection, name) for name in projections))
@@ -155,6 +156,21 @@ def _stored_projection(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return cleaned_table(spark, folder, name).read().drop("review_no", "product_no")
 
 
+def _empty_barren_shards(table: PartitionedTable, report: DataFrame, shards: Shards) -> None:
+    """Drop the earlier rows of this run's shards that now have none.
+
+    A shard without any pair is missing from the report. It belongs to the run only if it was
+    asked for, in a range with both ends.
+    """
+    if not table.exists():
+        return
+    processed = report.select("shard_no")
+    if shards.is_closed:
+        processed = processed.union(table.read(shards).select("shard_no"))
+    filled = report.where(F.col("cleaned_rows") > 0)
+    table.replace_with_nothing(processed.distinct().join(filled, "shard_no", "left_anti"))
+
+
 def _scale(rows: DataFrame, report: DataFrame, span: Shards, scope: Scope) -> DataFrame:
     if scope == "global":
         return apply_scaler(rows, pool_fits(report, SCALED_COLUMNS), SCALED_COLUMNS)

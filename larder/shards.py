@@ -23,9 +23,13 @@ class Shards:
         first, last = rows.agg(F.min("shard_no"), F.max("shard_no")).first()
         return None if first is None else cls(first, last)
 
+    @property
+    def is_closed(self) -> bool:
+        return self.first is not None and self.last is not None
+
     def at_most(self, count: int) -> bool:
         """Whether there is room for no more than `count` shards."""
-        return None not in (self.first, self.last) and self.last - self.first < count
+        return self.is_closed and self.last - self.first < count
 
     def of(self, rows: DataFrame) -> DataFrame:
         """The rows in these shards. Other shards' folders and row groups are not read."""

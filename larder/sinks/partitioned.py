@@ -33,6 +33,9 @@ class PartitionedTable:
     by: str = "shard_no"
     file_format: str = "parquet"
 
+    def exists(self) -> bool:
+        return storage.exists(self.spark, self.path)
+
     def read(self, shards: Shards = ALL_SHARDS) -> DataFrame:
         rows = self._load(self.spark.read.schema(self.schema), shards)
         return shards.of(rows).select(*self.schema.names)
@@ -47,23 +50,29 @@ class PartitionedTable:
         require_schema(typed.schema, self.schema)
         return shards.of(typed).select(*self.schema.names)
 
-    def replace(
-        self, rows: DataFrame, emptied: DataFrame | None = None, tasks: int | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, tasks: int | None = None) -> None:
         """Replace the folders that `rows` fall in and leave all others alone.
 
-        `emptied` lists the partitions that were processed but gave no rows. Spark would keep
-        their earlier output, so it is overwritten with nothing.
-
         Given a number of `tasks`, each writes whole folders. Otherwise Spark balances the tasks
         by bytes, which splits a large folder but leaves many small ones to a single task.
         """
-        if emptied is not None and storage.exists(self.spark, self.path):
-            for (value,) in emptied.select(self.by).toLocalIterator():
-                self._blank(value)
         writer = self._partition_writer(rows, tasks)
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
+    def replace_with_nothing(self, partitions: DataFrame) -> None:
+        """Store an empty result for `partitions` that were processed again but gave no rows.
+
+        `replace` never sees them, and would keep their earlier output.
+        """
+        if not self.exists():
+            return
+        nothing = empty_table(self.spark, self.schema).drop(self.by)
+        for (value,) in partitions.select(self.by).toLocalIterator():
+            name = _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
+            folder = f"{self.path}/{self.by}={name}"
+            if storage.exists(self.spark, folder):
+                self._writer(nothing).save(folder, mode="overwrite")
+
     def append(self, rows: DataFrame) -> None:
         """Add files to the folders that `rows` fall in."""
         self._partition_writer(rows, None).save(self.path, mode="append")
@@ -90,10 +99,3 @@ class PartitionedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])
-
-    def _blank(self, value: object) -> None:
-        name = _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
-        folder = f"{self.path}/{self.by}={name}"
-        if storage.exists(self.spark, folder):
-            nothing = empty_table(self.spark, self.schema).drop(self.by)
-            self._writer(nothing).save(folder, mode="overwrite")

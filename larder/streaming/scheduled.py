@@ -13,10 +13,11 @@ from larder.operators.encoders import TextEncoder, WordVectorEncoder
 from larder.plans.cleaning import merge_and_clean
 from larder.plans.extract import delivered_lines
 from larder.plans.load import ServingTable, run_load
-from larder.plans.parse import product_records
+from larder.plans.publish import publish_serving_tables
 from larder.plans.transform import run_transform
 from larder.schemas import LONG, record
 from larder.shards import Shards
+from larder.sinks.database import Database
 from larder.sinks.keyed import KeyedTable
 from larder.sources.records import is_record
 from larder.sources.tables import SourceTables
@@ -41,20 +42,16 @@ log = logging.getLogger(__name__)
 class ScheduledLoad:
     """Takes whole review shards, as they arrive, into the cleaned and serving tables in `folder`.
 
-    A shard enters the ledger only after its load. Shards in the ledger are never done again,
-    even if they are delivered again.
+    Given a `database`, it also publishes their new rows there. A shard enters the ledger only
+    after all of that, and is then never done again, even if it is delivered again.
     """
 
     products: DataFrame
     encoder: TextEncoder
     folder: str
+    database: Database | None = None
     retry_delay_seconds: float = 120
 
-    @classmethod
-    def from_metadata(cls, lines: DataFrame, encoder: TextEncoder, folder: str) -> "ScheduledLoad":
-        """The job for the products in raw metadata `lines`, which are parsed once."""
-        return cls(product_records(lines, folder), encoder, folder)
-
     @property
     def ledger(self) -> KeyedTable:
         return KeyedTable(self.products.sparkSession, f"{self.folder}/ledger", LEDGER, ["shard_no"])
@@ -96,6 +93,8 @@ class ScheduledLoad:
             return
         report = run_transform(merge_and_clean(reviews, self.products), self.folder)
         tables = run_load(reviews.sparkSession, self.folder, self.encoder, shards)
+        if self.database and all(table.rows.exists() for table in tables):
+            publish_serving_tables(tables, self.database, shards)
         self.ledger.append(_ledger_entries(reviews, report, tables))
 
 

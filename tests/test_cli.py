@@ -58,7 +58,10 @@ def test_job_by_job(spark, ingested, metadata, odd_dir, capsys):
 
 def test_on_a_schedule(spark, ingested, metadata):
     Path(ingested, "raw/reviews/reviews_shard_000003.jsonl.gz").write_bytes(b"made-up damage")
-    main(["schedule", metadata, ingested, "--once", "--placeholder-vectors"])
+    with in_process_database(spark) as database:
+        options = ["--once", "--placeholder-vectors", "--publish-to", database.url]
+        main(["schedule", metadata, ingested, *options])
+        assert spark.read.jdbc(database.url, '"review_embeddings"').count() == len(SERVED)
     assert_served(spark, ingested)
 
 

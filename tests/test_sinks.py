@@ -35,7 +35,8 @@ def test_replacing_shards_leaves_the_others_alone(spark, folder, file_format):
     table = PartitionedTable(spark, folder, NOTES, file_format=file_format)
     table.replace(frame(spark, NOTES, [(1, "old"), (2, "old"), (3, "old")]))
     untouched = data_files(f"{folder}/shard_no=1")
-    table.replace(frame(spark, NOTES, [(2, "new")]), emptied=frame(spark, NOTES, [(3, None)]))
+    table.replace(frame(spark, NOTES, [(2, "new")]))
+    table.replace_with_nothing(frame(spark, "shard_no bigint", [(3,), (4,)]))
     assert_same_rows(table.read(), [(1, "old"), (2, "new")])
     assert data_files(f"{folder}/shard_no=1") == untouched
 

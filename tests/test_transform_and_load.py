@@ -52,6 +52,13 @@ def test_transforming_shards_again_replaces_them_in_all_four_tables(spark, folde
     assert all(name.endswith(".snappy.parquet") for name in data_files(f"{folder}/cleaned"))
 
 
+def test_a_named_shard_that_no_longer_has_any_pair_is_emptied(spark, folder, transform):
+    transform(review(1, 1), review(2, 2))
+    transform(review(2, 2, parent_asin="unknown"), shards=Shards.only(2))
+    for name in ALL_TABLES:
+        assert_same_rows(cleaned_table(spark, folder, name).read().select("shard_no"), [(1,)])
+
+
 def test_oversized_shards_give_the_same_distinct_rows(spark, odd_dir, monkeypatch):
     monkeypatch.setattr("larder.operators.partitioning.MAX_WHOLE_GROUP_ROWS", 10)
     assert_matches_sql(cleaned_feature_table(spark, odd_dir), CLEANED_FEATURE_TABLE, odd_dir)
