@@ -33,6 +33,8 @@ from larder.streaming.scheduled import DEFAULT_INTERVAL, ScheduledLoad
 Query = Callable[[SparkSession, str], DataFrame]
 Options = argparse.Namespace
 
+QUERY_PACKAGES = ("analytics", "ml", "plans", "quality", "streaming")
+
 _PLACES = {
     "dump": "review JSON lines: a file, folder or glob, plain or gzip",
     "metadata": "product JSON lines: a file, folder or glob, plain or gzip",
@@ -58,9 +60,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def find_queries() -> dict[str, Query]:
-    """Every public function of the package that starts from `(spark, data_dir)`."""
-    listed = pkgutil.walk_packages([os.path.dirname(__file__)], f"{__package__}.")
-    modules = (importlib.import_module(entry.name) for entry in listed)
+    """Every public function of the `QUERY_PACKAGES` that starts from `(spark, data_dir)`."""
+    modules = (
+        importlib.import_module(f"{__package__}.{package}.{entry.name}")
+        for package in QUERY_PACKAGES
+        for entry in pkgutil.iter_modules([os.path.join(os.path.dirname(__file__), package)])
+    )
     return {
         name: function
         for module in modules

@@ -1,28 +1,56 @@
 """Iterative graph algorithms. They checkpoint as they go, so a lost executor costs few steps."""
 
 import itertools
+from collections.abc import Hashable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.joins import skew_safe_join
 from larder.workspace import checkpoint
 
+MAX_TASK_EDGES = 200_000
+
 _STEPS_PER_CHECKPOINT = 5
 _BASE_SALTS = 1024
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+class DisjointSets:
+    """Union-find over the nodes that one task holds."""
+
+    def __init__(self) -> None:
+        self.parents: dict[Hashable, Hashable] = {}
+
+    def find(self, node: Hashable) -> Hashable:
+        root = node
+        while root in self.parents:
+            root = self.parents[root]
+        while node != root:
+            self.parents[node], node = root, self.parents[node]
+        return root
+
+    def unite(self, node: Hashable, other: Hashable) -> None:
+        root, other_root = self.find(node), self.find(other)
+        if root != other_root:
+            self.parents[max(root, other_root)] = min(root, other_root)
+
+
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, max_task_edges: int = MAX_TASK_EDGES
+) -> DataFrame:
     """Add `component` to rows with a `node`: equal where `edges` (source, target) connect them.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of the
     neighbour with the lowest hash, and edges within a name vanish. Whatever its shape, the
-    graph is expected to shrink by a constant factor per step.
+    graph is expected to shrink by a constant factor per step. Once no more than `max_task_edges`
+    are counted, union-find contracts them in a last step.
     """
     renamings = []
     edges = checkpoint(_simple(edges))
     for step in itertools.count():
-        if edges.isEmpty():
+        if (remaining := edges.count()) <= max_task_edges:
+            renamings += [checkpoint(_roots(edges))] if remaining else []
             break
         renaming = checkpoint(_lowest_neighbours(edges, seed=step))
         renamings.append(renaming)
@@ -108,6 +136,22 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _roots(edges: DataFrame) -> DataFrame:
+    """(old_name, new_name): the lowest node connected to each other one, for counted edges."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, kind = DisjointSets(), None
+        for batch in batches:
+            kind = batch["source"].type
+            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
+                sets.unite(source, target)
+        if names := list(sets.parents):
+            roots = pa.array(map(sets.find, names), kind)
+            yield pa.record_batch({"source": pa.array(names, kind), "target": roots})
+
+    return edges.repartition(1).mapInArrow(contract, edges.schema).toDF("old_name", "new_name")
+
+
 def _rename(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     lookup = renaming.select(F.col("old_name").alias(column), F.col("new_name").alias("renamed"))
     matched = skew_safe_join(rows, lookup, column, "left")

@@ -32,6 +32,11 @@ def skew_safe_join(
     return joined.drop(_TAG)
 
 
+def broadcast_if_few(narrow: DataFrame, max_rows: int = MAX_BROADCAST_HASHES) -> DataFrame:
+    """Count rows of a few fixed-width columns, and mark them for a broadcast up to `max_rows`."""
+    return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
+
+
 def keep_all(table: DataFrame) -> DataFrame:
     """The `Sieve` that lets every row pass."""
     return table

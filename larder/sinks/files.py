@@ -40,7 +40,7 @@ def copy_files(files: DataFrame, location: str) -> DataFrame:
     Computing the result does the copying and gives (name, size_bytes, sha256, error), measured
     on the stored copy. A copy that fails has an `error` and does not stop the others.
     """
-    folder = _Folder(files.sparkSession, location)
+    folder = TaskFolder(files.sparkSession, location)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text = pa.string()
@@ -59,7 +59,7 @@ def write_gzip_lines(lines: DataFrame, location: str) -> int:
 
     A file is compressed by one task, as a stream, so callers bound the lines per name.
     """
-    folder = _Folder(lines.sparkSession, location)
+    folder = TaskFolder(lines.sparkSession, location)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, pieces in itertools.groupby(_file_pieces(batches), operator.itemgetter(0)):
@@ -86,7 +86,7 @@ def arrow_file_system(spark: SparkSession, uri: str) -> tuple[FileSystem, str]:
     return S3FileSystem(**options), unquote(uri.removeprefix("s3a://")).rstrip("/")
 
 
-class _Folder:
+class TaskFolder:
     """A folder that is created up front and then travels to the tasks that write in it."""
 
     def __init__(self, spark: SparkSession, location: str):
@@ -119,7 +119,7 @@ class _Folder:
         return size, digest.hexdigest()
 
 
-def _copy_one(folder: _Folder, name: str, content: pa.Buffer) -> dict:
+def _copy_one(folder: TaskFolder, name: str, content: pa.Buffer) -> dict:
     try:
         with folder.create(name) as stream:
             stream.write(content)

@@ -1,5 +1,6 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 
@@ -10,15 +11,20 @@ from larder.sinks.parquet import store
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_single_process(master: str) -> bool:
+    """Whether all tasks run in one JVM. `local-cluster[...]` starts executors of their own."""
+    return re.fullmatch(r"local(\[.*])?", master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session in a single process may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
     named = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not named and not context.master.startswith("local"):
+        if not named and not is_single_process(context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(named or tempfile.mkdtemp(prefix="larder-"))
     return (named or context.getCheckpointDir()).rstrip("/")
