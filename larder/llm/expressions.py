@@ -1,10 +1,13 @@
 """Column expressions that the corpus operators share."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_HASHES_PER_BUCKET = 4
+
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
@@ -18,6 +21,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def constant(value: list, schema: str) -> Column:
+    """A large or nested literal. It reaches Spark as one text, which is parsed while planning."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def membership(hashes: Collection[int]) -> Callable[[Column], Column]:
+    """A test for a bounded set of 64-bit `hashes`, which enter the plan as a hash table."""
+    buckets = [[] for _ in range(len(hashes) // _HASHES_PER_BUCKET + 1)]
+    for value in sorted(hashes):
+        buckets[value % len(buckets)].append(value)
+    table = constant(buckets, "array<array<bigint>>")
+    return lambda value: F.array_contains(table[F.pmod(value, len(buckets))], value)
+
+
 def bare_words(text: Column | str) -> Column:
     """The lower-cased runs of letters, marks and digits; none for null."""
     return F.array_remove(F.split(F.lower(or_empty(text)), r"[^\p{L}\p{M}\p{N}]+"), "")

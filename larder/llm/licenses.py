@@ -10,13 +10,12 @@ n (2 - t) / t bigrams, so the other templates are never compared. The scan is on
 built-in functions, without a join or shuffle.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.expressions import bare_words, let, or_empty
+from larder.llm.expressions import bare_words, constant, let, membership, or_empty
 from larder.llm.license_templates import STANDARD_TEMPLATES, LicenseTemplate
 
 THRESHOLD = 0.8
@@ -71,13 +70,13 @@ class _Matcher:
         hashed = rows.select("license", let(bare_words("text"), word_bigrams)).collect()
         usable = [(name, bigrams) for name, bigrams in hashed if name and bigrams]
         self._threshold = threshold - _ROUNDING
-        self._known = sorted({bigram for _, bigrams in usable for bigram in bigrams})
-        self._templates = _constant(
+        self._is_known = membership({bigram for _, bigrams in usable for bigram in bigrams})
+        self._templates = constant(
             [{"license": name, "bigrams": sorted(set(bigrams))} for name, bigrams in usable],
             "array<struct<license:string,bigrams:array<bigint>>>",
         )
         openings = {(b[0], len(b) + 1) for _, b in usable if len(b) + 1 >= _LONG_TEMPLATE_WORDS}
-        self._openings = _constant(
+        self._openings = constant(
             [{"bigram": bigram, "words": words} for bigram, words in sorted(openings)],
             "array<struct<bigram:bigint,words:int>>",
         )
@@ -86,7 +85,7 @@ class _Matcher:
         """The best match of each passage that has one. Most texts share no bigram with any."""
 
         def of_words(words: Column) -> Column:
-            is_related = F.exists(word_bigrams(words), lambda bigram: bigram.isin(self._known))
+            is_related = F.exists(word_bigrams(words), self._is_known)
             passages = F.when(is_related, self._passages(text, words)).otherwise(F.array())
             return F.array_compact(F.transform(passages, lambda passage: self._best(passage)))
 
@@ -126,7 +125,7 @@ class _Matcher:
                 )
 
             # The overlap with any template is at least this share of the passage, too.
-            known = F.size(F.filter(bigrams, lambda bigram: bigram.isin(self._known)))
+            known = F.size(F.filter(bigrams, self._is_known))
             candidates = F.when(known >= size * ratio, F.filter(self._templates, has_fitting_size))
             return F.array_min(F.transform(candidates, compared))
 
@@ -135,8 +134,3 @@ class _Matcher:
             return F.when(-best.minus_dice >= self._threshold, match)
 
         return let(let(F.array_distinct(word_bigrams(words)), of_bigrams), if_similar)
-
-
-def _constant(value: list, schema: str) -> Column:
-    """A nested literal, parsed once while Spark plans the query."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
