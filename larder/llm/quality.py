@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.crf import ChainCrf, fit_crf
@@ -135,16 +135,17 @@ def _training_sample(
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_documents)
     )
+    order = ["id_hash", "text_hash"]
     measured = (
         documents.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
-        .select(F.xxhash64("doc_id", "text"), "quality", line_measures("text"))
-        .toDF("place", "quality", "measures")
-        .dropDuplicates(["place"])
+        .select(F.xxhash64("doc_id"), F.xxhash64("text"), "quality", line_measures("text"))
+        .toDF(*order, "quality", "measures")
+        .dropDuplicates(order)
         .withColumn("lines", (F.size("measures") / len(MEASURES)).cast("int"))
     )
     sample = materialize(measured, "quality-sample").where(F.col("lines") <= max_lines)
-    sizes = sample.select("place", "lines").orderBy("place").limit(max_documents).toArrow()
-    fitting = sizes["place"].to_numpy()[sizes["lines"].to_numpy().cumsum() <= max_lines]
-    is_taken = F.col("place") <= int(fitting[-1]) if len(fitting) else F.lit(False)
-    return sample.where(is_taken).toArrow().sort_by("place")
+    sizes = sample.select(*order, "lines").orderBy(*order).limit(max_documents)
+    fitting = sizes.withColumn("lines", F.sum("lines").over(Window.orderBy(*order)))
+    taken = sample.join(F.broadcast(fitting.where(F.col("lines") <= max_lines)), order, "left_semi")
+    return taken.toArrow().sort_by([(name, "ascending") for name in order])
