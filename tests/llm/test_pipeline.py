@@ -3,14 +3,14 @@
 import random
 
 import pytest
-from pyspark.sql.types import StructType
 
 import corpus_pipeline
+from larder.schemas import INT, LONG, STRING, record
 from tests.builders import write_table
 from tests.comparison import assert_same_rows
 from tests.llm import corpus
 
-DOCUMENTS = StructType.fromDDL(f"{corpus.DOCUMENTS}, lang string, score string, identity int")
+DOCUMENTS = record(doc_id=LONG, text=STRING, lang=STRING, score=STRING, identity=INT)
 
 
 @pytest.fixture(scope="module")
@@ -34,9 +34,9 @@ def corpus_dir(tmp_path_factory) -> str:
     rows = [{"doc_id": no, "text": text} for no, text in texts.items()]
     write_table(folder, "documents", DOCUMENTS, rows + rows[2:3])
     labels = [{"doc_id": no, "quality": int(no < 40)} for no in range(60)]
-    write_table(folder, "labels", StructType.fromDDL("doc_id long, quality int"), labels)
+    write_table(folder, "labels", record(doc_id=LONG, quality=INT), labels)
     items = [{"item_id": 1, "text": question}]
-    write_table(folder, "benchmark", StructType.fromDDL("item_id long, text string"), items)
+    write_table(folder, "benchmark", record(item_id=LONG, text=STRING), items)
     return str(folder)
 
 
