@@ -38,6 +38,9 @@ class Records(NamedTuple):
         return Records(*([column[places] for column in part] for part in self))
 
 
+ShardHandler = Callable[[int, np.ndarray, Records], Iterable[pa.RecordBatch]]
+
+
 def keys_of(columns: Sequence[np.ndarray]) -> np.ndarray:
     """One 64-bit hash per row of the columns."""
     keys = np.uint64(0)
@@ -80,6 +83,7 @@ def unpack(block: bytes) -> Records:
         np.stack([next(planes) for _ in range(width)], axis=1).view(f"<u{width}").ravel()
         for width in widths
     ]
+    columns[0] = narrowed(columns[0].cumsum(dtype=np.uint64))
     return Records(columns[:id_count], columns[id_count:])
 
 
@@ -109,15 +113,13 @@ class CountTable(NamedTuple):
             spans = map(slice, starts, np.append(starts, len(keys))[1:])
             yield as_blocks(shards[starts].tolist(), map(records.take, spans))
 
-    def gather(
-        self, blocks: DataFrame, pass_on: Callable[[int, Records], Iterable[pa.RecordBatch]]
-    ) -> DataFrame:
-        """Plan to shuffle `blocks`, to store each shard and to `pass_on` blocks made from it.
+    def gather(self, blocks: DataFrame, finish: ShardHandler) -> DataFrame:
+        """Plan to shuffle `blocks` and to `finish` each shard's sums, which gives further blocks.
 
         Negative shard numbers address summaries. These are added up and passed on as they are.
         """
 
-        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             received = defaultdict(list)
             for batch in batches:
                 for shard, block in zip(batch["shard"].to_pylist(), batch["block"].to_pylist()):
@@ -127,10 +129,9 @@ class CountTable(NamedTuple):
                 if shard < 0:
                     yield as_blocks([shard], [records])
                 else:
-                    self._write(shard, keys, records.counters)
-                    yield from pass_on(shard, records)
+                    yield from finish(shard, keys, records)
 
-        return blocks.repartitionById(1 << self.shard_bits, "shard").mapInArrow(store, BLOCKS)
+        return blocks.repartitionById(1 << self.shard_bits, "shard").mapInArrow(add_up, BLOCKS)
 
     def split_keys(self, keys: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
         """The bucket of each key within its shard, and the bits of it that are kept."""
@@ -141,7 +142,8 @@ class CountTable(NamedTuple):
     def file_name(self, shard: int) -> str:
         return f"{self.name}-{shard:06d}"
 
-    def _write(self, shard: int, keys: np.ndarray, counters: Sequence[np.ndarray]) -> None:
+    def write(self, shard: int, keys: np.ndarray, counters: Sequence[np.ndarray]) -> None:
+        """Store the ascending `keys` of one shard with their counters."""
         bucket_bits = max(len(keys).bit_length() - _BUCKET_SIZE_BITS, 0)
         buckets, kept = self.split_keys(keys, bucket_bits)
         combinations = pa.array(keys_of(counters)).dictionary_encode()
@@ -168,11 +170,9 @@ class MappedTable:
         self._table, self._counter_count = table, counter_count
         self._shards: dict[int, dict[str, np.ndarray]] = {}
 
-    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's position in the table or -1, and one row per counter, 0 for absent keys."""
-        positions = np.full(len(keys), -1)
+    def look_up(self, keys: np.ndarray) -> np.ndarray:
+        """One row per counter and one column per key; zeros for an absent key."""
         counters = np.zeros((self._counter_count, len(keys)), np.int64)
-        firsts = offsets_of(self.sizes)
         for shard, asked in positions_by_value(self._table.shards_of(keys)):
             if not self.sizes[shard]:
                 continue
@@ -181,11 +181,10 @@ class MappedTable:
             arrays = self._shards[shard]
             places, found = self._search(arrays, keys[asked])
             asked, places = asked[found], places[found]
-            positions[asked] = firsts[shard] + places
             ranks = arrays["ranks"][places].astype(np.intp)
             for row, values in zip(counters, arrays["counters"].reshape(self._counter_count, -1)):
                 row[asked] = values[ranks]
-        return positions, counters
+        return counters
 
     def _search(self, arrays: dict[str, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, ...]:
         """A binary search in the buckets of all keys at once."""
@@ -217,8 +216,9 @@ def _buffers(parts: Iterable[Records]) -> Iterator[list[Records]]:
 
 
 def _pack(records: Records) -> bytes:
-    """Compress the columns with their bytes grouped by significance."""
-    columns = [narrowed(column) for column in (*records.ids, *records.counters)]
+    """Compress the columns with their bytes grouped by significance, the first as differences."""
+    steps = np.diff(records.ids[0].astype(np.uint64), prepend=np.uint64(0))
+    columns = [narrowed(column) for column in (steps, *records.ids[1:], *records.counters)]
     widths = [column.itemsize for column in columns]
     planes = b"".join(
         column.astype(f"<u{width}").view(np.uint8)[byte::width].tobytes()

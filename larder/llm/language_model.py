@@ -26,7 +26,6 @@ from larder.llm.count_tables import (
     CountTable,
     MappedTable,
     Records,
-    added_up,
     as_blocks,
     keys_of,
     narrowed,
@@ -40,7 +39,8 @@ ORDER = 3
 SHARD_TOKENS = 2_000_000
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_START, _END, _UNKNOWN, _FIRST_WORD = range(4)
+# An unknown word has no entry in the vocabulary, and so the id 0.
+_START, _END, _FIRST_WORD = 1, 2, 3
 _SLICE_BYTES = 4 << 20
 # A generous guess at what is left of a text once its task has added up equal words.
 _WORD_RECORDS_PER_TEXT = 100
@@ -60,7 +60,7 @@ class _Summary(NamedTuple):
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The training words with their counts. `tokens` counts all words and one end per text."""
+    """The training words with counts and ids. `tokens` counts all words and one end per text."""
 
     table: MappedTable
     texts: int
@@ -76,8 +76,8 @@ class Vocabulary:
         their places among the ids, their training counts and the texts' offsets.
         """
         words = _words(texts)
-        positions, (counts,) = self.table.look_up(keys_of([hash_strings(words.distinct)]))
-        word_ids = narrowed(np.where(positions < 0, _UNKNOWN, positions + _FIRST_WORD))
+        counts, word_ids = self.table.look_up(keys_of([hash_strings(words.distinct)]))
+        word_ids = narrowed(word_ids)
         ends, lengths = words.offsets[1:], np.diff(words.offsets) + 1
         padded = offsets_of(lengths + padding)
         places = ranges(padded[:-1] + padding, lengths)
@@ -128,7 +128,7 @@ class LanguageModel:
         probability = np.full(len(places), 1 / (self.vocabulary.size + 1))
         total, *followers = self.root
         for order, (table, discounts) in enumerate(zip(self.tables, self.discounts), 1):
-            _, counters = table.look_up(keys_of(_windows(ids, order)))
+            counters = table.look_up(keys_of(_windows(ids, order)))
             count = counters[0][places - order + 1]
             reserved = sum(discount * n for discount, n in zip(discounts[1:], followers))
             mass = count - discounts[np.minimum(count, 3)] + reserved * probability
@@ -165,8 +165,9 @@ def fit_language_model(
         slices = text_slices((batch["text"] for batch in batches), _SLICE_BYTES)
         yield from tables[-1].scatter(map(occurrences, slices))
 
-    def pass_down(shard: int, ngrams: Records) -> Iterator[pa.RecordBatch]:
+    def pass_down(shard: int, keys: np.ndarray, ngrams: Records) -> Iterator[pa.RecordBatch]:
         length = len(ngrams.ids)
+        tables[length - 1].write(shard, keys, ngrams.counters)
         yield as_blocks([-length], [_summarise(shard, ngrams.counters[0])])
         if length > 1:
             yield from tables[length - 2].scatter(_shorter_ngrams(ngrams))
@@ -214,13 +215,17 @@ def _count_words(texts: DataFrame, shard_tokens: int) -> Vocabulary:
         slices = text_slices((batch["text"] for batch in batches), _SLICE_BYTES)
         yield from table.scatter(map(occurrences, slices))
 
-    def report(shard: int, words: Records) -> Iterator[pa.RecordBatch]:
-        yield as_blocks([-1], [_summarise(shard, words.counters[0])])
+    def store(shard: int, keys: np.ndarray, words: Records) -> Iterator[pa.RecordBatch]:
+        """The shards take turns to number their words, commonest first: small ids pack well."""
+        (counts,) = words.counters
+        ranks = np.argsort(np.argsort(counts, kind="stable")[::-1])
+        table.write(shard, keys, [counts, (ranks << bits | shard) + _FIRST_WORD])
+        yield as_blocks([-1], [_summarise(shard, counts)])
 
-    summary = _collect_summaries(table.gather(texts.mapInArrow(count, BLOCKS), report), bits)[-1]
+    summary = _collect_summaries(table.gather(texts.mapInArrow(count, BLOCKS), store), bits)[-1]
     table.folder.publish(spark)
     tokens = int(summary.total.sum()) + text_count
-    return Vocabulary(MappedTable(table, summary.entries, 1), text_count, tokens)
+    return Vocabulary(MappedTable(table, summary.entries, 2), text_count, tokens)
 
 
 def _shorter_ngrams(ngrams: Records) -> list[Records]:
