@@ -97,22 +97,22 @@ def _identity() -> Column:
 def _classify(documents: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """(identity, class_id, is_duplicate, repeats_kept_row) for every row."""
     sketches = materialize(_sketches(documents, settings), "sketches")
-    nodes = sketches.groupBy("content").agg(F.min("row").alias("node"))
-    rows = skew_safe_join(sketches.select("row", "identity", "content"), nodes, "content")
-    rows = materialize(rows.drop("content"), "nodes")
-    originals = rows.where(F.col("row") == F.col("node"))
-
-    banded = sketches.select("row", "buckets").join(originals.select("row", "node"), "row")
-    members = materialize(_shared_buckets(banded), "buckets")
-    candidates = originals.join(members.select("node").distinct(), "node")
-    candidates = materialize(candidates.select("identity", "node"), "candidates")
-    sets = materialize(_shingle_sets(documents, candidates, settings), "shingles")
-
-    rows = skew_safe_join(rows, _components(members, sets, settings), "node", "left")
-    rows = rows.select("row", "identity", F.coalesce("component", "node").alias("component"))
     rank = F.struct(F.isnull("identity.doc_id"), "identity", "row")
-    firsts = rows.groupBy("component").agg(F.min(rank).alias("first"))
-    return skew_safe_join(rows, firsts, "component").select(
+    nodes = sketches.groupBy("content").agg(
+        F.min(rank).alias("first"), F.min("row").alias("node"), F.first("buckets").alias("buckets")
+    )
+    nodes = materialize(nodes, "nodes")
+    members = materialize(_shared_buckets(nodes), "buckets")
+    candidates = nodes.join(members, "node", "left_semi").select("first.identity", "node")
+    sets = _shingle_sets(documents, materialize(candidates, "candidates"), settings)
+
+    components = _components(members, materialize(sets, "shingles"), settings)
+    component = F.coalesce("component", "node").alias("component")
+    nodes = nodes.join(components, "node", "left").select("content", "first", component)
+    nodes = materialize(nodes, "components")
+    firsts = nodes.groupBy("component").agg(F.min("first").alias("first"))
+    classes = skew_safe_join(nodes.drop("first"), firsts, "component")
+    return skew_safe_join(sketches, classes, "content").select(
         "identity",
         F.col("first.identity.doc_id").alias("class_id"),
         (F.col("row") != F.col("first.row")).alias("is_duplicate"),
@@ -141,7 +141,7 @@ def _sketches(documents: DataFrame, settings: NearDuplicateSettings) -> DataFram
 def _shared_buckets(banded: DataFrame) -> DataFrame:
     """(bucket, node, partners) for buckets of several nodes; those with equal members are one.
 
-    `partners` counts the node's fellow members once for every band in which they meet.
+    `partners` counts the node's fellow members in all its buckets, once for every shared band.
     """
     members = banded.select("node", F.explode("buckets").alias("band_key"))
     shared = (
@@ -151,15 +151,16 @@ def _shared_buckets(banded: DataFrame) -> DataFrame:
     )
     return (
         skew_safe_join(members, shared, "band_key")
-        .groupBy("bucket", "node")
-        .agg(F.sum("partners").alias("partners"))
+        .groupBy("node")
+        .agg(F.collect_set("bucket").alias("buckets"), F.sum("partners").alias("partners"))
+        .select(F.explode("buckets").alias("bucket"), "node", "partners")
     )
 
 
 def _shingle_sets(
     documents: DataFrame, candidates: DataFrame, settings: NearDuplicateSettings
 ) -> DataFrame:
-    """(node, shingles, weights) of the `candidates` (identity, node) alone."""
+    """The weighted sets that `shingle_links` takes, of the `candidates` (identity, node) alone."""
 
     @F.arrow_udf("shingles array<bigint>, weights array<int>")
     def weighted_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -175,38 +176,27 @@ def _shingle_sets(
         .dropDuplicates(["identity"])
         .select("node", weighted_set("text").alias("set"))
         .select("node", "set.*")
+        .withColumns(shingle_links.set_measures())
     )
 
 
 def _components(members: DataFrame, sets: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """(node, component) for the nodes of all buckets."""
     lowest = settings.lowest_similarity
-    members = materialize(_with_centre(members), "centres")
-    spokes = members.where(F.col("node") != F.col("centre"))
-    pairs = spokes.select(F.col("node").alias("source"), F.col("centre").alias("target"))
-    links = materialize(shingle_links.verified(pairs.distinct(), sets, lowest), "links")
-    stars = connected_components(sets.select("node"), links).withColumnRenamed("component", "star")
-
-    undecided = _mixed_buckets(spokes.select("bucket", "node").join(stars, "node"))
-    undecided = materialize(undecided, "undecided")
-    if undecided.isEmpty():
-        return stars.withColumnRenamed("star", "component")
-    hopeful = materialize(shingle_links.within_reach(undecided, sets, lowest), "hopeful")
-    bridges = shingle_links.bridges(_mixed_buckets(hopeful), sets, lowest, settings.tile_shingles)
+    centres = members.groupBy("bucket").agg(F.max(F.struct("partners", "node")).alias("centre"))
+    centre = F.col("centre.node")
+    spokes = skew_safe_join(members, centres, "bucket").where(F.col("node") != centre)
+    spokes = materialize(spokes.select("bucket", "node", centre.alias("centre")), "spokes")
+    pairs = spokes.select("node", "centre").distinct().toDF("source", "target")
+    links = materialize(shingle_links.verified(pairs, sets, lowest), "links")
+    stars = connected_components(sets.drop("shingles", "weights"), links)
+    stars = materialize(stars.withColumnRenamed("component", "star"), "stars")
+
+    hopeful = shingle_links.within_reach(spokes.join(stars, "node"), sets, lowest)
+    hopeful = materialize(hopeful, "hopeful")
+    if hopeful.isEmpty():
+        return stars.select("node", F.col("star").alias("component"))
+    bridges = shingle_links.bridges(hopeful, sets, lowest, settings.tile_shingles)
     named_by_star = stars.select(F.col("node").alias("member"), F.col("star").alias("node"))
     joined = connected_components(named_by_star, materialize(bridges, "bridges"))
     return joined.select(F.col("member").alias("node"), "component")
-
-
-def _with_centre(members: DataFrame) -> DataFrame:
-    """Add each bucket's `centre`: its node with most partners, most likely the copies' original."""
-    centrality = members.groupBy("node").agg(F.sum("partners").alias("partners"))
-    ranked = members.drop("partners").join(centrality, "node")
-    centres = ranked.groupBy("bucket").agg(F.max(F.struct("partners", "node")).node.alias("centre"))
-    return skew_safe_join(members.drop("partners"), centres, "bucket")
-
-
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """The (bucket, node, star) rows of buckets whose nodes are not all connected yet."""
-    mixed = members.groupBy("bucket").agg((F.min("star") < F.max("star")).alias("is_mixed"))
-    return skew_safe_join(members, mixed.where("is_mixed").select("bucket"), "bucket")

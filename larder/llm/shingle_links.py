@@ -1,7 +1,7 @@
 """Exact verification of candidates by the probability Jaccard similarity of their shingles.
 
-`sets` holds (node, shingles, weights). `members` holds (bucket, node, star), where nodes of the
-same star are known to be connected already.
+`sets` holds (node, shingles, weights). `members` holds (bucket, node, star) and the node's
+`set_measures`. Nodes of the same star are known to be connected already.
 
 Both the pruning and the tiles rest on one bound. If the shingles that A shares with B number c
 and weigh s of A's total weight w, and B has n shingles of which none weighs more than m, then
@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.prob_minhash import probability_jaccard
@@ -22,6 +22,7 @@ from larder.llm.ragged import offsets_of
 from larder.operators.graphs import DisjointSets
 from larder.operators.joins import skew_safe_join
 from larder.operators.partitioning import full_parallelism
+from larder.workspace import materialize
 
 
 class _Member(NamedTuple):
@@ -32,6 +33,15 @@ class _Member(NamedTuple):
     weights: np.ndarray
 
 
+def set_measures() -> dict[str, Column]:
+    """The n, w and m of the bound."""
+    return {
+        "size": F.size("weights"),
+        "weight": F.aggregate("weights", F.lit(0).cast("long"), lambda so_far, one: so_far + one),
+        "heaviest": F.array_max("weights"),
+    }
+
+
 def verified(pairs: DataFrame, sets: DataFrame, lowest: float) -> DataFrame:
     """The `pairs` (source, target) whose similarity is at least `lowest`."""
 
@@ -48,45 +58,55 @@ def verified(pairs: DataFrame, sets: DataFrame, lowest: float) -> DataFrame:
 
 
 def within_reach(members: DataFrame, sets: DataFrame, lowest: float) -> DataFrame:
-    """The `members` for which the bound leaves a chance of a partner in their bucket.
+    """The `members` of buckets with several stars for which the bound leaves a chance there.
 
-    A shingle that no other member of any bucket has cannot be shared. This removes, with linear
+    A shingle that no other member of these buckets has cannot be shared. This removes, with linear
     work, the heavily edited copies of a text and the pages that only share boilerplate.
     """
-    sets = sets.join(members.select("node").distinct(), "node")
+    buckets = members.groupBy("bucket").agg(
+        (F.min("star") < F.max("star")).alias("is_mixed"),
+        F.min("size").alias("partner_size"),
+        F.max("heaviest").alias("partner_heaviest"),
+    )
+    undecided = skew_safe_join(members, buckets.where("is_mixed"), "bucket")
+    undecided = materialize(undecided, "undecided")
     own = (
-        sets.select("node", F.inline(F.arrays_zip("shingles", "weights")))
+        sets.join(undecided.select("node").distinct(), "node")
+        .select("node", F.inline(F.arrays_zip("shingles", "weights")))
         .groupBy("shingles")
         .agg(F.count("*").alias("nodes"), F.min("node").alias("node"), F.min("weights").alias("w"))
         .where(F.col("nodes") == 1)
         .groupBy("node")
         .agg(F.count("*").alias("own_size"), F.sum("w").alias("own_weight"))
     )
-    measures = sets.select(
-        "node",
-        F.size("weights").alias("size"),
-        F.aggregate("weights", F.lit(0).cast("long"), lambda so_far, w: so_far + w).alias("weight"),
-        F.array_max("weights").alias("heaviest"),
-    )
-    measured = members.join(measures.join(own, "node", "left").fillna(0), "node")
-    partners = measured.groupBy("bucket").agg(
-        F.min("size").alias("partner_size"), F.max("heaviest").alias("partner_heaviest")
-    )
     unshared = F.greatest(F.col("partner_size") - F.col("size") + F.col("own_size"), F.lit(0))
     shared_weight = F.col("weight") - F.col("own_weight")
     bound = shared_weight / (F.col("weight") + unshared / F.col("partner_heaviest"))
-    return skew_safe_join(measured, partners, "bucket").where(bound >= lowest)[members.columns]
+    return undecided.join(own, "node", "left").fillna(0).where(bound >= lowest)[members.columns]
 
 
 def bridges(members: DataFrame, sets: DataFrame, lowest: float, tile_shingles: int) -> DataFrame:
     """Links (source, target) between stars that connect all similar nodes of every bucket.
 
-    A bucket is hashed into chunks of about `tile_shingles`, and every two chunks meet in a tile.
-    A tile returns fewer links than it has nodes, however many of its pairs are similar.
+    A bucket's largest star and its other nodes are each hashed into chunks of about
+    `tile_shingles`. Two chunks meet in a tile unless both are of that star, so a huge class with a
+    few outsiders costs linear work. A tile returns fewer links than it has nodes.
     """
-    sized = members.join(sets.select("node", F.size("shingles").alias("size")), "node")
-    chunk_count = F.least(F.ceil(F.sum("size") / tile_shingles), F.count("*"))
-    chunks = sized.groupBy("bucket").agg(chunk_count.alias("chunks"))
+    size, largest = F.col("size"), F.max(F.struct("size", "star"))
+    layouts = (
+        members.groupBy("bucket", "star")
+        .agg(F.sum(F.least(size, F.lit(tile_shingles))).alias("size"))
+        .groupBy("bucket")
+        .agg(
+            largest.star.alias("main_star"),
+            F.ceil(F.max(size) / tile_shingles).alias("main_chunks"),
+            F.ceil((F.sum(size) - F.max(size)) / tile_shingles).alias("other_chunks"),
+        )
+    )
+    main, others, lot = F.col("main_chunks"), F.col("other_chunks"), F.xxhash64("bucket", "node")
+    is_main = F.col("star") == F.col("main_star")
+    chunk = F.when(is_main, others + F.pmod(lot, main)).otherwise(F.pmod(lot, others))
+    chunks_met = F.when(is_main, others).otherwise(others + main)
     tile = ("bucket", "low", "high")
 
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,11 +115,11 @@ def bridges(members: DataFrame, sets: DataFrame, lowest: float, tile_shingles: i
                 yield pa.record_batch(list(np.array(links).T), ["source", "target"])
 
     return (
-        skew_safe_join(members, chunks, "bucket")
-        .withColumn("chunk", F.pmod(F.xxhash64("bucket", "node"), "chunks"))
-        .join(sets, "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
+        skew_safe_join(members, layouts.where(others > 0), "bucket")
+        .join(sets.select("node", "shingles", "weights"), "node")
+        .withColumn("met", F.explode(F.sequence(F.lit(0), chunks_met - 1)))
+        .withColumn("chunk", chunk)
+        .withColumns({"low": F.least("chunk", "met"), "high": F.greatest("chunk", "met")})
         .select(*tile, "chunk", "star", "shingles", "weights")
         .repartition(full_parallelism(members.sparkSession), *tile)
         .sortWithinPartitions(*tile, "chunk", "star")
