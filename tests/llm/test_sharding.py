@@ -51,7 +51,8 @@ def test_the_capacity_is_exact_although_only_some_boundaries_are_fetched(seed):
 
 def assert_well_sharded(manifest, texts: list[str | None], shards: int):
     found = manifest.toPandas()
-    in_order = sorted(texts, key=lambda t: b"" if t is None else hashlib.sha256(t.encode()).digest())
+    digests = {text: hashlib.sha256(text.encode()).digest() for text in texts if text is not None}
+    in_order = sorted(texts, key=lambda text: digests.get(text, b""))
     contents = [(text or "").encode() for text in in_order]
     found = found.sort_values(["shard", "slot"]).assign(text=list(map(repr, in_order)))
     assert list(found["size"]) == [len(content) + 8 for content in contents]
