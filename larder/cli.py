@@ -11,24 +11,31 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from larder import storage
-from larder.functions.naming import REVIEW_FOLDER
+from larder.functions.naming import REVIEW_FOLDER, SHARD_PATTERN
 from larder.operators.encoders import PlaceholderEncoder, TextEncoder, WordVectorEncoder
 from larder.operators.sentence_models import pretrained_encoder
-from larder.plans.cleaning import clean_merged
+from larder.plans.cleaning import stored_pairs
 from larder.plans.end_to_end import run_etl
-from larder.plans.extract import read_merged_shard_files, run_file_extract
+from larder.plans.extract import (
+    quarantine_unnumbered_files,
+    read_merged_shard_files,
+    run_file_extract,
+)
 from larder.plans.ingest import raw_area, run_ingest
-from larder.plans.load import run_load, serving_tables
+from larder.plans.load import ServingTable, run_load, serving_tables
 from larder.plans.parse import product_records
-from larder.plans.preview import PREVIEW_ROWS, preview
+from larder.plans.preview import PREVIEW_ROWS, preview, whole_rows
 from larder.plans.publish import publish_serving_tables
+from larder.plans.rebuild import run_rebuild
+from larder.plans.refresh import run_refresh
 from larder.plans.split import SHARD_SIZE, run_split
-from larder.plans.transform import run_transform
+from larder.plans.transform import cleaned_categories, run_transform
 from larder.session import build_session, object_store_settings
 from larder.shards import Shards
 from larder.sinks.database import Database
-from larder.sources.files import read_folder, read_lines, watch_folder
+from larder.sources.files import read_folder, read_lines
 from larder.streaming.scheduled import DEFAULT_INTERVAL, ScheduledLoad
+from larder.streaming.shard_files import ShardFileSchedule
 
 Query = Callable[[SparkSession, str], DataFrame]
 Options = argparse.Namespace
@@ -88,55 +95,82 @@ def ingest(spark: SparkSession, options: Options) -> None:
 def extract(spark: SparkSession, options: Options) -> None:
     """Merge the review files of the raw area with the product metadata."""
     files = read_folder(spark, raw_area(options.folder))
-    run_file_extract(files, read_lines(spark, options.metadata), options.folder)
+    run_file_extract(files, read_lines(spark, options.metadata), options.folder, options.pattern)
 
 
 def transform(spark: SparkSession, options: Options) -> None:
     """Clean, scale and encode the merged shards."""
     _require(spark, f"{options.folder}/merged_files", made_by="extract")
-    pairs = clean_merged(read_merged_shard_files(spark, options.folder))
-    run_transform(pairs, options.folder, _shards(options), options.scope).show()
+    quarantine_unnumbered_files(spark, options.folder, options.pattern)
+    merged = read_merged_shard_files(spark, options.folder, options.pattern)
+    shards, categories = _shards(options), _categories(spark, options)
+    pairs = stored_pairs(shards.of(merged))
+    run_transform(pairs, options.folder, shards, options.scope, categories=categories).show()
 
 
 def load(spark: SparkSession, options: Options) -> None:
-    """Embed the cleaned shards and add them to the serving tables."""
+    """Embed the new and changed cleaned shards and add them to the serving tables."""
     _require(spark, f"{options.folder}/cleaned", made_by="transform")
-    for table in run_load(spark, options.folder, _encoder(spark, options), _shards(options)):
+    shards, categories = _shards(options), cleaned_categories(spark, options.folder)
+    for table in run_load(spark, options.folder, _encoder(spark, options), shards, categories):
         print(table.spec.name)
-        _shards(options).of(table.load_log.read()).show()
+        shards.of(table.shard_totals()).show()
+
+
+def rebuild(spark: SparkSession, options: Options) -> None:
+    """Recreate the serving tables from all cleaned shards, as for another model."""
+    _require(spark, f"{options.folder}/cleaned", made_by="transform")
+    categories, database = cleaned_categories(spark, options.folder), _database(spark, options)
+    tables = run_rebuild(spark, options.folder, _encoder(spark, options), categories, database)
+    whole_rows(tables).show(truncate=False, vertical=True)
+
+
+def refresh(spark: SparkSession, options: Options) -> None:
+    """Embed anew the served products whose title a later crawl has changed."""
+    _require(spark, f"{options.folder}/serving", made_by="load")
+    run_refresh(read_lines(spark, options.metadata), options.folder, _encoder(spark, options))
 
 
 def schedule(spark: SparkSession, options: Options) -> None:
     """Keep transforming and loading the shard files that appear in the raw area."""
-    products = product_records(read_lines(spark, options.metadata), options.folder)
-    database = Database(spark, options.publish_to) if options.publish_to else None
-    job = ScheduledLoad(products, _encoder(spark, options), options.folder, database)
-    files = watch_folder(spark, raw_area(options.folder))
-    job.run_on_files(files, None if options.once else options.interval).awaitTermination()
+    job = ScheduledLoad(
+        product_records(read_lines(spark, options.metadata), options.folder),
+        _encoder(spark, options),
+        options.folder,
+        _database(spark, options),
+        categories=_categories(spark, options),
+    )
+    landing = options.landing or raw_area(options.folder)
+    storage.make_folder(spark, raw_area(options.folder))
+    files = ShardFileSchedule(job, landing, options.pattern, options.first_shard)
+    if options.once:
+        files.run_once()
+    else:
+        files.start(options.interval).awaitTermination()
 
 
 def etl(spark: SparkSession, options: Options) -> None:
     """Do everything from the raw lines to the serving tables."""
-    reviews, metadata = read_lines(spark, options.dump), read_lines(spark, options.metadata)
-    run_etl(reviews, metadata, _encoder(spark, options), options.folder, options.shard_size)
+    lines = read_lines(spark, options.dump), read_lines(spark, options.metadata)
+    encoder, categories = _encoder(spark, options), _categories(spark, options)
+    run_etl(*lines, encoder, options.folder, options.shard_size, categories)
 
 
 def publish(spark: SparkSession, options: Options) -> None:
     """Copy the serving tables to a relational database."""
-    _require(spark, f"{options.folder}/serving", made_by="load")
-    tables = serving_tables(spark, options.folder)
-    publish_serving_tables(tables, Database(spark, options.url), _shards(options))
+    publish_serving_tables(_served(spark, options), Database(spark, options.url), _shards(options))
 
 
 def show(spark: SparkSession, options: Options) -> None:
     """Print the columns and the first rows of the serving tables."""
-    _require(spark, f"{options.folder}/serving", made_by="load")
-    tables = serving_tables(spark, options.folder)
+    tables = _served(spark, options)
     for table in tables:
         print(table.spec.name)
         table.read().printSchema()
     shown = preview(((table.spec, table.rows.read()) for table in tables), options.rows)
     shown.show(len(tables) * options.rows, truncate=60)
+    if options.whole_row:
+        whole_rows(tables).show(truncate=False, vertical=True)
 
 
 def query(spark: SparkSession, options: Options) -> None:
@@ -156,6 +190,19 @@ def _require(spark: SparkSession, location: str, made_by: str) -> None:
         raise SystemExit(f"{location} does not exist; run `larder {made_by}` first")
 
 
+def _served(spark: SparkSession, options: Options) -> list[ServingTable]:
+    _require(spark, f"{options.folder}/serving", made_by="load")
+    return serving_tables(spark, options.folder, cleaned_categories(spark, options.folder))
+
+
+def _categories(spark: SparkSession, options: Options) -> Sequence[str]:
+    return options.categories or cleaned_categories(spark, options.folder)
+
+
+def _database(spark: SparkSession, options: Options) -> Database | None:
+    return Database(spark, options.publish_to) if options.publish_to else None
+
+
 def _shards(options: Options) -> Shards:
     return Shards(options.first_shard, options.last_shard)
 
@@ -190,17 +237,20 @@ def _parser() -> argparse.ArgumentParser:
     add(ingest, "landing", "folder").add_argument(
         "--subfolder", default=REVIEW_FOLDER, help="the part of the landing folder to copy"
     )
-    add(extract, "metadata", "folder")
-    add(transform, "folder", groups=[_shard_options]).add_argument(
+    add(extract, "metadata", "folder", groups=[_pattern_option])
+    transformed = [_shard_options, _pattern_option, _category_option]
+    add(transform, "folder", groups=transformed).add_argument(
         "--scope", choices=["shard", "global"], default="shard", help="what the scaler is fitted on"
     )
     add(load, "folder", groups=[_shard_options, _encoder_options])
-    add(schedule, "metadata", "folder", groups=[_timing_options, _encoder_options]).add_argument(
-        "--publish-to", metavar="URL", help="JDBC URL of a database that gets the new rows too"
-    )
-    add(etl, "dump", "metadata", "folder", groups=[_size_option, _encoder_options])
+    add(rebuild, "folder", groups=[_encoder_options, _database_option])
+    add(refresh, "metadata", "folder", groups=[_encoder_options])
+    scheduled = [_schedule_options, _pattern_option, _category_option, _database_option]
+    add(schedule, "metadata", "folder", groups=[*scheduled, _encoder_options])
+    all_at_once = [_size_option, _category_option, _encoder_options]
+    add(etl, "dump", "metadata", "folder", groups=all_at_once)
     add(publish, "folder", "url", groups=[_shard_options])
-    add(show, "folder").add_argument("--rows", type=int, default=PREVIEW_ROWS)
+    add(show, "folder", groups=[_preview_options])
     add(query, "name", "tables").add_argument("--output", help="new Parquet folder for the result")
     commands.add_parser("queries", help="List what `query` can run.").set_defaults(command=None)
     return parser
@@ -215,7 +265,29 @@ def _shard_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--last-shard", type=int, help="leave out the shards after this one")
 
 
-def _timing_options(parser: argparse.ArgumentParser) -> None:
+def _pattern_option(parser: argparse.ArgumentParser) -> None:
+    about = "regular expression for the names of shard files, whose only group is the number"
+    parser.add_argument("--pattern", default=SHARD_PATTERN, help=about)
+
+
+def _category_option(parser: argparse.ArgumentParser) -> None:
+    about = "those that get a feature column, such as pet_supplies; by default as in earlier runs"
+    parser.add_argument("--categories", nargs="+", metavar="NAME", help=about)
+
+
+def _database_option(parser: argparse.ArgumentParser) -> None:
+    about = "JDBC URL of a database that gets the rows too"
+    parser.add_argument("--publish-to", metavar="URL", help=about)
+
+
+def _preview_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--rows", type=int, default=PREVIEW_ROWS)
+    parser.add_argument("--whole-row", action="store_true", help="add one row with its vector")
+
+
+def _schedule_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--landing", metavar="FOLDER", help="watch this instead of the raw area")
+    parser.add_argument("--first-shard", type=int, help="start here instead of at the cursor")
     timing = parser.add_mutually_exclusive_group()
     timing.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between two runs")
     timing.add_argument("--once", action="store_true", help="stop when no shard is left")

@@ -10,19 +10,25 @@ SHARD_ENDING = ".jsonl.gz"
 MERGED_ENDING = "_merge.jsonl.gz"
 CLEANED_ENDING = "_cleaned"
 
+# Regular expressions for the name of a shard file, whose only group is the shard's number. The
+# split job pads numbers to six digits; from the millionth shard on they are longer.
+SHARD_PATTERN = r"reviews_shard_([0-9]{6}|[1-9][0-9]{6,17})\.jsonl\.gz"
+SIX_DIGIT_PATTERN = r"reviews_shard_([0-9]{6})\.jsonl\.gz"
+
 
 def shard_file_name(shard_no: Column) -> Column:
     return F.format_string(f"{SHARD_PREFIX}%06d{SHARD_ENDING}", shard_no)
 
 
-def shard_number(path: Column) -> Column:
-    """The number in the path of a regularly named shard file; null for other paths."""
-    return _number_between(path, REVIEW_FOLDER + SHARD_PREFIX, SHARD_ENDING)
+def shard_number(path: Column, pattern: str = SHARD_PATTERN) -> Column:
+    """The number in the path of a shard file in the review folder; null for other paths."""
+    return F.regexp_extract(path, rf"\A{REVIEW_FOLDER}(?:{pattern})\z", 1).try_cast("bigint")
 
 
-def merged_shard_number(name: Column) -> Column:
+def merged_shard_number(name: Column, pattern: str = SHARD_PATTERN) -> Column:
     """The number in the name of a shard file's merged output; null for other names."""
-    return _number_between(name, SHARD_PREFIX, MERGED_ENDING)
+    stem = F.left(name, F.length(name) - len(MERGED_ENDING))
+    return shard_number(F.concat(F.lit(REVIEW_FOLDER), stem, F.lit(SHARD_ENDING)), pattern)
 
 
 def is_archive_under(path: Column, folder: str = REVIEW_FOLDER) -> Column:
@@ -39,9 +45,3 @@ def output_name(path: Column, ending: str) -> Column:
     """A shard file's name without its folder and with another ending."""
     name = F.substring_index(path, "/", -1)
     return F.concat(F.left(name, F.length(name) - len(SHARD_ENDING)), F.lit(ending))
-
-
-def _number_between(name: Column, start: str, end: str) -> Column:
-    """Numbers are padded to six digits; from the millionth shard on they are longer."""
-    pattern = rf"\A\Q{start}\E([0-9]{{6}}|[1-9][0-9]{{6,17}})\Q{end}\E\z"
-    return F.regexp_extract(name, pattern, 1).try_cast("bigint")

@@ -58,6 +58,7 @@ class SentenceEncoder:
     size: int = EMBEDDING_SIZE
     batch_size: int = REQUEST_SIZE
     tasks: int | None = None
+    name: str = "unnamed"
 
     def embed(self, rows: DataFrame, text: str, into: str) -> DataFrame:
         load_model, size, batch_size = self.load_model, self.size, self.batch_size
@@ -108,16 +109,16 @@ class WordVectorEncoder:
 
         return rows.withColumn(into, text_vector(text))
 
-    def as_sentence_encoder(self) -> TextEncoder:
-        """The same vectors through the batching of `SentenceEncoder`, if the model fits a task."""
+    def as_sentence_encoder(self) -> SentenceEncoder:
+        """The same vectors through the batching of `SentenceEncoder`. They must fit a task."""
         if self._vocabulary is None:
-            return self
+            raise ValueError("the vocabulary is too large to stand in for a sentence model")
         vocabulary = self._vocabulary
 
         def model(texts: list[str]) -> np.ndarray:
             return _unit_word_sums(pa.array(texts), *vocabulary.value, np.float32)
 
-        return SentenceEncoder(lambda: model, self._size)
+        return SentenceEncoder(lambda: model, self._size, name="stand-in: summed word vectors")
 
     def _embed_by_join(self, rows: DataFrame, text: str, into: str) -> DataFrame:
         keyed = rows.withColumn("text_digest", text_digest(text))

@@ -17,7 +17,7 @@ _WINDOWS_PER_RUN = 32
 
 def pretrained_encoder(location: str) -> SentenceEncoder:
     """An encoder that has each task load the model at `location`."""
-    return SentenceEncoder(functools.partial(load_model, location))
+    return SentenceEncoder(functools.partial(load_model, location), name=location)
 
 
 def load_model(location: str) -> Model:

@@ -1,19 +1,28 @@
 """Backfill job: merge the reviews whose product was unknown once a later crawl brings it."""
 
+import functools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from larder import schemas
-from larder.operators.joins import key_sieve, skew_safe_join
-from larder.plans.extract import merge, merged_by_shard, run_extract
+from larder.operators.encoders import WordVectorEncoder
+from larder.operators.joins import broadcast_if_few, key_sieve, skew_safe_join
+from larder.plans.cleaning import all_pairs, stored_pairs
+from larder.plans.extract import merge, merged_by_shard, merged_counts, run_extract
+from larder.plans.load import ServingTable, run_load
 from larder.plans.parse import latest_crawled_products
+from larder.plans.transform import run_transform, transform_reports
 from larder.session import run_together
 from larder.sinks.upsert import UpsertTable
 from larder.sources.tables import SourceTables
 from larder.workspace import materialize, new_folder
 
 _WAITING = StructType([field for field in schemas.REVIEWS if field.name not in ("title", "images")])
+_SHARDS = schemas.record(shard_no=schemas.LONG)
+_MAX_LISTED_SHARDS = 10_000
 
 
 def waiting_reviews(spark: SparkSession, folder: str) -> UpsertTable:
@@ -38,11 +47,38 @@ def run_backfill(crawled: DataFrame, folder: str) -> DataFrame:
     products = crawled.withColumnRenamed("line_no", "product_no")
     recovered = materialize(merge(waiting.read(), products), "recovered_reviews")
     key = ["shard_no", "review_no"]
-    merged.append(recovered.join(key_sieve(recovered, key)(merged.read()), key, "left_anti"))
+    if recovered.isEmpty():
+        return recovered
+    shards = materialize(recovered.select("shard_no").distinct(), "backfilled_shards")
+    present = key_sieve(recovered, key)(_in_shards(merged.read(), shards))
+    merged.append(recovered.join(present, key, "left_anti"))
+    counts = _in_shards(merged.read(), shards).groupBy("shard_no").count()
+    merged_counts(merged, folder).upsert(counts.withColumnRenamed("count", "merged_rows"))
     waiting.upsert(recovered.withColumn("removed", F.lit(True)))
     return recovered
 
 
+def transform_changed_shards(
+    spark: SparkSession, folder: str, categories: Sequence[str] = schemas.SERVED_CATEGORIES
+) -> None:
+    """Transform the shards whose merged rows are not as many as at their last transform.
+
+    The next load finds their new cleaned files and adds the keys that it does not hold yet.
+    """
+    merged = merged_by_shard(spark, folder)
+    counts = merged_counts(merged, folder).read()
+    transformed = transform_reports(spark, folder).read()
+    changed = counts.where(F.col("merged_rows") > 0).join(transformed, counts.columns, "left_anti")
+    # Kept until the transform has finished, because its report is written before its tables.
+    due = UpsertTable(spark, f"{folder}/shards_to_transform", _SHARDS, ["shard_no"])
+    if not changed.isEmpty():
+        due.upsert(changed)
+    if not (shards := due.read()).isEmpty():
+        pairs = stored_pairs(_in_shards(merged.read(), shards))
+        run_transform(pairs, folder, categories=categories)
+        due.upsert(shards.withColumn("removed", F.lit(True)))
+
+
 def backfill_unmatched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract `reviews`, then recover those whose product appears only in `product_lines`."""
     tables = SourceTables(spark, data_dir)
@@ -64,3 +100,38 @@ def backfill_unmatched_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         "main_category",
         "price",
     )
+
+
+def serve_backfilled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all shards, backfill from `product_lines`, transform and load again; list all keys."""
+    tables, folder = SourceTables(spark, data_dir), new_folder(spark, "backfill")
+    encoder, crawled, *_ = run_together(
+        spark,
+        lambda: WordVectorEncoder(tables.word_vectors),
+        lambda: latest_crawled_products(tables.product_lines, folder),
+        lambda: run_extract(tables.reviews, tables.products, folder),
+        lambda: hold_unmatched(tables.reviews, tables.products, folder),
+        lambda: run_transform(all_pairs(tables, uses_text=True), folder),
+    )
+    run_load(spark, folder, encoder)
+
+    recovered = run_backfill(crawled, folder).select("review_no", F.lit(True).alias("mark"))
+    recovered = broadcast_if_few(recovered)
+    transform_changed_shards(spark, folder)
+
+    def listed(table: ServingTable) -> DataFrame:
+        std_price = F.lit(None).cast("double") if table.spec.embedding else F.col("std_price")
+        backfilled = F.isnotnull("mark").alias("backfilled")
+        rows = table.rows.read().join(recovered, "review_no", "left")
+        key = table.spec.labelled_key()
+        return rows.select(*key, "shard_no", backfilled, std_price.alias("std_price"))
+
+    return functools.reduce(DataFrame.unionByName, map(listed, run_load(spark, folder, encoder)))
+
+
+def _in_shards(rows: DataFrame, shards: DataFrame) -> DataFrame:
+    """The rows of some distinct `shards`. If these are few, no other shard's folder is read."""
+    numbers = [shard_no for (shard_no,) in shards.limit(_MAX_LISTED_SHARDS + 1).collect()]
+    if len(numbers) > _MAX_LISTED_SHARDS:
+        return skew_safe_join(rows, shards, "shard_no", "left_semi")
+    return rows.where(F.col("shard_no").isin(numbers))

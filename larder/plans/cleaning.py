@@ -3,6 +3,8 @@
 A *pair* is a review together with one record of its product.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,11 @@ from larder.functions.text import clean_or_default, underscored
 from larder.operators.one_hot import indicator_columns
 from larder.operators.partitioning import spread
 from larder.plans.extract import merge
+from larder.plans.parse import BULKY_PRODUCT_COLUMNS
 from larder.sources.tables import SourceTables
+from larder.workspace import materialize
+
+_UNUSED_ONCE_CLEANED = ("title", "features", "description", "categories", "bought_together")
 
 
 def clean_product_columns(rows: DataFrame) -> DataFrame:
@@ -47,6 +53,17 @@ def clean_merged(merged: DataFrame) -> DataFrame:
     return clean_review_columns(clean_product_columns(merged))
 
 
+def stored_pairs(merged: DataFrame) -> DataFrame:
+    """`clean_merged` for the transform, which reads its pairs twice; the JSON is parsed once."""
+    return materialize(clean_merged(merged).drop(*_UNUSED_ONCE_CLEANED), "pairs")
+
+
+def stored_catalog(products: DataFrame) -> DataFrame:
+    """The cleaned product columns, stored once for a job that merges batch after batch."""
+    cleaned = clean_product_columns(products).drop(*BULKY_PRODUCT_COLUMNS, *_UNUSED_ONCE_CLEANED)
+    return materialize(cleaned, "catalog")
+
+
 def merge_and_clean(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Cleaned pairs straight from the tables. A product is cleaned once, not once per review."""
     return clean_review_columns(merge(reviews, clean_product_columns(products)))
@@ -66,9 +83,11 @@ def has_bad_price() -> Column:
     return F.col("price_text").isNotNull() & F.col("price").isNull()
 
 
-def with_category_indicators(pairs: DataFrame) -> DataFrame:
+def with_category_indicators(
+    pairs: DataFrame, categories: Sequence[str] = schemas.SERVED_CATEGORIES
+) -> DataFrame:
     name = F.col("category_name")
-    indicators = indicator_columns(name, schemas.SERVED_CATEGORIES, schemas.CATEGORY_PREFIX)
+    indicators = indicator_columns(name, categories, schemas.CATEGORY_PREFIX)
     return pairs.withColumn("category_name", underscored("category")).withColumns(indicators)
 
 

@@ -1,5 +1,7 @@
 """Embedding jobs: local models, stand-in vectors, and the traffic with a hosted service."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from larder.workspace import checkpoint, new_folder
 
 MODEL_SETTING = "spark.larder.sentenceModel"
 
+log = logging.getLogger(__name__)
+
 
 def reply_fault() -> Column:
     """Why a reply is unusable: 'failed' or a fault of its vector; null if it is valid."""
@@ -101,12 +105,13 @@ def placeholder_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_with_sentence_model(
-    spark: SparkSession, data_dir: str, encoder: encoders.TextEncoder | None = None
+    spark: SparkSession, data_dir: str, encoder: encoders.SentenceEncoder | None = None
 ) -> DataFrame:
     """One vector for each distinct cleaned product and review text of an article.
 
     Without an `encoder`, the model is the one in the session's `spark.larder.sentenceModel`,
-    and without that, the small model in `word_vectors`. Product rows have no `user_id`.
+    and without that, a stand-in made of `word_vectors`. The column `model` names the one that was
+    used. Product rows have no `user_id`.
     """
     tables = SourceTables(spark, data_dir)
     products = usable_pairs(tables).select(
@@ -119,10 +124,12 @@ def embed_with_sentence_model(
         F.lit("review").alias("kind"), "user_id", "asin", "text"
     )
     texts = products.unionByName(reviews).distinct()
-    return (encoder or _configured_encoder(tables)).embed(texts, "text", "embedding")
+    encoder = encoder or _configured_encoder(tables)
+    return encoder.embed(texts, "text", "embedding").withColumn("model", F.lit(encoder.name))
 
 
-def _configured_encoder(tables: SourceTables) -> encoders.TextEncoder:
+def _configured_encoder(tables: SourceTables) -> encoders.SentenceEncoder:
     if location := tables.spark.conf.get(MODEL_SETTING, None):
         return pretrained_encoder(location)
+    log.warning("%s names no pretrained model; word vectors stand in for it", MODEL_SETTING)
     return encoders.WordVectorEncoder(tables.word_vectors).as_sentence_encoder()

@@ -1,17 +1,20 @@
 """All jobs in one call: from raw JSON lines to the three serving tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.encoders import TextEncoder, WordVectorEncoder
 from larder.operators.joins import skew_safe_join
-from larder.plans.cleaning import clean_merged
+from larder.plans.cleaning import stored_pairs
 from larder.plans.extract import read_merged_shard_files, run_extract, run_file_extract
 from larder.plans.ingest import raw_area, run_ingest
 from larder.plans.load import ServingTable, run_load
 from larder.plans.parse import product_records, store_review_lines
 from larder.plans.split import SHARD_SIZE, assign_shards, run_split
 from larder.plans.transform import run_transform
+from larder.schemas import SERVED_CATEGORIES
 from larder.session import run_together
 from larder.sources.files import read_folder
 from larder.sources.tables import SourceTables
@@ -24,6 +27,7 @@ def run_etl(
     encoder: TextEncoder,
     folder: str,
     shard_size: int = SHARD_SIZE,
+    categories: Sequence[str] = SERVED_CATEGORIES,
 ) -> list[ServingTable]:
     """Shard, extract, transform and load into `folder`. Running it again changes no table."""
     spark = review_lines.sparkSession
@@ -35,8 +39,8 @@ def run_etl(
     sharded = assign_shards(lines.where(F.col("status") != "malformed"), shard_size)
     reviews = sharded.withColumnRenamed("line_no", "review_no")
     merged = run_extract(reviews, products, folder)
-    run_transform(clean_merged(merged.read()), folder)
-    return run_load(spark, folder, encoder)
+    run_transform(stored_pairs(merged.read()), folder, categories=categories)
+    return run_load(spark, folder, encoder, categories=categories)
 
 
 def etl_end_to_end(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +56,7 @@ def etl_through_shard_files(spark: SparkSession, data_dir: str) -> DataFrame:
     run_split(tables.review_lines, f"{folder}/landing")
     run_ingest(read_folder(spark, f"{folder}/landing"), folder)
     run_file_extract(read_folder(spark, raw_area(folder)), tables.product_lines, folder)
-    run_transform(clean_merged(read_merged_shard_files(spark, folder)), folder)
+    run_transform(stored_pairs(read_merged_shard_files(spark, folder)), folder)
     return _joined(*run_load(spark, folder, WordVectorEncoder(tables.word_vectors)))
 
 

@@ -372,3 +372,63 @@ SELECT shard_no, count(*) AS merged_rows, count(dollars) AS cleaned_rows,
     count(ratings) AS rating_number_count, avg(ratings) AS rating_number_mean,
     stddev_pop(ratings) AS rating_number_std
 FROM judged GROUP BY shard_no"""
+
+_SERVED_KEYS = """served AS (
+    SELECT 'product_embeddings' AS table_name, '' AS key_user, product_information AS content, *
+    FROM offered WHERE length(asin) <= 15
+    UNION ALL
+    SELECT 'review_embeddings', user_id, text, *
+    FROM offered WHERE length(user_id) <= 30 AND length(asin) <= 15
+    UNION ALL
+    SELECT 'review_product_metadata', user_id, category, * FROM offered WHERE user_id IS NOT NULL),
+firsts AS (
+    SELECT * FROM served QUALIFY row_number() OVER (
+        PARTITION BY table_name, key_user, asin
+        ORDER BY backfilled, shard_no, review_no, product_no) = 1)"""
+
+REBUILD_SERVING_TABLES = f"""
+WITH {KEPT},
+offered AS (SELECT *, false AS backfilled FROM kept),
+{_SERVED_KEYS},
+names AS (SELECT list(DISTINCT category ORDER BY category) AS names FROM kept WHERE category <> ''),
+texts AS (SELECT DISTINCT content AS text FROM firsts),
+{TEXT_VECTORS}
+SELECT table_name, key_user AS user_id, asin, content,
+    CASE WHEN table_name = 'review_product_metadata'
+        THEN list_transform(names.names, lambda name: (name = content)::FLOAT)
+        ELSE {_VECTOR_OR_ZEROS}
+    END AS vector
+FROM names, firsts LEFT JOIN text_vectors ON content = text_vectors.text"""
+
+SERVE_BACKFILLED_REVIEWS = f"""
+WITH {KEPT},
+both_loads AS (
+    SELECT shard_no, review_no, product_no, user_id, asin, price, false AS backfilled FROM kept
+    UNION ALL
+    SELECT b.shard_no, review_no, line_no, b.user_id, b.asin, {price("b.price")}, true
+    FROM ({BACKFILL_UNMATCHED_REVIEWS}) b JOIN reviews USING (review_no)
+    WHERE timestamp_ms IS NOT NULL AND b.asin IS NOT NULL AND {price("b.price")} IS NOT NULL),
+offered AS (
+    SELECT *, '' AS product_information, '' AS text, '' AS category,
+        if(backfilled, {scaled("price", "whole_shard")}, {scaled("price", "own_load")}) AS std_price
+    FROM both_loads
+    WINDOW whole_shard AS (PARTITION BY shard_no), own_load AS (PARTITION BY shard_no, backfilled)),
+{_SERVED_KEYS}
+SELECT table_name, key_user AS user_id, asin, shard_no, backfilled,
+    CASE WHEN table_name = 'review_product_metadata' THEN std_price END AS std_price
+FROM firsts"""
+
+REFRESH_PRODUCT_EMBEDDINGS = f"""
+WITH {KEPT}, {_LATEST_CRAWL},
+loaded AS (
+    SELECT asin, parent_asin, product_information FROM kept WHERE length(asin) <= 15
+    QUALIFY row_number() OVER (PARTITION BY asin {FIRST_PAIR}) = 1),
+served AS (
+    SELECT asin, product_information AS first_text,
+        if(line_no IS NULL, product_information, {clean_or("title", "no title")}) AS text
+    FROM loaded LEFT JOIN latest USING (parent_asin)),
+texts AS (SELECT DISTINCT text FROM served),
+{TEXT_VECTORS}
+SELECT asin, text AS product_information, text <> first_text AS refreshed,
+    {_VECTOR_OR_ZEROS} AS product_embedding
+FROM served LEFT JOIN text_vectors USING (text)"""

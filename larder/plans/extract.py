@@ -1,5 +1,7 @@
 """Extract job: attach product metadata to reviews and store the result as gzip JSON lines."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +14,14 @@ from larder.session import run_together
 from larder.shards import ALL_SHARDS, Shards
 from larder.sinks.parquet import store
 from larder.sinks.partitioned import PartitionedTable
+from larder.sinks.upsert import UpsertTable
 from larder.sources.archives import unpack_lines
 from larder.sources.records import is_record, parse_reviews
 from larder.sources.tables import SourceTables
 from larder.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 
 def merged_by_shard(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/merged", schemas.MERGED, file_format="json")
@@ -27,6 +32,13 @@ def merged_by_file(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/merged_files", schema, "merged_name", "json")
 
 
+def merged_counts(merged: PartitionedTable, folder: str) -> UpsertTable:
+    """The `merged_rows` of each folder of a merged table, from the run that last wrote it."""
+    by = merged.by
+    schema = schemas.record(**{by: merged.schema[by].dataType}, merged_rows=schemas.LONG)
+    return UpsertTable(merged.spark, f"{folder}/reports/merged_rows/{by}", schema, [by])
+
+
 def merge(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Pair each review with every product record of exactly its `parent_asin`.
 
@@ -50,54 +62,77 @@ def merged_row_counts(reviews: DataFrame, products: DataFrame, by: str) -> DataF
 def run_extract(
     reviews: DataFrame, products: DataFrame, folder: str, shards: Shards = ALL_SHARDS
 ) -> PartitionedTable:
-    """Merge the given shards into `folder/merged`, with row counts in `reports/merged_rows`."""
+    """Merge the given shards into `folder/merged`, and record their `merged_counts`."""
     output = merged_by_shard(reviews.sparkSession, folder)
     _write_merged(shards.of(reviews), products, output, folder)
     return output
 
 
-def run_file_extract(files: DataFrame, product_lines: DataFrame, folder: str) -> PartitionedTable:
-    """Merge each delivered review file into its own folder below `folder/merged_files`."""
+def run_file_extract(
+    files: DataFrame, product_lines: DataFrame, folder: str, pattern: str = naming.SHARD_PATTERN
+) -> PartitionedTable:
+    """Merge each delivered review file into its own folder below `folder/merged_files`.
+
+    Files whose name the shard `pattern` does not match are merged too, and then quarantined.
+    """
     spark = files.sparkSession
     reviews, products = run_together(
         spark,
-        lambda: delivered_lines(files, folder),
+        lambda: delivered_lines(files, folder, pattern),
         lambda: product_records(product_lines, folder),
     )
     output = merged_by_file(spark, folder)
     _write_merged(reviews, products, output, folder)
+    quarantine_unnumbered_files(spark, folder, pattern)
     return output
 
 
-def delivered_lines(files: DataFrame, folder: str) -> DataFrame:
+def parsed_file_lines(files: DataFrame) -> DataFrame:
+    """The typed lines of gzip files. An empty or unreadable file has one row with that `status`."""
+    status = (
+        F.when(~F.col("readable"), "unreadable_file")
+        .when(F.col("line_no").isNull(), "empty_file")
+        .otherwise(F.col("status"))
+    )
+    return parse_reviews(unpack_lines(files)).withColumn("status", status).drop("readable")
+
+
+def delivered_lines(files: DataFrame, folder: str, pattern: str) -> DataFrame:
     """The typed lines of the review files, numbered by their line and by their file's name.
 
     Unreadable files and lines without a record are listed in `folder/quarantine`. They keep a
     row without a `parent_asin`, which matches no product but keeps their file in the reports.
     """
     path = F.col("file_path")
-    status = (
-        F.when(~F.col("readable"), "unreadable_file")
-        .when(F.col("line_no").isNull(), "empty_file")
-        .otherwise(F.col("status"))
-    )
-    lines = unpack_lines(files.where(naming.is_extract_input(path)))
-    parsed = parse_reviews(lines).withColumn("status", status).drop("readable")
+    parsed = parsed_file_lines(files.where(naming.is_extract_input(path)))
     return store_parsed(parsed, folder, "review_files", is_record()).withColumns(
         {
             "review_no": F.col("line_no"),
-            "shard_no": naming.shard_number(path),
+            "shard_no": naming.shard_number(path, pattern),
             "merged_name": naming.output_name(path, naming.MERGED_ENDING),
         }
     )
 
 
-def read_merged_shard_files(spark: SparkSession, folder: str) -> DataFrame:
-    """What `run_file_extract` made of the files that are named like shards.
+def quarantine_unnumbered_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """List the merged files that get no shard number, and so no transform, with their rows."""
+    counts = merged_counts(merged_by_file(spark, folder), folder).read()
+    path = f"{folder}/quarantine/unnumbered_files"
+    has_no_number = F.isnull(naming.merged_shard_number(F.col("merged_name"), pattern))
+    unnumbered = store(counts.where(has_no_number), path)
+    if not unnumbered.isEmpty():
+        log.warning("some files do not match %s and will not be transformed; see %s", pattern, path)
+    return unnumbered
+
+
+def read_merged_shard_files(
+    spark: SparkSession, folder: str, pattern: str = naming.SHARD_PATTERN
+) -> DataFrame:
+    """What `run_file_extract` made of all files but those of `quarantine_unnumbered_files`.
 
     `shard_no` is taken from the folder's name, so choosing shards leaves other folders unread.
     """
-    shard_no = naming.merged_shard_number(F.col("merged_name"))
+    shard_no = naming.merged_shard_number(F.col("merged_name"), pattern)
     merged = merged_by_file(spark, folder).read().withColumn("shard_no", shard_no)
     return merged.where(F.col("shard_no").isNotNull()).drop("merged_name")
 
@@ -139,7 +174,7 @@ def extract_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def _write_merged(
     reviews: DataFrame, products: DataFrame, output: PartitionedTable, folder: str
 ) -> None:
-    counts = store(merged_row_counts(reviews, products, output.by), f"{folder}/reports/merged_rows")
+    counts = merged_counts(output, folder).upsert(merged_row_counts(reviews, products, output.by))
     tasks = counts.agg(whole_group_tasks(output.spark, "merged_rows")).first()[0]
     output.replace_with_nothing(counts.where(F.col("merged_rows") == 0))
     output.replace(merge(reviews, products), tasks)

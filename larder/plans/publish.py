@@ -11,12 +11,13 @@ from larder.plans.cleaning import usable_pairs
 from larder.plans.load import ServingTable
 from larder.plans.serving import REVIEW_FEATURES
 from larder.schemas import DOUBLE, INT, ORIGIN, STRING, record
-from larder.shards import ALL_SHARDS, Shards, split_off_first_shard
+from larder.shards import ALL_SHARDS, Shards, bounded_runs
 from larder.sinks.database import INSERT_BATCH_SIZE, Database, DatabaseTable, in_process_database
 from larder.sources.tables import SourceTables
 from larder.workspace import materialize
 
 DATABASE_SETTING = "spark.larder.database.url"
+MAX_TRANSACTION_ROWS = 2_000_000
 
 CORE_REVIEWS = record(
     user_id=STRING,
@@ -39,24 +40,41 @@ def publish_serving_tables(
 ) -> list[DatabaseTable]:
     """Copy the rows that `shards` added to each serving table into a database table of its name.
 
-    Publishing from the start recreates the tables. From a later shard on, it adds only new keys.
+    Publishing from the start recreates the tables. From a later shard on, it adds only new keys,
+    unless the database lacks the table; that one gets all shards up to the last.
     """
     if missing := [table.rows.path for table in tables if not table.rows.exists()]:
         raise FileNotFoundError(f"nothing has been loaded into {', '.join(missing)}")
     published = []
     for table in tables:
-        spec, rows = table.spec, shards.of(table.rows.read())
+        spec = table.spec
         copy = DatabaseTable(
             database, spec.name, spec.schema, spec.key, spec.max_lengths, batch_size
         )
-        if shards.first is None or not copy.exists():
-            copy.recreate(rows)
-        else:
-            copy.add_new(rows)
+        recreates = shards.first is None or not copy.exists()
+        rows = table.rows_of(Shards(last=shards.last) if recreates else shards)
+        copy_by_shards(rows, copy, recreates)
         published.append(copy)
     return published
 
 
+def copy_by_shards(
+    rows: DataFrame, table: DatabaseTable, recreates: bool, max_rows: int = MAX_TRANSACTION_ROWS
+) -> None:
+    """Add stored `rows` in one transaction per run of whole shards of at most `max_rows`.
+
+    If it `recreates` the table, the first shard does so on its own. After a failure, the earlier
+    runs stay committed, and adding them again changes nothing.
+    """
+    counts = rows.groupBy("shard_no").count().repartition(1).sortWithinPartitions("shard_no")
+    sizes = counts.toLocalIterator()
+    if recreates:
+        first = next(sizes, None)
+        table.recreate(Shards.only(first.shard_no).of(rows) if first else rows)
+    for run in bounded_runs(sizes, max_rows):
+        table.add_new(Shards(run[0], run[-1]).of(rows))
+
+
 def core_review_table(database: Database, batch_size: int = INSERT_BATCH_SIZE) -> DatabaseTable:
     key = REVIEW_FEATURES.key
     return DatabaseTable(database, "core_reviews", CORE_REVIEWS, key, batch_size=batch_size)
@@ -77,12 +95,12 @@ def load_database_table(
     Without a `database`, the JDBC URL comes from the session's `spark.larder.database.url`.
     Without that too, a local session uses a throw-away database in its own process.
     """
-    tables = SourceTables(spark, data_dir)
-    first_shard, later_shards = split_off_first_shard(usable_pairs(tables), among=tables.reviews)
+    firsts = core_reviews(usable_pairs(SourceTables(spark, data_dir)))
+    # Sorted, so that each transaction reads only the Parquet pages of its own shards.
+    rows = materialize(firsts.sortWithinPartitions("shard_no"), "first_reviews")
     if database is None and (url := spark.conf.get(DATABASE_SETTING, None)):
         database = Database(spark, url)
     with contextlib.nullcontext(database) if database else in_process_database(spark) as opened:
         table = core_review_table(opened)
-        table.recreate(core_reviews(first_shard))
-        table.add_new(core_reviews(later_shards))
+        copy_by_shards(rows, table, recreates=True)
         return materialize(table.read(split_by=("month", range(1, 13))), "core_reviews")

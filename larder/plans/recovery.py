@@ -3,7 +3,6 @@
 import functools
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from larder.plans.load import ServingTable, prepare_load, run_load
 from larder.plans.serving import PRODUCT_EMBEDDINGS
@@ -13,17 +12,8 @@ from larder.sources.tables import SourceTables
 
 def stored_keys(tables: list[ServingTable]) -> DataFrame:
     """Every served key with the shard that brought it. Products have the `user_id` ''."""
-
-    def keys(table: ServingTable) -> DataFrame:
-        *user, asin = table.spec.key
-        return table.rows.read().select(
-            F.lit(table.spec.name).alias("table_name"),
-            (F.col(user[0]) if user else F.lit("")).alias("user_id"),
-            asin,
-            "shard_no",
-        )
-
-    return functools.reduce(DataFrame.unionByName, map(keys, tables))
+    keys = (table.rows.read().select(*table.spec.labelled_key(), "shard_no") for table in tables)
+    return functools.reduce(DataFrame.unionByName, keys)
 
 
 def resume_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.functions.naming import shard_file_name
+from larder import storage
+from larder.functions.naming import REVIEW_FOLDER, shard_file_name, shard_number
 from larder.functions.numbers import whole_quotient
 from larder.operators.partitioning import spread
 from larder.operators.running import with_row_index
 from larder.session import run_together
 from larder.sinks.files import write_gzip_lines
 from larder.sinks.parquet import store
+from larder.sources.files import list_files
 from larder.sources.records import with_json_value
 from larder.sources.tables import SourceTables
 from larder.workspace import materialize, new_folder
@@ -35,11 +37,13 @@ def assign_shards(lines: DataFrame, shard_size: int = SHARD_SIZE) -> DataFrame:
 def run_split(lines: DataFrame, folder: str, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Write the valid JSON lines as `folder/reviews/<shard file>`, the rest as `rejected_lines`.
 
-    Invalid lines take no place in a shard. Returns where each line went.
+    Invalid lines take no place in a shard. Returns where each line went. A folder that holds
+    shards beyond this dump's last one is refused, as their lines would be taken twice.
     """
     parsed = with_json_value(spread(lines, "line_no"))
     validity = F.col("value").isNotNull().alias("is_valid")
     checked = materialize(parsed.select("line_no", "line", validity), "checked_lines")
+    _refuse_later_shards(checked.where("is_valid"), folder, shard_size)
     rejected = checked.where(~F.col("is_valid"))
     placed = assign_shards(checked.where("is_valid"), shard_size).withColumn(
         "file_name", shard_file_name(F.col("shard_no"))
@@ -63,3 +67,14 @@ def split_review_dump(
     """Split `review_lines` and tell for each line which file and position it got."""
     lines = SourceTables(spark, data_dir).review_lines
     return run_split(lines, new_folder(spark, "split"), shard_size)
+
+
+def _refuse_later_shards(valid_lines: DataFrame, folder: str, shard_size: int) -> None:
+    spark = valid_lines.sparkSession
+    if not storage.exists(spark, f"{folder}/{REVIEW_FOLDER}"):
+        return
+    path = F.concat(F.lit(REVIEW_FOLDER), "file_path")
+    earlier = list_files(spark, f"{folder}/{REVIEW_FOLDER}")
+    highest = earlier.agg(F.max(shard_number(path))).first()[0]
+    if highest and (highest - 1) * shard_size >= valid_lines.count():
+        raise FileExistsError(f"{folder} holds shards up to {highest}; split into a new folder")

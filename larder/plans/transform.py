@@ -5,18 +5,20 @@ import logging
 from collections.abc import Sequence
 from typing import Literal
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
+from larder.operators.joins import skew_safe_join
 from larder.operators.partitioning import whole_group_tasks
 from larder.operators.ranking import first_per_key
-from larder.operators.scaling import apply_scaler, pool_fits, scaler_statistics
+from larder.operators.scaling import apply_scaler, fit_schema, pool_fits, scaler_statistics
 from larder.plans import cleaning
 from larder.session import run_together
 from larder.shards import ALL_SHARDS, Shards
-from larder.sinks.parquet import store
 from larder.sinks.partitioned import PartitionedTable
+from larder.sinks.upsert import UpsertTable
 from larder.sources.tables import SourceTables
 from larder.workspace import new_folder
 
@@ -39,13 +41,40 @@ Scope = Literal["shard", "global"]
 log = logging.getLogger(__name__)
 
 
-def cleaned_table(spark: SparkSession, folder: str, name: str) -> PartitionedTable:
+def cleaned_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    categories: Sequence[str] = schemas.SERVED_CATEGORIES,
+) -> PartitionedTable:
     """One of `ALL_TABLES` below `folder/cleaned`."""
     if name == "full":
-        schema = schemas.CLEANED_FULL
+        schema = schemas.full_columns(categories)
+    elif name == "features":
+        schema = schemas.record(schemas.ORIGIN, schemas.feature_columns(schemas.LONG, categories))
     else:
         schema = schemas.record(schemas.ORIGIN, PROJECTIONS[name])
-    return PartitionedTable(spark, f"{folder}/cleaned/{name}", schema)
+    return PartitionedTable(spark, f"{folder}/cleaned/{name}", schema, always_set="review_no")
+
+
+def cleaned_categories(spark: SparkSession, folder: str) -> Sequence[str]:
+    """The categories that the cleaned features in `folder` have; the default ones before any."""
+    path, prefix = cleaned_table(spark, folder, "features").path, schemas.CATEGORY_PREFIX
+    try:
+        columns = spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return schemas.SERVED_CATEGORIES
+    return [name.removeprefix(prefix) for name in columns if name.startswith(prefix)]
+
+
+def transform_reports(spark: SparkSession, folder: str) -> UpsertTable:
+    """The `shard_report` of every shard's latest transform."""
+    counts = ("shard_no", "merged_rows", "cleaned_rows", "bad_price_rows")
+    schema = schemas.record(**dict.fromkeys(counts, schemas.LONG))
+    schema = schemas.record(schema, fit_schema(SCALED_COLUMNS))
+    return UpsertTable(spark, f"{folder}/reports/transform", schema, ["shard_no"])
 
 
 def run_transform(
@@ -54,38 +83,41 @@ def run_transform(
     shards: Shards = ALL_SHARDS,
     scope: Scope = "shard",
     tables: Sequence[str] = ALL_TABLES,
+    categories: Sequence[str] = schemas.SERVED_CATEGORIES,
 ) -> DataFrame:
     """Write cleaned `tables` for some or all shards of `pairs`, replacing only those shards.
 
-    `pairs` comes from `clean_merged` or `merge_and_clean`. `scope` says whether the scaler is
-    fitted per shard or once for the whole run. Returns the stored `shard_report`.
+    `pairs` comes from `stored_pairs` or `merge_and_clean`. `scope` says whether the scaler is
+    fitted per shard or once for the whole run, and each of the `categories` gets a column.
+    Returns these shards' rows of the `transform_reports`.
     """
     spark = pairs.sparkSession
-    pairs = shards.of(pairs)
-    report = store(shard_report(pairs), f"{folder}/reports/transform")
-    for name in tables:
-        _empty_barren_shards(cleaned_table(spark, folder, name), report, shards)
-    totals = _log_totals(report)
+    outputs = {name: cleaned_table(spark, folder, name, categories) for name in tables}
+    pairs, reports = shards.of(pairs), transform_reports(spark, folder)
+    report = reports.upsert(shard_report(pairs))
+    totals = _log_totals(report, shards)
+    if shards.is_closed or totals.barren:
+        _empty_barren_shards(list(outputs.values()), reports, report, shards)
     if totals.first is None:
         return report
     span, tasks = Shards(totals.first, totals.last), totals.tasks
 
     rows = pairs.where(cleaning.is_usable())
     if {"full", "features"} & set(tables):
-        rows = cleaning.with_category_indicators(_scale(rows, report, span, scope))
+        rows = cleaning.with_category_indicators(_scale(rows, report, span, scope), categories)
     if "full" in tables:
-        full = cleaned_table(spark, folder, "full")
-        full.replace(rows, tasks)
+        outputs["full"].replace(rows, tasks)
         # The projections start from the stored table, so no text is cleaned twice.
-        rows = full.read(span)
+        rows = outputs["full"].read(span)
+        if not span.at_most(totals.shards):
+            rows = skew_safe_join(rows, report.select("shard_no"), "shard_no", "left_semi")
 
     def write_projection(name: str) -> None:
-        table = cleaned_table(spark, folder, name)
-        projected = rows.select(*table.schema.names)
+        projected = rows.select(*outputs[name].schema.names)
         if tasks:
             # No shard is oversized, so one shuffle serves both to find repeats and to write.
             projected = projected.repartition(tasks, "shard_no")
-        table.replace(distinct_rows(projected, name), tasks)
+        outputs[name].replace(_first_of_equal_rows(projected), tasks)
 
     projections = [name for name in tables if name in PROJECTIONS]
     run_together(spark, *(functools.partial(write_projection, name) for name in projections))
@@ -156,19 +188,30 @@ def _stored_projection(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return cleaned_table(spark, folder, name).read().drop("review_no", "product_no")
 
 
-def _empty_barren_shards(table: PartitionedTable, report: DataFrame, shards: Shards) -> None:
+def _first_of_equal_rows(rows: DataFrame) -> DataFrame:
+    order = ["review_no", "product_no"]
+    return first_per_key(rows, [name for name in rows.columns if name not in order], order)
+
+
+def _empty_barren_shards(
+    tables: list[PartitionedTable], reports: UpsertTable, report: DataFrame, shards: Shards
+) -> None:
     """Drop the earlier rows of this run's shards that now have none.
 
-    A shard without any pair is missing from the report. It belongs to the run only if it was
-    asked for, in a range with both ends.
+    A shard without any pair is missing from the `report`. It belongs to the run only if it was
+    asked for, in a range with both ends, and then loses its earlier report too.
     """
-    if not table.exists():
+    tables = [table for table in tables if table.may_hold(shards)]
+    barren = report.where(F.col("cleaned_rows") == 0)
+    if tables and shards.is_closed:
+        vanished = reports.read(shards.of).join(report, "shard_no", "left_anti")
+        barren = barren.unionByName(vanished)
+    if not tables or barren.isEmpty():
         return
-    processed = report.select("shard_no")
+    for table in tables:
+        table.replace_with_nothing(barren)
     if shards.is_closed:
-        processed = processed.union(table.read(shards).select("shard_no"))
-    filled = report.where(F.col("cleaned_rows") > 0)
-    table.replace_with_nothing(processed.distinct().join(filled, "shard_no", "left_anti"))
+        reports.upsert(vanished.withColumn("removed", F.lit(True)))
 
 
 def _scale(rows: DataFrame, report: DataFrame, span: Shards, scope: Scope) -> DataFrame:
@@ -178,9 +221,11 @@ def _scale(rows: DataFrame, report: DataFrame, span: Shards, scope: Scope) -> Da
     return apply_scaler(rows, fits, SCALED_COLUMNS, by=["shard_no"])
 
 
-def _log_totals(report: DataFrame) -> Row:
+def _log_totals(report: DataFrame, shards: Shards) -> Row:
     """A run's `first` and `last` shard and the `tasks` that write whole shards, if any."""
-    totals = report.agg(
+    totals = (report.coalesce(1) if shards.at_most(_MAX_BROADCAST_FITS) else report).agg(
+        F.count("*").alias("shards"),
+        F.count_if(F.col("cleaned_rows") == 0).alias("barren"),
         F.min("shard_no").alias("first"),
         F.max("shard_no").alias("last"),
         whole_group_tasks(report.sparkSession, "cleaned_rows").alias("tasks"),

@@ -1,13 +1,15 @@
 """Audits of the raw files and lines, before anything is merged."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions import naming, variants
+from larder.operators.joins import skew_safe_join
 from larder.operators.partitioning import spread
 from larder.sources.archives import unpack_lines
 from larder.sources.records import with_json_value
 from larder.sources.tables import SourceTables
+from larder.workspace import materialize
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -66,9 +68,11 @@ def field_census(lines: DataFrame) -> DataFrame:
             for name, column in zip(variants.KINDS, kind_columns)
         ),
     )
-    all_objects = F.sum("objects").over(Window.partitionBy("source"))
+    per_field = materialize(per_field, "fields")
+    per_source = per_field.groupBy("source").agg(F.sum("objects").alias("all_objects"))
     return (
-        per_field.withColumn("missing_lines", all_objects - F.col("lines"))
+        skew_safe_join(per_field, per_source, "source")
+        .withColumn("missing_lines", F.col("all_objects") - F.col("lines"))
         .where(F.col("field_name").isNotNull())
         .select("source", "field_name", "inferred_type", "missing_lines", *kind_columns)
     )

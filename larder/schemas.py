@@ -1,5 +1,7 @@
 """Declared schemas of the source, merged, cleaned and serving tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import types as T
 
 STRING = T.StringType()
@@ -8,6 +10,7 @@ LONG = T.LongType()
 DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
 DATE = T.DateType()
+BINARY = T.BinaryType()
 STRINGS = T.ArrayType(STRING)
 VECTOR = T.ArrayType(T.FloatType())
 
@@ -15,7 +18,7 @@ EMBEDDING_SIZE = 384
 MAX_ASIN_LENGTH = 15
 MAX_USER_ID_LENGTH = 30
 
-# The categories that have an indicator column in the feature table.
+# The categories that have an indicator column in the feature table, unless a job is given others.
 SERVED_CATEGORIES = (
     "all_beauty",
     "all_electronics",
@@ -102,9 +105,7 @@ PRODUCTS = record(
     bought_together=STRINGS,
 )
 LINES = record(line_no=LONG, line=STRING)
-LANDING_FILES = record(
-    file_path=STRING, modified_at=T.TimestampNTZType(), file_bytes=T.BinaryType()
-)
+LANDING_FILES = record(file_path=STRING, modified_at=T.TimestampNTZType(), file_bytes=BINARY)
 ENCODER_REPLIES = record(reply_no=LONG, asin=STRING, status_code=INT, embedding=VECTOR)
 WORD_VECTORS = record(word=STRING, embedding=VECTOR)
 
@@ -136,7 +137,9 @@ MERGED = record(
 )
 
 
-def _features(vote_type: T.DataType) -> T.StructType:
+def feature_columns(
+    vote_type: T.DataType, categories: Sequence[str] = SERVED_CATEGORIES
+) -> T.StructType:
     return record(
         asin=STRING,
         average_rating=DOUBLE,
@@ -149,21 +152,25 @@ def _features(vote_type: T.DataType) -> T.StructType:
         month=INT,
         std_price=DOUBLE,
         std_rating_number=DOUBLE,
-        **{CATEGORY_PREFIX + category: DOUBLE for category in SERVED_CATEGORIES},
+        **{CATEGORY_PREFIX + category: DOUBLE for category in categories},
         verified_purchase=INT,
     )
 
 
+def full_columns(categories: Sequence[str] = SERVED_CATEGORIES) -> T.StructType:
+    return record(
+        record(review_no=LONG, product_no=LONG, shard_no=LONG),
+        feature_columns(LONG, categories),
+        text=STRING,
+        product_information=STRING,
+    )
+
+
 CLEANED_PRODUCTS = record(asin=STRING, product_information=STRING)
 CLEANED_REVIEWS = record(user_id=STRING, asin=STRING, text=STRING)
-CLEANED_FEATURES = _features(vote_type=LONG)
-CLEANED_FULL = record(
-    record(review_no=LONG, product_no=LONG, shard_no=LONG),
-    CLEANED_FEATURES,
-    text=STRING,
-    product_information=STRING,
-)
+CLEANED_FEATURES = feature_columns(vote_type=LONG)
+CLEANED_FULL = full_columns()
 
 SERVED_PRODUCTS = record(asin=STRING, product_information=STRING, product_embedding=VECTOR)
 SERVED_REVIEWS = record(reviewerid=STRING, asin=STRING, reviewtext=STRING, review_embedding=VECTOR)
-SERVED_FEATURES = _features(vote_type=INT)
+SERVED_FEATURES = feature_columns(vote_type=INT)

@@ -11,10 +11,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+REPEATED_JSON_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.caseSensitive": "true",
+    REPEATED_JSON_KEYS_SETTING: "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Otherwise every shard's folder would be listed by a task of its own.

@@ -1,5 +1,6 @@
 """Runs of consecutive shards, the unit in which jobs are run and repeated."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,6 +44,22 @@ class Shards:
 ALL_SHARDS = Shards()
 
 
+def bounded_runs(sizes: Iterable[tuple[int, int]], max_size: int) -> Iterator[list[int]]:
+    """Cut ascending (shard_no, size) into runs of whole shards of at most `max_size` together.
+
+    A larger shard is a run of its own.
+    """
+    run, total = [], 0
+    for shard_no, size in sizes:
+        if run and total + size > max_size:
+            yield run
+            run, total = [], 0
+        run.append(shard_no)
+        total += size
+    if run:
+        yield run
+
+
 def split_off_first_shard(rows: DataFrame, among: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of the lowest shard that occurs in `among`, and those of all later shards."""
     span = Shards.spanning(among)

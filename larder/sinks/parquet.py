@@ -3,17 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from larder import storage
 from larder.schemas import VECTOR, require_schema
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, mode: str, *folders_by: str, keeps_other_folders: bool = False
+) -> None:
     """Write Snappy Parquet. The numbers of a vector hardly repeat, so they get no dictionary."""
     plain_vectors = {
         f"parquet.enable.dictionary#{field.name}.list.element": "false"
         for field in rows.schema
         if field.dataType.simpleString() == VECTOR.simpleString()
     }
-    rows.write.options(**plain_vectors).parquet(path, mode=mode, compression="snappy")
+    scope = "dynamic" if keeps_other_folders else "static"
+    writer = rows.write.options(partitionOverwriteMode=scope, **plain_vectors)
+    writer.parquet(path, mode, list(folders_by) or None, compression="snappy")
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored table, or no rows if it has never been written."""
+    if not storage.exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Tables with one folder per shard, where running a shard again replaces only its folder."""
 
-import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -17,38 +17,61 @@ _WRITE_OPTIONS = {
     "parquet": {"compression": "snappy"},
     "json": {"compression": "gzip", "ignoreNullFields": "false"},
 }
-_MAX_NAMED_FOLDERS = 1000
+MAX_NAMED_FOLDERS = 1000
 
-# The characters that Spark percent-encodes in the name of a partition folder.
-_ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+def few_values(rows: DataFrame, column: str) -> list | None:
+    """The distinct values of a column, or None if there are more than `MAX_NAMED_FOLDERS`."""
+    found = rows.select(column).distinct().limit(MAX_NAMED_FOLDERS + 1).collect()
+    return [value for (value,) in found] if len(found) <= MAX_NAMED_FOLDERS else None
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """Snappy Parquet or gzip JSON lines, in one folder per value of the column `by`."""
+    """Snappy Parquet or gzip JSON lines, in one folder per value of the column `by`.
+
+    A Parquet table whose folders may be emptied names a column that is `always_set` in its rows.
+    The columns `then_by` divide each folder further, and `replace` then replaces only subfolders.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     by: str = "shard_no"
     file_format: str = "parquet"
+    always_set: str | None = None
+    then_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         return storage.exists(self.spark, self.path)
 
-    def read(self, shards: Shards = ALL_SHARDS) -> DataFrame:
-        rows = self._load(self.spark.read.schema(self.schema), shards)
-        return shards.of(rows).select(*self.schema.names)
+    def may_hold(self, shards: Shards) -> bool:
+        """False if the names of the folders alone show that none of the `shards` is stored."""
+        return bool(self._folders(self._numbers(shards)))
 
-    def read_verified(self, shards: Shards = ALL_SHARDS) -> DataFrame:
+    def read(self, shards: Shards = ALL_SHARDS) -> DataFrame:
+        rows = self._load(self.spark.read.schema(self.schema), self._numbers(shards))
+        return shards.of(self._real(rows))
+
+    def read_folders_of(self, batch: DataFrame) -> DataFrame:
+        """At least the rows of the folders that a `batch` falls in. `by` must be an integer."""
+        numbers = few_values(batch, self.by)
+        rows = self._real(self._load(self.spark.read.schema(self.schema), numbers))
+        return rows if numbers is None else rows.where(F.col(self.by).isin(numbers))
+
+    def read_verified(
+        self, shards: Shards = ALL_SHARDS, file_names: str | None = None
+    ) -> DataFrame:
         """Like `read`, but fails if the files hold other columns than the declared ones.
 
-        Reading with a declared schema would silently fill a missing column with nulls.
+        Reading with a declared schema would silently fill a missing column with nulls. A further
+        column `file_names` can tell each row's file, which gets a new name at every write.
         """
-        rows = self._load(self.spark.read, shards)
+        rows = self._load(self.spark.read, self._numbers(shards), file_names)
         typed = rows.withColumn(self.by, F.col(self.by).cast(self.schema[self.by].dataType))
-        require_schema(typed.schema, self.schema)
-        return shards.of(typed).select(*self.schema.names)
+        added = [file_names] if file_names else []
+        require_schema(typed.drop(*added).schema, self.schema)
+        return shards.of(self._real(typed, *added))
 
     def replace(self, rows: DataFrame, tasks: int | None = None) -> None:
         """Replace the folders that `rows` fall in and leave all others alone.
@@ -62,40 +85,67 @@ class PartitionedTable:
     def replace_with_nothing(self, partitions: DataFrame) -> None:
         """Store an empty result for `partitions` that were processed again but gave no rows.
 
-        `replace` never sees them, and would keep their earlier output.
+        `replace` never sees them, and would keep their earlier output. Spark replaces only the
+        folders for which it has a row, so all get a stand-in in one job: a blank line in JSON,
+        which every reader skips, or a row of nulls in Parquet, which `read` skips.
         """
-        if not self.exists():
+        if self.file_format == "parquet" and self.always_set is None:
+            raise ValueError(f"{self.path} could not tell an emptied folder from a row of nulls")
+        if not self.exists() or partitions.isEmpty():
+            return
+        files = self.spark.read.load(self.path, "binaryFile")
+        if self.by not in files.columns:
             return
-        nothing = empty_table(self.spark, self.schema).drop(self.by)
-        for (value,) in partitions.select(self.by).toLocalIterator():
-            name = _ESCAPED_IN_FOLDERS.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
-            folder = f"{self.path}/{self.by}={name}"
-            if storage.exists(self.spark, folder):
-                self._writer(nothing).save(folder, mode="overwrite")
+        stored = files.select(F.col(self.by).cast(self.schema[self.by].dataType))
+        stale = partitions.select(self.by).join(stored, self.by, "left_semi")
+        if self.file_format == "parquet":
+            self.replace(stale.to(self.schema))
+        else:
+            blank = self._writer(stale.withColumn("line", F.lit(""))).format("text")
+            blank.save(self.path, None, "overwrite", self.by, partitionOverwriteMode="dynamic")
 
     def append(self, rows: DataFrame) -> None:
         """Add files to the folders that `rows` fall in."""
         self._partition_writer(rows, None).save(self.path, mode="append")
 
-    def _load(self, reader: DataFrameReader, shards: Shards) -> DataFrame:
-        """A few shards are read by name, so that the files of all others are not even listed."""
-        pattern = self.path
-        if self.by == "shard_no" and shards.at_most(_MAX_NAMED_FOLDERS):
-            numbers = ",".join(map(str, range(shards.first, shards.last + 1)))
-            pattern = f"{self.path}/shard_no={{{numbers}}}"
-        if folders := storage.matching_paths(self.spark, pattern):
+    def _numbers(self, shards: Shards) -> range | None:
+        is_few = self.by == "shard_no" and shards.at_most(MAX_NAMED_FOLDERS)
+        return range(shards.first, shards.last + 1) if is_few else None
+
+    def _folders(self, numbers: Collection[int] | None) -> list[str]:
+        """A few folders are found by name, so that the files of all others are not even listed."""
+        if numbers is None:
+            return [self.path] if self.exists() else []
+        pattern = f"{self.path}/{self.by}={{{','.join(map(str, numbers))}}}"
+        return storage.matching_paths(self.spark, pattern)
+
+    def _load(
+        self,
+        reader: DataFrameReader,
+        numbers: Collection[int] | None,
+        file_names: str | None = None,
+    ) -> DataFrame:
+        rows, file_name = empty_table(self.spark, self.schema), F.lit("")
+        if folders := self._folders(numbers):
             try:
-                return reader.load(folders, self.file_format, basePath=self.path)
+                rows = reader.load(folders, self.file_format, basePath=self.path)
+                file_name = F.col("_metadata.file_name")
             except AnalysisException as error:
                 # A write without rows leaves a folder without files.
                 if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                     raise
-        return empty_table(self.spark, self.schema)
+        return rows.withColumn(file_names, file_name) if file_names else rows
+
+    def _real(self, rows: DataFrame, *added: str) -> DataFrame:
+        """The declared and `added` columns of all rows but the stand-ins of emptied folders."""
+        if self.always_set is not None:
+            rows = rows.where(F.isnotnull(self.always_set))
+        return rows.select(*self.schema.names, *added)
 
     def _partition_writer(self, rows: DataFrame, tasks: int | None) -> DataFrameWriter:
         rows = conform(rows, self.schema)
         dealt = rows.repartition(tasks, self.by) if tasks else rows.hint("rebalance", self.by)
-        return self._writer(dealt).partitionBy(self.by)
+        return self._writer(dealt).partitionBy(self.by, *self.then_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])

@@ -1,5 +1,6 @@
 """Keyed tables whose rows change over time."""
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ class UpsertTable:
     An upsert writes only what changed and appears with a single rename, so readers see the
     previous table until it is complete. After `max_changes` upserts a new snapshot is written;
     folders older than the newest snapshot are no longer read. One writer at a time.
+
+    With `folders_by`, a column that the key determines, a sieve on it leaves other folders unread.
     """
 
     spark: SparkSession
@@ -31,6 +34,7 @@ class UpsertTable:
     schema: StructType
     key: Sequence[str]
     max_changes: int = 32
+    folders_by: str | None = None
 
     def read(self, sieve: Sieve = keep_all) -> DataFrame:
         """The current rows that pass a `sieve` on some of the key columns."""
@@ -44,16 +48,17 @@ class UpsertTable:
             rows = untouched.unionByName(last_per_key(changes, self.key, ["version"]))
         return rows.where(~F.col("removed")).select(*self.schema.names)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace `rows`, which must have distinct keys.
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert or replace `rows`, which must have distinct keys, and return them as stored.
 
         Where they have a column `removed` that is true, the key leaves the table instead.
         """
         folders = self._live_folders()
         version = int(folders[-1].split("-")[0]) + 1 if folders else 1
-        self._publish(rows, version, _CHANGES if folders else _SNAPSHOT)
+        written = self._publish(rows, version, _CHANGES if folders else _SNAPSHOT)
         if len(folders) >= self.max_changes:
             self._publish(self.read(), version + 1, _SNAPSHOT)
+        return self._scan([written]).where(~F.col("removed")).select(*self.schema.names)
 
     def exchange(self, stored: DataFrame, wanted: DataFrame) -> None:
         """Replace some `stored` rows by the `wanted` ones, writing only the difference."""
@@ -76,10 +81,18 @@ class UpsertTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(record(self.schema, _BOOKKEEPING))
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        paths = [f"{self.path}/{name}" for name in folders]
+        if self.folders_by is None:
+            return reader.parquet(*paths)
+        # Spark discovers partitions below only one root at a time.
+        return functools.reduce(DataFrame.unionByName, map(reader.parquet, paths))
 
-    def _publish(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _publish(self, rows: DataFrame, version: int, kind: str) -> str:
         removed = F.col("removed") if "removed" in rows.columns else F.lit(False)
         marked = rows.withColumns({"version": F.lit(version).cast(LONG), "removed": removed})
         stored = conform(marked, record(self.schema, _BOOKKEEPING))
-        storage.publish_folder(stored, self.path, f"{version:010d}-{kind}")
+        if self.folders_by is not None:
+            stored = stored.hint("rebalance", self.folders_by)
+        name = f"{version:010d}-{kind}"
+        storage.publish_folder(stored, self.path, name, self.folders_by)
+        return name

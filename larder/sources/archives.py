@@ -1,73 +1,79 @@
 """Lines of gzip files, all or nothing per file.
 
 With `ignoreCorruptFiles`, Spark keeps the lines that precede the damage in a cut-off file.
-A delivery that broke off must contribute nothing, so each file is verified before it is read.
+A delivery that broke off must contribute nothing, so a file's blocks wait for its checksum.
 """
 
 import gzip
 import io
-import itertools
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.partitioning import spread
 
-_VERIFY_BYTES = 1 << 20
-_LINES_PER_BATCH = 4096
+MAX_HELD_BYTES = 256 << 20
+_BLOCK_BYTES = 4 << 20
 
 
-def unpack_lines(files: DataFrame) -> DataFrame:
+def unpack_lines(files: DataFrame, max_held_bytes: int = MAX_HELD_BYTES) -> DataFrame:
     """Turn (file_path, file_bytes) into (file_path, readable, line_no, line).
 
     An empty or unreadable file gives one row whose `line_no` is null. A line that is not
-    UTF-8 has a number but a null `line`. Files are unpacked as streams, never held unpacked.
+    UTF-8 has a number but a null `line`. A file is unpacked once, in blocks of whole lines. Only
+    one that unpacks to more than `max_held_bytes` is verified first and then streamed again.
     """
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch["file_path"], batch["file_bytes"]):
+                yield from _file_rows(path.as_py(), content.as_py(), max_held_bytes)
+
     return (
         spread(files.select("file_path", "file_bytes"), "file_path")
-        .mapInArrow(_unpack, "file_path string, readable boolean, line_no bigint, line binary")
+        .mapInArrow(unpack, "file_path string, readable boolean, line_no bigint, line binary")
         .withColumn("line", F.try_validate_utf8(F.col("line").cast("string")))
     )
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(
-        {
-            "file_path": pa.string(),
-            "readable": pa.bool_(),
-            "line_no": pa.int64(),
-            "line": pa.binary(),
-        }
-    )
-    rows = (
-        row
-        for batch in batches
-        for path, content in zip(batch["file_path"], batch["file_bytes"])
-        for row in _file_rows(path.as_py(), content.as_py())
-    )
-    while chunk := list(itertools.islice(rows, _LINES_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk)), schema=schema)
+def _file_rows(path: str, content: bytes, max_held_bytes: int) -> Iterator[pa.RecordBatch]:
+    blocks = _verified_blocks(content, max_held_bytes)
 
+    def rows(numbers: pa.Array, lines: pa.Array) -> pa.RecordBatch:
+        about_file = [pa.repeat(value, len(lines)) for value in (path, blocks is not None)]
+        names = ["file_path", "readable", "line_no", "line"]
+        return pa.record_batch([*about_file, numbers, lines], names)
 
-def _file_rows(path: str, content: bytes) -> Iterator[tuple]:
-    readable = _is_complete_gzip(content)
-    line_no = 0
-    if readable:
-        with gzip.open(io.BytesIO(content)) as stream:
-            for line_no, line in enumerate(stream, start=1):
-                yield path, True, line_no, line.removesuffix(b"\n")
-    if line_no == 0:
-        yield path, readable, None, None
+    count = 0
+    for block in blocks or ():
+        lines = pc.split_pattern(pa.array([block.removesuffix(b"\n")], pa.binary()), b"\n").values
+        yield rows(pa.array(np.arange(len(lines)) + count + 1), lines)
+        count += len(lines)
+    if count == 0:
+        yield rows(pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()))
 
 
-def _is_complete_gzip(content: bytes) -> bool:
+def _verified_blocks(content: bytes, max_held_bytes: int) -> Iterable[bytes] | None:
+    """The blocks of a complete gzip file; None for anything else."""
+    if not content:
+        return None
+    held, size = [], 0
     try:
-        with gzip.open(io.BytesIO(content)) as stream:
-            while stream.read(_VERIFY_BYTES):
-                pass
+        for block in _blocks(content):
+            size += len(block)
+            if size <= max_held_bytes:
+                held.append(block)
     except (OSError, EOFError, zlib.error):
-        return False
-    return bool(content)
+        return None
+    return held if size <= max_held_bytes else _blocks(content)
+
+
+def _blocks(content: bytes) -> Iterator[bytes]:
+    with gzip.open(io.BytesIO(content)) as stream:
+        while block := stream.read(_BLOCK_BYTES):
+            yield block + stream.readline()

@@ -1,14 +1,27 @@
 """Raw files on any file system that Spark can reach, as the tables that the jobs take."""
 
+import itertools
+from collections.abc import Iterator
+
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyarrow.fs import FileSelector, FileType
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder import storage
 from larder.operators.joins import skew_safe_join
-from larder.workspace import materialize
+from larder.operators.partitioning import full_parallelism
+from larder.schemas import BOOLEAN, LONG, STRING, record
+from larder.sinks.files import arrow_file_system
+from larder.workspace import checkpoint, materialize
+
+FILE_LISTING = record(file_path=STRING, size_bytes=LONG, modified_ns=LONG)
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+# Checksums, success marks and unfinished files that Hadoop and this library leave beside data.
+_BOOKKEEPING_FILE = r"(\A|/)(\.[^/]*\.crc|\.writing-[0-9a-f]{32}|_SUCCESS)\z"
+_LISTED_LEVELS = 2
+_ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_TASK = 64 << 20
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -34,38 +47,61 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     return numbered.select((F.col("read_no") + F.col("offset")).alias("line_no"), "line")
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_path, file_bytes) of the files at any depth of a folder, with relative paths.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored `FILE_LISTING` of a folder tree, with relative paths.
 
-    As everywhere in Spark, names that start with '.' or '_' count as hidden.
+    Tasks do the listing, and share out the subfolders of the upper levels among them. Unlike
+    Spark's own listing, it has the files of zero bytes and those that start with '.' or '_'.
     """
-    found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    root = storage.full_uri(spark, folder)
-    filled = _relative_files(found, root)
-    # Spark lists files of zero bytes but gives no row for them.
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(found.inputFiles(), pa.string())}))
-    listed = listing.select(_relative_path(F.col("uri"), root).alias("file_path"))
-    empty = listed.join(filled, "file_path", "left_anti").withColumn("file_bytes", F.lit(b""))
-    return filled.unionByName(empty)
-
-
-def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Like `read_folder`, as a stream of the files that appear. Zero-byte files give no row."""
-    root = storage.make_folder(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-    # By default, Spark would overlook a new file that carries a time stamp from last week.
-    return _relative_files(reader.load(folder, recursiveFileLookup=True, maxFileAge="36500d"), root)
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"{folder} does not exist")
+    file_system, root = arrow_file_system(spark, storage.full_uri(spark, folder))
+    root = root.rstrip("/")
+
+    def children(path: str, recursive: bool) -> Iterator[tuple]:
+        for info in file_system.get_file_info(FileSelector(f"{root}/{path}", recursive=recursive)):
+            name = info.path.removeprefix(root).lstrip("/")
+            yield name, info.size or 0, info.mtime_ns or 0, info.type == FileType.Directory
+
+    def opened(entries: DataFrame, recursive: bool) -> DataFrame:
+        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+                yield batch.filter(~is_folder)
+                folders = batch["file_path"].filter(is_folder).to_pylist()
+                found = (entry for path in folders for entry in children(path, recursive))
+                while chunk := list(itertools.islice(found, _ENTRIES_PER_BATCH)):
+                    yield pa.record_batch(list(zip(*chunk)), schema=batch.schema)
+
+        return entries.mapInArrow(open_folders, record(FILE_LISTING, is_folder=BOOLEAN))
+
+    top = ["'' AS file_path", "0L AS size_bytes", "0L AS modified_ns", "true AS is_folder"]
+    entries = opened(spark.range(1, numPartitions=1).selectExpr(*top), recursive=False)
+    for level in range(1, _LISTED_LEVELS + 1):
+        dealt = entries.repartition(full_parallelism(spark), "file_path")
+        entries = opened(dealt, recursive=level == _LISTED_LEVELS)
+    files = entries.where(~F.col("is_folder") & ~F.col("file_path").rlike(_BOOKKEEPING_FILE))
+    return checkpoint(files.select(*FILE_LISTING.names))
+
+
+def read_listed(listing: DataFrame, folder: str) -> DataFrame:
+    """(file_path, file_bytes) of some rows of `list_files`. Later path filters save the reading."""
+    spark = listing.sparkSession
+    file_system, root = arrow_file_system(spark, storage.full_uri(spark, folder))
+
+    @F.arrow_udf("binary")
+    def file_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for path in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+            with file_system.open_input_stream(f"{root}/{path}", compression=None) as stream:
+                yield pa.array([stream.read()], pa.binary())
+
+    total = listing.agg(F.sum("size_bytes")).first()[0] or 0
+    # More tasks than cores, so that no later step shuffles the contents to keep all cores busy.
+    tasks = spark.sparkContext.defaultParallelism + 1 + total // _BYTES_PER_TASK
+    paths = checkpoint(listing.select("file_path").repartition(tasks, "file_path"))
+    return paths.withColumn("file_bytes", file_bytes("file_path"))
 
 
-def _relative_files(found: DataFrame, root: str) -> DataFrame:
-    path = _relative_path(F.col("_metadata.file_path"), root)
-    return found.select(path.alias("file_path"), F.col("content").alias("file_bytes"))
-
-
-def _relative_path(uri: Column, root: str) -> Column:
-    return F.substr(_plain_path(uri), F.length(_plain_path(F.lit(root.rstrip("/") + "/"))) + 1)
-
-
-def _plain_path(uri: Column) -> Column:
-    """The decoded path of a URI, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """(file_path, file_bytes) of the files at any depth of a folder, with relative paths."""
+    return read_listed(list_files(spark, folder), folder)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from larder import schemas
 from larder.functions import variants
+from larder.session import REPEATED_JSON_KEYS_SETTING
 
 FieldReader = Callable[[Column], Column]
 
@@ -23,9 +24,12 @@ def with_json_value(lines: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value. The line is therefore parsed as
     `[<line>,<hash of line>]`; the hash comes second only if the line held a single value.
+
+    JSON allows an object to repeat a key, and the last one counts. Spark takes that from a setting
+    of the session while the query runs, so this function turns it on and leaves it on. Sessions
+    from `build_session` have it already.
     """
-    # JSON allows an object to repeat a key. The last one counts.
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    lines.sparkSession.conf.set(REPEATED_JSON_KEYS_SETTING, "true")
     seal = F.xxhash64("line")
     sealed = F.concat(F.lit("["), "line", F.lit(","), seal.cast("string"), F.lit("]"))
     is_single_value = F.try_variant_get("sealed", "$[1]", "bigint") == seal

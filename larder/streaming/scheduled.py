@@ -1,25 +1,27 @@
 """The scheduled job: transform and load shards as they arrive, and keep a ledger of them."""
 
+import functools
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.operators.encoders import TextEncoder, WordVectorEncoder
-from larder.plans.cleaning import merge_and_clean
-from larder.plans.extract import delivered_lines
+from larder.plans.cleaning import clean_review_columns, stored_catalog
+from larder.plans.extract import merge
 from larder.plans.load import ServingTable, run_load
 from larder.plans.publish import publish_serving_tables
 from larder.plans.transform import run_transform
-from larder.schemas import LONG, record
-from larder.shards import Shards
+from larder.schemas import LONG, SERVED_CATEGORIES, record
+from larder.shards import Shards, bounded_runs
 from larder.sinks.database import Database
 from larder.sinks.keyed import KeyedTable
-from larder.sources.records import is_record
+from larder.sinks.partitioned import MAX_NAMED_FOLDERS
 from larder.sources.tables import SourceTables
 from larder.streaming.inbox import Inbox, replay, run_stream
 from larder.workspace import new_folder
@@ -43,7 +45,8 @@ class ScheduledLoad:
     """Takes whole review shards, as they arrive, into the cleaned and serving tables in `folder`.
 
     Given a `database`, it also publishes their new rows there. A shard enters the ledger only
-    after all of that, and is then never done again, even if it is delivered again.
+    after all of that, and is then never done again, even if it is delivered again. A backlog is
+    committed in ascending runs of at most `max_run_shards` shards and `max_run_reviews` reviews.
     """
 
     products: DataFrame
@@ -51,51 +54,84 @@ class ScheduledLoad:
     folder: str
     database: Database | None = None
     retry_delay_seconds: float = 120
+    categories: Sequence[str] = SERVED_CATEGORIES
+    max_run_shards: int = MAX_NAMED_FOLDERS
+    max_run_reviews: int = 50_000_000
 
     @property
     def ledger(self) -> KeyedTable:
         return KeyedTable(self.products.sparkSession, f"{self.folder}/ledger", LEDGER, ["shard_no"])
 
+    @functools.cached_property
+    def catalog(self) -> DataFrame:
+        return stored_catalog(self.products)
+
     def run(self, inbox: Inbox, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Look for new typed shards at every `interval`; with None, work until none is left."""
-
-        def handle(reviews: DataFrame, _batch_id: int) -> None:
-            self._try_twice(lambda: self._transform_and_load(reviews))
-
-        return run_stream(inbox.stream(), handle, f"{self.folder}/checkpoints/shards", interval)
-
-    def run_on_files(
-        self, files: DataFrame, interval: str | None = DEFAULT_INTERVAL
-    ) -> StreamingQuery:
-        """Like `run`, for the raw shard files of a `watch_folder` stream."""
-
-        def load_files(batch: DataFrame, batch_id: int) -> None:
-            lines = delivered_lines(batch, f"{self.folder}/deliveries/{batch_id}")
-            self._transform_and_load(lines.where(is_record() & F.isnotnull("shard_no")))
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self._try_twice(lambda: load_files(batch, batch_id))
-
-        return run_stream(files, handle, f"{self.folder}/checkpoints/shard_files", interval)
-
-    def _try_twice(self, work: Callable[[], None]) -> None:
-        try:
-            work()
-        except Exception:
-            log.exception("the run failed; one more try in %ss", self.retry_delay_seconds)
-            time.sleep(self.retry_delay_seconds)
-            work()
-
-    def _transform_and_load(self, delivered: DataFrame) -> None:
-        reviews = self.ledger.absent(delivered)
-        shards = Shards.spanning(reviews)
-        if shards is None:
-            return
-        report = run_transform(merge_and_clean(reviews, self.products), self.folder)
-        tables = run_load(reviews.sparkSession, self.folder, self.encoder, shards)
-        if self.database and all(table.rows.exists() for table in tables):
-            publish_serving_tables(tables, self.database, shards)
-        self.ledger.append(_ledger_entries(reviews, report, tables))
+        checkpoint = f"{self.folder}/checkpoints/shards"
+        return run_stream(inbox.stream(), lambda batch, _: self.take(batch), checkpoint, interval)
+
+    def take(self, reviews: DataFrame, is_review: Column | bool = True) -> None:
+        """Transform, load and record every shard of `reviews` that the ledger lacks.
+
+        Only the rows for which `is_review` holds are counted.
+        """
+        while sizes := self._next_shards(reviews.withColumn("is_review", F.lit(is_review))):
+            for run in bounded_runs(sizes.items(), self.max_run_reviews):
+                self._with_retry(functools.partial(self._commit, reviews, sizes), run)
+            if len(sizes) < self.max_run_shards:
+                return
+            reviews = Shards(first=max(sizes) + 1).of(reviews)
+
+    def _next_shards(self, reviews: DataFrame) -> dict[int, int]:
+        """The review counts of the lowest unfinished shards, in order."""
+        finished = self.ledger.read().select("shard_no", F.lit(True).alias("is_done"))
+        counts = (
+            finished.unionByName(reviews.select("shard_no", "is_review"), allowMissingColumns=True)
+            .groupBy("shard_no")
+            .agg(F.count_if("is_review").alias("reviews"), F.max("is_done").alias("is_done"))
+            .where(F.isnull("is_done"))
+            .select("shard_no", "reviews")
+        )
+        return dict(counts.orderBy("shard_no").limit(self.max_run_shards).collect())
+
+    def _with_retry(self, commit: Callable[[list[int]], None], shards: list[int]) -> None:
+        """Commit the shards together. After a failure, wait and go on with 1, 2, 4 ... at a time.
+
+        A shard that fails again on its own ends the job, with all shards before it recorded.
+        """
+        step, has_failed = len(shards), False
+        while shards:
+            attempt = shards[:step]
+            try:
+                commit(attempt)
+            except Exception:
+                if has_failed and len(attempt) == 1:
+                    raise
+                log.exception("shards %d to %d failed; trying again", attempt[0], attempt[-1])
+                time.sleep(0 if has_failed else self.retry_delay_seconds)
+                step, has_failed = 1, True
+            else:
+                shards, step = shards[step:], 2 * step
+
+    def _commit(self, reviews: DataFrame, sizes: Mapping[int, int], numbers: list[int]) -> None:
+        spark, shards = reviews.sparkSession, Shards(numbers[0], numbers[-1])
+        chosen = reviews.where(F.col("shard_no").isin(numbers))
+        pairs = clean_review_columns(merge(chosen, self.catalog))
+        # A closed range would empty the finished shards that lie between these.
+        replaced = shards if shards.at_most(len(numbers)) else Shards(first=shards.first)
+        report = run_transform(pairs, self.folder, replaced, categories=self.categories)
+        tables = run_load(spark, self.folder, self.encoder, shards, self.categories)
+        if self.database is not None:
+            self._publish(tables, shards)
+        counted = pa.table({"shard_no": numbers, "review_rows": [sizes[no] for no in numbers]})
+        self.ledger.append(_ledger_entries(spark.createDataFrame(counted), report, tables, shards))
+
+    def _publish(self, tables: list[ServingTable], shards: Shards) -> None:
+        """The first rows that this job serves replace whatever the database held before."""
+        if all(table.rows.exists() for table in tables):
+            is_first = self.ledger.read().where(F.col("cleaned_rows") > 0).isEmpty()
+            publish_serving_tables(tables, self.database, Shards() if is_first else shards)
 
 
 def scheduled_transform_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,13 +144,17 @@ def scheduled_transform_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.ledger.read()
 
 
-def _ledger_entries(reviews: DataFrame, report: DataFrame, tables: list[ServingTable]) -> DataFrame:
-    """One row per shard of `reviews`, even for a shard of which nothing was kept."""
-    counts = reviews.select("shard_no", F.lit(1).alias("review_rows"))
-    counts = counts.unionByName(report.select("shard_no", "cleaned_rows"), allowMissingColumns=True)
+def _ledger_entries(
+    counted: DataFrame, report: DataFrame, tables: list[ServingTable], shards: Shards
+) -> DataFrame:
+    """One row per `counted` shard, even for a shard of which nothing was kept, in one file."""
+    parts = counted.unionByName(report.select("shard_no", "cleaned_rows"), allowMissingColumns=True)
+    totals = [F.max(name).alias(name) for name in ("review_rows", "cleaned_rows")]
     for table in tables:
-        added = F.col("added_rows").alias(f"new_{table.spec.source}")
-        logged = table.load_log.read().select("shard_no", added)
-        counts = counts.unionByName(logged, allowMissingColumns=True)
-    sums = [F.sum(name).alias(name) for name in LEDGER.names if name != "shard_no"]
-    return counts.groupBy("shard_no").agg(*sums).where(F.col("review_rows") > 0).fillna(0)
+        name = f"new_{table.spec.source}"
+        entry = F.struct("load_no", "added_rows").alias(name)
+        logged = shards.of(table.load_log.read()).select("shard_no", entry)
+        parts = parts.unionByName(logged, allowMissingColumns=True)
+        totals.append(F.max(name).added_rows.alias(name))
+    entries = parts.coalesce(1).groupBy("shard_no").agg(*totals)
+    return entries.where(F.isnotnull("review_rows")).fillna(0)

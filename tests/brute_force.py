@@ -3,7 +3,9 @@
 import gzip
 import json
 import math
+import re
 import zlib
+from collections import Counter
 from string import ascii_lowercase
 
 import numpy as np
@@ -67,3 +69,45 @@ def article_vectors(data_dir: str) -> dict[str, np.ndarray]:
 def area_under_roc(labels: np.ndarray, scores: np.ndarray) -> float:
     margins = np.subtract.outer(scores[labels == 1], scores[labels == 0])
     return (np.sign(margins).mean() + 1) / 2
+
+
+def file_ledger(data_dir: str) -> list[tuple]:
+    """The scheduled job's ledger for the readable shard files from the cursor on."""
+    files = {row["file_path"]: row["file_bytes"] for row in read_table(data_dir, "landing_files")}
+    cursor = int(files.get("check_num/check.txt", b"1").split()[-1])
+    decimal = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
+    crawl = (json_object(row["line"]) or {} for row in read_table(data_dir, "product_lines"))
+    listings = Counter(
+        found["parent_asin"]
+        for found in crawl
+        if isinstance(found.get("parent_asin"), str)
+        and re.fullmatch(decimal, str(found.get("price")))
+        and math.isfinite(float(found["price"]))
+    )
+
+    def typed(found: dict, key: str, kind: type):
+        return found[key] if type(found.get(key)) is kind else None
+
+    ledger, held = [], (set(), set(), set())
+    for path in sorted(files):
+        name = re.fullmatch(r"reviews/reviews_shard_([0-9]{6})\.jsonl\.gz", path)
+        if not name or int(name[1]) < cursor or (texts := archive_lines(files[path])) is None:
+            continue
+        records = [found for found in map(json_object, texts) if found is not None]
+        pairs = [
+            (typed(found, "user_id", str), found["asin"])
+            for found in records
+            if None not in (typed(found, "timestamp", int), typed(found, "asin", str))
+            and -(2**63) <= found["timestamp"] < 2**63
+            for _ in range(listings[typed(found, "parent_asin", str)])
+        ]
+        features = {(user, asin) for user, asin in pairs if user is not None}
+        offered = (
+            {asin for _, asin in pairs if len(asin) <= 15},
+            {(user, asin) for user, asin in features if len(user) <= 30 and len(asin) <= 15},
+            features,
+        )
+        new = [len(keys - stored) for keys, stored in zip(offered, held)]
+        held = tuple(map(set.union, held, offered))
+        ledger.append((int(name[1]), len(records), len(pairs), *new))
+    return ledger

@@ -2,7 +2,7 @@
 
 import gzip
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import pyarrow as pa
@@ -91,3 +91,11 @@ def read_table(folder: str, name: str) -> list[dict]:
 def data_files(folder: str) -> set[str]:
     """The part files below a folder. Their names change whenever they are written again."""
     return {str(path) for path in Path(folder).rglob("part-*")}
+
+
+def counted_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many Spark jobs the `work` starts, in any thread."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    work()
+    return scheduler.numTotalJobs() - before

@@ -49,8 +49,13 @@ def test_job_by_job(spark, ingested, metadata, odd_dir, capsys):
     main(["load", ingested, "--word-vectors", f"{odd_dir}/word_vectors.parquet"])
     assert_served(spark, ingested)
 
-    main(["show", ingested])
-    assert "bitter coffee" in capsys.readouterr().out
+    main(["transform", ingested, "--categories", "grocery", "tea"])
+    main(["rebuild", ingested, "--placeholder-vectors"])
+    assert_served(spark, ingested)
+    capsys.readouterr()
+    main(["show", ingested, "--whole-row"])
+    shown = capsys.readouterr().out
+    assert "bitter coffee" in shown and '"main_category_tea":0.0' in shown
     with in_process_database(spark) as database:
         main(["publish", ingested, database.url])
         assert spark.read.jdbc(database.url, '"review_product_metadata"').count() == len(SERVED)

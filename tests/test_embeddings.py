@@ -1,6 +1,8 @@
 """Every text gets exactly one vector, made from all of the text."""
 
+import sys
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from larder.operators.encoders import SentenceEncoder, WordVectorEncoder
-from larder.operators.sentence_models import pretrained_encoder
+from larder.operators.sentence_models import load_model, pretrained_encoder
 from larder.plans import expected_sql
 from larder.plans.embeddings import embed_with_sentence_model, placeholder_embeddings
 from larder.sources.tables import SourceTables
@@ -54,6 +56,35 @@ def test_an_onnx_model_reads_texts_that_are_longer_than_its_window(odd_dir, text
     assert_embeds_like_word_vectors(embedded, odd_dir)
 
 
+def test_a_sentence_transformer_reads_long_texts_in_windows(monkeypatch):
+    class StubTransformer:
+        """A made-up model that counts the words 'a' and 'b' among the first that it can see."""
+
+        max_seq_length = 6
+        tokenizer = SimpleNamespace(
+            tokenize=str.split,
+            num_special_tokens_to_add=lambda: 2,
+            convert_tokens_to_string=" ".join,
+        )
+
+        def __init__(self, name: str):
+            assert name == "stub"
+
+        def encode(self, texts: list[str]) -> np.ndarray:
+            return np.array([[text.split()[:4].count(word) for word in "ab"] for text in texts])
+
+    package = SimpleNamespace(SentenceTransformer=StubTransformer)
+    monkeypatch.setitem(sys.modules, "sentence_transformers", package)
+    vectors = load_model("stub")(["b", "", "a a a x x x x b b b b"])
+    np.testing.assert_allclose(vectors, [[0, 1], [0, 0], [0.6, 0.8]])
+
+
+def test_a_vocabulary_too_large_for_a_task_cannot_pose_as_a_sentence_model(spark, odd_dir):
+    encoder = WordVectorEncoder(SourceTables(spark, odd_dir).word_vectors, max_broadcast_words=0)
+    with pytest.raises(ValueError, match="too large"):
+        encoder.as_sentence_encoder()
+
+
 def test_a_model_is_asked_for_200_texts_at_a_time(spark):
     def model(request: list[str]) -> np.ndarray:
         return np.array([[float(text), len(request)] for text in request])
@@ -86,7 +117,8 @@ def test_all_distinct_product_and_review_texts_are_embedded(spark, odd_dir):
         FROM ({expected_sql.CLEANED_PRODUCT_TABLE})
         UNION SELECT 'review', user_id, asin, text FROM ({expected_sql.CLEANED_REVIEW_TABLE})"""
     wanted = [tuple(row.values()) for row in run_sql(expected, odd_dir).to_pylist()]
-    assert_same_rows(embedded.drop("embedding"), wanted)
+    assert_same_rows(embedded.drop("embedding", "model"), wanted)
+    assert embedded.first().model.startswith("stand-in")
     assert_embeds_like_word_vectors(embedded, odd_dir)
 
 

@@ -6,7 +6,13 @@ from pathlib import Path
 import pytest
 
 from larder.plans.backfill import hold_unmatched, run_backfill, waiting_reviews
-from larder.plans.extract import extract_landed_files, run_extract, run_file_extract
+from larder.plans.extract import (
+    extract_landed_files,
+    merged_counts,
+    read_merged_shard_files,
+    run_extract,
+    run_file_extract,
+)
 from larder.plans.ingest import read_cursor, run_ingest
 from larder.plans.parse import latest_crawled_products, store_review_lines
 from larder.plans.split import run_split
@@ -41,6 +47,16 @@ def test_split_fills_shards_in_order_and_leaves_no_empty_one(spark, folder):
     assert_same_rows(spark.read.parquet(f"{folder}/rejected_lines"), [(2, "{bad"), (5, "")])
 
 
+def test_a_second_split_is_refused_if_it_would_leave_stale_shards(spark, folder):
+    dump = lines(spark, *"123456")
+    for _ in range(2):
+        run_split(dump, folder, shard_size=2)
+    with pytest.raises(FileExistsError, match="holds shards up to 3"):
+        run_split(dump, folder, shard_size=4)
+    contents = [gzip.decompress(p.read_bytes()) for p in sorted(Path(folder, "reviews").iterdir())]
+    assert contents == [b"1\n2\n", b"3\n4\n", b"5\n6\n"]
+
+
 def test_ingest_copies_archives_byte_for_byte_and_can_be_repeated(spark, folder):
     wanted = {"reviews/a.jsonl.gz": b"not gzip", "reviews/deep er/b.jsonl.gz": b""}
     delivered = files(spark, wanted | {"reviews/c.JSONL.GZ": b"x", "other/d.jsonl.gz": b"x"})
@@ -70,9 +86,19 @@ def test_extracting_a_shard_again_replaces_only_that_shard(spark, folder):
     catalog = products(spark, product(1), product(2, parent_asin="P1"))
     run_extract(reviews(spark, review(1, 1), review(2, 2), review(3, 3)), catalog, folder)
     corrected = reviews(spark, review(7, 1), review(8, 2), review(9, 3, parent_asin="unknown"))
-    merged = run_extract(corrected, catalog, folder, Shards(first=2)).read()
-    assert_same_rows(merged.select("review_no", "product_no"), [(1, 1), (1, 2), (8, 1), (8, 2)])
-    assert_same_rows(spark.read.parquet(f"{folder}/reports/merged_rows"), [(2, 2), (3, 0)])
+    merged = run_extract(corrected, catalog, folder, Shards(first=2))
+    origins = merged.read().select("review_no", "product_no")
+    assert_same_rows(origins, [(1, 1), (1, 2), (8, 1), (8, 2)])
+    assert_same_rows(merged_counts(merged, folder).read(), [(1, 2), (2, 2), (3, 0)])
+
+
+def test_a_file_of_another_name_is_quarantined_or_taken_by_its_own_pattern(spark, folder):
+    delivered = files(spark, {"reviews/food_part_7.jsonl.gz": archive(*map(review_line, "AB"))})
+    run_file_extract(delivered, lines(spark, product_line("P1")), folder)
+    quarantined = spark.read.parquet(f"{folder}/quarantine/unnumbered_files")
+    assert_same_rows(quarantined, [("food_part_7_merge.jsonl.gz", 2)])
+    numbered = read_merged_shard_files(spark, folder, r"food_part_(\d+)\.jsonl\.gz")
+    assert_same_rows(numbered.select("shard_no", "user_id"), [(7, "A"), (7, "B")])
 
 
 def test_a_file_that_turns_unreadable_is_reported_and_loses_its_output(spark, folder):

@@ -15,9 +15,10 @@ from larder.shards import Shards
 from larder.sinks.database import Database, DatabaseTable, in_process_database
 from larder.sinks.files import arrow_file_system, copy_files, write_gzip_lines
 from larder.sinks.keyed import KeyedTable
+from larder.sinks.loads import KeyIndex
 from larder.sinks.partitioned import PartitionedTable
 from larder.sinks.upsert import UpsertTable
-from tests.builders import data_files, frame
+from tests.builders import counted_jobs, data_files, frame
 from tests.comparison import assert_same_rows
 
 NOTES = record(shard_no=LONG, note=STRING)
@@ -32,7 +33,7 @@ def database(spark):
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_replacing_shards_leaves_the_others_alone(spark, folder, file_format):
-    table = PartitionedTable(spark, folder, NOTES, file_format=file_format)
+    table = PartitionedTable(spark, folder, NOTES, file_format=file_format, always_set="note")
     table.replace(frame(spark, NOTES, [(1, "old"), (2, "old"), (3, "old")]))
     untouched = data_files(f"{folder}/shard_no=1")
     table.replace(frame(spark, NOTES, [(2, "new")]))
@@ -41,6 +42,28 @@ def test_replacing_shards_leaves_the_others_alone(spark, folder, file_format):
     assert data_files(f"{folder}/shard_no=1") == untouched
 
 
+def test_emptying_many_shards_takes_no_more_jobs_than_emptying_one(spark, folder):
+    table = PartitionedTable(spark, folder, NOTES, file_format="json")
+    table.replace(frame(spark, NOTES, [(number, "old") for number in range(30)]))
+
+    def jobs_to_empty(first: int, last: int) -> int:
+        shards = spark.range(first, last + 1, numPartitions=1).toDF("shard_no")
+        return counted_jobs(spark, lambda: table.replace_with_nothing(shards))
+
+    assert jobs_to_empty(1, 1) == jobs_to_empty(2, 29)
+    assert_same_rows(spark.read.json(folder), [("old", 0)])
+
+
+def test_the_key_index_merges_its_segments_and_ignores_an_unlogged_load(spark, folder):
+    index = KeyIndex(spark, folder, record(id=LONG))
+    for load_no in range(1, 11):
+        index.add(spark.range(-1, 0, numPartitions=1), load_no)
+        index.add(spark.range(load_no, load_no + 1, numPartitions=1), load_no)
+    index.add(spark.range(-1, 0, numPartitions=1), 11)
+    assert_same_rows(index.read(10), [(number,) for number in range(1, 11)])
+    assert len({Path(file).parent for file in index.read(10).inputFiles()}) == 3
+
+
 def test_reading_a_few_shards_lists_only_their_files(spark, folder):
     table = PartitionedTable(spark, folder, NOTES)
     table.replace(frame(spark, NOTES, [(1, "a"), (2, "b"), (12, "c")]))

@@ -2,6 +2,7 @@
 
 import gzip
 
+import pytest
 from pyspark.sql import functions as F
 
 from larder.sources.archives import unpack_lines
@@ -59,7 +60,8 @@ def test_videos_are_kept_as_json_text_with_their_keys_in_order(spark):
     assert_same_rows(parse_products(raw).select("line_no", "videos"), expected)
 
 
-def test_a_damaged_archive_gives_none_of_its_lines(spark):
+@pytest.mark.parametrize("max_held_bytes", [1 << 20, 3])
+def test_a_damaged_archive_gives_none_of_its_lines(spark, max_held_bytes):
     whole = archive(*map(str, range(50_000)))
     delivered = {
         "cut": whole[: len(whole) // 2],
@@ -69,7 +71,7 @@ def test_a_damaged_archive_gives_none_of_its_lines(spark):
         "members": archive("a", "") + gzip.compress(b"\xff\nb\rc"),
     }
     assert_same_rows(
-        unpack_lines(files(spark, delivered)),
+        unpack_lines(files(spark, delivered), max_held_bytes),
         [
             ("cut", False, None, None),
             ("plain", False, None, None),
@@ -83,6 +85,11 @@ def test_a_damaged_archive_gives_none_of_its_lines(spark):
     )
 
 
+def test_lines_keep_their_numbers_across_the_blocks_of_a_large_archive(spark):
+    large = files(spark, {"large": archive(*(f"{number:0999d}" for number in range(1, 10_001)))})
+    assert unpack_lines(large).where("line = lpad(line_no, 999, '0')").count() == 10_000
+
+
 def test_lines_are_numbered_in_order_across_splits_and_files(spark, tmp_path, set_conf):
     set_conf("spark.sql.files.maxPartitionBytes", 1000)
     set_conf("spark.sql.files.openCostInBytes", 0)
@@ -93,8 +100,9 @@ def test_lines_are_numbered_in_order_across_splits_and_files(spark, tmp_path, se
     assert_same_rows(read_lines(spark, str(tmp_path)), list(enumerate(texts, start=1)))
 
 
-def test_a_folder_tree_keeps_its_relative_names_and_empty_files(spark, tmp_path):
+def test_a_folder_tree_keeps_its_relative_names_and_its_empty_and_hidden_files(spark, tmp_path):
     contents = {"top.txt": b"1", "a b/c+%20é/deep.jsonl.gz": b"\x00\xff", "a b/empty": b""}
+    contents |= {"_under/.dot": b"2", "1/2/3/4/5/deepest": b"3"}
     for name, content in contents.items():
         path = tmp_path / "landing zone" / name
         path.parent.mkdir(parents=True, exist_ok=True)

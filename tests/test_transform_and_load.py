@@ -1,5 +1,7 @@
 """What the transform, load and publish jobs store, and how they behave when run again."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark import TaskContext
@@ -11,7 +13,13 @@ from larder.plans.expected_sql import CLEANED_FEATURE_TABLE
 from larder.plans.load import ServingTable, run_load, serving_tables
 from larder.plans.publish import publish_serving_tables
 from larder.plans.serving import PRODUCT_EMBEDDINGS, REVIEW_EMBEDDINGS, REVIEW_FEATURES
-from larder.plans.transform import ALL_TABLES, cleaned_feature_table, cleaned_table, run_transform
+from larder.plans.transform import (
+    ALL_TABLES,
+    cleaned_feature_table,
+    cleaned_table,
+    run_transform,
+    transform_reports,
+)
 from larder.schemas import SchemaMismatch
 from larder.shards import Shards
 from larder.sinks.database import in_process_database
@@ -46,6 +54,8 @@ def test_transforming_shards_again_replaces_them_in_all_four_tables(spark, folde
     report = transform(*corrected, shards=Shards(first=2))
     counts = report.select("shard_no", "cleaned_rows", "bad_price_rows")
     assert_same_rows(counts, [(2, 1, 0), (3, 0, 1)])
+    fits = transform_reports(spark, folder).read().select("shard_no", "cleaned_rows", "price_mean")
+    assert_same_rows(fits, [(1, 1, 1.0), (2, 1, 1.0), (3, 0, None)])
     for name in ALL_TABLES:
         stored = cleaned_table(spark, folder, name).read_verified()
         assert_same_rows(stored.select("shard_no", "asin"), [(1, "A1"), (2, "B")])
@@ -72,7 +82,11 @@ def test_the_scaler_is_fitted_per_shard_or_on_all(spark, folder, transform, scop
     assert_same_rows(stored.select("shard_no", "std_price"), list(enumerate(scaled, start=1)))
 
 
-def test_the_load_lists_every_row_that_is_not_stored_as_it_came(spark, folder, transform, encoder):
+@pytest.mark.parametrize("small_load_rows", [100, 0])
+def test_the_load_lists_every_row_that_is_not_stored_as_it_came(
+    spark, folder, transform, encoder, monkeypatch, small_load_rows
+):
+    monkeypatch.setattr("larder.plans.load.MAX_SMALL_LOAD_ROWS", small_load_rows)
     transform(
         review(1, helpful_vote=2**31),
         review(2, user_id="U1", text="Second thoughts"),
@@ -103,6 +117,23 @@ def test_shards_around_a_finished_one_add_only_new_keys(spark, folder, transform
     assert_same_rows(logged, [(1, 0, 1), (2, 1, 0), (3, 1, 0)])
 
 
+@pytest.mark.parametrize("small_load_rows", [100, 0])
+def test_later_loads_come_in_bounded_runs_and_open_no_older_serving_row(
+    spark, folder, transform, monkeypatch, small_load_rows
+):
+    monkeypatch.setattr("larder.plans.load.MAX_SMALL_LOAD_ROWS", small_load_rows)
+    monkeypatch.setattr("larder.plans.load.MAX_SHARDS_PER_LOAD", 1)
+    transform(review(1, 1), review(2, 2, user_id="U1"), review(3, 3), tables=["features"])
+    table = ServingTable(spark, folder, REVIEW_FEATURES)
+    table.load(None, Shards.only(1))
+    for file in data_files(table.rows.path):
+        Path(file).write_bytes(b"made-up damage")
+    table.load(None)
+    logged = table.load_log.read().select("load_no", "shard_no", "added_rows", "conflicting_rows")
+    assert_same_rows(logged, [(1, 1, 1, 0), (2, 2, 0, 1), (3, 3, 1, 0)])
+    assert_same_rows(table.rows_of(Shards(2, 3)).select("user_id"), [("U3",)])
+
+
 def test_a_load_that_stopped_before_its_log_is_finished_by_the_next(
     spark, folder, transform, encoder, monkeypatch
 ):
@@ -136,7 +167,8 @@ def test_a_key_that_is_stored_twice_fails_the_load(spark, folder, transform, enc
     transform(review(1, 1), review(2, 2), tables=["products"])
     table = ServingTable(spark, folder, PRODUCT_EMBEDDINGS)
     table.load(encoder, Shards.only(1))
-    table.rows.append(table.rows.read())
+    entries = table.index.read(loads=1)
+    entries.write.parquet(str(Path(entries.inputFiles()[0].removeprefix("file:")).parent), "append")
     with pytest.raises(Exception, match="does not hold each key exactly once"):
         table.load(encoder)
     assert_same_rows(table.load_log.read().select("shard_no"), [(1,)])
