@@ -29,7 +29,11 @@ def with_category(rows: DataFrame, products: DataFrame, *columns: str) -> DataFr
     return skew_safe_join(rows, categorized_products(products, *columns), "parent_asin")
 
 
+def product_stores(products: DataFrame) -> DataFrame:
+    """Each product's cleaned `store`."""
+    return first_listings(products, "store").withColumn("store", clean_or_default("store"))
+
+
 def with_store(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's cleaned `store`, dropping rows without a product."""
-    stores = first_listings(products, "store").withColumn("store", clean_or_default("store"))
-    return skew_safe_join(rows, stores, "parent_asin")
+    return skew_safe_join(rows, product_stores(products), "parent_asin")

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.functions.dates import month_start
-from larder.operators.joins import key_sieve
+from larder.functions.dates import month_number, month_start
+from larder.operators.joins import key_sieve, skew_safe_join
 from larder.operators.partitioning import spread
 from larder.operators.ranking import first_per_key
-from larder.schemas import DATE, DOUBLE, LONG, STRING, record
+from larder.schemas import DATE, DOUBLE, INT, LONG, STRING, record
 from larder.session import run_together
-from larder.sinks.keyed import KeyedTable
 from larder.sinks.parquet import store
+from larder.sinks.partitioned import PartitionedTable
 from larder.sources.records import parse_reviews
 from larder.sources.tables import SourceTables
 from larder.streaming.inbox import Inbox, replay, run_stream
@@ -37,16 +37,27 @@ class LineIngestion:
     """Appends each review once, from the first line that brings it; quarantines unusable lines.
 
     A review may be sent again years later, so no watermark could bound a state of seen keys.
-    The stored table itself is that state.
+    The stored table itself is that state. It has a folder per month, and as a review's time is part
+    of its key, a batch reads only the keys of its own months.
     """
 
     spark: SparkSession
     folder: str
 
     @property
-    def reviews(self) -> KeyedTable:
-        path = f"{self.folder}/ingested_reviews"
-        return KeyedTable(self.spark, path, INGESTED_REVIEWS, REVIEW_KEY)
+    def reviews(self) -> PartitionedTable:
+        schema = record(INGESTED_REVIEWS, month_no=INT)
+        return PartitionedTable(self.spark, f"{self.folder}/ingested_reviews", schema, "month_no")
+
+    def read(self) -> DataFrame:
+        return self.reviews.read().drop("month_no")
+
+    def unseen(self, reviews: DataFrame) -> DataFrame:
+        """The first row of each key that is not stored yet, with its `month_no`."""
+        dated = reviews.withColumn("month_no", F.coalesce(month_number("month_start"), F.lit(0)))
+        stored = key_sieve(reviews, REVIEW_KEY)(self.reviews.read_folders_of(dated))
+        firsts = first_per_key(dated, REVIEW_KEY, ["line_no"])
+        return skew_safe_join(firsts, stored.select(*REVIEW_KEY), REVIEW_KEY, "left_anti")
 
     def run(self, inbox: Inbox, interval: str | None = None) -> StreamingQuery:
         checkpoint = f"{self.folder}/checkpoints/line_ingestion"
@@ -64,18 +75,14 @@ class LineIngestion:
         quarantine = f"{self.folder}/quarantine/streamed_lines/batch={batch_id}"
         run_together(
             self.spark,
-            lambda: self._add_new(reviews),
+            lambda: self.reviews.append(self.unseen(reviews)),
             lambda: store(unusable.select("line_no", "status", "line"), quarantine),
         )
 
-    def _add_new(self, reviews: DataFrame) -> None:
-        firsts = first_per_key(reviews, REVIEW_KEY, ["line_no"])
-        self.reviews.append(self.reviews.absent(firsts, key_sieve(reviews, REVIEW_KEY)))
-
 
 def stream_ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay `review_lines` through the ingestion, restarting it in between; return its table."""
     job = LineIngestion(spark, new_folder(spark, "ingestion"))
     for inbox in replay(SourceTables(spark, data_dir).review_lines, "line_no", job.folder):
         job.run(inbox)
-    return job.reviews.read()
+    return job.read()

@@ -2,21 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larder.operators.joins import key_sieve
+from larder.functions.numbers import whole_quotient
+from larder.operators.joins import key_sieve, skew_safe_join
 from larder.schemas import LONG, STRING, record
-from larder.sinks.partitioned import PartitionedTable
+from larder.sinks.partitioned import PartitionedTable, few_values
 from larder.sinks.upsert import UpsertTable
 from larder.sources.tables import SourceTables
 from larder.streaming.inbox import Inbox, replay, run_stream
 from larder.streaming.session_slots import sessions_of, slot_activity
-from larder.workspace import new_folder
+from larder.workspace import checkpoint, new_folder
 
 REVIEW_COLUMNS = ("user_id", "timestamp_ms", "parent_asin")
 SESSION_GAP_MS = 30 * 60 * 1000
+SLOTS_PER_PERIOD = 8192
 
 SESSIONS = record(user_id=STRING, start_ms=LONG, end_ms=LONG, review_count=LONG, product_count=LONG)
 _ACTIVITY = record(
@@ -26,40 +28,84 @@ _ACTIVITY = record(
     first_ms=LONG,
     last_ms=LONG,
     reviews=LONG,
+    period=LONG,
     batch_id=LONG,
 )
+_CELL = ["user_id", "period"]
 
 
 @dataclass(frozen=True)
 class SessionTracker:
-    """Stores each batch's activity, then works out anew the sessions of that batch's customers.
+    """Stores each batch's activity, then works out anew the sessions that it could have changed.
 
     Spark's session windows need a watermark, which would drop late reviews. Here a review that
     comes years late still extends a session, or joins two.
+
+    Activity and sessions have a folder per *period*, by default of 171 days, and a session is
+    stored in each period that it covers. A batch reads only its own customers in its own periods,
+    and follows a session from there into others.
     """
 
     spark: SparkSession
     folder: str
     gap_ms: int = SESSION_GAP_MS
+    slots_per_period: int = SLOTS_PER_PERIOD
 
-    @property
-    def sessions(self) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self.folder}/sessions", SESSIONS, ["user_id", "start_ms"])
+    def read(self) -> DataFrame:
+        """All sessions so far."""
+        begins_here = F.col("period") == self._period(F.col("start_ms"))
+        return self._sessions.read().where(begins_here).drop("period")
 
     def run(self, inbox: Inbox, interval: str | None = None) -> StreamingQuery:
         timed = inbox.stream().where(F.isnotnull("user_id") & (F.col("timestamp_ms") > 0))
-        checkpoint = f"{self.folder}/checkpoints/sessions"
-        return run_stream(timed.select(*REVIEW_COLUMNS), self._handle_batch, checkpoint, interval)
+        location = f"{self.folder}/checkpoints/sessions"
+        return run_stream(timed.select(*REVIEW_COLUMNS), self._handle_batch, location, interval)
+
+    def sessions_in(self, cells: DataFrame) -> DataFrame:
+        """The stored sessions that cover any of the distinct `cells` (user_id, period)."""
+        periods, sieve = few_values(cells, "period"), key_sieve(cells, _CELL)
+        is_near = F.lit(True) if periods is None else F.col("period").isin(periods)
+        stored = self._sessions.read(lambda rows: sieve(rows.where(is_near)))
+        return stored.join(cells, _CELL, "left_semi").drop("period").distinct()
+
+    @property
+    def _sessions(self) -> UpsertTable:
+        schema, key = record(SESSIONS, period=LONG), [*_CELL, "start_ms"]
+        return UpsertTable(self.spark, f"{self.folder}/sessions", schema, key, folders_by="period")
+
+    @property
+    def _activity(self) -> PartitionedTable:
+        path = f"{self.folder}/activity"
+        return PartitionedTable(self.spark, path, _ACTIVITY, "period", then_by=("batch_id",))
 
     def _handle_batch(self, reviews: DataFrame, batch_id: int) -> None:
-        activity = PartitionedTable(self.spark, f"{self.folder}/activity", _ACTIVITY, "batch_id")
-        arrived = slot_activity(reviews, self.gap_ms)
-        activity.replace(arrived.withColumn("batch_id", F.lit(batch_id).cast(LONG)))
+        place = {"period": self._period(F.col("first_ms")), "batch_id": F.lit(batch_id).cast(LONG)}
+        arrived = checkpoint(slot_activity(reviews, self.gap_ms).withColumns(place))
+        self._activity.replace(arrived)
+
+        # A review can join a session only in its own slot or in a neighbouring one.
+        around = [whole_quotient(F.col("slot") + n, self.slots_per_period) for n in (-1, 0, 1)]
+        cells = arrived.select("user_id", F.explode(F.array(around)).alias("period"))
+        cells = checkpoint(cells.distinct())
+        touched = checkpoint(self._in_each_period(self.sessions_in(cells)))
+        sessions = sessions_of(checkpoint(self._activity_of(cells, touched)), self.gap_ms)
+        self._sessions.exchange(touched, self._in_each_period(sessions))
+
+    def _activity_of(self, cells: DataFrame, touched: DataFrame) -> DataFrame:
+        """All activity in the `cells`, and that of the `touched` sessions beyond them."""
+        beyond = touched.join(cells, _CELL, "left_anti").select(*_CELL, "start_ms", "end_ms")
+        wanted = checkpoint(cells.unionByName(beyond, allowMissingColumns=True))
+        stored = key_sieve(wanted, _CELL)(self._activity.read_folders_of(wanted))
+        in_session = F.col("first_ms").between(F.col("start_ms"), F.col("end_ms"))
+        found = skew_safe_join(stored, wanted, _CELL).where(F.isnull("start_ms") | in_session)
+        return found.select(*_ACTIVITY.names)
+
+    def _in_each_period(self, sessions: DataFrame) -> DataFrame:
+        periods = F.sequence(self._period(F.col("start_ms")), self._period(F.col("end_ms")))
+        return sessions.withColumn("period", F.explode(periods))
 
-        history = activity.read()
-        # Another customer who slips through the sieve just gets the same sessions again.
-        sieve = key_sieve(history.where(F.col("batch_id") == batch_id), ["user_id"])
-        self.sessions.exchange(self.sessions.read(sieve), sessions_of(sieve(history), self.gap_ms))
+    def _period(self, millis: Column) -> Column:
+        return whole_quotient(millis, self.gap_ms * self.slots_per_period)
 
 
 def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +114,4 @@ def stream_reviewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = SourceTables(spark, data_dir).reviews.select("review_no", *REVIEW_COLUMNS)
     for inbox in replay(reviews, "review_no", job.folder):
         job.run(inbox)
-    return job.sessions.read()
+    return job.read()

@@ -1,5 +1,6 @@
 """A live table of each store's ratings per month."""
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from larder import catalog
 from larder.functions.dates import month_start
 from larder.functions.ratings import is_low, is_rated
+from larder.operators.joins import skew_safe_join
 from larder.schemas import DATE, DOUBLE, LONG, STRING, record
 from larder.sources.tables import SourceTables
 from larder.streaming.inbox import Inbox, replay, run_stream
 from larder.streaming.totals import RunningTotals
-from larder.workspace import new_folder
+from larder.workspace import materialize, new_folder
 
 REVIEW_COLUMNS = ("parent_asin", "rating", "timestamp_ms")
 
@@ -36,6 +38,11 @@ class StoreRatings:
             "store", "month_start", "review_count", mean_rating, "negative_count"
         )
 
+    @functools.cached_property
+    def _stores(self) -> DataFrame:
+        """Each product's store, worked out once for all batches."""
+        return materialize(catalog.product_stores(self.products), "product_stores")
+
     @property
     def _totals(self) -> RunningTotals:
         return RunningTotals(
@@ -47,7 +54,7 @@ class StoreRatings:
 
     def _handle_batch(self, reviews: DataFrame, batch_id: int) -> None:
         month = month_start("timestamp_ms").alias("month_start")
-        monthly = catalog.with_store(reviews, self.products).groupBy("store", month)
+        monthly = skew_safe_join(reviews, self._stores, "parent_asin").groupBy("store", month)
         increments = monthly.agg(
             F.count("*").alias("review_count"),
             F.sum("rating").alias("rating_sum"),

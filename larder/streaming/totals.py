@@ -8,24 +8,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from larder.schemas import LONG, record
+from larder.operators.joins import key_sieve
+from larder.schemas import INT, LONG, record
 from larder.sinks.upsert import UpsertTable
+from larder.workspace import checkpoint
 
 
 class RunningTotals:
-    """Each row notes the last batch that changed it, so a repeated batch is not counted twice."""
+    """Each row notes the last batch that changed it, so a repeated batch is not counted twice.
+
+    The last column of the `key` is a date, and the table has one folder per year of it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key: StructType, sums: StructType):
         self._key, self._sums = key.names, sums.names
-        self._table = UpsertTable(spark, path, record(key, sums, batch_id=LONG), key.names)
+        schema = record(key, sums, batch_id=LONG, year=INT)
+        self._table = UpsertTable(spark, path, schema, key.names, folders_by="year")
 
     def read(self) -> DataFrame:
         """The keys with their sums and `batch_id`."""
-        return self._table.read()
+        return self._table.read().drop("year")
+
+    def touched_by(self, increments: DataFrame) -> DataFrame:
+        """At least the stored rows with the keys of `increments`, read from their years alone."""
+        years = increments.agg(F.collect_set(F.year(self._key[-1]))).first()[0]
+        is_touched = F.col("year").isin(years) | F.isnull("year")
+        sieve = key_sieve(increments, self._key)
+        return self._table.read(lambda rows: sieve(rows.where(is_touched)))
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Add one batch's `increments`, one row per key, all at once or not at all."""
-        stored = self._table.read().select(*self._key, F.struct("*").alias("stored"))
+        increments = checkpoint(increments.withColumn("year", F.year(self._key[-1])))
+        stored = self.touched_by(increments).select(*self._key, F.struct("*").alias("stored"))
         sums = {name: F.col(name) + F.coalesce(f"stored.{name}", F.lit(0)) for name in self._sums}
         self._table.upsert(
             increments.join(stored, self._key, "left")

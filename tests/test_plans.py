@@ -1,5 +1,7 @@
 """The physical plans have the properties on which the jobs rely at scale."""
 
+import datetime
+import re
 from pathlib import Path
 
 import pytest
@@ -11,9 +13,15 @@ from larder.operators.partitioning import spread, whole_group_tasks
 from larder.operators.ranking import first_per_key, top_per_group
 from larder.plans.cleaning import usable_pairs
 from larder.plans.extract import read_merged_shard_files
+from larder.schemas import DATE, LONG, record
 from larder.shards import Shards
 from larder.sources.tables import SourceTables
-from larder.workspace import checkpoint, materialize
+from larder.streaming.inbox import Inbox
+from larder.streaming.line_ingestion import LineIngestion
+from larder.streaming.sessions import SessionTracker
+from larder.streaming.totals import RunningTotals
+from larder.workspace import checkpoint, is_single_process, materialize
+from tests.builders import frame, lines, review, review_line, reviews
 
 
 @pytest.fixture
@@ -88,3 +96,43 @@ def test_intermediate_results_go_to_the_folder_that_the_cluster_names(spark):
     assert all(shared in path for path in materialize(spark.range(3), "numbers").inputFiles())
     assert checkpoint(spark.range(3)).count() == 3
     assert shared in spark.sparkContext.getCheckpointDir()
+
+
+def test_only_a_single_process_may_go_without_a_shared_folder():
+    assert all(map(is_single_process, ["local", "local[*]", "local[4,2]"]))
+    assert not any(map(is_single_process, ["local-cluster[2,1,1024]", "yarn", "spark://local:1"]))
+
+
+def feed(job, rows: DataFrame) -> None:
+    inbox = Inbox(rows.sparkSession, f"{job.folder}/inbox", rows.schema)
+    inbox.deliver(rows)
+    job.run(inbox)
+
+
+def assert_all_scans_are_pruned(plan: str, condition: str) -> None:
+    filters = re.findall(r"PartitionFilters: \[(.*?)]", re.sub(r"#\d+L?", "", plan))
+    assert filters and all(condition in found for found in filters)
+
+
+def test_running_totals_read_only_the_years_of_a_batch(spark, folder, plan_of):
+    totals = RunningTotals(spark, folder, record(day=DATE), record(reviews=LONG))
+    days = [(datetime.date(year, 1, 1), 1) for year in (2020, 2021)]
+    for batch_id in range(2):
+        totals.add(frame(spark, "day date, reviews bigint", days), batch_id)
+    touched = totals.touched_by(frame(spark, "day date, reviews bigint", days[1:]))
+    assert_all_scans_are_pruned(plan_of(touched), "(year = 2021)")
+
+
+def test_line_ingestion_reads_only_the_months_of_a_batch(spark, folder, plan_of):
+    job = LineIngestion(spark, folder)
+    feed(job, lines(spark, review_line("U1"), review_line("U1", timestamp=1)))
+    batch = spark.createDataFrame(job.read().where("timestamp_ms = 1").toArrow())
+    assert_all_scans_are_pruned(plan_of(job.unseen(batch)), f"(month_no = {1970 * 12 + 1})")
+
+
+def test_the_session_tracker_reads_only_the_periods_of_a_batch(spark, folder, plan_of):
+    job = SessionTracker(spark, folder)
+    feed(job, reviews(spark, review(1), review(2, user_id="U1", timestamp_ms=1)))
+    touched = job.sessions_in(frame(spark, "user_id string, period bigint", [("U1", 0)]))
+    assert_all_scans_are_pruned(plan_of(touched), "(period = 0)")
+    assert [session.start_ms for session in touched.collect()] == [1]

@@ -23,7 +23,7 @@ from larder.streaming.session_slots import SLOTS_PER_BLOCK, sessions_of, slot_ac
 from larder.streaming.sessions import SESSION_GAP_MS, SessionTracker
 from larder.streaming.store_ratings import StoreRatings
 from tests.builders import data_files, frame, product, products, review, reviews
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 SHARDS_IN_ORDER = ["shard_no <= 3", "shard_no > 3"]
 LATER_REVIEWS_FIRST = ["shard_no >= 7", "shard_no < 7"]
@@ -60,7 +60,7 @@ def test_store_ratings_count_no_review_twice(tables, folder):
 def test_sessions_do_not_depend_on_the_order_of_arrival(spark, tables, folder):
     job = SessionTracker(spark, folder)
     feed_and_crash(job, tables.reviews, ["hash(review_no) < 0", "hash(review_no) >= 0"])
-    assert_matches_sql(job.sessions.read(), expected_sql.STREAM_REVIEWER_SESSIONS, tables.folder)
+    assert_matches_sql(job.read(), expected_sql.STREAM_REVIEWER_SESSIONS, tables.folder)
 
 
 def test_the_running_scaler_counts_no_shard_twice(tables, folder):
@@ -79,7 +79,7 @@ def test_every_late_review_is_counted_and_kept_aside_once(spark, tables, folder)
 def test_lines_that_are_sent_again_are_dropped_and_unusable_ones_quarantined(spark, tables, folder):
     job = LineIngestion(spark, folder)
     feed_and_crash(job, tables.review_lines, ["line_no < 1e9", "true"])
-    assert_matches_sql(job.reviews.read(), expected_sql.STREAM_INGEST_REVIEW_LINES, tables.folder)
+    assert_matches_sql(job.read(), expected_sql.STREAM_INGEST_REVIEW_LINES, tables.folder)
     quarantined = spark.read.parquet(f"{folder}/quarantine/streamed_lines/batch=1")
     assert_same_rows(quarantined.where("line = 'plain text'").select("status"), [("malformed",)])
 
@@ -103,6 +103,17 @@ def test_sessions_that_span_many_blocks_equal_brute_force(spark):
     assert_same_rows(sessions_of(slot_activity(timed, gap), gap), expected)
 
 
+def test_sessions_across_many_periods_equal_those_of_one_pass(spark, folder, inbox):
+    dice = random.Random(1)
+    moments = [(user, dice.randrange(1, 900)) for user in "AB" for _ in range(200)]
+    rows = [review(no, user_id=user, timestamp_ms=ms) for no, (user, ms) in enumerate(moments)]
+    job = SessionTracker(spark, folder, gap_ms=10, slots_per_period=4)
+    for delivery in (rows[12:], rows[6:12], rows[:6]):
+        inbox.deliver(reviews(spark, *delivery))
+        job.run(inbox)
+    assert_same_rows(job.read(), rows_of(sessions_of(slot_activity(reviews(spark, *rows), 10), 10)))
+
+
 def test_a_late_review_joins_two_sessions_while_the_job_keeps_running(spark, folder, inbox):
     job, gap = SessionTracker(spark, folder), SESSION_GAP_MS
 
@@ -113,13 +124,13 @@ def test_a_late_review_joins_two_sessions_while_the_job_keeps_running(spark, fol
     query = job.run(inbox, interval="1 second")
     try:
         query.processAllAvailable()
-        assert job.sessions.read().count() == 2
+        assert job.read().count() == 2
         deliver(1 + gap)
         time.sleep(1)
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(job.sessions.read(), [("U", 1, 1 + 2 * gap, 3, 1)])
+    assert_same_rows(job.read(), [("U", 1, 1 + 2 * gap, 3, 1)])
 
 
 @dataclasses.dataclass
