@@ -5,28 +5,36 @@ Counting shared owners costs the square of each owner's item count, so owners ar
 *Ordinary* owners' items are cut into baskets of bounded size, and the baskets are compared in
 evenly spread tasks.
 
-*Hubs*, the few owners with more pairs than the whole input has rows, form no pairs at all.
-Each item carries a bit mask of its hubs, and the hubs that two items share are the common bits
-of their masks. Items with equal masks look alike to all others, so a partner that is shared
-through hubs alone is always among the first few items of some mask.
+*Hubs*, the owners with more pairs than the whole input has rows, form no pairs at all. There are
+fewer of them than the square root of the rows. Each item carries the set of its hubs. Items with
+equal sets look alike to all others, so a partner that is shared through hubs alone is always
+among the first few items of some set. Sets are compared as tiles of bit matrices, largest first,
+and a set visits no tile whose sets are too small to reach the best partners that it has.
 """
 
 import math
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.joins import skew_safe_join
+from larder.operators.partitioning import full_parallelism
 from larder.operators.ranking import top_per_group
+from larder.operators.running import with_total_before
 from larder.workspace import checkpoint
 
 MIN_SHARED = 2
-_MAX_HUBS = 63
 _BASKET_SIZE = 256
 _COMPARISONS_PER_TASK = 8_000_000
+_TILE_ROWS = 2048
+_HUBS_PER_PRODUCT = 4096
 
 
-def top_partners(edges: DataFrame, count: int, basket_size: int = _BASKET_SIZE) -> DataFrame:
+def top_partners(
+    edges: DataFrame, count: int, basket_size: int = _BASKET_SIZE, tile_rows: int = _TILE_ROWS
+) -> DataFrame:
     """(item, other, shared, position): each item's `count` partners with most shared owners.
 
     `edges` holds distinct (owner, item) and is read repeatedly. Partners share at least two
@@ -34,31 +42,25 @@ def top_partners(edges: DataFrame, count: int, basket_size: int = _BASKET_SIZE)
     """
     degrees = checkpoint(edges.groupBy("owner").agg(F.count("*").alias("degree")))
     degree = F.col("degree")
-    total, squares, largest = degrees.agg(F.sum(degree), F.sum(degree**2), F.max(degree)).first()
-    hub_degree = max(basket_size, math.isqrt(total or 0))
-    hubs = _largest_owners(degrees, hub_degree) if (largest or 0) > hub_degree else []
+    total = degrees.agg(F.sum(degree)).first()[0] or 0
+    is_hub = degree > max(basket_size, math.isqrt(total))
+    hubs, comparisons = degrees.agg(F.count_if(is_hub), F.sum(F.when(~is_hub, degree**2))).first()
 
-    ordinary = degrees.where((degree > 1) & ~F.col("owner").isin([hub.owner for hub in hubs]))
-    comparisons = (squares or 0) - sum(hub.degree**2 for hub in hubs)
-    counted = _ordinary_counts(skew_safe_join(edges, ordinary, "owner"), basket_size, comparisons)
+    ordinary = skew_safe_join(edges, degrees.where((degree > 1) & ~is_hub), "owner")
+    counted = _ordinary_counts(ordinary, basket_size, comparisons or 0)
     if not hubs:
         return _best(counted, count)
 
-    masks = checkpoint(_hub_masks(edges, hubs))
-    candidates = _best(_plus_shared_hubs(counted, masks), count).drop("position")
+    hub_sets = checkpoint(_hub_sets(edges, degrees.where(is_hub)))
+    candidates = _best(_plus_shared_hubs(counted, hub_sets), count).drop("position")
     exact = (
-        candidates.unionByName(_partners_through_hubs(masks, count))
+        candidates.unionByName(_partners_through_hubs(hub_sets, count, tile_rows))
         .groupBy("item", "other")
         .agg(F.max("shared").alias("shared"))
     )
     return top_per_group(exact, ["item"], [F.desc("shared"), "other"], count)
 
 
-def _largest_owners(degrees: DataFrame, above: int) -> list[Row]:
-    large = degrees.where(F.col("degree") > above)
-    return large.orderBy(F.desc("degree"), "owner").limit(_MAX_HUBS).collect()
-
-
 def _ordinary_counts(edges: DataFrame, basket_size: int, comparisons: float) -> DataFrame:
     """(item, other, shared) with item < other, from edges that carry their owner's `degree`."""
     basket = F.pmod(F.xxhash64("item"), F.ceil(F.col("degree") / basket_size))
@@ -89,41 +91,111 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
     return top_per_group(both_ways, ["item"], [F.desc("shared"), "other"], count)
 
 
-def _hub_masks(edges: DataFrame, hubs: list[Row]) -> DataFrame:
-    """(item, mask) for items with a hub. The largest hub has the lowest bit."""
-    owners = [hub.owner for hub in hubs]
-    place = (F.array_position(F.lit(owners), F.col("owner")) - 1).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    return edges.where(F.col("owner").isin(owners)).groupBy("item").agg(F.bit_or(bit).alias("mask"))
+def _hub_sets(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    """(item, hubs, hub_set) for items with a hub: their sorted numbers, and a digest of these."""
+    numbered = hubs.select("owner", (F.row_number().over(Window.orderBy("owner")) - 1).alias("hub"))
+    return (
+        skew_safe_join(edges, numbered, "owner")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list("hub")).alias("hubs"))
+        .withColumn("hub_set", F.unhex(F.md5(F.col("hubs").cast("string"))))
+    )
 
 
-def _plus_shared_hubs(pairs: DataFrame, masks: DataFrame) -> DataFrame:
-    other_masks = masks.withColumnsRenamed({"item": "other", "mask": "other_mask"})
-    masked = skew_safe_join(pairs, masks, "item", "left")
-    masked = skew_safe_join(masked, other_masks, "other", "left")
-    common = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask"))), F.lit(0))
-    return masked.select("item", "other", (F.col("shared") + common).alias("shared"))
+def _plus_shared_hubs(pairs: DataFrame, hub_sets: DataFrame) -> DataFrame:
+    own = hub_sets.select("item", "hubs")
+    with_hubs = skew_safe_join(pairs, own, "item", "left")
+    with_hubs = skew_safe_join(with_hubs, own.toDF("other", "other_hubs"), "other", "left")
+    common = F.coalesce(F.array_size(F.array_intersect("hubs", "other_hubs")), F.lit(0))
+    return with_hubs.select("item", "other", (F.col("shared") + common).alias("shared"))
 
 
-def _partners_through_hubs(masks: DataFrame, count: int) -> DataFrame:
+def _partners_through_hubs(hub_sets: DataFrame, count: int, tile_rows: int) -> DataFrame:
     """(item, other, shared): each item's best partners if only hubs counted."""
-    masks = masks.where(F.bit_count("mask") >= MIN_SHARED)
+    hub_sets = hub_sets.where(F.size("hubs") >= MIN_SHARED)
     # One more than wanted, because an item may find itself among the best.
-    leaders = top_per_group(masks, ["mask"], ["item"], count + 1)
-    # Two masks meet at their highest common bit, which is never the lowest bit of either.
-    upper_bits = F.col("mask").bitwiseAND(F.col("mask") - 1)
-    places = F.sequence(F.lit(0), F.lit(_MAX_HUBS - 1))
-    by_bit = leaders.withColumn(
-        "bit", F.explode(F.filter(places, lambda place: F.bit_get(upper_bits, place) == 1))
+    wanted = count + 1
+    leaders = top_per_group(hub_sets, ["hub_set"], ["item"], wanted)
+    offers = checkpoint(_in_tiles(leaders, tile_rows))
+    seekers = offers.where(F.col("position") == 1).select("hub_set", "hubs")
+
+    def best_of(meetings: DataFrame) -> DataFrame:
+        return top_per_group(meetings, ["hub_set"], [F.desc("shared"), "other"], wanted)
+
+    def visit(tiles: DataFrame) -> DataFrame:
+        return _compare_tiles(tiles, offers, wanted, tile_rows)
+
+    first = checkpoint(best_of(visit(seekers.withColumn("tile", F.lit(0).cast("bigint")))))
+    bars = first.where(F.col("position") == wanted).select("hub_set", F.col("shared").alias("bar"))
+    # The last tile with a set of at least `bar` hubs.
+    reach = (
+        offers.groupBy(F.size("hubs").cast("bigint").alias("size"))
+        .agg(F.max("tile").alias("last"))
+        .select("last", F.explode(F.sequence(F.lit(MIN_SHARED), "size")).alias("bar"))
+        .groupBy("bar")
+        .agg(F.max("last").alias("last"))
     )
-    seekers = by_bit.where(F.col("position") == 1).select("bit", "mask")
-    offers = by_bit.select("bit", F.col("mask").alias("other_mask"), F.col("item").alias("other"))
-    common = F.col("mask").bitwiseAND(F.col("other_mask"))
-    meetings = (
-        skew_safe_join(seekers, offers, "bit")
-        .where(F.call_function("shiftright", common, F.col("bit")) == 1)
-        .select("mask", "other", F.bit_count(common).cast("bigint").alias("shared"))
+    barred = seekers.join(bars, "hub_set", "left").fillna(MIN_SHARED, ["bar"])
+    further = skew_safe_join(barred, reach.where(F.col("last") > 0), "bar").withColumn(
+        "tile", F.explode(F.sequence(F.lit(1), "last"))
     )
-    best = top_per_group(meetings, ["mask"], [F.desc("shared"), "other"], count + 1)
-    partners = skew_safe_join(masks, best, "mask").where(F.col("item") != F.col("other"))
+    best = best_of(first.drop("position").unionByName(visit(further)))
+    partners = skew_safe_join(hub_sets, best, "hub_set").where(F.col("item") != F.col("other"))
     return partners.select("item", "other", "shared")
+
+
+def _in_tiles(offers: DataFrame, tile_rows: int) -> DataFrame:
+    """Add the number of a `tile`, which never falls as the sets of hubs get smaller."""
+    place = F.struct((-F.size("hubs")).alias("smallness"), F.xxhash64("item").alias("lot"))
+    blocks = [
+        lambda place: place.withField("lot", F.shiftright(place["lot"], 54)),
+        lambda place: place["smallness"],
+    ]
+    ranked = with_total_before(offers.withColumn("place", place), F.lit(1), "place", blocks)
+    return ranked.select(*offers.columns, F.floor(F.col("total_before") / tile_rows).alias("tile"))
+
+
+def _compare_tiles(visits: DataFrame, offers: DataFrame, count: int, tile_rows: int) -> DataFrame:
+    """(hub_set, other, shared): the best `count` offers of each tile that a set `visits`."""
+    strips = visits.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("strips"))
+    strips = checkpoint(strips)
+    seeking = skew_safe_join(visits, strips, "tile").select(
+        "tile", F.pmod(F.xxhash64("hub_set"), "strips").alias("strip"), "hub_set", "hubs"
+    )
+    every_strip = F.explode(F.sequence(F.lit(0), F.col("strips") - 1))
+    offered = offers.join(strips, "tile").select("tile", every_strip, "item", "hubs")
+    offered = offered.toDF("offer_tile", "offer_strip", "other", "other_hubs")
+
+    def compare(seekers: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("other")
+        shared = _overlaps(seekers["hubs"].combine_chunks(), known["other_hubs"].combine_chunks())
+        best = np.argsort(-shared, axis=1, kind="stable")[:, :count]
+        seeker = np.arange(len(seekers)).repeat(best.shape[1])
+        found = {
+            "hub_set": seekers["hub_set"].take(seeker),
+            "other": known["other"].take(best.ravel()),
+            "shared": shared[seeker, best.ravel()].astype(np.int64),
+        }
+        return pa.table(found).filter(found["shared"] >= MIN_SHARED)
+
+    def by_tile(rows: DataFrame):
+        tile = rows.columns[:2]
+        return rows.repartition(full_parallelism(rows.sparkSession), *tile).groupBy(*tile)
+
+    schema = f"hub_set binary, other {dict(offers.dtypes)['item']}, shared bigint"
+    return by_tile(seeking).cogroup(by_tile(offered)).applyInArrow(compare, schema)
+
+
+def _overlaps(sets: pa.ListArray, others: pa.ListArray) -> np.ndarray:
+    """How many hubs each of the `sets` shares with each of the `others`."""
+    cells = [(s.value_parent_indices().to_numpy(), s.flatten().to_numpy()) for s in (sets, others)]
+    hubs = np.intersect1d(cells[0][1], cells[1][1])
+    shared = np.zeros((len(sets), len(others)), np.int16 if len(hubs) < 1 << 15 else np.int32)
+    for start in range(0, len(hubs), _HUBS_PER_PRODUCT):
+        some = hubs[start : start + _HUBS_PER_PRODUCT]
+        matrices = [np.zeros((height, len(some)), np.float32) for height in shared.shape]
+        for matrix, (rows, numbers) in zip(matrices, cells):
+            taken = np.isin(numbers, some)
+            matrix[rows[taken], some.searchsorted(numbers[taken])] = 1
+        shared += (matrices[0] @ matrices[1].T).astype(shared.dtype)
+    return shared

@@ -1,24 +1,31 @@
 """Nearest neighbours by cosine: exact for a few probes, approximate for all rows at once."""
 
-import math
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from larder.operators.joins import skew_safe_join
 from larder.operators.matrices import to_matrix, unit_rows
+from larder.operators.partitioning import full_parallelism
 from larder.operators.ranking import top_per_group
-from larder.session import run_together
+from larder.schemas import DOUBLE, record
 from larder.workspace import checkpoint, materialize
 
+LEAF_ROWS = 2048
+
 _RANK_DECIMALS = 6
-_MAX_CELLS = 32_768
-_MIN_CELL_SIZE = 256
 _TILE_ROWS = 2048
 _TRIAL_QUERIES = 256
-_SCORES_PER_STEP = 4_000_000
+_TRAINING_ROWS = 1000
+_TRAINING_STEPS = 4
+_MIN_CHILDREN, _MAX_CHILDREN = 8, 128
+_CHILDREN_PER_POINT = 2
 
 
 def closest_to(
@@ -51,76 +58,149 @@ def closest_to(
     return top_per_group(matches, ["probe"], order, count)
 
 
-def nearest_neighbors(points: DataFrame, count: int, recall: float = 0.95) -> DataFrame:
+def nearest_neighbors(
+    points: DataFrame, count: int, recall: float = 0.95, leaf_rows: int = LEAF_ROWS
+) -> DataFrame:
     """(id, other_id, similarity, position): `count` near neighbours of every (id, vector).
 
-    Sampled points act as leaders, and every point joins the cell of its nearest leader. A point
-    is compared only with the cells of its few nearest leaders. How many are needed for the
-    wanted `recall` is measured on the data, by searching exactly for some trial points.
-    Crowded cells are cut into tiles, so a task never holds more than a few thousand vectors.
-    """
-    spark = points.sparkSession
-    points = materialize(points.select("id", "vector"), "points")
-    # Of many equal vectors, only the first few can be anyone's neighbours.
-    by_vector = points.withColumn("vector_hash", F.xxhash64("vector"))
-    targets = top_per_group(by_vector, ["vector_hash"], ["id"], count + 1).select("id", "vector")
-    targets = checkpoint(targets)
-    size = targets.count()
-    if size == 0:
-        return _best_matches(_no_matches(points), count)
-
-    cells = max(1, min(math.isqrt(size), size // _MIN_CELL_SIZE, _MAX_CELLS))
-    sample = unit_rows(_sample(targets, size, cells + _TRIAL_QUERIES))
-    leaders = spark.sparkContext.broadcast(sample[:cells].astype(np.float32))
-    trials = sample[-_TRIAL_QUERIES:]
-    targets = checkpoint(targets.withColumn("cell", _home_cell(leaders)))
-    members, true_matches = run_together(
-        spark,
-        lambda: _rows_per_cell(targets, cells),
-        lambda: closest_to(targets, "vector", trials, count + 1, "id").toArrow(),
-    )
-    depth = _search_depth(true_matches, trials @ leaders.value.T, recall)
-    routed = points.withColumn("cells", _cells_to_search(leaders, members, depth, count))
-    routed = materialize(routed, "routed_points")
-    queries = routed.select("id", "vector", F.explode("cells").alias("cell"))
-    return _best_matches(_search_tiles(queries, targets, members, count), count)
+    The points are split recursively by k-means until no cell has more than `leaf_rows`. Each joins
+    its two nearest children, so that cells overlap, and is compared only within its leaves. The
+    work per point thus hardly grows with their number, and there can be any number of cells.
 
-
-def _no_matches(points: DataFrame) -> DataFrame:
-    similarity = F.lit(None).cast("double").alias("similarity")
-    return points.select("id", F.col("id").alias("other_id"), similarity).limit(0)
+    The `recall` is measured against an exact search for some trial points. While it falls short,
+    another tree with leaves of twice the size adds its matches.
+    """
+    hashed = points.select("id", "vector", F.xxhash64("vector").alias("vector_hash"))
+    points = materialize(hashed, "points")
+    # A list holds one more, for the point itself. Of equal vectors, no more can be in any list.
+    wanted = count + 1
+    targets = materialize(top_per_group(points, ["vector_hash"], ["id"], wanted), "targets")
+    vectors = targets.select("id", "vector")
+    id_type = points.schema["id"].dataType
+    schema = record(id=id_type, other_id=id_type, similarity=DOUBLE)
+    trials = vectors.orderBy(F.xxhash64("id")).limit(max(_TRIAL_QUERIES, wanted)).toArrow()
+    bars = _similarities_to_reach(vectors, trials, wanted)
+
+    def match_trials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _matches(pa.table(batch), trials, wanted).to_batches()
+
+    # These first matches fill every list, however small a point's leaves turn out to be.
+    best = vectors.mapInArrow(match_trials, schema)
+    for tree in itertools.count():
+        leaves = _leaves(vectors.withColumn("cell", F.lit(tree).cast("bigint")), leaf_rows << tree)
+        found = _in_tiles(leaves, leaves, lambda one, other: _matches(one, other, wanted), schema)
+        distinct = best.unionByName(found).groupBy("id", "other_id").max("similarity")
+        best = checkpoint(_best_matches(distinct.toDF(*found.columns), wanted).drop("position"))
+        if _recall(best, bars, count) >= recall:
+            break
+
+    firsts = targets.where(F.col("position") == 1).select("id", "vector_hash")
+    lists = best.join(firsts, "id").drop("id")
+    everyone = skew_safe_join(points.select("id", "vector_hash"), lists, "vector_hash")
+    others = everyone.where(F.col("id") != F.col("other_id")).drop("vector_hash")
+    return _best_matches(others, count)
 
 
 def _best_matches(matches: DataFrame, count: int) -> DataFrame:
-    others = matches.where(F.col("id") != F.col("other_id"))
-    return top_per_group(others, ["id"], [F.desc("similarity"), "other_id"], count)
-
-
-def _sample(points: DataFrame, size: int, wanted: int) -> np.ndarray:
-    """A repeatable sample of `wanted` of the `size` points, or all if there are fewer."""
-    lot = F.pmod(F.xxhash64("id"), F.lit(size))
-    drawn = points.where(lot < 2 * wanted).orderBy(lot, "id").limit(wanted)
-    return to_matrix(drawn.toArrow()["vector"])
-
-
-def _rows_per_cell(rows: DataFrame, cells: int) -> np.ndarray:
-    counted = rows.groupBy("cell").count().toArrow()
-    return np.bincount(counted["cell"].to_numpy(), counted["count"].to_numpy(), cells)
-
-
-def _search_depth(true_matches: pa.Table, closeness: np.ndarray, recall: float) -> int:
-    """How many of their nearest cells hold the share `recall` of the trials' true neighbours."""
-    neighbours = true_matches.filter(true_matches["position"].to_numpy() > 1)
-    ranks = (-closeness).argsort(axis=1).argsort(axis=1)
-    needed = ranks[neighbours["probe"].to_numpy(), neighbours["cell"].to_numpy()] + 1
-    return int(np.quantile(needed, recall, method="higher")) if len(needed) else 1
-
-
-def _nearest_leaders(vectors: pa.Array, leaders: np.ndarray, depth: int) -> np.ndarray:
-    """The numbers of each vector's `depth` nearest leaders, nearest first."""
-    units = unit_rows(to_matrix(vectors)).astype(np.float32)
-    steps = math.ceil(len(units) * len(leaders) / _SCORES_PER_STEP)
-    return np.vstack([_greatest(part @ leaders.T, depth) for part in np.array_split(units, steps)])
+    return top_per_group(matches, ["id"], [F.desc("similarity"), "other_id"], count)
+
+
+def _similarities_to_reach(vectors: DataFrame, trials: pa.Table, count: int) -> dict:
+    """For each trial point's id, the similarity of the last of its true `count` nearest points."""
+    if not len(trials):
+        return {}
+    exact = closest_to(vectors, "vector", to_matrix(trials["vector"]), count, "id")
+    lowest = exact.groupBy("probe").min("similarity").collect()
+    return {trials["id"][probe].as_py(): bar - 10.0**-_RANK_DECIMALS for probe, bar in lowest}
+
+
+def _recall(matches: DataFrame, bars: dict, count: int) -> float:
+    others = matches.where(F.col("id").isin(list(bars)) & (F.col("id") != F.col("other_id")))
+    hits = [row.similarity >= bars[row.id] for row in _best_matches(others, count).collect()]
+    return np.mean(hits) if hits else 1.0
+
+
+def _leaves(members: DataFrame, leaf_rows: int) -> DataFrame:
+    """Split the cells of (id, vector, cell) rows level by level, until all are small enough."""
+    leaves = members.limit(0)
+    while True:
+        sizes = members.groupBy("cell").agg(F.count("*").alias("size"))
+        crowded = materialize(sizes.where(F.col("size") > leaf_rows), "crowded_cells")
+        if crowded.isEmpty():
+            return leaves.unionByName(members)
+        leaves = leaves.unionByName(skew_safe_join(members, crowded, "cell", "left_anti"))
+        parents = skew_safe_join(members, crowded, "cell")
+        examples = top_per_group(parents, ["cell"], [F.xxhash64("cell", "id")], _TRAINING_ROWS)
+
+        def split(some: pa.Table, sample: pa.Table) -> pa.Table:
+            return _in_children(some, sample.sort_by("position"), leaf_rows)
+
+        children = _in_tiles(parents, checkpoint(examples), split, members.schema)
+        members = materialize(children, "cells")
+
+
+def _in_children(members: pa.Table, sample: pa.Table, leaf_rows: int) -> pa.Table:
+    """Move some `members` of a cell to their nearest children, which its `sample` determines."""
+    units, cell = unit_rows(to_matrix(sample["vector"])), sample["cell"][0].as_py()
+    wanted = 4 * _CHILDREN_PER_POINT * sample["size"][0].as_py() // leaf_rows
+    centres = np.resize(units, (np.clip(wanted, _MIN_CHILDREN, _MAX_CHILDREN), units.shape[1]))
+    for _ in range(_TRAINING_STEPS):
+        membership = np.eye(len(centres))[(units @ centres.T).argmax(axis=1)]
+        centres = unit_rows(centres + membership.T @ units)
+    dice = np.random.default_rng(cell % 2**64)
+    children = dice.integers(2**63, size=len(centres))
+    members = members.select(["id", "vector"]).sort_by("id")
+    # The faint noise deals out points that no centre can tell apart.
+    noise = 1e-12 * dice.random((len(members), len(centres)))
+    closeness = unit_rows(to_matrix(members["vector"])) @ centres.T
+    nearest = _greatest(closeness + noise, _CHILDREN_PER_POINT)
+    copies = members.take(np.arange(len(members)).repeat(_CHILDREN_PER_POINT))
+    return copies.append_column("cell", pa.array(children[nearest.ravel()]))
+
+
+def _in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType,
+) -> DataFrame:
+    """Apply `work` to both sides' rows of each `cell`, a few thousand of either at a time."""
+    sides = {"left": left, "right": right}
+    marked = [rows.select("cell", F.lit(name).alias("side")) for name, rows in sides.items()]
+    needed = (F.ceil(F.count_if(F.col("side") == name) / _TILE_ROWS).alias(name) for name in sides)
+    strips = materialize(marked[0].union(marked[1]).groupBy("cell").agg(*needed), "strips")
+
+    def grouped(name: str):
+        rows, tile = skew_safe_join(sides[name], strips, "cell"), ["cell"]
+        for side in sides:
+            every_strip = F.explode(F.sequence(F.lit(0), F.col(side) - 1))
+            strip = F.pmod(F.xxhash64("id"), side) if side == name else every_strip
+            rows, tile = rows.withColumn(f"{side}_strip", strip), [*tile, f"{side}_strip"]
+        # Fresh aliases, because both sides may stem from the same table.
+        rows = rows.select(*(F.col(column).alias(column) for column in rows.columns))
+        return rows.repartition(full_parallelism(rows.sparkSession), *tile).groupBy(*tile)
+
+    nothing = to_arrow_schema(schema).empty_table()
+
+    def unless_empty(one: pa.Table, other: pa.Table) -> pa.Table:
+        return work(one, other) if len(one) and len(other) else nothing
+
+    return grouped("left").cogroup(grouped("right")).applyInArrow(unless_empty, schema)
+
+
+def _matches(seeking: pa.Table, offered: pa.Table, count: int) -> pa.Table:
+    """(id, other_id, similarity): the `count` best of the `offered` points for each seeking one."""
+    sought, known = (unit_rows(to_matrix(side["vector"])) for side in (seeking, offered))
+    cosines = sought @ known.T
+    best = _greatest(cosines, count)
+    return pa.table(
+        {
+            "id": seeking["id"].take(np.arange(len(seeking)).repeat(best.shape[1])),
+            "other_id": offered["id"].take(best.ravel()),
+            "similarity": np.take_along_axis(cosines, best, 1).ravel(),
+        }
+    )
 
 
 def _greatest(scores: np.ndarray, count: int) -> np.ndarray:
@@ -134,70 +214,3 @@ def _ragged(kept: np.ndarray, values: pa.Array) -> pa.ListArray:
     """One list per row of the mask `kept`, filled in turn with `values`."""
     offsets = np.concatenate([[0], kept.sum(axis=1).cumsum()]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)
-
-
-def _home_cell(leaders: Broadcast) -> Column:
-    @F.arrow_udf("bigint")
-    def home_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(_nearest_leaders(vectors, leaders.value, 1)[:, 0])
-
-    return home_cell("vector")
-
-
-def _cells_to_search(leaders: Broadcast, members: np.ndarray, depth: int, count: int) -> Column:
-    """The `depth` nearest occupied cells, and more until they hold `count` other points."""
-    occupied = np.flatnonzero(members)
-
-    @F.arrow_udf("array<bigint>")
-    def cells_to_search(vectors: pa.Array) -> pa.Array:
-        cells = occupied[_nearest_leaders(vectors, leaders.value[occupied], max(depth, count + 1))]
-        members_before = members[cells].cumsum(axis=1) - members[cells]
-        kept = (np.arange(cells.shape[1]) < depth) | (members_before <= count)
-        return _ragged(kept, pa.array(cells[kept]))
-
-    return cells_to_search("vector")
-
-
-def _search_tiles(
-    queries: DataFrame, targets: DataFrame, members: np.ndarray, count: int
-) -> DataFrame:
-    """The best matches of each query within each tile of the cells that it visits."""
-    spark = queries.sparkSession
-    visitors = _rows_per_cell(queries, len(members))
-    layout = {
-        "cell": np.arange(len(members)),
-        "query_strips": np.ceil(visitors / _TILE_ROWS).astype(np.int64),
-        "target_strips": np.ceil(members / _TILE_ROWS).astype(np.int64),
-    }
-    # One row per cell, so at most _MAX_CELLS rows.
-    strips = F.broadcast(spark.createDataFrame(pa.table(layout)).where(F.col("query_strips") > 0))
-
-    def in_tiles(rows: DataFrame, own: str, opposite: str):
-        last = F.col(f"{opposite}s") - 1
-        return (
-            rows.join(strips, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))
-            .withColumn(opposite, F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
-            .select("cell", "query_strip", "target_strip", "id", "vector")
-            .groupBy("cell", "query_strip", "target_strip")
-        )
-
-    def search(seeking: pa.Table, offered: pa.Table) -> pa.Table:
-        if not len(seeking) or not len(offered):
-            ids = seeking["id"][:0]
-            return pa.table({"id": ids, "other_id": ids, "similarity": np.empty(0)})
-        sought, known = (unit_rows(to_matrix(side["vector"])) for side in (seeking, offered))
-        cosines = sought @ known.T
-        best = _greatest(cosines, count + 1)
-        return pa.table(
-            {
-                "id": seeking["id"].take(np.arange(len(seeking)).repeat(best.shape[1])),
-                "other_id": offered["id"].take(best.ravel()),
-                "similarity": np.take_along_axis(cosines, best, 1).ravel(),
-            }
-        )
-
-    schema = _no_matches(targets).schema
-    query_tiles = in_tiles(queries, "query_strip", "target_strip")
-    target_tiles = in_tiles(targets, "target_strip", "query_strip")
-    return query_tiles.cogroup(target_tiles).applyInArrow(search, schema)

@@ -71,11 +71,12 @@ def test_pooled_fits_equal_one_fit_even_far_from_zero(spark):
     assert_same_rows(pool_fits(fits, ["x"]), [so_far[-1][1:]])
 
 
-def test_components_of_a_long_chain_a_star_and_a_single_node(spark):
+@pytest.mark.parametrize("max_task_edges", [0, 30, 1000])
+def test_components_of_a_long_chain_a_star_and_a_single_node(spark, max_task_edges):
     chain, star = list(itertools.pairwise(range(120))), [(leaf, 120) for leaf in range(120, 180)]
     edges = frame(spark, "source bigint, target bigint", chain + star + star)
     members = defaultdict(list)
-    labelled = connected_components(spark.range(181).toDF("node"), edges)
+    labelled = connected_components(spark.range(181).toDF("node"), edges, max_task_edges)
     for node, component in sorted(labelled.collect()):
         members[component].append(node)
     assert list(members.values()) == [list(range(120)), list(range(120, 180)), [180]]
@@ -95,7 +96,7 @@ def test_page_rank_equals_matrix_powers(spark, edges):
     assert_same_rows(ranked, list(enumerate(scores.tolist())))
 
 
-@pytest.mark.parametrize("hubs", [0, 5, 70])
+@pytest.mark.parametrize("hubs", [0, 5, 100])
 def test_top_partners_are_exact_however_many_owners_have_nearly_everything(spark, hubs):
     dice = random.Random(hubs)
     sizes = [dice.randint(100, 140) for _ in range(hubs)]
@@ -108,7 +109,8 @@ def test_top_partners_are_exact_however_many_owners_have_nearly_everything(spark
             partners[item].append((item, other, count, len(partners[item]) + 1))
 
     edges = [(f"owner {number}", item) for number, basket in enumerate(baskets) for item in basket]
-    found = top_partners(frame(spark, "owner string, item int", edges), 4, basket_size=5)
+    graph = frame(spark, "owner string, item int", edges)
+    found = top_partners(graph, 4, basket_size=5, tile_rows=40)
     expected = [row for rows in partners.values() for row in rows]
     assert_same_rows(found.select("item", "other", "shared", "position"), expected)
 
@@ -120,7 +122,8 @@ def test_exact_search_breaks_ties_by_id_and_skips_zero_vectors(spark):
     assert_same_rows(found.select("probe", "position", "id"), [(0, 1, 2), (0, 2, 3), (0, 3, 4)])
 
 
-def test_approximate_search_finds_most_neighbours_when_a_third_are_copies(spark):
+@pytest.mark.parametrize("leaf_rows", [2048, 64])
+def test_approximate_search_finds_most_neighbours_when_a_third_are_copies(spark, leaf_rows):
     dice = np.random.default_rng(1)
     centers = dice.normal(size=(30, 16))
     vectors = centers[dice.integers(30, size=4500)] + dice.normal(size=(4500, 16))
@@ -130,12 +133,19 @@ def test_approximate_search_finds_most_neighbours_when_a_third_are_copies(spark)
     np.fill_diagonal(cosines, -np.inf)
     third_best = np.partition(cosines, -3, axis=1)[:, -3]
 
-    found = nearest_neighbors(frame(spark, POINTS, enumerate(vectors.tolist())), 3).toPandas()
+    points = frame(spark, POINTS, enumerate(vectors.tolist()))
+    found = nearest_neighbors(points, 3, leaf_rows=leaf_rows).toPandas()
     assert len(found) == len(found.drop_duplicates(["id", "other_id"])) == 3 * len(vectors)
     np.testing.assert_allclose(found.similarity, cosines[found.id, found.other_id])
     assert (found.similarity >= third_best[found.id] - 1e-6).mean() >= 0.9
 
 
+def test_approximate_search_splits_vectors_that_all_point_the_same_way(spark):
+    points = frame(spark, POINTS, [(number, [2.0**number, 0.0]) for number in range(100)])
+    found = nearest_neighbors(points, 2, leaf_rows=10)
+    assert_same_rows(found.select("id", "similarity"), [(n, 1.0) for n in range(100)] * 2)
+
+
 @pytest.mark.parametrize("size", [0, 1, 3])
 def test_approximate_search_returns_all_others_if_there_are_few(spark, size):
     points = frame(spark, POINTS, [(number, [1.0, float(number)]) for number in range(size)])
