@@ -30,7 +30,8 @@ _SKETCH_BITS = 14
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers and articles per category and year; '*' totals over either.
 
-    The totals are unions of the cells' HyperLogLog sketches, so each review is read once.
+    The totals are unions of the cells' theta sketches, so each review is read once. A union keeps
+    the lowest hashes, whatever the order of its input, so repeated reviews change no estimate.
     """
     tables = SourceTables(spark, data_dir)
     counted = {"reviewers": "user_id", "articles": "asin"}
@@ -45,7 +46,7 @@ def approx_distinct_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = cells.cube("category", "year").agg(
         F.struct(*(or_all(name).alias(name) for name in ("category", "year"))).alias("labels"),
         F.sum("review_count").alias("review_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+        *(_united_estimate(name).alias(name) for name in counted),
     )
     return totals.select("labels.*", "review_count", *counted)
 
@@ -103,4 +104,8 @@ def _couples_without_rows(spark: SparkSession, count: int) -> DataFrame:
 
 def _distinct_sketch(column: str) -> Column:
     # Values are hashed first because the sketch would ignore the empty string.
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
+    return F.theta_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
+
+
+def _united_estimate(sketches: str) -> Column:
+    return F.theta_sketch_estimate(F.theta_union_agg(sketches, _SKETCH_BITS))

@@ -1,6 +1,7 @@
 """Approximate reports stay within their bounds of the exact answer."""
 
 import itertools
+import shutil
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ from larder.analytics.wording import approx_frequent_phrases
 from larder.sql_fragments import CATALOG, DATED, KEPT
 from tests import brute_force
 from tests.builders import read_table
-from tests.comparison import run_sql
+from tests.comparison import rows_of, run_sql
 
 EXACT_DISTINCT_COUNTS = f"""
 WITH {CATALOG}, {DATED}
@@ -42,6 +43,15 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert (row.reviewers, row.articles) == expected
 
 
+def test_reviews_repeated_in_a_second_file_change_no_estimate(spark, large_sample_dir, tmp_path):
+    shutil.copy(f"{large_sample_dir}/products.parquet", tmp_path)
+    (tmp_path / "reviews.parquet").mkdir()
+    for name in ("first.parquet", "second.parquet"):
+        shutil.copy(f"{large_sample_dir}/reviews.parquet", tmp_path / "reviews.parquet" / name)
+    once, twice = (approx_distinct_reviewers(spark, str(d)) for d in (large_sample_dir, tmp_path))
+    assert rows_of(once.drop("review_count")) == rows_of(twice.drop("review_count"))
+
+
 def test_quantiles_are_values_within_half_a_percent_of_their_rank(spark, data_dir):
     table = run_sql(FEATURE_VALUES, data_dir).to_pandas().melt("year", var_name="feature").dropna()
     groups = table.groupby(["year", "feature"])["value"]
