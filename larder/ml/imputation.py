@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +19,15 @@ from larder.workspace import new_folder
 IMPUTED_CATEGORIES = record(product_no=LONG, known_category=STRING, predicted_category=STRING)
 IMPUTED_PRICES = record(product_no=LONG, known_price=DOUBLE, predicted_price=DOUBLE)
 
-_VOCABULARY_SIZE = 1 << 16
+# Tokens are hashed, so every one counts, however many a catalog has and however rare it is.
+TOKEN_BUCKETS = 1 << 17
+# Most buckets are empty, and a whole imagined token in each would drown the real ones.
+_SMOOTHING = 0.01
 
 
-def train_category_model(products: DataFrame, folder: str) -> PipelineModel:
+def train_category_model(
+    products: DataFrame, folder: str, buckets: int = TOKEN_BUCKETS
+) -> PipelineModel:
     """Learn `known_category` from the words of title, store, description and features.
 
     Complement naive Bayes trains in one pass and is not swayed by the one dominant category.
@@ -31,8 +36,8 @@ def train_category_model(products: DataFrame, folder: str) -> PipelineModel:
     text = clean_text_sql("concat_ws(' ', title, store, description, features)")
     stages = [
         derive(tokens=f"split({text}, ' ')"),
-        _token_vectorizer(),
-        NaiveBayes(featuresCol="token_vector", modelType="complement"),
+        _token_vectorizer(buckets),
+        NaiveBayes(featuresCol="token_vector", modelType="complement", smoothing=_SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labels),
     ]
     return training.train(stages, labels.transform(products), folder)
@@ -46,7 +51,10 @@ def impute_main_category(spark: SparkSession, data_dir: str) -> DataFrame:
         "known_category", F.when(~category.isin("", "unspecified"), category)
     )
     teaches = F.isnotnull("known_category") & ~is_held_out("product_no")
-    imputed = training.predict(train_category_model, products, teaches, folder, IMPUTED_CATEGORIES)
+    prior = {"predicted_category": F.lit("unspecified")}
+    imputed = training.predict(
+        train_category_model, products, teaches, folder, IMPUTED_CATEGORIES, prior
+    )
     known = F.col("known_category")
     frequencies = products.where(teaches).groupBy(known).count()
     commonest = frequencies.agg(F.max_by(known, "count")).first()[0]
@@ -59,7 +67,9 @@ def impute_main_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputed
 
 
-def train_price_model(products: DataFrame, folder: str) -> PipelineModel:
+def train_price_model(
+    products: DataFrame, folder: str, buckets: int = TOKEN_BUCKETS
+) -> PipelineModel:
     """Learn the logarithm of `known_price` from title, categories and store by ridge regression."""
     # Titles keep their digits here, because sizes and pack counts say much about a price.
     tokens = f"""concat(
@@ -70,7 +80,7 @@ def train_price_model(products: DataFrame, folder: str) -> PipelineModel:
             concat_ws(':', 'category', {clean_text_sql("main_category")})))"""
     stages = [
         derive(tokens=tokens),
-        _token_vectorizer(),
+        _token_vectorizer(buckets),
         LinearRegression(
             featuresCol="token_vector", solver="l-bfgs", regParam=0.1, maxIter=30, tol=1e-3
         ),
@@ -87,7 +97,8 @@ def impute_missing_price(spark: SparkSession, data_dir: str) -> DataFrame:
         "known_price", F.when(price > 0, price)
     )
     teaches = F.isnotnull("known_price") & ~is_held_out("product_no")
-    imputed = training.predict(train_price_model, products, teaches, folder, IMPUTED_PRICES)
+    prior = {"predicted_price": F.lit(1.0)}
+    imputed = training.predict(train_price_model, products, teaches, folder, IMPUTED_PRICES, prior)
     median = products.where(teaches).agg(F.percentile_approx("known_price", 0.5)).first()[0]
     known = F.log("known_price")
     quality = imputed.agg(
@@ -99,7 +110,5 @@ def impute_missing_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputed
 
 
-def _token_vectorizer() -> CountVectorizer:
-    return CountVectorizer(
-        inputCol="tokens", outputCol="token_vector", vocabSize=_VOCABULARY_SIZE, binary=True
-    )
+def _token_vectorizer(buckets: int) -> HashingTF:
+    return HashingTF(inputCol="tokens", outputCol="token_vector", numFeatures=buckets, binary=True)

@@ -1,66 +1,93 @@
-"""An item-to-item recommender: customers who reviewed this also reviewed that.
+"""A recommender: implicit-feedback matrix factorisation (Hu et al., 2008) on top of popularity.
 
-A customer's candidates are the partners of their own products and the most popular products.
-The work thus grows with the reviews, not with customers times products as it would when
-scoring a matrix factorisation.
+The model is fitted on every edge between a customer and a product, and forms no product pairs.
+Nor is every product scored for every customer. Customers are grouped into segments of like taste,
+one scan finds the best products of each segment, and a customer's candidates are those of their
+segment and the most popular ones.
 """
 
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.analytics.relations import who_reviewed_what
 from larder.ml import training
-from larder.operators.cooccurrence import top_partners
 from larder.operators.joins import skew_safe_join
+from larder.operators.matrices import to_matrix, unit_rows
+from larder.operators.neighbors import closest_to
+from larder.operators.partitioning import full_parallelism
 from larder.operators.ranking import top_per_group
 from larder.operators.running import with_total_before
+from larder.schemas import DOUBLE, INT, STRING, record
 from larder.session import run_together
-from larder.sinks.parquet import store
+from larder.sinks.parquet import empty_table, store
 from larder.sources.tables import SourceTables
-from larder.workspace import checkpoint, new_folder
+from larder.workspace import checkpoint, materialize, new_folder
 
-RECOMMENDATIONS = 10
-_PARTNERS_PER_PRODUCT = 10
-
-# Imagined customers who reviewed only the product itself. They weaken the partners of rare ones.
-_SHRINKAGE = 30
+RECOMMENDED = record(user_id=STRING, position=INT, parent_asin=STRING, score=DOUBLE)
 
+RECOMMENDATIONS = 10
+FACTORS = 16
+SEGMENTS = 256
+CANDIDATES_PER_SEGMENT = 30
+# A customer or product with more edges is fitted as several, so that no task gets them all.
+MAX_EDGES_PER_FACTOR = 1_000_000
+
+# How much a product's share of all reviews adds to its score, per review of the customer.
+_POPULARITY_WEIGHT = 3.0
 _RANKS_PER_ROW = 10_000
 
 
 def train_recommender(history: DataFrame, folder: str) -> None:
-    """Store each product's `popularity` and weighted `partners`, from distinct (owner, item)."""
-    audiences = checkpoint(history.groupBy("item").agg(F.count("*").alias("audience")))
-
-    def store_partners() -> None:
-        partners = skew_safe_join(top_partners(history, _PARTNERS_PER_PRODUCT), audiences, "item")
-        weight = (F.col("shared") / (F.col("audience") + _SHRINKAGE)).alias("weight")
-        store(partners.select("item", "other", weight), f"{folder}/model/partners")
-
+    """Store the model of distinct (owner, item) rows below `folder/model`.
+
+    The product of a vector of `owners` and one of `items` is a score. `popularity` ranks the
+    items, and `segments` lists the best of them for each segment of owners.
+    """
+    spark = history.sparkSession
+    owner_ids, item_ids = run_together(
+        spark, lambda: _factor_ids(history, "owner"), lambda: _factor_ids(history, "item")
+    )
+    edges = _with_factor_id(_with_factor_id(history, owner_ids, "owner"), item_ids, "item")
+    blocks = full_parallelism(spark)
+    model = ALS(
+        rank=FACTORS,
+        maxIter=5,
+        implicitPrefs=True,
+        alpha=10.0,
+        regParam=1.0,
+        userCol="owner_id",
+        itemCol="item_id",
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=1,
+    ).fit(edges.withColumn("rating", F.lit(1.0)))
+
+    total = history.count()
+    owners = _vectors(owner_ids, model.userFactors, "owner", _POPULARITY_WEIGHT / total**0.5)
+    items = _vectors(item_ids, model.itemFactors, "item", 1 / total**0.5)
+    owners, items = checkpoint(owners), store(items, f"{folder}/model/items")
     run_together(
-        history.sparkSession,
-        store_partners,
-        lambda: store(_ranked(audiences), f"{folder}/model/popularity"),
+        spark,
+        lambda: store(_ranked(items), f"{folder}/model/popularity"),
+        lambda: _store_segments(owners, items, folder),
     )
 
 
 def recommend(history: DataFrame, folder: str, count: int = RECOMMENDATIONS) -> DataFrame:
-    """(owner, item, score, position): the best products that each owner has not reviewed."""
-    partners = history.sparkSession.read.parquet(f"{folder}/model/partners")
-    related = skew_safe_join(history, partners, "item").select(
-        "owner", F.col("other").alias("item"), "weight"
-    )
-    popular = _popular_candidates(history, folder, count).select("owner", "item", "weight")
-    # A product without a weight is one that the owner already has.
-    candidates = related.unionByName(popular).unionByName(history, allowMissingColumns=True)
-    # The last digits of a sum depend on the order of its terms, and must not decide a tie.
-    score = F.sum("weight").cast("float").cast("double")
-    scored = (
-        candidates.groupBy("owner", "item")
-        .agg(score.alias("score"), F.bool_and(F.isnotnull("weight")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
+    """(owner, item, score, position): the best candidates that each owner has not reviewed."""
+    read = history.sparkSession.read.parquet
+    owners = read(f"{folder}/model/owners").withColumnRenamed("vector", "taste")
+    related = skew_safe_join(owners, read(f"{folder}/model/segments"), "segment")
+    popular = _popular_candidates(history, folder, count)
+    candidates = related.select("owner", "item").union(popular.select("owner", "item")).distinct()
+    unseen = candidates.join(history, ["owner", "item"], "left_anti")
+    paired = skew_safe_join(unseen, read(f"{folder}/model/items"), "item")
+    product = sum(F.col("taste")[place] * F.col("vector")[place] for place in range(FACTORS + 1))
+    # The last digits of a factor depend on the order of the edges, and must not decide a tie.
+    score = F.round(product, 5).alias("score")
+    scored = skew_safe_join(paired, owners, "owner").select("owner", "item", score)
     return top_per_group(scored, ["owner"], [F.desc("score"), "item"], count)
 
 
@@ -78,6 +105,8 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     is_held_out = training.is_held_out("review_no")
     history = checkpoint(who_reviewed_what(reviews.where(~is_held_out)))
     held_out = who_reviewed_what(reviews.where(is_held_out))
+    if history.isEmpty():
+        return empty_table(spark, RECOMMENDED)
     train_recommender(history, folder)
 
     def hits(recommended: DataFrame) -> DataFrame:
@@ -97,18 +126,59 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ranked(audiences: DataFrame) -> DataFrame:
-    """(item, rank, weight): rank from 0 by falling audience and then by name; share of reviews."""
-    total = audiences.agg(F.sum("audience")).first()[0]
+def _factor_ids(history: DataFrame, side: str) -> DataFrame:
+    """(side, edges, parts, first_id): each one's run of the 32-bit ids that the fit needs."""
+    sized = history.groupBy(side).agg(F.count("*").alias("edges"))
+    parts = F.ceil(F.col("edges") / MAX_EDGES_PER_FACTOR)
+    sized = checkpoint(sized.withColumns({"parts": parts, "place": F.xxhash64(side)}))
+    blocks = [lambda place: F.shiftright(place, 52)]
+    numbered = with_total_before(sized, F.col("parts"), "place", blocks)
+    return materialize(numbered.withColumnRenamed("total_before", "first_id"), "factor_ids")
+
+
+def _with_factor_id(edges: DataFrame, ids: DataFrame, side: str) -> DataFrame:
+    part_id = F.col("first_id") + F.pmod(F.xxhash64("owner", "item"), "parts")
+    return skew_safe_join(edges, ids, side).select(*edges.columns, part_id.alias(f"{side}_id"))
+
+
+def _vectors(ids: DataFrame, factors: DataFrame, side: str, per_edge: float) -> DataFrame:
+    """(side, edges, vector): the summed factors of its parts, then its weighted number of edges."""
+    sums = [F.sum(F.col("features")[place]) for place in range(FACTORS)]
+    vector = F.array(*sums, F.col("edges") * per_edge).alias("vector")
+    part_ids = F.explode(F.sequence("first_id", F.col("first_id") + F.col("parts") - 1))
+    return ids.withColumn("id", part_ids).join(factors, "id").groupBy(side, "edges").agg(vector)
+
+
+def _store_segments(owners: DataFrame, items: DataFrame, folder: str) -> None:
+    """Sampled owners lead the segments, and every owner joins the leader of the closest taste."""
+    sampled = owners.orderBy(F.xxhash64("owner")).limit(SEGMENTS)
+    padded = sampled.select(F.array_append("vector", 0.0)).toArrow()
+    leaders = unit_rows(to_matrix(padded[0]))
+
+    @F.arrow_udf("bigint")
+    def segment(vectors: pa.Array) -> pa.Array:
+        return pa.array((to_matrix(vectors) @ leaders[:, :-1].T).argmax(axis=1))
+
+    segmented = owners.select("owner", "vector", segment("vector").alias("segment"))
+    store(segmented, f"{folder}/model/owners")
+    # One more number gives all items the same length, so that cosines rank them as scores do.
+    square = F.aggregate("vector", F.lit(0.0), lambda so_far, value: so_far + value**2)
+    longest = items.agg(F.max(square)).first()[0]
+    evened = items.withColumn("vector", F.array_append("vector", F.sqrt(longest - square)))
+    best = closest_to(evened, "vector", leaders, CANDIDATES_PER_SEGMENT, "item")
+    store(best.select(F.col("probe").alias("segment"), "item"), f"{folder}/model/segments")
+
+
+def _ranked(items: DataFrame) -> DataFrame:
+    """(item, rank): from 0 by falling number of `edges` and then by name."""
 
     def block(place: Column) -> Column:
         return F.struct(place["rarity"], F.left(place["item"], F.lit(4)).alias("item"))
 
-    place = F.struct((-F.col("audience")).alias("rarity"), "item")
+    place = F.struct((-F.col("edges")).alias("rarity"), "item").alias("place")
     blocks = [block, lambda place: place["rarity"]]
-    ranked = with_total_before(audiences.withColumn("place", place), F.lit(1), "place", blocks)
-    weight = (F.col("audience") / F.lit(total)).alias("weight")
-    return ranked.select("item", F.col("total_before").alias("rank"), weight)
+    ranked = with_total_before(items.select("item", place), F.lit(1), "place", blocks)
+    return ranked.select("item", F.col("total_before").alias("rank"))
 
 
 def _popular_candidates(history: DataFrame, folder: str, count: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
@@ -23,7 +23,6 @@ from larder.workspace import materialize, new_folder
 PREDICTED_RATINGS = record(review_no=LONG, rating=DOUBLE, predicted_rating=DOUBLE)
 PREDICTED_HELPFULNESS = record(review_no=LONG, label=INT, probabilities=VectorUDT())
 
-_CATEGORY_BUCKETS = 64
 _YEARS_SINCE_2020 = "if(timestamp_ms > 0, least(timestamp_ms / 31557600000D - 50, 50), NULL)"
 _VERIFIED = "double(verified_purchase IS TRUE)"
 
@@ -38,12 +37,11 @@ def train_rating_model(reviews: DataFrame, folder: str) -> PipelineModel:
         "verified": _VERIFIED,
     }
     stages = [
-        derive(**numbers, category=clean_text_sql("main_category")),
-        FeatureHasher(
-            inputCols=["category"], outputCol="categories", numFeatures=_CATEGORY_BUCKETS
-        ),
+        derive(**numbers, category=f"concat('category:', {clean_text_sql('main_category')})"),
+        StringIndexer(inputCol="category", outputCol="category_no", handleInvalid="keep"),
+        OneHotEncoder(inputCol="category_no", outputCol="categories", dropLast=False),
         VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features"),
-        LinearRegression(labelCol="rating", solver="normal", regParam=0.01),
+        LinearRegression(labelCol="rating", regParam=0.01),
         derive(predicted_rating="least(greatest(prediction, 1D), 5D)"),
     ]
     return training.train(stages, reviews, folder)
@@ -61,8 +59,9 @@ def predict_rating_from_features(spark: SparkSession, data_dir: str) -> DataFram
     )
     # Stored, because training and predicting would each repeat the join.
     examples = materialize(skew_safe_join(rated, pages, "parent_asin"), "examples")
+    teaches, mid_scale = ~is_held_out("review_no"), {"predicted_rating": F.lit(3.0)}
     held_out = training.predict(
-        train_rating_model, examples, ~is_held_out("review_no"), folder, PREDICTED_RATINGS
+        train_rating_model, examples, teaches, folder, PREDICTED_RATINGS, mid_scale
     )
     quality = held_out.agg(
         F.count("*").alias("rows"),
@@ -98,10 +97,11 @@ def predict_helpful_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     votes = F.col("helpful_vote")
     reviews = SourceTables(spark, data_dir).reviews
     examples = reviews.where(votes >= 0).withColumn("label", as_flag(votes > 0))
+    teaches, prior = ~is_held_out("review_no"), training.even_odds()
     scored = training.predict(
-        train_helpfulness_model, examples, ~is_held_out("review_no"), folder, PREDICTED_HELPFULNESS
+        train_helpfulness_model, examples, teaches, folder, PREDICTED_HELPFULNESS, prior
     )
-    probability = F.when(F.isnotnull("probabilities"), vector_to_array("probabilities")[1])
+    probability = vector_to_array("probabilities")[1]
     held_out = scored.select("review_no", "label", probability.alias("probability"))
     training.report_quality(training.classifier_quality(held_out), folder)
     return held_out

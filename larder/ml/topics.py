@@ -2,28 +2,31 @@
 
 Single reviews are so short that the model would learn only their stock phrases. It is therefore
 trained on pools of reviews that share a product and a verdict (Mehrotra et al., 2013).
+
+Words are hashed to buckets, so there is no vocabulary that rare ones could fall out of. MLlib's
+online fit draws its documents with replacement and leaves some unseen, so the model is fitted
+here by expectation maximisation, in which every pool counts in every pass.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import utc_date
 from larder.functions.ratings import is_low, stars
 from larder.functions.text import clean_text, words
-from larder.ml import training
-from larder.operators.encoders import WordVectorEncoder
 from larder.operators.joins import skew_safe_join
-from larder.operators.matrices import from_matrix
-from larder.operators.partitioning import spread
+from larder.operators.matrices import from_matrix, to_matrix, unit_rows
+from larder.operators.partitioning import full_parallelism, spread
+from larder.operators.ranking import first_per_key, top_per_group
 from larder.schemas import DOUBLE, INT, LONG, STRINGS, record
-from larder.sinks.parquet import empty_table
+from larder.sinks.parquet import store
 from larder.sources.tables import SourceTables
-from larder.workspace import materialize, new_folder
+from larder.workspace import checkpoint, materialize, new_folder
 
 THEMES = record(
     topic=INT, top_words=STRINGS, year=INT, review_count=LONG, share=DOUBLE, mean_rating=DOUBLE
@@ -31,15 +34,19 @@ THEMES = record(
 
 TOPICS = 12
 TOP_WORDS = 10
+WORD_BUCKETS = 1 << 16
 _MARKUP = "</?[A-Za-z][^<>]*>"
 _REVIEWS_PER_POOL = 100
-_VOCABULARY_SIZE = 20_000
-_MINI_BATCHES = 10
-_SEED = 1
+_PASSES = 8
+_STEPS_PER_POOL = 6
+_POOLS_PER_STEP = 500
+_SEED_POOLS = 100
+# The Dirichlet priors, as imagined words per theme of a pool and per bucket of a theme.
+_POOL_PRIOR, _BUCKET_PRIOR = 0.1, 0.001
 
 
 def content_words(reviews: DataFrame) -> DataFrame:
-    """Replace `text` by `tokens`, its words without markup and stop words, if there are any."""
+    """Replace `text` by `tokens`, its words without markup and stop words. Null texts go."""
     english = StopWordsRemover.loadDefaultStopWords("english")
     remover = StopWordsRemover(
         inputCol="words",
@@ -49,79 +56,143 @@ def content_words(reviews: DataFrame) -> DataFrame:
     )
     prose = clean_text(F.regexp_replace("text", _MARKUP, " "))
     worded = reviews.where(F.isnotnull("text")).withColumn("words", words(prose))
-    tokenized = materialize(remover.transform(worded).drop("text", "words"), "review_tokens")
-    return tokenized.where(F.size("tokens") > 0)
-
-
-def train_topic_model(tokenized: DataFrame, folder: str, topics: int = TOPICS) -> PipelineModel:
-    """Fit online LDA on mini-batches that together are as large as the data."""
-    stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=_VOCABULARY_SIZE),
-        LDA(
-            k=topics,
-            maxIter=_MINI_BATCHES,
-            subsamplingRate=1 / _MINI_BATCHES,
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            seed=_SEED,
-        ),
-    ]
-    return training.train(stages, materialize(_pools(tokenized), "review_pools"), folder)
-
-
-def assign_topics(tokenized: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add the `topic` for which a review's words speak most; null if none of them is known."""
-    own, overall = _word_shares(model)
+    return materialize(remover.transform(worded).drop("text", "words"), "review_tokens")
+
+
+def train_topic_model(tokenized: DataFrame, folder: str, topics: int = TOPICS) -> np.ndarray:
+    """Fit and store the model: how many words of each bucket (columns) each theme (rows) has."""
+    spark = tokenized.sparkSession
+    pools = _pools(tokenized.where(F.size("tokens") > 0))
+    pools = checkpoint(pools.repartition(full_parallelism(spark), "pool"))
+    model = _starting_themes(pools, topics)
+    for _ in range(_PASSES):
+        model = _expected_counts(pools, model)
+    rows = pa.table({"topic": np.arange(topics), "counts": from_matrix(model)})
+    store(spark.createDataFrame(rows), f"{folder}/model")
+    return model
+
+
+def assign_topics(tokenized: DataFrame, model: np.ndarray) -> DataFrame:
+    """Add the `topic` for which a review's words speak most; null if it has no words."""
+    own, overall = _bucket_shares(model)
     # A word is taken to come from the theme or from common usage, so no single one rules it out.
-    evidence = np.log((own / overall + 1) / 2).T.astype(np.float32)
-    table = pa.table({"word": model.stages[0].vocabulary, "embedding": from_matrix(evidence)})
-    summer = WordVectorEncoder(tokenized.sparkSession.createDataFrame(table), size=len(own))
-    texts = tokenized.withColumn("text", F.array_join("tokens", " "))
-    best = F.array_max("evidence")
-    topic = F.when(best > F.array_min("evidence"), F.array_position("evidence", best) - 1)
-    weighed = summer.embed(texts, "text", "evidence")
-    return weighed.select(*tokenized.columns, topic.cast("int").alias("topic"))
+    weights = np.log((own / overall + 1) / 2).astype(np.float32)
+    evidence = tokenized.sparkSession.sparkContext.broadcast(weights)
+
+    @F.arrow_udf("int")
+    def likeliest_topic(buckets: pa.Array) -> pa.Array:
+        flat, review = buckets.flatten().to_numpy(), buckets.value_parent_indices().to_numpy()
+        sums = [np.bincount(review, row[flat], len(buckets)) for row in evidence.value]
+        is_wordless = buckets.value_lengths().to_numpy() == 0
+        return pa.array(np.argmax(sums, axis=0).astype(np.int32), mask=is_wordless)
 
+    return tokenized.withColumn("topic", likeliest_topic(F.transform("tokens", _bucket)))
 
-def top_words(model: PipelineModel) -> list[list[str]]:
-    """Each theme's words that are both frequent in it and rarer elsewhere."""
-    own, overall = _word_shares(model)
-    ranked = np.argsort(-own * np.log(own / overall), axis=1, kind="stable")
-    return np.array(model.stages[0].vocabulary, object)[ranked[:, :TOP_WORDS]].tolist()
+
+def top_words(tokenized: DataFrame, model: np.ndarray) -> DataFrame:
+    """(topic, top_words): the words that are both frequent in a theme and rarer elsewhere.
+
+    Each bucket is represented by the commonest of its words in the reviews.
+    """
+    own, overall = _bucket_shares(model)
+    per_topic = from_matrix((own * np.log(own / overall)).T)
+    salience = {"bucket": np.arange(WORD_BUCKETS), "per_topic": per_topic}
+    counts = tokenized.select(F.explode("tokens").alias("word")).groupBy("word").count()
+    counts = counts.withColumn("bucket", _bucket(F.col("word")))
+    scored = (
+        first_per_key(counts, ["bucket"], [F.desc("count"), "word"])
+        .join(tokenized.sparkSession.createDataFrame(pa.table(salience)), "bucket")
+        .select("word", F.posexplode("per_topic").alias("topic", "salience"))
+    )
+    best = top_per_group(scored, ["topic"], [F.desc("salience"), "word"], TOP_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))
+    return best.groupBy("topic").agg(in_order["word"].alias("top_words"))
 
 
 def discover_review_topics(spark: SparkSession, data_dir: str, topics: int = TOPICS) -> DataFrame:
-    """Per theme and year: its top words, its share of that year's reviews and its mean rating.
+    """Per theme and year: its top words, its share of that year's texts and its mean rating.
 
-    The year is null for reviews without a real time, and the theme for those with only rare words.
+    The year is null for reviews without a real time, and the theme for texts of only stop words.
     """
     year = F.when(F.col("timestamp_ms") > 0, F.year(utc_date("timestamp_ms"))).alias("year")
     reviews = spread(SourceTables(spark, data_dir).reviews, "review_no")
     tokenized = content_words(reviews.select("review_no", "parent_asin", "rating", "text", year))
-    if tokenized.isEmpty():
-        return empty_table(spark, THEMES)
+    if tokenized.where(F.size("tokens") > 0).isEmpty():
+        return _yearly_shares(tokenized.withColumn("topic", F.lit(None).cast(INT))).to(THEMES)
     model = train_topic_model(tokenized, new_folder(spark, "topic_model"), topics)
+    shares = _yearly_shares(assign_topics(tokenized, model))
+    return shares.join(top_words(tokenized, model), "topic", "left").select(*THEMES.names)
+
+
+def _yearly_shares(assigned: DataFrame) -> DataFrame:
     count = F.col("review_count")
     return (
-        assign_topics(tokenized, model)
-        .groupBy("topic", "year")
+        assigned.groupBy("topic", "year")
         .agg(F.count("*").alias("review_count"), F.avg(stars()).alias("mean_rating"))
         .withColumn("share", count / F.sum(count).over(Window.partitionBy("year")))
-        .withColumn("top_words", F.get(F.lit(top_words(model)), "topic"))
-        .select(*THEMES.names)
     )
 
 
+def _bucket(word: Column) -> Column:
+    return F.pmod(F.hash(word), F.lit(WORD_BUCKETS))
+
+
 def _pools(tokenized: DataFrame) -> DataFrame:
-    """The `tokens` of about a hundred reviews at most, however popular their product is."""
+    """The word `buckets` of about a hundred reviews at most, however popular their product is."""
     keyed = tokenized.withColumn("subject", F.xxhash64("parent_asin", is_low()))
     sized = skew_safe_join(keyed, keyed.groupBy("subject").count(), "subject")
-    pool = F.pmod(F.xxhash64("review_no"), F.ceil(F.col("count") / _REVIEWS_PER_POOL))
-    pooled = F.flatten(F.collect_list("tokens")).alias("tokens")
-    return sized.groupBy("subject", pool).agg(pooled).select("tokens")
-
-
-def _word_shares(model: PipelineModel) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's share of the words of each theme, and of all words."""
-    counts = model.stages[-1].topicsMatrix().toArray().T
+    part = F.pmod(F.xxhash64("review_no"), F.ceil(F.col("count") / _REVIEWS_PER_POOL))
+    pooled = F.flatten(F.collect_list(F.transform("tokens", _bucket))).alias("buckets")
+    return sized.groupBy(F.xxhash64("subject", part).alias("pool")).agg(pooled)
+
+
+def _starting_themes(pools: DataFrame, topics: int) -> np.ndarray:
+    """Mutually unlike ones of the largest pools, each blended with the mean of these."""
+    seeds = pools.orderBy(F.desc(F.size("buckets")), "pool").limit(_SEED_POOLS).toArrow()["buckets"]
+    counts = np.stack([np.bincount(seed.values, minlength=WORD_BUCKETS) for seed in seeds])
+    units, chosen = unit_rows(np.sqrt(counts[:, counts.any(axis=0)])), [0]
+    while len(chosen) < topics:
+        chosen.append(int((units @ units[chosen].T).max(axis=1).argmin()))
+    return counts[chosen] + counts.mean(axis=0)
+
+
+def _expected_counts(pools: DataFrame, model: np.ndarray) -> np.ndarray:
+    """One pass: share out every word of every pool among the themes, and add the shares up."""
+    shares = pools.sparkSession.sparkContext.broadcast(_bucket_shares(model)[0].T.copy())
+
+    def share_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros_like(shares.value)
+        for batch in batches:
+            for start in range(0, len(batch), _POOLS_PER_STEP):
+                some = batch["buckets"].slice(start, _POOLS_PER_STEP)
+                np.add.at(totals, *_shared_out(some, shares.value))
+        used = np.flatnonzero(totals.any(axis=1))
+        yield pa.record_batch({"bucket": used, "counts": from_matrix(totals[used])})
+
+    sums = F.array(*(F.sum(F.col("counts")[topic]) for topic in range(len(model)))).alias("counts")
+    parts = pools.mapInArrow(share_out, "bucket bigint, counts array<double>")
+    summed = parts.groupBy("bucket").agg(sums).toArrow()
+    updated = np.zeros(model.shape)
+    updated[:, summed["bucket"].to_numpy()] = to_matrix(summed["counts"]).T
+    return updated
+
+
+def _shared_out(pools: pa.ListArray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct buckets of each pool, and how many of their words come from each theme."""
+    owners = np.repeat(np.arange(len(pools)), pools.value_lengths())
+    cells = owners * WORD_BUCKETS + pools.flatten().to_numpy()
+    cells, counts = np.unique(cells, return_counts=True)
+    pool, bucket = np.divmod(cells, WORD_BUCKETS)
+    starts, likelihood = pool.searchsorted(np.arange(len(pools))), shares[bucket]
+    mixtures = np.ones((len(pools), shares.shape[1]))
+    for _ in range(_STEPS_PER_POOL):
+        expected = mixtures[pool] * likelihood
+        expected *= (counts / expected.sum(axis=1))[:, None]
+        mixtures = np.add.reduceat(expected, starts) + _POOL_PRIOR
+    return bucket, expected
+
+
+def _bucket_shares(model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each bucket's share of the words of each theme, and of all words."""
+    counts = model + _BUCKET_PRIOR
     return counts / counts.sum(axis=1, keepdims=True), counts.sum(axis=0) / counts.sum()

@@ -1,18 +1,21 @@
 """What the supervised models share: the held-out rows, storage and the quality report."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from larder.operators.running import with_total_before
 from larder.sinks.parquet import conform, store
+from larder.workspace import checkpoint
 
 HOLD_OUT_EVERY = 5
-_SCORE_LEVELS = 10_000
+_SCORE_BLOCKS_PER_LOGIT = 10_000
 
 Trainer = Callable[[DataFrame, str], PipelineModel]
 
@@ -49,21 +52,31 @@ def train(stages: Sequence[Estimator | Transformer], rows: DataFrame, folder: st
 
 
 def predict(
-    trainer: Trainer, rows: DataFrame, teaches: Column, folder: str, output: StructType
+    trainer: Trainer,
+    rows: DataFrame,
+    teaches: Column,
+    folder: str,
+    output: StructType,
+    prior: Mapping[str, Column],
 ) -> DataFrame:
     """Train on the rows where `teaches` holds, and store the `output` columns of all others.
 
-    If no row teaches, there is no model, and the columns that it would add are null.
+    If no row teaches, there is no model, and the columns that it would add are the `prior`.
     """
     examples, others = rows.where(teaches), rows.where(~teaches)
     if examples.isEmpty():
         log.warning("nothing to learn from for %s", folder)
-        predicted = others.to(output)
+        predicted = others.withColumns(dict(prior))
     else:
         predicted = trainer(examples, folder).transform(others)
     return store(conform(predicted, output), f"{folder}/predictions")
 
 
+def even_odds() -> dict[str, Column]:
+    """The `prior` of a classifier."""
+    return {"probabilities": array_to_vector(F.lit([0.5, 0.5]))}
+
+
 def report_quality(measures: DataFrame, folder: str) -> None:
     """Store one row of held-out `measures` as `folder/quality`, and log it."""
     stored = store(measures, f"{folder}/quality")
@@ -72,20 +85,25 @@ def report_quality(measures: DataFrame, folder: str) -> None:
 
 
 def classifier_quality(scored: DataFrame) -> DataFrame:
-    """Area under the ROC curve and calibration of rows with a `label` and a `probability`.
-
-    Probabilities are compared to four decimals, which bounds the rows that have to be ordered.
-    """
-    levels = scored.groupBy(F.round(F.col("probability") * _SCORE_LEVELS).alias("level")).agg(
+    """The exact area under the ROC curve and the calibration of `label`s and `probability`s."""
+    levels = scored.groupBy("probability").agg(
         F.sum(F.col("label").cast("double")).alias("positives"),
         F.sum(1.0 - F.col("label")).alias("negatives"),
         F.sum("probability").alias("expected"),
     )
-    beaten = F.sum("negatives").over(Window.orderBy("level")) - F.col("negatives") / 2
+    levels = checkpoint(levels)
+    ranked = with_total_before(levels, F.col("negatives"), "probability", [_logit_block])
+    beaten = F.col("total_before") + F.col("negatives") / 2
     positives, negatives = F.sum("positives"), F.sum("negatives")
-    return levels.withColumn("wins", F.col("positives") * beaten).agg(
+    return ranked.withColumn("wins", F.col("positives") * beaten).agg(
         (positives + negatives).cast("bigint").alias("rows"),
         F.try_divide(F.sum("wins"), positives * negatives).alias("area_under_roc"),
         (positives / (positives + negatives)).alias("positive_share"),
         (F.sum("expected") / (positives + negatives)).alias("mean_probability"),
     )
+
+
+def _logit_block(probability: Column) -> Column:
+    """Blocks of equal log odds, which stay small even where most scores lie next to 0 or 1."""
+    inside = F.least(F.greatest(probability, F.lit(1e-15)), F.lit(1 - 1e-15))
+    return F.floor(F.log(inside / (1 - inside)) * _SCORE_BLOCKS_PER_LOGIT)

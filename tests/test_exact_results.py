@@ -16,6 +16,8 @@ from larder.analytics import (
     wording,
 )
 from larder.analytics import expected_sql as analytics_sql
+from larder.ml import expected_sql as ml_sql
+from larder.ml import history
 from larder.plans import (
     backfill,
     embeddings,
@@ -27,7 +29,9 @@ from larder.plans import (
     parse,
     preview,
     publish,
+    rebuild,
     recovery,
+    refresh,
     split,
     transform,
     upserts,
@@ -67,6 +71,9 @@ EXPECTED_SQL = {
     end_to_end.etl_end_to_end: plans_sql.ETL_END_TO_END,
     end_to_end.etl_through_shard_files: plans_sql.ETL_END_TO_END,
     backfill.backfill_unmatched_reviews: plans_sql.BACKFILL_UNMATCHED_REVIEWS,
+    backfill.serve_backfilled_reviews: plans_sql.SERVE_BACKFILLED_REVIEWS,
+    rebuild.rebuild_serving_tables: plans_sql.REBUILD_SERVING_TABLES,
+    refresh.refresh_product_embeddings: plans_sql.REFRESH_PRODUCT_EMBEDDINGS,
     upserts.upsert_latest_reviews: plans_sql.UPSERT_LATEST_REVIEWS,
     upserts.upsert_product_catalog: plans_sql.UPSERT_PRODUCT_CATALOG,
     publish.load_database_table: plans_sql.LOAD_DATABASE_TABLE,
@@ -113,6 +120,7 @@ EXPECTED_SQL = {
     timelines.review_bursts: analytics_sql.REVIEW_BURSTS,
     timelines.reviewer_cohort_retention: analytics_sql.REVIEWER_COHORT_RETENTION,
     wording.complaint_terms: analytics_sql.COMPLAINT_TERMS,
+    history.review_history_features: ml_sql.REVIEW_HISTORY_FEATURES,
 }
 
 

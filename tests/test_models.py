@@ -1,6 +1,9 @@
 """Models beat their baselines on held-out rows, take odd rows, and work again once stored."""
 
+import datetime
+import itertools
 import shutil
+import string
 
 import numpy as np
 import pandas as pd
@@ -9,15 +12,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from larder.ml.forecast import forecast_category_demand, forecast_volumes
+from larder.ml.history import review_history_features
 from larder.ml.imputation import impute_main_category, impute_missing_price, train_price_model
 from larder.ml.product_space import cluster_product_vectors, reduce_vector_dimensions
 from larder.ml.recommender import recommend_products
 from larder.ml.review_models import predict_helpful_reviews, predict_rating_from_features
 from larder.ml.sentiment import classify_review_sentiment
-from larder.ml.topics import discover_review_topics
+from larder.ml.topics import content_words, discover_review_topics, train_topic_model
 from larder.schemas import ENCODER_REPLIES, PRODUCTS, REVIEWS
 from tests import brute_force
-from tests.builders import product, products, read_table, review, write_table
+from tests.builders import DAY_MS, frame, product, products, read_table, review, write_table
 from tests.comparison import assert_same_rows, rows_of
 
 LOW_OR_HIGH = "1 <= rating <= 2 or 4 <= rating <= 5"
@@ -137,7 +142,8 @@ def test_recommendations_hit_more_often_than_bestsellers(spark, large_sample_dir
     assert hits(products_by_customer(found)) > hits(bestsellers)
 
 
-def test_every_customer_gets_ten_new_products_or_all_that_are_left(spark, odd_dir):
+def test_every_customer_gets_ten_new_products_or_all_that_are_left(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr("larder.ml.recommender.MAX_EDGES_PER_FACTOR", 5)
     reviews = read_reviews(odd_dir)
     known = products_by_customer(reviews[~reviews.held_out])
     assortment = set.union(*known.values())
@@ -195,20 +201,93 @@ def test_two_planted_themes_are_found_with_their_ratings(spark, tmp_path):
 
     found = discover_review_topics(spark, str(tmp_path), topics=2).toPandas()
     assert list(found.review_count[found.year.isna()]) == [1]
-    bad, good = found[found.year == 2020].sort_values("mean_rating").itertuples()
+    assert list(found.share[found.topic.isna()]) == [1 / 1601]
+    bad, good = found[found.year == 2020].dropna().sort_values("mean_rating").itertuples()
     assert (set(bad.top_words[:4]), set(good.top_words[:4])) == (set(themes[1.0]), set(themes[5.0]))
-    assert (bad.mean_rating, bad.share, good.mean_rating, good.share) == (1, 0.25, 5, 0.75)
+    assert (bad.mean_rating, good.mean_rating) == (1, 5)
+    assert (bad.share, good.share) == (400 / 1601, 1200 / 1601)
+
+
+def invented_words(count: int) -> list[str]:
+    spellings = itertools.product(string.ascii_lowercase, repeat=4)
+    return ["zq" + "".join(letters) for letters in itertools.islice(spellings, count)]
+
+
+def test_every_review_gets_a_theme_however_many_words_there_are(spark, tmp_path):
+    rows = [review(number, text=word) for number, word in enumerate(invented_words(25_000))]
+    write_table(tmp_path, "reviews", REVIEWS, rows)
+    found = discover_review_topics(spark, str(tmp_path), topics=2).toPandas()
+    assert found.topic.notna().all() and found.review_count.sum() == len(rows)
+
+
+def test_every_word_of_every_pool_trains_the_themes(spark, folder):
+    texts = enumerate(invented_words(300))
+    rows = [review(no, parent_asin=f"P{no}", text=f"{word} tea") for no, word in texts]
+    model = train_topic_model(content_words(frame(spark, REVIEWS, rows)), folder, topics=3)
+    assert model.sum() == pytest.approx(2 * len(rows))
+
+
+def test_a_token_rarer_than_70000_others_changes_an_imputed_price(spark, folder):
+    common = " ".join(invented_words(70_000))
+    titles = {common: "2", f"{common} tea": "2", "coffee": "2", "coffee saffron": "90"}
+    known = products(spark, *(product(1, title=title, price=p) for title, p in titles.items()))
+    model = train_price_model(known.withColumn("known_price", F.expr("double(price)")), folder)
+    asked = products(spark, product(1, title="saffron"), product(2, title="unheard"))
+    prices = dict(rows_of(model.transform(asked).select("title", "predicted_price")))
+    assert prices["saffron"] > 2 * prices["unheard"]
+
+
+def test_a_review_sees_only_strictly_earlier_ones_whenever_they_arrived(spark, tmp_path):
+    def rated(number: int, user: str, day: int, stars: float, **changes) -> dict:
+        return review(number, user_id=user, timestamp_ms=day * DAY_MS, rating=stars, **changes)
+
+    rows = [rated(1, "A", 2, 4), rated(2, "A", 2, 2), rated(3, "A", 900, 5, parent_asin="P2")]
+    rows += [rated(4, "B", 1, 1), rated(5, "A", 1, 0), rated(6, "A", 0, 5), rated(7, None, 1, 5)]
+    write_table(tmp_path, "reviews", REVIEWS, rows)
+    assert_same_rows(
+        review_history_features(spark, str(tmp_path)),
+        [
+            (1, 0, None, None, 1, 1.0),
+            (2, 0, None, None, 1, 1.0),
+            (3, 2, 3.0, 898 * DAY_MS, 0, None),
+            (4, 0, None, None, 0, None),
+        ],
+    )
+
+
+def test_the_forecast_beats_last_years_counts(spark, large_sample_dir):
+    found = forecast_category_demand(spark, large_sample_dir).toPandas()
+    assert (found.groupby("category").month_start.nunique() == 12).all()
+    assert found.month_start.min() == datetime.date(2022, 10, 1)
+    errors = found[["forecast", "year_ago_count"]].sub(found.review_count, axis=0).abs().sum()
+    assert errors.forecast <= 0.5 * errors.year_ago_count
+
+
+@pytest.mark.parametrize("past", [range(-60, 0), [-1], [-600, -1], [-600], []])
+def test_a_forecast_is_finite_and_never_sees_the_future(spark, past):
+    def forecasts(*later: tuple) -> pd.DataFrame:
+        rows = [("tea", month, 1 + int(9000 * 1.02**month)) for month in past] + list(later)
+        monthly = frame(spark, "category string, month int, reviews bigint", rows)
+        return forecast_volumes(monthly).orderBy("month").toPandas()
+
+    blind, informed = forecasts(), forecasts(("tea", 0, 7), ("new", 3, 1))
+    assert list(blind.forecast) == list(informed.forecast)
+    assert list(informed.review_count) == [7, *[0] * 11] * bool(past)
+    assert blind.forecast.between(0, 1e6).all()
+    if len(past) > 12:
+        np.testing.assert_allclose(blind.forecast, 9000 * 1.02 ** np.arange(12), rtol=0.01)
 
 
 @pytest.mark.parametrize(
     ("query", "expected"),
     [
-        (predict_rating_from_features, [(5, 5.0, None)]),
-        (predict_helpful_reviews, [(5, 0, None)]),
-        (impute_main_category, [(5, "grocery", None)]),
-        (impute_missing_price, [(5, 2.5, None)]),
+        (predict_rating_from_features, [(5, 5.0, 3.0)]),
+        (predict_helpful_reviews, [(5, 0, 0.5)]),
+        (impute_main_category, [(5, "grocery", "unspecified")]),
+        (impute_missing_price, [(5, 2.5, 1.0)]),
+        (recommend_products, []),
         (cluster_product_vectors, [("A1", 0, 1, 0.0)]),
-        (discover_review_topics, []),
+        (discover_review_topics, [(None, None, 2020, 1, 1.0, 5.0)]),
     ],
 )
 def test_having_nothing_to_learn_from_fails_no_job(spark, tmp_path, query, expected):
