@@ -12,10 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.expressions import bare_words, let
-from larder.operators.joins import broadcast_if_few, skew_safe_join
+from larder.llm.expressions import bare_words, let, membership
+from larder.operators.joins import skew_safe_join
 from larder.workspace import materialize
 
+MAX_INLINE_TERMS = 200_000
+
 _SEPARATOR = "-"
 
 
@@ -60,29 +62,25 @@ def fingerprint_texts(
     lexicon: DataFrame,
     keys: Sequence[str] = ("doc_id",),
     settings: IMatchSettings = DEFAULT_SETTINGS,
+    max_inline_terms: int = MAX_INLINE_TERMS,
 ) -> DataFrame:
-    """The `keys` and a `fingerprint` of the whole `text`, for each distinct pair of the two.
+    """The `keys` and a `fingerprint` of the whole `text` of every row, repeated or not.
 
     A fingerprint is one hexadecimal signature per lexicon, joined by `-`; a signature is empty if
     the text has no term of that lexicon. Equal texts have equal fingerprints, and so have all
-    texts without terms, null among them. Only the hashes of lexicon terms are shuffled.
+    texts without terms, null among them.
+
+    A lexicon of up to `max_inline_terms` becomes part of the plan, and nothing is shuffled. A
+    larger one is joined with the texts' terms, with the same result.
     """
-    terms = (
-        rows.select(F.struct(*keys), F.xxhash64("text"), _terms("text"))
-        .toDF("key", "text_hash", "terms")
-        .withColumn("all_terms", F.xxhash64(F.sort_array("terms")))
-        # The extra null term keeps a text that has none of the lexicon's.
-        .withColumn("term", F.explode(F.array_append("terms", F.lit(None).cast("long"))))
-        .drop("terms")
-    )
-    known = broadcast_if_few(lexicon.select("term", F.lit(True).alias("is_known")))
-    kept = (
-        skew_safe_join(terms, known, "term", "left")
-        .where(F.col("is_known") | F.isnull("term"))
-        .groupBy("text_hash", "all_terms", "key")
-        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
-    )
-    signatures = _signatures(F.col("terms"), F.col("all_terms"), settings)
+    measured = rows.select(F.struct(*keys).alias("key"), _terms("text").alias("terms"))
+    measured = measured.withColumn("all_terms", F.xxhash64(F.sort_array("terms")))
+    known = [row.term for row in lexicon.limit(max_inline_terms + 1).collect()]
+    if len(known) <= max_inline_terms:
+        kept = measured.withColumn("terms", F.filter("terms", membership(known)))
+    else:
+        kept = _with_joined_terms(measured, lexicon)
+    signatures = let(F.sort_array("terms"), lambda terms: _signatures(terms, settings))
     return kept.select("key.*", F.array_join(signatures, _SEPARATOR, "").alias("fingerprint"))
 
 
@@ -106,7 +104,16 @@ def _terms(text: str) -> Column:
     return F.array_distinct(F.transform(bare_words(text), lambda word: F.xxhash64(word)))
 
 
-def _signatures(terms: Column, all_terms: Column, settings: IMatchSettings) -> Column:
+def _with_joined_terms(measured: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Keep the lexicon's `terms` by a join, worked out once for all texts with the same terms."""
+    postings = measured.select("all_terms", F.explode("terms").alias("term"))
+    known = skew_safe_join(postings, lexicon.select("term"), "term", "left_semi")
+    texts = known.groupBy("all_terms").agg(F.collect_set("term").alias("terms"))
+    joined = skew_safe_join(measured.drop("terms"), texts, "all_terms", "left")
+    return joined.withColumn("terms", F.coalesce("terms", F.array()))
+
+
+def _signatures(terms: Column, settings: IMatchSettings) -> Column:
     def hexadecimal(number: Column) -> Column:
         return F.lower(F.lpad(F.hex(number), 16, "0"))
 
@@ -115,5 +122,5 @@ def _signatures(terms: Column, all_terms: Column, settings: IMatchSettings) -> C
         subset = F.filter(terms, lambda term: F.hash(term, F.lit(lexicon_no)) <= limit)
         return let(subset, lambda kept: F.when(F.size(kept) > 0, hexadecimal(F.xxhash64(kept))))
 
-    first = F.when(F.size(terms) >= settings.min_terms, F.xxhash64(terms)).otherwise(all_terms)
+    first = F.coalesce(F.when(F.size(terms) >= settings.min_terms, F.xxhash64(terms)), "all_terms")
     return F.array(hexadecimal(first), *map(of_subset, range(1, settings.lexicons)))
