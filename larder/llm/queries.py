@@ -33,7 +33,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(tables: CorpusTables) -> QualityModel:
-    """The model that learns from four fifths of the labels. Fold 0 is held out to judge it."""
+    """The model that learns from four fifths of the labels. Fold 0 is held out to test it."""
     return fit_quality_model(tables.documents, tables.labels.where(fold_number("doc_id", 5) != 0))
 
 

@@ -21,17 +21,17 @@ from larder.operators.running import with_total_before
 from larder.workspace import materialize
 
 Stretch = tuple[int, int]
-Survey = Callable[[Sequence[Stretch]], Iterable[tuple[int, int, int]]]
+Zoom = Callable[[Sequence[Stretch]], Iterable[tuple[int, int, int]]]
 
 ROW_OVERHEAD = 8
-SURVEY_CELLS = 16_384
+ZOOM_CELLS = 16_384
 
 
 def assign_shards(
     documents: DataFrame,
     shards: int,
     row_overhead: int = ROW_OVERHEAD,
-    survey_cells: int = SURVEY_CELLS,
+    zoom_cells: int = ZOOM_CELLS,
 ) -> DataFrame:
     """A manifest (doc_id, digest, size, text_crc32, shard, slot) of `documents` (doc_id, text).
 
@@ -41,7 +41,7 @@ def assign_shards(
     largest shard. Within that capacity the cuts are evened out, so that the last shards do not
     get mere leftovers. With fewer groups than shards, some stay empty.
 
-    `survey_cells` bounds the rows that one step of the search fetches.
+    `zoom_cells` bounds the rows that one step of the search fetches.
     """
     if shards < 1 or row_overhead < 1:
         raise ValueError("the shard count and the row overhead must be positive")
@@ -49,7 +49,7 @@ def assign_shards(
     total = laid_out.agg(F.sum("size")).first()[0] or 0
     groups = laid_out.groupBy("digest").agg(F.min("offset").alias("start")).select("start")
     starts = materialize(groups, "group-starts")
-    line = GroupLine(total, lambda stretches: _survey(starts, stretches, survey_cells))
+    line = GroupLine(total, lambda stretches: _zoom(starts, stretches, zoom_cells))
     cuts = line.even_cuts(line.smallest_capacity(shards), shards)
 
     placed = laid_out.withColumn("shard", _rank_among(F.col("offset"), cuts[1:-1]))
@@ -70,12 +70,12 @@ def write_shards(documents: DataFrame, manifest: DataFrame, location: str) -> No
 class GroupLine:
     """What is known of the group boundaries between byte 0 and `total`.
 
-    `survey` splits stretches into cells. For each cell in which groups start, it gives the first
+    `zoom` splits stretches into cells. For each cell in which groups start, it gives the first
     start, the last start and their number.
     """
 
-    def __init__(self, total: int, survey: Survey):
-        self._total, self._survey = total, survey
+    def __init__(self, total: int, zoom: Zoom):
+        self._total, self._zoom = total, zoom
         self._known = sorted({0, total})
         # Starts of the stretches between two known boundaries that may hide further ones.
         self._unexplored = {0} if total else set()
@@ -132,7 +132,7 @@ class GroupLine:
         stretches = [(start, self._known[bisect_right(self._known, start)]) for start in starts]
         self._unexplored.difference_update(starts)
         known = set(self._known)
-        for first, last, count in self._survey(stretches) if stretches else ():
+        for first, last, count in self._zoom(stretches) if stretches else ():
             known.update((first, last))
             if count > 2:
                 self._unexplored.add(first)
@@ -169,7 +169,7 @@ def _laid_out(documents: DataFrame, row_overhead: int) -> DataFrame:
     return rows
 
 
-def _survey(starts: DataFrame, stretches: Sequence[Stretch], cells: int) -> list:
+def _zoom(starts: DataFrame, stretches: Sequence[Stretch], cells: int) -> list:
     """(first start, last start, groups) for equal byte ranges of the ascending `stretches`."""
     per_stretch = max(cells // len(stretches), 2)
     lows, highs = zip(*stretches)

@@ -33,14 +33,14 @@ def test_the_capacity_is_exact_although_only_some_boundaries_are_fetched(seed):
     sizes = [int(dice.paretovariate(1.1) * 9) for _ in range(dice.choice([1, 3, 9, 80]))]
     shards, starts = dice.randint(1, 9), [0, *itertools.accumulate(sizes)]
 
-    def survey(stretches):
+    def zoom(stretches):
         for low, high in stretches:
             inside = (start for start in starts if low <= start < high)
             for _, cell in itertools.groupby(inside, lambda s: 3 * (s - low) // (high - low)):
                 cell = list(cell)
                 yield cell[0], cell[-1], len(cell)
 
-    line = GroupLine(sum(sizes), survey)
+    line = GroupLine(sum(sizes), zoom)
     capacity = line.smallest_capacity(shards)
     cuts = line.even_cuts(capacity, shards)
     loads = [end - start for start, end in itertools.pairwise(cuts)]
@@ -68,12 +68,12 @@ def test_a_third_of_equal_texts_and_odd_rows_are_sharded_optimally(spark, folder
     texts = ["é" * dice.randrange(300) + str(number) for number in range(120)] + ["hot"] * 60
     rows = [*enumerate([*texts, None, None, ""]), (0, texts[0]), (None, "no id")]
     table = corpus.with_clashing_columns(frame(spark, corpus.DOCUMENTS, rows))
-    manifest = assign_shards(table, 7, survey_cells=16)
+    manifest = assign_shards(table, 7, zoom_cells=16)
     found = assert_well_sharded(manifest, [text for _, text in rows], 7)
     groups = found.groupby("text", sort=False)["size"].sum()
     assert found.groupby("shard")["size"].sum().max() == least_largest_shard(list(groups), 7)
     corpus.assert_native(corpus.physical_plan(manifest, capsys))
-    assert rows_of(assign_shards(table.repartition(3), 7, survey_cells=16)) == rows_of(manifest)
+    assert rows_of(assign_shards(table.repartition(3), 7, zoom_cells=16)) == rows_of(manifest)
 
     write_shards(table, manifest, folder)
     written = spark.read.parquet(folder)
