@@ -1,4 +1,4 @@
-"""Point-in-time features: what was known of a reviewer and a product just before each review."""
+"""Point-in-time features: what was known of a customer and a product just before each review."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def history_before(reviews: DataFrame, key: str) -> DataFrame:
 
 
 def review_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rated review with the rating history of its reviewer and its product before it.
+    """Each rated review with the rating history of its customer and its product before it.
 
     Reviews of equal time never see each other, and a late one counts at its own time.
     """

@@ -16,6 +16,7 @@ from larder.operators.one_hot import indicator_columns
 from larder.operators.partitioning import spread
 from larder.plans.extract import merge
 from larder.plans.parse import BULKY_PRODUCT_COLUMNS
+from larder.sinks.parquet import store
 from larder.sources.tables import SourceTables
 from larder.workspace import materialize
 
@@ -58,10 +59,10 @@ def stored_pairs(merged: DataFrame) -> DataFrame:
     return materialize(clean_merged(merged).drop(*_UNUSED_ONCE_CLEANED), "pairs")
 
 
-def stored_catalog(products: DataFrame) -> DataFrame:
+def stored_catalog(products: DataFrame, folder: str) -> DataFrame:
     """The cleaned product columns, stored once for a job that merges batch after batch."""
     cleaned = clean_product_columns(products).drop(*BULKY_PRODUCT_COLUMNS, *_UNUSED_ONCE_CLEANED)
-    return materialize(cleaned, "catalog")
+    return store(cleaned, f"{folder}/catalog")
 
 
 def merge_and_clean(reviews: DataFrame, products: DataFrame) -> DataFrame:

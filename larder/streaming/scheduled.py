@@ -64,7 +64,7 @@ class ScheduledLoad:
 
     @functools.cached_property
     def catalog(self) -> DataFrame:
-        return stored_catalog(self.products)
+        return stored_catalog(self.products, self.folder)
 
     def run(self, inbox: Inbox, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Look for new typed shards at every `interval`; with None, work until none is left."""

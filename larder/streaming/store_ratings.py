@@ -12,10 +12,11 @@ from larder.functions.dates import month_start
 from larder.functions.ratings import is_low, is_rated
 from larder.operators.joins import skew_safe_join
 from larder.schemas import DATE, DOUBLE, LONG, STRING, record
+from larder.sinks.parquet import store
 from larder.sources.tables import SourceTables
 from larder.streaming.inbox import Inbox, replay, run_stream
 from larder.streaming.totals import RunningTotals
-from larder.workspace import materialize, new_folder
+from larder.workspace import new_folder
 
 REVIEW_COLUMNS = ("parent_asin", "rating", "timestamp_ms")
 
@@ -41,7 +42,7 @@ class StoreRatings:
     @functools.cached_property
     def _stores(self) -> DataFrame:
         """Each product's store, worked out once for all batches."""
-        return materialize(catalog.product_stores(self.products), "product_stores")
+        return store(catalog.product_stores(self.products), f"{self.folder}/product_stores")
 
     @property
     def _totals(self) -> RunningTotals:

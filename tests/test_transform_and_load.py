@@ -174,6 +174,20 @@ def test_a_key_that_is_stored_twice_fails_the_load(spark, folder, transform, enc
     assert_same_rows(table.load_log.read().select("shard_no"), [(1,)])
 
 
+def test_two_rows_of_one_key_and_one_origin_fail_the_load(spark, folder, transform):
+    transform(review(1), review(1, rating=1.0), tables=["features"])
+    with pytest.raises(Exception, match="does not hold each key exactly once"):
+        ServingTable(spark, folder, REVIEW_FEATURES).load(None)
+
+
+def test_a_first_shard_without_any_storable_key_starts_an_empty_table(spark, folder, transform):
+    transform(review(1, 1, user_id=None), review(2, 2), tables=["features"])
+    table = ServingTable(spark, folder, REVIEW_FEATURES)
+    table.load(None, Shards.only(1))
+    table.load(None)
+    assert_same_rows(table.read().select("user_id"), [("U2",)])
+
+
 def test_vectors_of_another_size_fail_the_load(spark, folder, transform):
     transform(review(1), tables=["products"])
     narrow = SentenceEncoder(lambda: lambda texts: np.ones((len(texts), 64)), size=64)
