@@ -72,9 +72,23 @@ def format_chats(
 ) -> DataFrame:
     """(conv_id, schema_fingerprint, layout, formatted, loss_spans) per row (conv_id, record).
 
-    `record` is JSON in any of the `layouts`. `loss_spans` is the loss mask: (start, end) of each
-    escaped text of the `loss_roles`, in code points from 0, the end excluded. Both it and the
-    `formatted` text are null for a record that no layout reads. Nothing is shuffled.
+    `record` is JSON in any of the `layouts`; see `canonical_turns` and `format_turns`. The text and
+    the mask are null for a record that no layout reads. Nothing is shuffled.
+    """
+    kept = ("conv_id", "schema_fingerprint", "layout")
+    return format_turns(canonical_turns(records, layouts), template, loss_roles, kept)
+
+
+def format_turns(
+    conversations: DataFrame,
+    template: ChatTemplate = INSTRUCTION_TEMPLATE,
+    loss_roles: Sequence[str] = ("assistant",),
+    kept: Sequence[str] = ("conv_id",),
+) -> DataFrame:
+    """The `kept` columns, the `formatted` text and the `loss_spans` of each row's `turns`.
+
+    The spans are the loss mask: (start, end) of each escaped text of the `loss_roles`, in code
+    points from 0, the end excluded.
     """
 
     def written(turn: Column) -> Column:
@@ -93,12 +107,12 @@ def format_chats(
     ends = _running_totals(F.transform("texts", lambda text: F.length(text)))
     closing = F.lit(template.turn_end)
     return (
-        canonical_turns(records, layouts)
-        .withColumn("turns", F.transform("turns", written))
+        conversations.select(F.struct(*kept), F.transform("turns", written))
+        .toDF("kept", "turns")
         .withColumn("texts", F.transform("turns", lambda t: F.concat(t.head, t.body, closing)))
         .withColumn("formatted", F.array_join("texts", ""))
         .withColumn("loss_spans", F.array_compact(F.zip_with("turns", ends, span)))
-        .select("conv_id", "schema_fingerprint", "layout", "formatted", "loss_spans")
+        .select("kept.*", "formatted", "loss_spans")
     )
 
 

@@ -133,6 +133,20 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = STANDARD_LAY
     )
 
 
+def gather_turns(rows: DataFrame) -> DataFrame:
+    """(conv_id, turns) from a table with one row (conv_id, turn, role, text) per turn.
+
+    Turns are ordered by number, null first, and then by role and text. A null role or text is
+    empty, and a repeated row is a turn of its own. A row without an id is a conversation alone.
+    """
+    turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    known = rows.where(F.isnotnull("conv_id"))
+    gathered = known.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    strays = rows.where(F.isnull("conv_id")).select("conv_id", F.array(turn).alias("turns"))
+    unnumbered = F.transform("turns", lambda one: one.dropFields("turn"))
+    return gathered.unionByName(strays).withColumn("turns", unnumbered)
+
+
 def layout_census(conversations: DataFrame) -> DataFrame:
     """How many `records` of `canonical_turns` have each schema, and the layout that reads it."""
     schemas = conversations.groupBy("schema_fingerprint", "field_paths", "layout")

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _HASHES_PER_BUCKET = 4
@@ -26,6 +26,12 @@ def constant(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
+def constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few literal rows. Unlike those of `createDataFrame`, they need no Python worker."""
+    literal = constant(rows, f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(literal))
+
+
 def membership(hashes: Collection[int]) -> Callable[[Column], Column]:
     """A test for a bounded set of 64-bit `hashes`, which enter the plan as a hash table."""
     buckets = [[] for _ in range(len(hashes) // _HASHES_PER_BUCKET + 1)]

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.expressions import bare_words, constant, let, membership, or_empty
+from larder.llm.expressions import bare_words, constant, constant_rows, let, membership, or_empty
 from larder.llm.license_templates import STANDARD_TEMPLATES, LicenseTemplate
 
 THRESHOLD = 0.8
@@ -66,7 +66,8 @@ class _Matcher:
     def __init__(self, spark: SparkSession, templates: Sequence[LicenseTemplate], threshold: float):
         if sum(len(text or "") for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
             raise ValueError(f"templates may have {MAX_TEMPLATE_CHARACTERS} characters in all")
-        rows = spark.createDataFrame(list(templates), "license string, text string")
+        named = [{"license": name, "text": text} for name, text in templates]
+        rows = constant_rows(spark, named, "license string, text string")
         hashed = rows.select("license", let(bare_words("text"), word_bigrams)).collect()
         usable = [(name, bigrams) for name, bigrams in hashed if name and bigrams]
         self._threshold = threshold - _ROUNDING
