@@ -141,12 +141,6 @@ def shard_report(pairs: DataFrame) -> DataFrame:
     )
 
 
-def distinct_rows(rows: DataFrame, projection: str) -> DataFrame:
-    """Each shard's distinct rows of one of the `PROJECTIONS`."""
-    content = ["shard_no", *PROJECTIONS[projection].names]
-    return first_per_key(rows, content, ["review_no", "product_no"])
-
-
 def transform_tables(
     tables: SourceTables, names: Sequence[str] = ALL_TABLES, shards: Shards = ALL_SHARDS
 ) -> str:
