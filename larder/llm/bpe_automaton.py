@@ -9,16 +9,27 @@ that accepts any sequence of single symbols and applies one gadget per merge (u,
 All arcs of a token lead to one state, so the transition table is a target per token and a set of
 missing arcs per state. A state that lacks v never gets an arc for a later token whose left part is
 v. Arc labels are numbered so that these tokens are one range, which keeps the sets small.
+
+Words are read symbol by symbol, many at once. A second table spells the labels, and an arc is
+taken wherever a label is complete and the state has it. Every prefix of a word has one accepted
+path at most, so the work is linear, and the path that reaches the word's end is its encoding.
 """
 
 from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+
+from larder.llm.ragged import offsets_of
+
 Merge = tuple[str, str]
 
 START = 0
 
+_NO_LABEL = -1
+_SYMBOL_BITS = 21
+
 
 class TokenAutomaton:
     """Compiled from a `vocabulary` (token to id) and its `merges`, in rank order.
@@ -28,7 +39,7 @@ class TokenAutomaton:
 
     def __init__(self, vocabulary: Mapping[str, int], merges: Sequence[Merge], word_end: str = ""):
         labels, removed = _number_labels(vocabulary, merges)
-        missing_after = [array("H" if len(labels) < 1 << 16 else "I")] * len(labels)
+        missing_after = [array("i")] * len(labels)
         dead = set()
         for (left, right), (low, high) in zip(merges, removed):
             before = missing_after[labels[left]]
@@ -39,40 +50,78 @@ class TokenAutomaton:
             missing_after[labels[left]] = _with_range(before, low, high)
 
         states = {b"": START}
-        self._targets = [states.setdefault(gaps.tobytes(), len(states)) for gaps in missing_after]
-        self._missing = [array(missing_after[0].typecode, gaps) for gaps in states]
-        self._ids = [vocabulary[token] for token in sorted(labels, key=labels.get)]
-        self._inner = self._final = {t: label for t, label in labels.items() if t not in dead}
-        if word_end:
-            arcs = self._inner.items()
-            self._final = {t[: -len(word_end)]: label for t, label in arcs if t.endswith(word_end)}
-            self._inner = {t: label for t, label in arcs if not t.endswith(word_end)}
-        self._longest = max(map(len, [*self._inner, *self._final]))
-
-    @property
-    def state_count(self) -> int:
-        return len(self._missing)
-
-    def encode(self, word: str) -> list[int]:
-        """The ids along the only accepted path whose arcs spell `word`.
-
-        Longer arcs are tried first. Every prefix has one accepted path at most, so no position is
-        reached twice and the time is linear in the length of the word.
-        """
-        length, path = len(word), []
-        state, start, end = START, 0, min(length, self._longest)
-        while start < length:
-            label = (self._final if end == length else self._inner).get(word[start:end])
-            if label is not None and not bisect_right(self._missing[state], label) % 2:
-                path.append((state, start, end, label))
-                state, start, end = self._targets[label], end, min(length, end + self._longest)
-                continue
-            while end == start + 1:
-                if not path:
-                    raise ValueError(f"the vocabulary cannot spell {word!r}")
-                state, start, end, _ = path.pop()
-            end -= 1
-        return [self._ids[arc[3]] for arc in path]
+        targets = [states.setdefault(gaps.tobytes(), len(states)) for gaps in missing_after]
+        self._targets = np.array(targets)
+        # The ranges of all states on one axis, on which a state takes one place per label.
+        self._missing = np.concatenate(
+            [np.frombuffer(gaps, np.intc) + np.int64(n * len(labels)) for gaps, n in states.items()]
+        )
+        self._ids = np.array([vocabulary[token] for token in sorted(labels, key=labels.get)])
+        live = {token: label for token, label in labels.items() if token not in dead}
+        self._steps, self._spelled = _spelling_tables(live, word_end)
+
+    def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all `words`, end to end, and the offset at which those of each one begin."""
+        offsets = offsets_of(np.fromiter(map(len, words), np.int64, len(words)))
+        symbols = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        is_boundary = np.zeros(len(symbols) + 1, bool)
+        is_boundary[offsets] = True
+        labels, sources = self._arcs(symbols, is_boundary)
+
+        on_path = np.zeros(len(symbols) + 1, bool)
+        places = np.flatnonzero(is_boundary)[1:]
+        if (labels[places] == _NO_LABEL).any():
+            raise ValueError("the vocabulary cannot spell a word")
+        while len(places):
+            on_path[places] = True
+            places = sources[places]
+            places = places[~is_boundary[places]]
+        ends = np.flatnonzero(on_path)
+        return self._ids[labels[ends]], ends.searchsorted(offsets, "right")
+
+    def _arcs(self, symbols: np.ndarray, is_boundary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each place between symbols, the label and source of the arc that is taken to it."""
+        labels, sources = np.full((2, len(is_boundary)), _NO_LABEL)
+        states = np.full(len(is_boundary), START)
+        # Each attempt has spelled a `prefix` of some label, from its `source` up to its `place`.
+        source = place = np.flatnonzero(is_boundary[:-1])
+        prefix = np.zeros_like(place)
+        while len(place):
+            step = prefix << _SYMBOL_BITS | symbols[place]
+            prefix = self._steps.searchsorted(step, "right")
+            alive = np.flatnonzero(self._steps[prefix - 1] == step)
+            source, place, prefix = source[alive], place[alive] + 1, prefix[alive]
+            is_last = is_boundary[place]
+            label = self._spelled[2 * prefix + is_last]
+
+            complete = np.flatnonzero(label != _NO_LABEL)
+            arc = states[source[complete]] * len(self._ids) + label[complete]
+            taken = complete[self._missing.searchsorted(arc, "right") % 2 == 0]
+            labels[place[taken]], sources[place[taken]] = label[taken], source[taken]
+            reached = place[taken[~is_last[taken]]]
+            states[reached] = self._targets[labels[reached]]
+
+            going_on = np.flatnonzero(~is_last)
+            source = np.concatenate([source[going_on], reached])
+            place = np.concatenate([place[going_on], reached])
+            prefix = np.concatenate([prefix[going_on], np.zeros_like(reached)])
+        return labels, sources
+
+
+def _spelling_tables(labels: Mapping[str, int], word_end: str) -> tuple[np.ndarray, np.ndarray]:
+    """The prefixes of all tokens, numbered from the empty one by length and then by symbols.
+
+    The first table has the ascending steps (prefix, symbol) that lead to prefix 1, 2 and so on.
+    The second has two labels per prefix: its own inside a word, and its own at a word's end.
+    """
+    inner = {token: n for token, n in labels.items() if not (word_end and token.endswith(word_end))}
+    final = {t.removesuffix(word_end): n for t, n in labels.items() if t.endswith(word_end)}
+    prefixes = {token[:end] for token in (*inner, *final) for end in range(len(token) + 1)}
+    ordered = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
+    numbers = {prefix: number for number, prefix in enumerate(ordered)}
+    steps = [numbers[prefix[:-1]] << _SYMBOL_BITS | ord(prefix[-1]) for prefix in ordered[1:]]
+    spelled = [table.get(prefix, _NO_LABEL) for prefix in ordered for table in (inner, final)]
+    return np.array(steps), np.array(spelled)
 
 
 def _number_labels(

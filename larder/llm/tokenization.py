@@ -6,12 +6,10 @@ labels of its arcs. The results equal those of the `tokenizers` library without
 added or skipped, and without truncation or padding.
 """
 
-import hashlib
 import itertools
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -24,14 +22,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from larder.llm.bpe_automaton import TokenAutomaton
-from larder.llm.ragged import offsets_of, ranges
-from larder.llm.words import Words, split_words, text_slices
+from larder.llm.ragged import offsets_of
+from larder.llm.words import Words, slice_bounds, split_words, text_slices
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 MAX_VOCABULARY = 1 << 19
 
-_CACHED_CHUNKS = 400_000
-_CACHED_CHUNK_LENGTH = 64
+_SLICE_BYTES = 4 << 20
+_CACHE_BYTES = 32 << 20
+_BYTES_PER_STEP = 1 << 17
 _UNSUPPORTED_MODEL_OPTIONS = (
     "dropout",
     "unk_token",
@@ -51,9 +50,17 @@ class WordSplitter:
         self._normalizer, self._pre_tokenizer = parts.normalizer, parts.pre_tokenizer
         self.added_ids = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = map(re.escape, sorted(self.added_ids, key=len, reverse=True))
-        self.added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+        self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-    def words(self, text: str) -> list[str]:
+    def pieces(self, text: str) -> list[str | int]:
+        """The words of a text, with the ids of its added tokens between them."""
+        parts = self._added_pattern.split(text)
+        pieces = self._words(parts[0])
+        for token, rest in zip(parts[1::2], parts[2::2]):
+            pieces += [self.added_ids[token], *self._words(rest)]
+        return pieces
+
+    def _words(self, text: str) -> list[str]:
         if self._normalizer is not None:
             text = self._normalizer.normalize_str(text)
         return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(text)]
@@ -61,9 +68,9 @@ class WordSplitter:
     def drops_white_space(self) -> bool:
         """Whether the pieces between white space can be encoded one by one."""
         probe = " a b\tc\n\n1  . d "
-        one_by_one = [word for piece in probe.split() for word in self.words(piece)]
+        one_by_one = [word for piece in probe.split() for word in self._words(piece)]
         spans_space = any(token.split() != [token] for token in self.added_ids)
-        return self.words(probe) == one_by_one and not spans_space
+        return self._words(probe) == one_by_one and not spans_space
 
 
 class BpeTokenizer:
@@ -96,10 +103,7 @@ class BpeTokenizer:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _ChunkEncoder(self._splitter, cloudpickle.loads(self._automaton.value))
-            cut = split_words if self._splitter.drops_white_space() else _whole_texts
-            for texts in text_slices(batches):
-                yield encoder.encode(cut(texts))
+            yield from self._encoded(batches)
 
         return bpe_encode(text)
 
@@ -112,79 +116,82 @@ class BpeTokenizer:
 
         @F.arrow_udf("string")
         def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            labels = self._labels.value
-            is_known = np.append(labels.is_valid().to_numpy(zero_copy_only=False), False)
-            for lists in batches:
-                flat = lists.flatten().fill_null(-1).to_numpy()
-                offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
-                unknown = np.flatnonzero(~is_known[flat.clip(-1, len(labels))])
-                emitted = labels.take(np.delete(flat, unknown))
-                grouped = pa.ListArray.from_arrays(offsets - unknown.searchsorted(offsets), emitted)
-                joined = pc.binary_join(grouped, b"" if self._emits_bytes else b" ").to_pylist()
-                yield pa.array([text.decode(errors="replace") for text in joined], pa.string())
+            yield from map(self._decoded, batches)
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct (token_ids, decoded): `encode`, then `decode`, in one Python worker."""
+
+        @F.arrow_udf("token_ids array<int>, decoded string")
+        def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in self._encoded(batches):
+                both = [ids, self._decoded(ids)]
+                yield pa.StructArray.from_arrays(both, ["token_ids", "decoded"])
+
+        return bpe_round_trip(text)
+
+    def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        encoder = _ChunkEncoder(self._splitter, cloudpickle.loads(self._automaton.value))
+        cut = split_words if self._splitter.drops_white_space() else _whole_texts
+        return (encoder.encode(cut(texts)) for texts in text_slices(batches, _SLICE_BYTES))
+
+    def _decoded(self, lists: pa.ListArray) -> pa.Array:
+        labels = self._labels.value
+        is_known = np.append(labels.is_valid().to_numpy(zero_copy_only=False), False)
+        flat = lists.flatten().fill_null(-1).to_numpy()
+        offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+        unknown = np.flatnonzero(~is_known[flat.clip(-1, len(labels))])
+        emitted = labels.take(np.delete(flat, unknown))
+        grouped = pa.ListArray.from_arrays(offsets - unknown.searchsorted(offsets), emitted)
+        joined = pc.binary_join(grouped, b"" if self._emits_bytes else b" ").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in joined], pa.string())
+
 
 def tokenize(documents: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """(doc_id, token_ids, n_tokens, decoded) for every row of `documents` (doc_id, text)."""
-    encoded = documents.select("doc_id", tokenizer.encode("text").alias("token_ids"))
-    return encoded.withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "decoded": tokenizer.decode("token_ids")}
-    )
+    both = documents.select("doc_id", tokenizer.round_trip("text").alias("both"))
+    n_tokens = F.size("both.token_ids").cast("long").alias("n_tokens")
+    return both.select("doc_id", "both.token_ids", n_tokens, "both.decoded")
 
 
 def ids_sha256(ids: Column | str) -> Column:
     """The hexadecimal SHA-256 of ids laid out as in a token file: little-endian, 32 bits each."""
-
-    @F.arrow_udf("string")
-    def digest_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            flat = lists.flatten().to_numpy().astype("<i4", copy=False)
-            offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()).tolist()
-            rows = (flat[start:end] for start, end in itertools.pairwise(offsets))
-            yield pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())
-
-    return digest_ids(ids)
+    backwards = F.transform(F.reverse(ids), lambda one: F.lpad(F.hex(one), 8, "0"))
+    # Spark reverses texts but not bytes, and Latin-1 has one character for each byte.
+    characters = F.decode(F.unhex(F.array_join(backwards, "")), "ISO-8859-1")
+    return F.sha2(F.encode(F.reverse(characters), "ISO-8859-1"), 256)
 
 
-class _ChunkEncoder(dict):
-    """The packed ids of the short chunks of text that a task has met lately."""
+class _ChunkEncoder:
+    """Encodes each distinct chunk of text once, and remembers the first few that a task meets."""
 
     def __init__(self, splitter: WordSplitter, automaton: TokenAutomaton):
-        super().__init__()
         self._splitter, self._automaton = splitter, automaton
-        self._words: dict[str, bytes] = {}
-
-    def encode(self, chunks: Words) -> pa.ListArray:
-        packed = [self[chunk] for chunk in chunks.distinct.to_numpy(zero_copy_only=False)]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
-        starts, counts = offsets_of(lengths)[chunks.codes], lengths[chunks.codes]
-        offsets = offsets_of(counts)[chunks.offsets]
-        return pa.ListArray.from_arrays(offsets, ids[ranges(starts, counts)])
-
-    def __missing__(self, chunk: str) -> bytes:
-        parts = []
-        for place, piece in enumerate(self._splitter.added_pattern.split(chunk)):
-            if place % 2:
-                parts.append(array("i", [self._splitter.added_ids[piece]]).tobytes())
-            elif piece:
-                parts += map(self._encode_word, self._splitter.words(piece))
-        return _remember(self, chunk, b"".join(parts))
-
-    def _encode_word(self, word: str) -> bytes:
-        if word in self._words:
-            return self._words[word]
-        return _remember(self._words, word, array("i", self._automaton.encode(word)).tobytes())
-
-
-def _remember(cache: dict[str, bytes], text: str, packed: bytes) -> bytes:
-    if len(cache) >= _CACHED_CHUNKS:
-        cache.clear()
-    if len(text) <= _CACHED_CHUNK_LENGTH:
-        cache[text] = packed
-    return packed
+        self._chunks = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: Words) -> pa.ListArray:
+        distinct = texts.distinct.cast(pa.string())
+        places = pc.index_in(distinct, self._chunks).fill_null(-1).to_numpy().copy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        steps = slice_bounds(pc.binary_length(new).to_numpy(), _BYTES_PER_STEP)
+        ids = pa.concat_arrays([self._ids, *(self._encode_new(new.slice(*step)) for step in steps)])
+        if self._chunks.nbytes + self._ids.nbytes < _CACHE_BYTES:
+            self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), ids
+        per_chunk = ids.take(places[texts.codes])
+        return pa.ListArray.from_arrays(per_chunk.offsets.take(texts.offsets), per_chunk.values)
+
+    def _encode_new(self, chunks: pa.Array) -> pa.ListArray:
+        split = list(map(self._splitter.pieces, chunks.to_numpy(zero_copy_only=False)))
+        pieces = list(itertools.chain.from_iterable(split))
+        added = np.flatnonzero([isinstance(piece, int) for piece in pieces])
+        ids, offsets = self._automaton.encode([p if isinstance(p, str) else "" for p in pieces])
+        ids = np.insert(ids, offsets[added], [pieces[place] for place in added])
+        firsts = offsets_of(np.fromiter(map(len, split), np.int64, len(split)))
+        bounds = offsets[firsts] + added.searchsorted(firsts)
+        return pa.ListArray.from_arrays(bounds, ids.astype(np.int32))
 
 
 def _whole_texts(texts: pa.Array) -> Words:

@@ -54,9 +54,10 @@ def test_the_automaton_equals_merging_by_hand_on_all_short_words(seed):
             merges.append((left, right))
             tokens.append(left + right)
     automaton = TokenAutomaton({token: no for no, token in enumerate(tokens)}, merges)
-    for length in range(10):
-        for word in map("".join, itertools.product("ab", repeat=length)):
-            assert [tokens[no] for no in automaton.encode(word)] == merge_by_hand(word, merges)
+    words = ["".join(word) for n in range(10) for word in itertools.product("ab", repeat=n)]
+    ids, offsets = automaton.encode(words)
+    for word, (start, end) in zip(words, itertools.pairwise(offsets), strict=True):
+        assert [tokens[no] for no in ids[start:end]] == merge_by_hand(word, merges)
 
 
 def test_unusable_merges_and_words_are_refused():
@@ -64,7 +65,7 @@ def test_unusable_merges_and_words_are_refused():
     with pytest.raises(ValueError, match="before its parts"):
         TokenAutomaton(vocabulary, [("aa", "a"), ("a", "a")])
     with pytest.raises(ValueError, match="cannot spell"):
-        TokenAutomaton(vocabulary, [("a", "a"), ("aa", "a")]).encode("aab")
+        TokenAutomaton(vocabulary, [("a", "a"), ("aa", "a")]).encode(["aa", "aab"])
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
