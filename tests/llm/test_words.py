@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from larder.llm.array_files import ArrayFolder
 from larder.llm.words import bare_words, lower_words, shingle_sets, split_words, text_slices
@@ -46,12 +47,15 @@ def test_slices_keep_every_text_whole_and_repair_invalid_bytes():
 
 
 @pytest.mark.parametrize("is_mounted", [True, False])
-def test_arrays_written_by_one_task_are_mapped_by_another(spark, is_mounted):
+def test_arrays_written_by_a_repeated_task_are_mapped_by_another(spark, is_mounted):
     folder = ArrayFolder(spark, "arrays")
     if not is_mounted:
         folder.mounted_at = None
 
     def write(batches):
+        if TaskContext.get().attemptNumber() == 0:
+            folder.write("numbers", few=np.arange(9))
+            raise OSError("the executor was lost")
         folder.write("numbers", few=np.arange(3), none=np.arange(0))
         yield from batches
 
