@@ -62,7 +62,7 @@ def stored_pairs(merged: DataFrame) -> DataFrame:
 def stored_catalog(products: DataFrame, folder: str) -> DataFrame:
     """The cleaned product columns, stored once for a job that merges batch after batch."""
     cleaned = clean_product_columns(products).drop(*BULKY_PRODUCT_COLUMNS, *_UNUSED_ONCE_CLEANED)
-    return store(cleaned, f"{folder}/catalog")
+    return store(cleaned, f"{folder}/parsed/cleaned_catalog")
 
 
 def merge_and_clean(reviews: DataFrame, products: DataFrame) -> DataFrame:

@@ -239,6 +239,15 @@ def test_equally_similar_substitutes_are_ordered_by_name(report, replies):
     assert_same_rows(found, [("A1", 1, "B", 0.6), ("A1", 2, "C", 0.6)])
 
 
+def test_equally_close_reviews_are_found_in_their_order_and_unknown_words_match_nothing(report):
+    vectors = {"coffee": axis_vector(1, 0), "tea": axis_vector(3, 4)}
+    words = [{"word": word, "embedding": vector} for word, vector in vectors.items()]
+    reviews = [{"text": text} for text in ("Tea", "unheard", "tea TEA", "Coffee!", None)]
+    found = report(similarity.semantic_review_search, reviews, word_vectors=words)
+    ranking = [(1, 4, "A1", 1.0), (2, 1, "A1", 0.6), (3, 3, "A1", 0.6)]
+    assert_same_rows(found, [("stale bitter coffee", *row) for row in ranking])
+
+
 def test_a_taste_is_the_mean_of_the_distinct_liked_articles(report, replies):
     rated = [("A1", 5.0), ("A1", 5.0), ("C", 4.0), ("B", 3.9), ("no vector", 5.0)]
     reviews = [{"user_id": "A", "asin": asin, "rating": stars} for asin, stars in rated]
