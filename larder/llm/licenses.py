@@ -6,8 +6,9 @@ stretch of a long template's length wherever the text opens like it, which finds
 a file header.
 
 A passage of n distinct bigrams can reach a coefficient t only with a template of n t / (2 - t) to
-n (2 - t) / t bigrams, so the other templates are never compared. The scan is one projection of
-built-in functions, without a join or shuffle.
+n (2 - t) / t bigrams, so the other templates are never compared. It must also hold t / (2 - t)
+of the template's bigrams, so a text that does so for no template is not even cut into passages.
+The scan is one projection of built-in functions, without a join or shuffle.
 """
 
 from collections.abc import Sequence
@@ -71,6 +72,7 @@ class _Matcher:
         hashed = rows.select("license", let(bare_words("text"), word_bigrams)).collect()
         usable = [(name, bigrams) for name, bigrams in hashed if name and bigrams]
         self._threshold = threshold - _ROUNDING
+        self._ratio = self._threshold / (2 - self._threshold)
         self._is_known = membership({bigram for _, bigrams in usable for bigram in bigrams})
         self._templates = constant(
             [{"license": name, "bigrams": sorted(set(bigrams))} for name, bigrams in usable],
@@ -83,15 +85,29 @@ class _Matcher:
         )
 
     def matches(self, text: Column) -> Column:
-        """The best match of each passage that has one. Most texts share no bigram with any."""
+        """The best match of each passage that has one."""
 
         def of_words(words: Column) -> Column:
-            is_related = F.exists(word_bigrams(words), self._is_known)
-            passages = F.when(is_related, self._passages(text, words)).otherwise(F.array())
-            return F.array_compact(F.transform(passages, lambda passage: self._best(passage)))
+            def among(templates: Column) -> Column:
+                passages = F.when(F.size(templates) > 0, self._passages(text, words))
+                found = F.transform(passages, lambda passage: self._best(passage, templates))
+                return F.coalesce(F.array_compact(found), F.array())
+
+            known = F.array_distinct(F.filter(word_bigrams(words), self._is_known))
+            return let(let(known, self._mostly_among), among)
 
         return let(bare_words(text), of_words)
 
+    def _mostly_among(self, bigrams: Column) -> Column:
+        """The templates that have enough of their bigrams among those of a whole text."""
+
+        def has_enough(template: Column) -> Column:
+            needed = F.size(template.bigrams) * self._ratio
+            shared = F.size(F.array_intersect(bigrams, template.bigrams))
+            return (F.size(bigrams) >= needed) & (shared >= needed)
+
+        return F.filter(self._templates, has_enough)
+
     def _passages(self, text: Column, words: Column) -> Column:
         pieces = F.array_distinct(F.concat(*(F.split(text, mark) for mark in _PASSAGE_BREAKS)))
 
@@ -107,15 +123,14 @@ class _Matcher:
         cut = F.transform(pieces, lambda piece: bare_words(piece))
         return F.concat(F.array(words), cut, F.flatten(opened))
 
-    def _best(self, words: Column) -> Column:
+    def _best(self, words: Column, templates: Column) -> Column:
         """(minus_dice, minus_size, license, passage), so that the best sorts first; or null."""
-        ratio = self._threshold / (2 - self._threshold)
 
         def of_bigrams(bigrams: Column) -> Column:
             size = F.size(bigrams)
 
             def has_fitting_size(template: Column) -> Column:
-                return F.size(template.bigrams).between(size * ratio, size / ratio)
+                return F.size(template.bigrams).between(size * self._ratio, size / self._ratio)
 
             def compared(template: Column) -> Column:
                 shared = F.size(F.array_intersect(bigrams, template.bigrams))
@@ -125,10 +140,7 @@ class _Matcher:
                     template.license.alias("license"),
                 )
 
-            # The overlap with any template is at least this share of the passage, too.
-            known = F.size(F.filter(bigrams, self._is_known))
-            candidates = F.when(known >= size * ratio, F.filter(self._templates, has_fitting_size))
-            return F.array_min(F.transform(candidates, compared))
+            return F.array_min(F.transform(F.filter(templates, has_fitting_size), compared))
 
         def if_similar(best: Column) -> Column:
             match = best.withField("passage", F.array_join(words, " "))
