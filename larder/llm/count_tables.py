@@ -6,7 +6,7 @@ range of the records' hashes, so even the commonest word costs one record per bl
 
 A stored shard is its sorted keys with their counters. Leading key bits are implied by the shard
 and by a directory of buckets, and counters are ranks in a list of their distinct combinations
-(Pauls and Klein, 2011). An n-gram takes about six bytes.
+(Pauls and Klein, 2011). The commonest ranks take one byte, and an n-gram less than six.
 """
 
 import struct
@@ -26,6 +26,7 @@ BLOCKS = "shard int, block binary"
 
 _BUFFERED_RECORDS = 2_000_000
 _BUCKET_SIZE_BITS = 4
+_RARE_RANK = 255
 
 
 class Records(NamedTuple):
@@ -146,15 +147,18 @@ class CountTable(NamedTuple):
         """Store the ascending `keys` of one shard with their counters."""
         bucket_bits = max(len(keys).bit_length() - _BUCKET_SIZE_BITS, 0)
         buckets, kept = self.split_keys(keys, bucket_bits)
-        combinations = pa.array(keys_of(counters)).dictionary_encode()
-        ranks = combinations.indices.to_numpy()
-        examples = np.empty(len(combinations.dictionary), np.int64)
+        codes = pa.array(keys_of(counters)).dictionary_encode().indices.to_numpy()
+        rank_of_code = np.argsort(np.argsort(-np.bincount(codes), kind="stable"))
+        ranks, examples = rank_of_code[codes], np.empty_like(rank_of_code)
         examples[ranks] = np.arange(len(ranks))
+        rare = np.flatnonzero(ranks >= _RARE_RANK)
         self.folder.write(
             self.file_name(shard),
             directory=narrowed(offsets_of(np.bincount(buckets, minlength=1 << bucket_bits))),
             keys=kept,
-            ranks=narrowed(ranks),
+            ranks=np.minimum(ranks, _RARE_RANK).astype(np.uint8),
+            rare_places=rare.astype(np.uint32),
+            rare_ranks=narrowed(ranks[rare]),
             counters=np.array([column[examples] for column in counters], np.int64).ravel(),
         )
 
@@ -182,6 +186,9 @@ class MappedTable:
             places, found = self._search(arrays, keys[asked])
             asked, places = asked[found], places[found]
             ranks = arrays["ranks"][places].astype(np.intp)
+            rare = np.flatnonzero(ranks == _RARE_RANK)
+            listed_at = arrays["rare_places"].searchsorted(places[rare].astype(np.uint32))
+            ranks[rare] = arrays["rare_ranks"][listed_at]
             for row, values in zip(counters, arrays["counters"].reshape(self._counter_count, -1)):
                 row[asked] = values[ranks]
         return counters

@@ -5,8 +5,11 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from larder.llm.array_files import ArrayFolder
+from larder.llm.count_tables import CountTable, MappedTable, keys_of
 from larder.llm.language_model import FALLBACK_DISCOUNTS, fit_language_model, score_documents
 from larder.llm.queries import document_perplexity
 from tests.builders import frame, read_table
@@ -84,6 +87,17 @@ def test_scores_equal_those_of_the_plain_model(spark, order, capsys):
     assert "Exchange" not in corpus.physical_plan(scored, capsys)
 
 
+@pytest.mark.parametrize("kept_bits", [32, 64])
+def test_a_stored_table_gives_back_common_and_rare_counters_and_no_others(spark, kept_bits):
+    keys, absent = np.split(keys_of([np.arange(100_000)]), 2)
+    counters = np.random.default_rng(1).zipf(1.3, size=(2, len(keys))) % 2**40
+    table = CountTable(ArrayFolder(spark, "counts"), "test", shard_bits=0, kept_bits=kept_bits)
+    table.write(0, np.sort(keys), counters[:, np.argsort(keys)])
+    mapped = MappedTable(table, np.array([len(keys)]), counter_count=2)
+    np.testing.assert_array_equal(mapped.look_up(keys), counters)
+    assert not mapped.look_up(absent).any()
+
+
 def test_the_plain_model_is_a_distribution_in_every_context():
     plain = PlainKneserNey(skewed_texts(300), 3)
     for context in [(START, START), (START, "w0"), (b"w0", b"w0"), (b"?", b"w1"), (b"?", b"?")]:
