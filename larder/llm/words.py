@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 from larder.llm.ragged import offsets_of, owners, ranges, run_starts
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The multipliers of the SplitMix64 generator, and its increment.
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
@@ -61,6 +63,18 @@ def text_slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterat
         texts = batch.fill_null("") if batch.null_count else batch
         for start, length in slice_bounds(pc.binary_length(texts).to_numpy(), limit):
             yield _well_formed(texts.slice(start, length))
+        # Workers are reused, and Arrow would keep the most memory that any stage has needed.
+        pa.default_memory_pool().release_unused()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python two slices at a time, unless it names its own size.
+
+    Spark's default of 64 MB is held several times over by every task, outside the heap. The setting
+    is read while a query runs, so it stays in place.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
 
 
 def split_words(texts: pa.Array) -> Words:

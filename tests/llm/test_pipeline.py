@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from larder.llm.words import BATCH_BYTES_SETTING, SLICE_BYTES, use_small_batches
 from larder.schemas import INT, LONG, STRING, record
 from tests.builders import write_table
 from tests.comparison import assert_same_rows
@@ -52,3 +53,12 @@ def test_every_stage_takes_an_empty_table_and_the_filters_keep_its_columns(spark
     results = [stage(spark, nothing, corpus_dir) for _, stage in corpus_pipeline.STAGES]
     assert all(result.isEmpty() for result in results)
     assert all(result.dtypes == nothing.dtypes for result in results[:-1])
+
+
+def test_batches_are_made_small_unless_the_session_names_a_size(spark):
+    session = spark.newSession()
+    use_small_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == str(2 * SLICE_BYTES)
+    session.conf.set(BATCH_BYTES_SETTING, "1g")
+    use_small_batches(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == "1g"
