@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate and encode.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables. All but
-the last return the rows that they keep, with the columns that they were given.
+the last return the rows that they keep, with the columns that they were given. The stages
+share their executors, and keep memory free there with `use_small_batches`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,26 +13,31 @@ from larder.llm.quality import drop_low_quality
 from larder.llm.queries import TOKENIZER_FILE, quality_model
 from larder.llm.tables import CorpusTables
 from larder.llm.tokenization import BpeTokenizer, tokenize
+from larder.llm.words import use_small_batches
 from larder.workspace import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier of the folder's labelled documents rejects, and empty texts."""
+    use_small_batches(spark)
     return drop_low_quality(docs, quality_model(CorpusTables(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the one row with the lowest id of each class of repeated rows, exact and near copies."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's benchmark. Empty texts stay."""
+    use_small_batches(spark)
     return drop_contaminated(docs, index_benchmark(CorpusTables(spark, sf_dir).benchmark))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, token_ids, n_tokens, decoded) for every row; a null text has no tokens."""
+    use_small_batches(spark)
     return tokenize(docs, BpeTokenizer.named(spark, TOKENIZER_FILE))
 
 
