@@ -4,6 +4,8 @@ The lexicon holds the terms whose inverse document frequency lies in a band: nei
 typos. A text's first signature is the hash of its sorted, distinct lexicon terms. Each further
 one is the same for a random subset of the lexicon, and survives the edits that miss that subset.
 The subsets shrink geometrically, so that some suit every length of text and every size of edit.
+They form a few independent chains, in which each is drawn from the one before. The many small
+subsets that long texts need therefore cost almost nothing.
 """
 
 from collections.abc import Sequence
@@ -19,6 +21,7 @@ from larder.workspace import materialize
 MAX_INLINE_TERMS = 200_000
 
 _SEPARATOR = "-"
+_CHAINS = 8
 
 
 @dataclass(frozen=True)
@@ -27,13 +30,15 @@ class IMatchSettings:
 
     The default band keeps the terms of between one document in 1,100 and one in 20, so the lexicon
     does not grow with the corpus. Lexicon i, counted from 0, keeps a term with probability
-    `shrinkage ** i`. Fewer than `min_terms` lexicon terms say too little about a text; its first
-    signature then hashes all its terms.
+    `shrinkage ** i`. A large edit spares only the lexicons that hold very few of a text's terms, so
+    the last one should keep about one term of the longest text: by default, one in 6,000. Fewer
+    than `min_terms` lexicon terms say too little about a text; its first signature then hashes
+    all its terms.
     """
 
     min_idf: float = 3.0
     max_idf: float = 7.0
-    lexicons: int = 24
+    lexicons: int = 40
     shrinkage: float = 0.8
     min_terms: int = 5
 
@@ -81,7 +86,7 @@ def fingerprint_texts(
     else:
         kept = _with_joined_terms(measured, lexicon)
     signatures = let(F.sort_array("terms"), lambda terms: _signatures(terms, settings))
-    return kept.select("key.*", F.array_join(signatures, _SEPARATOR, "").alias("fingerprint"))
+    return kept.select("key.*", F.array_join(signatures, _SEPARATOR).alias("fingerprint"))
 
 
 def likeness(fingerprint: Column | str, other: Column | str) -> Column:
@@ -117,10 +122,20 @@ def _signatures(terms: Column, settings: IMatchSettings) -> Column:
     def hexadecimal(number: Column) -> Column:
         return F.lower(F.lpad(F.hex(number), 16, "0"))
 
-    def of_subset(lexicon_no: int) -> Column:
-        limit = int(settings.shrinkage**lexicon_no * (2**32 - 1)) - 2**31
-        subset = F.filter(terms, lambda term: F.hash(term, F.lit(lexicon_no)) <= limit)
-        return let(subset, lambda kept: F.when(F.size(kept) > 0, hexadecimal(F.xxhash64(kept))))
+    def of_chain(pool: Column, lexicon_numbers: range) -> Column:
+        seed = F.lit(lexicon_numbers[0] % _CHAINS)
+        limit = int(settings.shrinkage ** lexicon_numbers[0] * (2**32 - 1)) - 2**31
+
+        def from_here(kept: Column) -> Column:
+            signatures = F.array(hexadecimal(F.xxhash64(kept)))
+            if later := lexicon_numbers[1:]:
+                signatures = F.concat(signatures, of_chain(kept, later))
+            blanks = F.lit([""] * len(lexicon_numbers))
+            return F.when(F.size(kept) > 0, signatures).otherwise(blanks)
+
+        return let(F.filter(pool, lambda term: F.hash(term, seed) <= limit), from_here)
 
     first = F.coalesce(F.when(F.size(terms) >= settings.min_terms, F.xxhash64(terms)), "all_terms")
-    return F.array(hexadecimal(first), *map(of_subset, range(1, settings.lexicons)))
+    randomised = range(1, settings.lexicons)
+    chains = (randomised[start::_CHAINS] for start in range(min(_CHAINS, len(randomised))))
+    return F.concat(F.array(hexadecimal(first)), *(of_chain(terms, chain) for chain in chains))
