@@ -22,10 +22,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def constant(value: list, schema: str) -> Column:
-    """A large or nested literal. It reaches Spark as one text, which is parsed while planning."""
+    """A large or nested literal. It reaches Spark as one text, which is parsed while planning.
+
+    Use it on rows that have passed `in_tasks`.
+    """
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
+def in_tasks(value: Column) -> Column:
+    """The same value, through a generator that leaves all later projections to the tasks.
+
+    Spark evaluates projections of in-memory rows while planning, before it has folded constants.
+    It would then parse a `constant` again at every use.
+    """
+    return F.explode(F.array(value))
+
+
 def constant_rows(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few literal rows. Unlike those of `createDataFrame`, they need no Python worker."""
     literal = constant(rows, f"array<struct<{schema}>>")

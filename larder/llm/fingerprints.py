@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.expressions import bare_words, let, membership
+from larder.llm.expressions import bare_words, in_tasks, let, membership
 from larder.operators.joins import skew_safe_join
 from larder.workspace import materialize
 
@@ -78,7 +78,7 @@ def fingerprint_texts(
     A lexicon of up to `max_inline_terms` becomes part of the plan, and nothing is shuffled. A
     larger one is joined with the texts' terms, with the same result.
     """
-    measured = rows.select(F.struct(*keys).alias("key"), _terms("text").alias("terms"))
+    measured = rows.select(F.struct(*keys).alias("key"), in_tasks(_terms("text")).alias("terms"))
     measured = measured.withColumn("all_terms", F.xxhash64(F.sort_array("terms")))
     known = [row.term for row in lexicon.limit(max_inline_terms + 1).collect()]
     if len(known) <= max_inline_terms:

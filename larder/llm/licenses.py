@@ -16,7 +16,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.expressions import bare_words, constant, constant_rows, let, membership, or_empty
+from larder.llm.expressions import (
+    bare_words,
+    constant,
+    constant_rows,
+    in_tasks,
+    let,
+    membership,
+    or_empty,
+)
 from larder.llm.license_templates import STANDARD_TEMPLATES, LicenseTemplate
 
 THRESHOLD = 0.8
@@ -44,7 +52,8 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and not above 1")
     matcher = _Matcher(documents.sparkSession, templates, threshold)
-    found = documents.select("doc_id", matcher.matches(or_empty("text")).alias("matches"))
+    texts = documents.select("doc_id", in_tasks(or_empty("text")).alias("text"))
+    found = texts.select("doc_id", matcher.matches(F.col("text")).alias("matches"))
     best = F.array_min("matches")
     return found.select(
         "doc_id",

@@ -63,6 +63,26 @@ def test_randomised_lexicons_tell_edited_texts_from_unrelated_ones(spark, texts,
     assert mean["slightly"] > 0.5 > mean["heavily"] > 0.05 > 0.01 > mean["unrelated"]
 
 
+def test_long_texts_keep_some_signatures_when_a_quarter_is_replaced(spark):
+    dice, vocabulary = random.Random(2), 150_000
+    every_term = F.xxhash64(F.concat(F.lit("w"), F.col("id").cast("string"))).alias("term")
+    originals = [corpus.random_words(dice, 2000, vocabulary) for _ in range(40)]
+    edits = [words[:1500] + corpus.random_words(dice, 500, vocabulary) for words in originals]
+    whole_lexicon = spark.range(vocabulary).select(every_term)
+    prints = fingerprints(spark, whole_lexicon, map(" ".join, originals + edits))
+    rows = zip(prints[:40], prints[40:], prints[1:40] + prints[:1])
+    triples = frame(spark, "original string, edited string, unrelated string", rows)
+    is_recognised = likeness("original", "edited") > likeness("original", "unrelated")
+    assert triples.where(is_recognised).count() >= 36
+
+
+@pytest.mark.parametrize("lexicons", [1, 2, 9, 10])
+def test_there_is_one_signature_per_lexicon_even_for_an_empty_text(spark, texts, lexicon, lexicons):
+    table = corpus.documents(spark, [" ".join(texts[0]), ""])
+    found = fingerprint_texts(table, lexicon, settings=IMatchSettings(lexicons=lexicons))
+    assert [len(row.fingerprint.split("-")) for row in found.collect()] == [lexicons] * 2
+
+
 def test_a_lexicon_too_large_for_the_plan_gives_the_same_fingerprints(spark, texts, lexicon):
     table = corpus.documents(spark, [*map(" ".join, texts[:9] * 2), None, "unheard"])
     inline = fingerprint_texts(table, lexicon, settings=SETTINGS)

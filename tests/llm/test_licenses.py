@@ -54,12 +54,12 @@ def test_licences_are_found_in_headers_sentences_and_at_the_end_of_long_texts(sp
         f"{long}\n// SPDX-License-Identifier: MPL-2.0": ["MPL-2.0"],
     }
     rows = [*enumerate(cases), (0, None), (None, "")]
-    table = corpus.with_clashing_columns(frame(spark, corpus.DOCUMENTS, rows)).repartition(2)
+    table = corpus.with_clashing_columns(frame(spark, corpus.DOCUMENTS, rows))
     found = scan_licenses(table)
     assert_same_rows(found.select("doc_id", "licenses"), [(no, cases[text]) for no, text in rows])
     plan = corpus.physical_plan(found, capsys)
     corpus.assert_native(plan)
-    assert "Join" not in plan
+    assert "Join" not in plan and "Exchange" not in plan
 
 
 def test_ties_odd_templates_and_empty_inputs(spark):
