@@ -172,3 +172,13 @@ def test_postgresql_tables_get_key_lengths_and_a_vector_column(spark):
         '"asin" VARCHAR(15) NOT NULL, "reviewtext" TEXT, "review_embedding" vector(384), '
         'PRIMARY KEY ("reviewerid", "asin"))',
     ]
+
+
+def test_nan_and_infinity_come_back_from_a_database_that_lacks_them(spark):
+    schema = record(name=STRING, low=DOUBLE, high=DOUBLE)
+    rows = [("a", 1.0, 1.5), ("b", -math.inf, math.inf), ("c", None, math.nan)]
+    with in_process_database(spark) as database:
+        table = DatabaseTable(database, "ranges", schema, ["name"])
+        table.recreate(frame(spark, schema, rows[:2]))
+        table.add_new(frame(spark, schema, rows))
+        assert_same_rows(table.read(), rows)
