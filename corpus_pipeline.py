@@ -1,12 +1,18 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate and encode.
 
+    spark-submit corpus_pipeline.py TABLES OUTPUT
+
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables. All but
 the last return the rows that they keep, with the columns that they were given. The stages
 share their executors, and keep memory free there with `use_small_batches`.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from larder import storage
 from larder.llm.decontamination import drop_contaminated, index_benchmark
 from larder.llm.near_duplicates import drop_near_duplicates
 from larder.llm.quality import drop_low_quality
@@ -14,7 +20,8 @@ from larder.llm.queries import TOKENIZER_FILE, quality_model
 from larder.llm.tables import CorpusTables
 from larder.llm.tokenization import BpeTokenizer, tokenize
 from larder.llm.words import use_small_batches
-from larder.workspace import materialize
+from larder.session import build_session
+from larder.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +56,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the `STAGES` to `documents`. Each result is stored in the shared folder and reread."""
-    docs = CorpusTables(spark, sf_dir).documents
+def run_stages(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Apply the `STAGES` to `documents`, and return each one's table `output_dir/<name>`.
+
+    A table appears with one rename when its stage is complete, and is never replaced. A run that
+    stopped therefore goes on at its first missing table. For other input, name another folder.
+    """
+    docs, results = CorpusTables(spark, sf_dir).documents, {}
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+        if not storage.exists(spark, f"{output_dir}/{name}"):
+            storage.publish_folder(stage(spark, docs, sf_dir), output_dir, name)
+        docs = results[name] = spark.read.parquet(f"{output_dir}/{name}")
+    return results
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last result of `run_stages`, which start afresh in the shared folder."""
+    *_, encoded = run_stages(spark, sf_dir, new_folder(spark, "corpus")).values()
+    return encoded
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for each stage's table; finished ones are kept")
+    options = parser.parse_args(arguments)
+    for name, result in run_stages(build_session(), options.tables, options.output).items():
+        print(f"{name}: {result.count()} documents")
+
+
+if __name__ == "__main__":
+    main()
