@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 import corpus_pipeline
 from larder.llm.words import BATCH_BYTES_SETTING, SLICE_BYTES, use_small_batches
@@ -48,6 +49,28 @@ def test_junk_copies_and_leaks_go_and_the_rest_is_encoded(spark, corpus_dir):
     assert encoded.where("n_tokens = 0 OR n_tokens <> size(token_ids)").isEmpty()
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(
+    spark, corpus_dir, folder, monkeypatch, capsys
+):
+    def failing(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id <> 7) IS NULL")
+
+    quality, copies, *rest = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [quality, (copies[0], failing), *rest])
+    with pytest.raises(SparkRuntimeException):
+        corpus_pipeline.main([corpus_dir, folder])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(quality[0], failing), copies, *rest])
+    corpus_pipeline.main([corpus_dir, folder])
+    assert capsys.readouterr().out.splitlines() == [
+        "quality_classifier: 46 documents",
+        "minhash_near_dedup: 43 documents",
+        "benchmark_decontamination: 42 documents",
+        "bpe_encoding: 42 documents",
+    ]
+
+
 def test_every_stage_takes_an_empty_table_and_the_filters_keep_its_columns(spark, corpus_dir):
     nothing = spark.read.parquet(f"{corpus_dir}/documents.parquet").where("doc_id < 0")
     results = [stage(spark, nothing, corpus_dir) for _, stage in corpus_pipeline.STAGES]
