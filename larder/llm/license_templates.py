@@ -1,4 +1,8 @@
-"""The licence templates that a scan uses unless it is given others. Ids follow SPDX."""
+"""The licence templates that a scan uses unless it is given others. Ids follow SPDX.
+
+A passage gets its most similar template, so a licence that is missing here passes for a close
+relative. Add licences by whole families.
+"""
 
 from typing import NamedTuple
 
@@ -16,24 +20,29 @@ _NOTICES = (
     "This work is licensed under {}.",
 )
 
+# The six Creative Commons licences, abbreviated and spelled out.
+_CREATIVE_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
 # The names by which such sentences call each licence.
 _NAMES = {
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0",),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
+    **{
+        f"CC-{short}-4.0": (
+            f"CC {short} 4.0",
+            f"a Creative Commons {spelled_out} 4.0 International License",
+        )
+        for short, spelled_out in _CREATIVE_COMMONS_TERMS.items()
+    },
     "CC0-1.0": ("CC0 1.0 Universal",),
     "GPL-2.0": ("the GNU General Public License, version 2",),
     "GPL-3.0": ("the GNU General Public License, version 3",),
@@ -66,9 +75,19 @@ _BSD_DISCLAIMER = """
     THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR
     OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
     POSSIBILITY OF SUCH DAMAGE."""
+_GNU_HEADER = """
+    This {work} is free software: you can redistribute it and/or modify it under the terms of the
+    GNU {kind} Public License as published by the Free Software Foundation, either
+    version {version} of the License, or (at your option) any later version.
+    This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
+    without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See
+    the GNU {kind} Public License for more details.
+    You should have received a copy of the GNU {kind} Public License along with this {work}. If
+    not, see <https://www.gnu.org/licenses/>."""
 
 # The published wording of short licences, and the standard file headers of long ones.
 FULL_TEXTS = {
+    "AGPL-3.0": _GNU_HEADER.format(work="program", kind="Affero General", version="3"),
     "All-Rights-Reserved": "All rights reserved.",
     "Apache-2.0": """
     Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
@@ -80,15 +99,8 @@ FULL_TEXTS = {
     limitations under the License.""",
     "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER,
-    "GPL-3.0": """
-    This program is free software: you can redistribute it and/or modify it under the terms of the
-    GNU General Public License as published by the Free Software Foundation, either version 3 of
-    the License, or (at your option) any later version.
-    This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;
-    without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See
-    the GNU General Public License for more details.
-    You should have received a copy of the GNU General Public License along with this program. If
-    not, see <https://www.gnu.org/licenses/>.""",
+    "GPL-2.0": _GNU_HEADER.format(work="program", kind="General", version="2"),
+    "GPL-3.0": _GNU_HEADER.format(work="program", kind="General", version="3"),
     "ISC": """
     Permission to use, copy, modify, and/or distribute this software for any purpose with or
     without fee is hereby granted, provided that the above copyright notice and this permission
@@ -99,6 +111,8 @@ FULL_TEXTS = {
     WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
     NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
     PERFORMANCE OF THIS SOFTWARE.""",
+    "LGPL-2.1": _GNU_HEADER.format(work="library", kind="Lesser General", version="2.1"),
+    "LGPL-3.0": _GNU_HEADER.format(work="program", kind="Lesser General", version="3"),
     "MIT": """
     Permission is hereby granted, free of charge, to any person obtaining a copy of this software
     and associated documentation files (the "Software"), to deal in the Software without

@@ -62,6 +62,23 @@ def test_licences_are_found_in_headers_sentences_and_at_the_end_of_long_texts(sp
     assert "Join" not in plan and "Exchange" not in plan
 
 
+def test_licences_that_differ_in_a_word_are_told_apart(spark):
+    header = FULL_TEXTS["GPL-3.0"]
+    notice = "This work is licensed under a Creative Commons {} 4.0 International License."
+    texts = {
+        "GPL-3.0": header,
+        "GPL-2.0": header.replace("version 3", "version 2"),
+        "AGPL-3.0": header.replace("GNU", "GNU Affero"),
+        "LGPL-3.0": header.replace("GNU", "GNU Lesser"),
+        "CC-BY-4.0": notice.format("Attribution"),
+        "CC-BY-ND-4.0": notice.format("Attribution-NoDerivatives"),
+        "CC-BY-NC-ND-4.0": notice.format("Attribution-NonCommercial-NoDerivatives"),
+        "CC-BY-NC-SA-4.0": notice.format("Attribution-NonCommercial-ShareAlike"),
+    }
+    found = scan_licenses(corpus.documents(spark, texts.values())).select("doc_id", "licenses")
+    assert_same_rows(found, [(doc_id, [name]) for doc_id, name in enumerate(texts)])
+
+
 def test_ties_odd_templates_and_empty_inputs(spark):
     texts = corpus.documents(spark, ["Free to use"])
     templates = [("B", "free to use"), ("A", "Free, to use!"), ("C", None), (None, "free to use")]
