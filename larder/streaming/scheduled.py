@@ -18,10 +18,9 @@ from larder.plans.load import ServingTable, run_load
 from larder.plans.publish import publish_serving_tables
 from larder.plans.transform import run_transform
 from larder.schemas import LONG, SERVED_CATEGORIES, record
-from larder.shards import Shards, bounded_runs
+from larder.shards import Shards, bounded_runs, of_numbered_shards
 from larder.sinks.database import Database
 from larder.sinks.keyed import KeyedTable
-from larder.sinks.partitioned import MAX_NAMED_FOLDERS
 from larder.sources.tables import SourceTables
 from larder.streaming.inbox import Inbox, replay, run_stream
 from larder.workspace import new_folder
@@ -47,6 +46,7 @@ class ScheduledLoad:
     Given a `database`, it also publishes their new rows there. A shard enters the ledger only
     after all of that, and is then never done again, even if it is delivered again. A backlog is
     committed in ascending runs of at most `max_run_shards` shards and `max_run_reviews` reviews.
+    Many small shards share their cleaned files, so a run's time follows its rows, not its shards.
     """
 
     products: DataFrame
@@ -55,7 +55,7 @@ class ScheduledLoad:
     database: Database | None = None
     retry_delay_seconds: float = 120
     categories: Sequence[str] = SERVED_CATEGORIES
-    max_run_shards: int = MAX_NAMED_FOLDERS
+    max_run_shards: int = 100_000
     max_run_reviews: int = 50_000_000
 
     @property
@@ -116,11 +116,13 @@ class ScheduledLoad:
 
     def _commit(self, reviews: DataFrame, sizes: Mapping[int, int], numbers: list[int]) -> None:
         spark, shards = reviews.sparkSession, Shards(numbers[0], numbers[-1])
-        chosen = reviews.where(F.col("shard_no").isin(numbers))
+        chosen = of_numbered_shards(reviews, numbers)
         pairs = clean_review_columns(merge(chosen, self.catalog))
         # A closed range would empty the finished shards that lie between these.
         replaced = shards if shards.at_most(len(numbers)) else Shards(first=shards.first)
-        report = run_transform(pairs, self.folder, replaced, categories=self.categories)
+        report = run_transform(
+            pairs, self.folder, replaced, categories=self.categories, may_pack=True
+        )
         tables = run_load(spark, self.folder, self.encoder, shards, self.categories)
         if self.database is not None:
             self._publish(tables, shards)

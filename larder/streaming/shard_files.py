@@ -18,7 +18,7 @@ from larder.plans.extract import parsed_file_lines
 from larder.plans.ingest import read_cursor
 from larder.plans.parse import product_records
 from larder.schemas import LONG, STRING, record
-from larder.shards import Shards
+from larder.shards import Shards, bounded_runs
 from larder.sinks.files import copy_files
 from larder.sinks.keyed import KeyedTable
 from larder.sinks.parquet import store
@@ -41,13 +41,15 @@ log = logging.getLogger(__name__)
 class ShardFileSchedule:
     """Gives a `job` the files `reviews/<pattern>` of the `landing` folder, by ascending number.
 
-    It starts at `first_shard`, by default the number in the folder's cursor file.
+    It starts at `first_shard`, by default the number in the folder's cursor file. A backlog is
+    unpacked `max_run_bytes` of files at a time.
     """
 
     job: ScheduledLoad
     landing: str
     pattern: str = naming.SHARD_PATTERN
     first_shard: int | None = None
+    max_run_bytes: int = 8 << 30
 
     @property
     def file_report(self) -> UpsertTable:
@@ -86,12 +88,16 @@ class ShardFileSchedule:
             self.file_report.upsert(marked.to(FILE_REPORT))
 
         unfinished = self.job.ledger.absent(files)
-        while shards := Shards.spanning(
-            Shards(first=first).of(unfinished).orderBy("shard_no").limit(self.job.max_run_shards)
-        ):
+        while shards := self._next_run(Shards(first=first).of(unfinished)):
             self._load(shards.of(unfinished), shards)
             first = shards.last + 1
 
+    def _next_run(self, files: DataFrame) -> Shards | None:
+        sizes = files.select("shard_no", "size_bytes").orderBy("shard_no")
+        lowest = sizes.limit(self.job.max_run_shards).collect()
+        run = next(bounded_runs(lowest, self.max_run_bytes), None)
+        return Shards(run[0], run[-1]) if run else None
+
     def _load(self, files: DataFrame, shards: Shards) -> None:
         lines = parsed_file_lines(read_listed(files, self.landing)).withColumns(
             {"shard_no": self._shard_number(), "line": F.when(~is_record(), F.col("line"))}

@@ -16,7 +16,7 @@ from larder.plans.publish import copy_by_shards, publish_serving_tables
 from larder.plans.rebuild import run_rebuild
 from larder.plans.refresh import run_refresh
 from larder.plans.serving import PRODUCT_EMBEDDINGS
-from larder.plans.transform import run_transform
+from larder.plans.transform import ALL_TABLES, cleaned_table, run_transform
 from larder.schemas import SchemaMismatch
 from larder.shards import Shards
 from larder.sinks.database import in_process_database
@@ -210,6 +210,21 @@ def test_a_failing_shard_leaves_the_earlier_ones_recorded(spark, folder, deliver
     assert_same_rows(job.ledger.read(), [(1, 1, 1, 1, 1, 1)])
 
 
+def test_a_backlog_of_small_files_is_one_load_of_few_files(spark, folder, encoder, deliver):
+    numbers = range(1, 2400, 2)
+    for number in numbers:
+        content = archive(review_line(f"U{number}"))
+        landing = deliver(f"reviews/reviews_shard_{number:06d}.jsonl.gz", content)
+    job = ScheduledLoad(products(spark, product(1)), encoder, folder, None, 0)
+    ShardFileSchedule(job, landing).run_once()
+    assert_same_rows(job.ledger.read(), [(no, 1, 1, int(no == 1), 1, 1) for no in numbers])
+    assert len(data_files(job.ledger.path)) == 1
+    for name in ALL_TABLES:
+        cleaned = cleaned_table(spark, folder, name).read_verified()
+        assert_same_rows(cleaned.select("shard_no"), [(no,) for no in numbers])
+        assert len(cleaned.inputFiles()) < len(numbers) / 4
+
+
 def test_the_ledger_of_the_landing_files_equals_brute_force(spark, data_dir):
     expected = brute_force.file_ledger(data_dir)
     assert expected

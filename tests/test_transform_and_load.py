@@ -15,6 +15,7 @@ from larder.plans.publish import publish_serving_tables
 from larder.plans.serving import PRODUCT_EMBEDDINGS, REVIEW_EMBEDDINGS, REVIEW_FEATURES
 from larder.plans.transform import (
     ALL_TABLES,
+    cleaned_categories,
     cleaned_feature_table,
     cleaned_table,
     run_transform,
@@ -69,6 +70,22 @@ def test_a_named_shard_that_no_longer_has_any_pair_is_emptied(spark, folder, tra
         assert_same_rows(cleaned_table(spark, folder, name).read().select("shard_no"), [(1,)])
 
 
+def test_a_shard_is_read_from_its_latest_pack_or_folder(spark, folder, transform, monkeypatch):
+    monkeypatch.setattr("larder.plans.transform.MIN_PACKED_SHARDS", 2)
+    options = {"tables": ["features"], "categories": ["tea"], "may_pack": True}
+    transform(review(1, 1), **options)
+    transform(*(review(10 + no, no) for no in range(1, 7)), **options)
+    transform(review(22, 2), review(23, 3, parent_asin="P3"), **options)
+    transform(review(34, 4), **options)
+    transform(review(45, 5, parent_asin="unknown"), shards=Shards.only(5), **options)
+    table = cleaned_table(spark, folder, "features", ["tea"])
+    assert_same_rows(table.read_verified().select("review_no"), [(11,), (22,), (34,), (16,)])
+    assert_same_rows(table.read(Shards(2, 4)).select("review_no"), [(22,), (34,)])
+    assert cleaned_categories(spark, folder) == ["tea"]
+    with pytest.raises(SchemaMismatch):
+        cleaned_table(spark, folder, "features").read_verified(Shards.only(6))
+
+
 def test_oversized_shards_give_the_same_distinct_rows(spark, odd_dir, monkeypatch):
     monkeypatch.setattr("larder.operators.partitioning.MAX_WHOLE_GROUP_ROWS", 10)
     assert_matches_sql(cleaned_feature_table(spark, odd_dir), CLEANED_FEATURE_TABLE, odd_dir)
