@@ -32,7 +32,11 @@ def waiting_reviews(spark: SparkSession, folder: str) -> UpsertTable:
 def hold_unmatched(reviews: DataFrame, products: DataFrame, folder: str) -> None:
     """Store the reviews that name a product which `products` lacks."""
     keyed = reviews.where(F.col("parent_asin").isNotNull())
-    unmatched = skew_safe_join(keyed, products.select("parent_asin"), "parent_asin", "left_anti")
+    # The unknown products are found from the keys alone, so the other reviews' texts stay put.
+    named, listed = keyed.select("parent_asin").distinct(), products.select("parent_asin")
+    unknown = materialize(named.join(listed, "parent_asin", "left_anti"), "unknown_products")
+    suspects = key_sieve(unknown, ["parent_asin"])(keyed)
+    unmatched = skew_safe_join(suspects, unknown, "parent_asin", "left_semi")
     waiting_reviews(reviews.sparkSession, folder).upsert(unmatched)
 
 

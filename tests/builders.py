@@ -99,3 +99,16 @@ def counted_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
     before = scheduler.numTotalJobs()
     work()
     return scheduler.numTotalJobs() - before
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes the `work` writes to shuffles, in any thread."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before

@@ -1,11 +1,40 @@
 """How much the jobs shuffle and store. All rows are made up."""
 
+import random
+import string
 from pathlib import Path
 
+import pytest
+from pyspark.sql import DataFrame
+
 from larder.operators.encoders import PlaceholderEncoder
+from larder.plans.backfill import hold_unmatched, waiting_reviews
 from larder.schemas import EMBEDDING_SIZE
 from larder.sinks.loads import LoadedTable
-from tests.builders import data_files
+from larder.workspace import materialize
+from tests.builders import data_files, product, products, review, reviews, shuffled_bytes
+from tests.comparison import assert_same_rows
+
+REVIEWS = 1200
+TEXT_BYTES = REVIEWS * 2000
+
+
+@pytest.fixture(autouse=True)
+def no_table_counts_as_small(set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture(scope="module")
+def long_reviews(spark) -> DataFrame:
+    """Two shards about the products P0 to P99. Their random letters do not shrink in a shuffle."""
+    dice = random.Random(1)
+
+    def long_review(no: int) -> dict:
+        text = "".join(dice.choices(string.ascii_lowercase, k=TEXT_BYTES // REVIEWS))
+        return review(no, no % 2 + 1, parent_asin=f"P{no % 100}", text=text)
+
+    rows = reviews(spark, *map(long_review, range(REVIEWS)))
+    return materialize(rows.repartition(spark.sparkContext.defaultParallelism), "long_reviews")
 
 
 def stored_bytes(folder: str) -> int:
@@ -20,3 +49,11 @@ def test_served_vectors_take_less_room_than_their_raw_floats(spark, folder):
         table.write(rows, load_no)
     assert sorted(table.read().collect()) == sorted(2 * rows.collect())
     assert stored_bytes(folder) < 0.95 * 1000 * EMBEDDING_SIZE * 4
+
+
+def test_holding_unmatched_reviews_shuffles_no_matched_text(spark, folder, long_reviews):
+    catalog = products(spark, *map(product, range(1, 100)))
+    moved = shuffled_bytes(spark, lambda: hold_unmatched(long_reviews, catalog, folder))
+    assert 0 < moved < TEXT_BYTES / 10
+    waiting = waiting_reviews(spark, folder).read().select("review_no")
+    assert_same_rows(waiting, [(no,) for no in range(0, REVIEWS, 100)])
