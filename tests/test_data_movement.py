@@ -4,15 +4,17 @@ import random
 import string
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
 from larder.operators.encoders import PlaceholderEncoder
+from larder.operators.neighbors import nearest_neighbors
 from larder.plans.backfill import hold_unmatched, waiting_reviews
 from larder.schemas import EMBEDDING_SIZE
 from larder.sinks.loads import LoadedTable
 from larder.workspace import materialize
-from tests.builders import data_files, product, products, review, reviews, shuffled_bytes
+from tests.builders import data_files, frame, product, products, review, reviews, shuffled_bytes
 from tests.comparison import assert_same_rows
 
 REVIEWS = 1200
@@ -57,3 +59,27 @@ def test_holding_unmatched_reviews_shuffles_no_matched_text(spark, folder, long_
     assert 0 < moved < TEXT_BYTES / 10
     waiting = waiting_reviews(spark, folder).read().select("review_no")
     assert_same_rows(waiting, [(no,) for no in range(0, REVIEWS, 100)])
+
+
+def test_the_neighbour_search_shuffles_each_vector_only_a_few_times(spark):
+    dice = np.random.default_rng(1)
+    vectors = dice.normal(size=(500, 256)).repeat(8, axis=0) + dice.normal(0, 0.1, (4000, 256))
+    points = frame(spark, "id bigint, vector array<double>", enumerate(vectors.tolist()))
+    found = []
+    moved = shuffled_bytes(
+        spark, lambda: found.extend(nearest_neighbors(points, 3, leaf_rows=32).collect())
+    )
+    assert 0 < moved < 7 * vectors.nbytes
+    assert len(found) == 3 * len(vectors)
+    assert np.mean([row.id // 8 == row.other_id // 8 for row in found]) >= 0.95
+
+
+@pytest.mark.parametrize("leaves_per_task", [0, 1])
+def test_cells_and_leaves_too_large_for_a_task_are_shared_out(spark, monkeypatch, leaves_per_task):
+    monkeypatch.setattr("larder.operators.neighbors._LEAVES_PER_TASK", leaves_per_task)
+    angles = np.linspace(0, 2 * np.pi, 2000, endpoint=False)
+    circle = np.column_stack([np.cos(angles), np.sin(angles)])
+    points = frame(spark, "id bigint, vector array<double>", enumerate(circle.tolist()))
+    found = nearest_neighbors(points, 2, leaf_rows=48).toPandas()
+    assert len(found) == 2 * len(circle)
+    assert (found.id - found.other_id).abs().isin([1, 1999]).mean() >= 0.95
