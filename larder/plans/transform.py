@@ -38,6 +38,8 @@ _MAX_BROADCAST_FITS = 2_000_000
 # A run is worth packing from this many shards on, if their mean size is at most this many rows.
 MIN_PACKED_SHARDS = 32
 _MAX_PACKED_SHARD_ROWS = 10_000
+# Up to this many oversized shards, a file per task and shard costs less than another shuffle.
+_MAX_UNSHUFFLED_SHARDS = 32
 
 Scope = Literal["shard", "global"]
 
@@ -109,12 +111,13 @@ def run_transform(
     span, tasks = Shards(totals.first, totals.last), totals.tasks
     are_small = totals.kept <= totals.shards * _MAX_PACKED_SHARD_ROWS
     packs = may_pack and totals.shards >= MIN_PACKED_SHARDS and are_small
+    shuffles = bool(tasks) or totals.shards > _MAX_UNSHUFFLED_SHARDS
 
     def write(name: str, rows: DataFrame) -> None:
         if packs:
             outputs[name].pack(rows, report.where(F.col("cleaned_rows") > 0))
         else:
-            outputs[name].replace(rows, tasks)
+            outputs[name].replace(rows, tasks, shuffles)
             outputs[name].release(report)
 
     rows = pairs.where(cleaning.is_usable())

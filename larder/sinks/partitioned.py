@@ -73,13 +73,14 @@ class PartitionedTable:
         require_schema(typed.drop(*added).schema, self.schema)
         return shards.of(self._real(typed, *added))
 
-    def replace(self, rows: DataFrame, tasks: int | None = None) -> None:
+    def replace(self, rows: DataFrame, tasks: int | None = None, shuffles: bool = True) -> None:
         """Replace the folders that `rows` fall in and leave all others alone.
 
         Given a number of `tasks`, each writes whole folders. Otherwise Spark balances the tasks
         by bytes, which splits a large folder but leaves many small ones to a single task.
+        Unless it `shuffles`, each task of `rows` adds a file to each folder, which suits a few.
         """
-        writer = self._partition_writer(rows, tasks)
+        writer = self._partition_writer(rows, tasks, shuffles)
         writer.save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def replace_with_nothing(self, partitions: DataFrame) -> None:
@@ -142,10 +143,13 @@ class PartitionedTable:
             rows = rows.where(F.isnotnull(self.always_set))
         return rows.select(*self.schema.names, *added)
 
-    def _partition_writer(self, rows: DataFrame, tasks: int | None) -> DataFrameWriter:
+    def _partition_writer(
+        self, rows: DataFrame, tasks: int | None, shuffles: bool = True
+    ) -> DataFrameWriter:
         rows = conform(rows, self.schema)
-        dealt = rows.repartition(tasks, self.by) if tasks else rows.hint("rebalance", self.by)
-        return self._writer(dealt).partitionBy(self.by, *self.then_by)
+        if shuffles:
+            rows = rows.repartition(tasks, self.by) if tasks else rows.hint("rebalance", self.by)
+        return self._writer(rows).partitionBy(self.by, *self.then_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**_WRITE_OPTIONS[self.file_format])

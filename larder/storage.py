@@ -43,11 +43,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
-def publish_folder(rows: DataFrame, parent: str, name: str, folders_by: str | None = None) -> None:
+def publish_folder(
+    rows: DataFrame,
+    parent: str,
+    name: str,
+    folders_by: str | None = None,
+    compression: str | None = None,
+) -> None:
     """Write `rows` as Parquet under a hidden name, then reveal them with one rename."""
     spark = rows.sparkSession
     hidden = f"{parent}/_writing-{uuid.uuid4().hex}"
-    rows.write.parquet(hidden, partitionBy=folders_by)
+    rows.write.parquet(hidden, partitionBy=folders_by, compression=compression)
     file_system, source = _locate(spark, hidden)
     _, target = _locate(spark, f"{parent}/{name}")
     if file_system.exists(target) or not file_system.rename(source, target):

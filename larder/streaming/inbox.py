@@ -29,7 +29,7 @@ class Inbox:
 
     def deliver(self, rows: DataFrame) -> None:
         name = f"delivery-{uuid.uuid4().hex}"
-        storage.publish_folder(conform(rows, self.schema), self.path, name)
+        storage.publish_folder(conform(rows, self.schema), self.path, name, compression="zstd")
 
     def stream(self) -> DataFrame:
         storage.make_folder(self.spark, self.path)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from larder.operators.encoders import PlaceholderEncoder
 from larder.operators.neighbors import nearest_neighbors
 from larder.plans.backfill import hold_unmatched, waiting_reviews
+from larder.plans.cleaning import merge_and_clean
+from larder.plans.transform import cleaned_table, run_transform
 from larder.schemas import EMBEDDING_SIZE
 from larder.sinks.loads import LoadedTable
 from larder.workspace import materialize
@@ -39,6 +41,12 @@ def long_reviews(spark) -> DataFrame:
     return materialize(rows.repartition(spark.sparkContext.defaultParallelism), "long_reviews")
 
 
+@pytest.fixture(scope="module")
+def long_pairs(spark, long_reviews) -> DataFrame:
+    catalog = products(spark, *map(product, range(100)))
+    return materialize(merge_and_clean(long_reviews, catalog), "long_pairs")
+
+
 def stored_bytes(folder: str) -> int:
     return sum(Path(file).stat().st_size for file in data_files(folder))
 
@@ -83,3 +91,13 @@ def test_cells_and_leaves_too_large_for_a_task_are_shared_out(spark, monkeypatch
     found = nearest_neighbors(points, 2, leaf_rows=48).toPandas()
     assert len(found) == 2 * len(circle)
     assert (found.id - found.other_id).abs().isin([1, 1999]).mean() >= 0.95
+
+
+def test_the_texts_of_a_few_oversized_shards_are_shuffled_once(
+    spark, folder, long_pairs, monkeypatch
+):
+    monkeypatch.setattr("larder.operators.partitioning.MAX_WHOLE_GROUP_ROWS", 10)
+    names = ["full", "reviews"]
+    moved = shuffled_bytes(spark, lambda: run_transform(long_pairs, folder, tables=names))
+    assert 0 < moved < 1.5 * TEXT_BYTES
+    assert [cleaned_table(spark, folder, name).read().count() for name in names] == [REVIEWS] * 2
