@@ -12,6 +12,8 @@ from larder.operators.encoders import PlaceholderEncoder
 from larder.operators.neighbors import nearest_neighbors
 from larder.plans.backfill import hold_unmatched, waiting_reviews
 from larder.plans.cleaning import merge_and_clean
+from larder.plans.load import ServingTable
+from larder.plans.serving import REVIEW_EMBEDDINGS
 from larder.plans.transform import cleaned_table, run_transform
 from larder.schemas import EMBEDDING_SIZE
 from larder.sinks.loads import LoadedTable
@@ -101,3 +103,13 @@ def test_the_texts_of_a_few_oversized_shards_are_shuffled_once(
     moved = shuffled_bytes(spark, lambda: run_transform(long_pairs, folder, tables=names))
     assert 0 < moved < 1.5 * TEXT_BYTES
     assert [cleaned_table(spark, folder, name).read().count() for name in names] == [REVIEWS] * 2
+
+
+def test_a_large_load_neither_shuffles_nor_copies_its_texts(spark, folder, long_pairs, monkeypatch):
+    monkeypatch.setattr("larder.plans.load.MAX_SMALL_LOAD_ROWS", 0)
+    run_transform(long_pairs, folder, tables=["reviews"])
+    table = ServingTable(spark, folder, REVIEW_EMBEDDINGS)
+    moved = shuffled_bytes(spark, lambda: table.load(PlaceholderEncoder()))
+    assert 0 < moved + stored_bytes(f"{folder}/reports/load") < TEXT_BYTES / 10
+    texts = [tuple(row) for row in long_pairs.select("user_id", "text").collect()]
+    assert_same_rows(table.read().select("reviewerid", "reviewtext"), texts)

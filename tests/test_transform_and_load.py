@@ -197,6 +197,35 @@ def test_two_rows_of_one_key_and_one_origin_fail_the_load(spark, folder, transfo
         ServingTable(spark, folder, REVIEW_FEATURES).load(None)
 
 
+def test_a_large_load_tells_held_new_and_conflicting_rows_apart(
+    spark, folder, transform, monkeypatch
+):
+    monkeypatch.setattr("larder.plans.load.MAX_SMALL_LOAD_ROWS", 0)
+    monkeypatch.setattr("larder.plans.transform.MIN_PACKED_SHARDS", 2)
+    rows = [review(no, no % 2, user_id=f"U{no % 300}", helpful_vote=no) for no in range(400)]
+    table = ServingTable(spark, folder, REVIEW_FEATURES)
+    transform(*rows[250:], tables=["features"])
+    table.load(None)
+    transform(*rows, tables=["features"], may_pack=True)
+    table.load(None)
+    assert_same_rows(table.rows.read().select("review_no"), [(no,) for no in range(100, 400)])
+    totals = table.shard_totals().select("offered_rows", "added_rows", "conflicting_rows")
+    assert_same_rows(totals, [(200, 150, 50)] * 2)
+
+
+def test_a_large_load_fails_on_a_key_with_two_holders(spark, folder, transform, monkeypatch):
+    monkeypatch.setattr("larder.plans.load.MAX_SMALL_LOAD_ROWS", 0)
+    twins = review(2, 2), review(2, 2, rating=1.0)
+    transform(review(1, 1), *twins, review(3, 3, user_id="U1"), tables=["features"])
+    table = ServingTable(spark, folder, REVIEW_FEATURES)
+    table.load(None, Shards.only(1))
+    entries = table.index.read(loads=1)
+    entries.write.parquet(str(Path(entries.inputFiles()[0].removeprefix("file:")).parent), "append")
+    for shard_no in (2, 3):
+        with pytest.raises(Exception, match="does not hold each key exactly once"):
+            table.load(None, Shards.only(shard_no))
+
+
 def test_a_first_shard_without_any_storable_key_starts_an_empty_table(spark, folder, transform):
     transform(review(1, 1, user_id=None), review(2, 2), tables=["features"])
     table = ServingTable(spark, folder, REVIEW_FEATURES)
