@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
+from larder.ml.recommender import recommend, recommend_popular, train_recommender
 from larder.operators.encoders import PlaceholderEncoder
 from larder.operators.neighbors import nearest_neighbors
 from larder.plans.backfill import hold_unmatched, waiting_reviews
@@ -113,3 +114,23 @@ def test_a_large_load_neither_shuffles_nor_copies_its_texts(spark, folder, long_
     assert 0 < moved + stored_bytes(f"{folder}/reports/load") < TEXT_BYTES / 10
     texts = [tuple(row) for row in long_pairs.select("user_id", "text").collect()]
     assert_same_rows(table.read().select("reviewerid", "reviewtext"), texts)
+
+
+def test_listed_histories_give_the_same_recommendations_for_less_shuffling(
+    spark, folder, monkeypatch
+):
+    dice = random.Random(1)
+    edges = [(f"U{n}", f"P{p}") for n in range(2000) for p in dice.sample(range(300), n % 5 + 1)]
+    history = frame(spark, "owner string, item string", edges)
+    train_recommender(history, folder)
+    results = []
+
+    def serve() -> None:
+        methods = recommend, recommend_popular
+        results.append([sorted(method(history, folder).collect()) for method in methods])
+
+    listed = shuffled_bytes(spark, serve)
+    monkeypatch.setattr("larder.ml.recommender.MAX_LISTED_EDGES", 1)
+    assert 0 < listed < shuffled_bytes(spark, serve) / 3
+    assert results[0] == results[1]
+    assert [len(rows) for rows in results[0]] == [20_000, 20_000]
