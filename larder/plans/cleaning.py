@@ -98,7 +98,10 @@ def all_pairs(tables: SourceTables, uses_text: bool = False, **measures: Column)
     `measures` are taken of the raw review before the join. A report that needs only these,
     and not the text itself, shuffles no text.
     """
-    reviews = spread(tables.reviews, "review_no") if uses_text else tables.reviews
+    reviews = tables.reviews
+    if uses_text:
+        # Spark cuts even gigabytes into just one split per core. Those are not worth a shuffle.
+        reviews = spread(reviews, "review_no", splits_per_core=0.5)
     return merge_and_clean(reviews.withColumns(measures), tables.products)
 
 

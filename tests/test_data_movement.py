@@ -12,12 +12,13 @@ from larder.ml.recommender import recommend, recommend_popular, train_recommende
 from larder.operators.encoders import PlaceholderEncoder
 from larder.operators.neighbors import nearest_neighbors
 from larder.plans.backfill import hold_unmatched, waiting_reviews
-from larder.plans.cleaning import merge_and_clean
+from larder.plans.cleaning import all_pairs, merge_and_clean
 from larder.plans.load import ServingTable
 from larder.plans.serving import REVIEW_EMBEDDINGS
 from larder.plans.transform import cleaned_table, run_transform
 from larder.schemas import EMBEDDING_SIZE
 from larder.sinks.loads import LoadedTable
+from larder.sources.tables import SourceTables
 from larder.workspace import materialize
 from tests.builders import data_files, frame, product, products, review, reviews, shuffled_bytes
 from tests.comparison import assert_same_rows
@@ -134,3 +135,10 @@ def test_listed_histories_give_the_same_recommendations_for_less_shuffling(
     assert 0 < listed < shuffled_bytes(spark, serve) / 3
     assert results[0] == results[1]
     assert [len(rows) for rows in results[0]] == [20_000, 20_000]
+
+
+def test_reviews_with_a_file_per_core_are_shuffled_only_for_the_join(spark, folder, long_reviews):
+    long_reviews.write.parquet(f"{folder}/reviews.parquet")
+    products(spark, *map(product, range(100))).write.parquet(f"{folder}/products.parquet")
+    texts = all_pairs(SourceTables(spark, folder), uses_text=True).select("text")
+    assert 0 < shuffled_bytes(spark, texts.collect) < 1.5 * TEXT_BYTES
