@@ -17,6 +17,7 @@ from larder.plans.load import ServingTable
 from larder.plans.serving import REVIEW_EMBEDDINGS
 from larder.plans.transform import cleaned_table, run_transform
 from larder.schemas import EMBEDDING_SIZE
+from larder.shards import Shards
 from larder.sinks.loads import LoadedTable
 from larder.sources.tables import SourceTables
 from larder.workspace import materialize
@@ -65,6 +66,24 @@ def test_served_vectors_take_less_room_than_their_raw_floats(spark, folder):
     assert stored_bytes(folder) < 0.95 * 1000 * EMBEDDING_SIZE * 4
 
 
+@pytest.mark.parametrize("small_load_rows", [1_000_000, 0])
+def test_the_vectors_of_equal_texts_share_their_room(spark, folder, monkeypatch, small_load_rows):
+    monkeypatch.setattr("larder.plans.load.MAX_SMALL_LOAD_ROWS", small_load_rows)
+    dice, encoder = random.Random(1), PlaceholderEncoder()
+    texts = ["".join(dice.choices(string.ascii_lowercase, k=12)) for _ in range(100)]
+    count = 2 * 8 * len(texts) * spark.sparkContext.defaultParallelism
+    rows = (review(no, no % 2 + 1, text=dice.choice(texts)) for no in range(count))
+    pairs = merge_and_clean(reviews(spark, *rows), products(spark, product(1)))
+    run_transform(pairs, folder, tables=["reviews"])
+    table = ServingTable(spark, folder, REVIEW_EMBEDDINGS)
+    for number in (1, 2):
+        table.load(encoder, Shards.only(number))
+        stored = stored_bytes(f"{table.rows.path}/load_no={number}")
+        assert 0 < stored < 0.25 * (count / 2) * EMBEDDING_SIZE * 4
+    expected = encoder.embed(pairs.select("user_id", "asin", "text"), "text", "vector")
+    assert sorted(table.read().collect()) == sorted(expected.collect())
+
+
 def test_holding_unmatched_reviews_shuffles_no_matched_text(spark, folder, long_reviews):
     catalog = products(spark, *map(product, range(1, 100)))
     moved = shuffled_bytes(spark, lambda: hold_unmatched(long_reviews, catalog, folder))
